@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.matching import FOLDED, Matching
+from tenantferry.operators.counts import or_zero
 from tenantferry.operators.joins import lookup_join
 from tenantferry.operators.rows import union_all, with_any_plan
 from tenantferry.operators.similarity import sharing_rare_traits
@@ -40,9 +41,9 @@ def _overlap(kind: str) -> Column:
 
 
 def match_renamed_groups(
-    staged: Tables, target: Tables, match: Matching = FOLDED, min_score: float = 0.7, min_evidence: float = 0.5
+    staged: Tables, target: Tables, match: Matching = FOLDED, min_score: float = 0.6, min_evidence: float = 0.5
 ) -> DataFrame:
-    """A ``verdict`` for each plan's staged group name that the target lacks, with the likely ``target_name``.
+    """A ``verdict`` for each plan's staged group name that the target lacks, with the ``closest_name`` there.
 
     Two groups are compared if what they share is rare: a member or attribute value that n target groups have counts
     1/n towards ``min_evidence``. So being of the same kind, or both having ``admin``, makes no match. The ``score``
@@ -51,7 +52,7 @@ def match_renamed_groups(
 
     ``renamed``: one target group scores best, and at least ``min_score``. ``ambiguous``: several tie; the first by
     name is shown. ``lookalike``: the plan also stages a group of the best match's name, so the source has both.
-    ``new``: nothing scores high enough, and the columns of the match are null.
+    ``new``: nothing scores high enough. If no group was even worth comparing, the columns of the match are null.
     """
     staged_names = with_any_plan(staged["groups"]).select("planid", *match.keys(group_name="objname"))
     staged_names = staged_names.dropna().distinct()
@@ -75,15 +76,14 @@ def match_renamed_groups(
         "left_id.*",
         F.round(score, 4).alias("score"),
         F.struct(
-            F.col("right_id.group_name").alias("target_name"),
+            F.col("right_id.group_name").alias("closest_name"),
             "shared_members",
             F.round(members, 4).alias("member_overlap"),
             F.round(attributes, 4).alias("attribute_overlap"),
         ).alias("match"),
     )
     best = (
-        scored.where(F.col("score") >= min_score)
-        .groupBy("planid", "group_name", "score")
+        scored.groupBy("planid", "group_name", "score")
         .agg(F.min("match").alias("match"), F.count("*").alias("n_tied"))
         .groupBy("planid", "group_name")
         .agg(F.max(F.struct("score", "n_tied", "match")).alias("best"))
@@ -91,13 +91,13 @@ def match_renamed_groups(
     )
 
     also_staged = staged_names.withColumn("also_staged", F.lit(True))
-    best = lookup_join(best, also_staged, "left", planid="planid", group_name="target_name")
+    best = lookup_join(best, also_staged, "left", planid="planid", group_name="closest_name")
     verdict = (
-        F.when(F.col("score").isNull(), "new")
+        F.when(or_zero("score") < min_score, "new")
         .when(F.col("n_tied") > 1, "ambiguous")
         .when(F.col("also_staged"), "lookalike")
         .otherwise("renamed")
     )
-    details = ["target_name", "score", "shared_members", "member_overlap", "attribute_overlap"]
+    details = ["closest_name", "score", "shared_members", "member_overlap", "attribute_overlap"]
     judged = missing.join(best, ["planid", "group_name"], "left")
     return judged.select("planid", "group_name", verdict.alias("verdict"), *details)

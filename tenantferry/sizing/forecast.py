@@ -12,8 +12,8 @@ from tenantferry.sources.scratch import freeze
 from tenantferry.sources.tables import Tables
 
 _SLOT = ["weekday", "hour_of_day"]
-# With less history than this, week-to-week noise cannot be told from a plan's own habits.
-_MIN_WEEKS_TO_POOL = 4
+# With work on fewer days than this, week-to-week noise cannot be told from a plan's own habits.
+_MIN_DAYS_TO_POOL = 28
 
 
 def cutover_load_forecast(scope: PlanKeys, target: Tables, horizon_days: int = 28) -> DataFrame:
@@ -51,7 +51,11 @@ def cutover_load_forecast(scope: PlanKeys, target: Tables, horizon_days: int = 2
             (total(F.when(earlier, F.pow(count, 2))) / weeks).alias("mean_square"),
         )
     )
-    weekly = _shrunk_means(slots, weeks)
+    slots = slots.withColumn("volume", F.sum("mean").over(Window.partitionBy("planid"))).where("volume > 0")
+    if hourly.where(earlier).select("day").distinct().count() < _MIN_DAYS_TO_POOL:
+        weekly = slots.withColumn("rate", F.col("mean"))
+    else:
+        weekly = _shrunk_means(slots, weeks)
     return weekly.select("planid", *_SLOT, "actual", (F.col("rate") * horizon_days / 7).alias("predicted"))
 
 
@@ -59,15 +63,9 @@ def _shrunk_means(slots: DataFrame, weeks: float) -> DataFrame:
     """Add each slot's weekly ``rate``. A window here holds the 168 slots of a plan, or one slot of every plan."""
     plan = Window.partitionBy("planid")
     mean = F.col("mean")
-    pooled = (
-        slots.withColumn("all_plans", F.sum(mean).over(Window.partitionBy(*_SLOT)))
-        .withColumn("volume", F.sum(mean).over(plan))
-        .where("volume > 0")
-        .withColumn("expected", F.col("volume") * F.col("all_plans") / F.sum("all_plans").over(plan))
-    )
-    if weeks < _MIN_WEEKS_TO_POOL:
-        return pooled.withColumn("rate", mean)
+    pooled = slots.withColumn("all_plans", F.sum(mean).over(Window.partitionBy(*_SLOT)))
+    pooled = pooled.withColumn("expected", F.col("volume") * F.col("all_plans") / F.sum("all_plans").over(plan))
     noise = F.sum(F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0))).over(plan) / (weeks - 1)
     departure = F.sum(F.pow(mean - F.col("expected"), 2)).over(plan)
-    pull = F.least(F.try_divide(noise, departure), F.lit(1.0))
+    pull = F.when(noise < departure, noise / departure).otherwise(1.0)
     return pooled.withColumn("rate", (1 - pull) * mean + pull * F.col("expected"))
