@@ -8,10 +8,10 @@ from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.counts import or_zero, tally, totals
 from tenantferry.operators.joins import distinct_keys, lookup_join
 from tenantferry.operators.rows import stack, union_all, with_any_plan
-from tenantferry.plans.restore import Restore, missing_groups
+from tenantferry.plans.restore import missing_groups
 from tenantferry.plans.scope import PlanKeys, Registry, covered_names, covered_users
-from tenantferry.schemas import GROUP_ATTRIBUTES, LIVE_TABLES, NAME_COLUMN, TARGET
-from tenantferry.sources.tables import LazyTables, Tables
+from tenantferry.schemas import DEPENDENT_TABLES, GROUP_ATTRIBUTES, LIVE_TABLES, NAME_COLUMN, TARGET
+from tenantferry.sources.tables import Tables
 
 
 def restore_dry_run(registry: Registry, staged: Tables, target: Tables) -> DataFrame:
@@ -169,29 +169,40 @@ def restore_access_changes(scope: PlanKeys, staged_memberships: DataFrame, targe
 def restore_repeat_effect(scope: PlanKeys, staged: Tables, target: Tables) -> DataFrame:
     """The names whose number of rows a second restore of one plan would change. ``staged`` holds that plan's rows.
 
-    A restore treats all rows of one name and tenant alike. So it is run, twice, on tallies of the tables.
+    The first purge goes by the covered users of the target, and the second by the covered staged users, who are the
+    only covered ones left by then. So both outcomes follow from one count per name. Groups never change again.
     """
+    match = scope.match
 
-    def tallied(tables: Tables, *also: str) -> Tables:
-        def deciding_columns(table: str) -> list[str]:
-            return [NAME_COLUMN[table], *(["dbswitch"] if table == "users" else [])]
-
-        return LazyTables(tables, lambda table: tally(tables[table], *also, *deciding_columns(table)))
-
-    staged = tallied(staged, "planid")
-    first = LazyTables(LIVE_TABLES, Restore(scope, staged, tallied(target)).preview)
-    second = LazyTables(LIVE_TABLES, Restore(scope, staged, first).preview)
-
-    def counts(tables: Tables, column: str) -> DataFrame:
-        by_name = {
-            table: rows.select(*scope.match.keys(name=NAME_COLUMN[table]), F.col("n_rows").alias(column))
-            for table, rows in tables.items()
-        }
-        return stack(by_name, TARGET)
-
-    return (
-        union_all(counts(first, "rows_after_first"), counts(second, "rows_after_second"))
-        .groupBy("table_name", "name")
-        .agg(*totals("rows_after_first", "rows_after_second"))
-        .where("rows_after_first <> rows_after_second")
+    def users(side: Tables, prefix: str) -> DataFrame:
+        marked = lookup_join(side["users"].select("objname", "dbswitch"), scope.keys, "left", key=match.key("dbswitch"))
+        kind = F.when(F.col("planid").isNull(), f"{prefix}_others").otherwise(f"{prefix}_covered")
+        return marked.select(kind.alias("kind"), *match.keys(name="objname"))
+
+    dependents = {table: target[table].select(*match.keys(name=NAME_COLUMN[table])) for table in DEPENDENT_TABLES}
+    dependents["staged_memberships"] = staged["memberships"].select(*match.keys(name="username"))
+    kinds = ["target_covered", "target_others", "staged_covered", "staged_others", *dependents]
+    counts = (
+        union_all(users(target, "target"), users(staged, "staged"), stack(dependents, label="kind"))
+        .groupBy("name")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
     )
+
+    def restored(table: str, before: Column, purged_by: str) -> Column:
+        kept = F.when(F.col("name").isNotNull() & (F.col(purged_by) > 0), 0).otherwise(before)
+        return kept + F.col("staged_memberships") if table == "memberships" else kept
+
+    first = {table: restored(table, F.col(table), "target_covered") for table in DEPENDENT_TABLES}
+    second = {table: restored(table, rows, "staged_covered") for table, rows in first.items()}
+    first["users"] = F.expr("target_others + staged_covered + staged_others")
+    second["users"] = first["users"] + F.col("staged_others")
+    outcomes = [
+        F.struct(
+            F.lit(TARGET + table).alias("table_name"),
+            "name",
+            first[table].alias("rows_after_first"),
+            second[table].alias("rows_after_second"),
+        )
+        for table in first
+    ]
+    return counts.select(F.inline(F.array(*outcomes))).where("rows_after_first <> rows_after_second")

@@ -23,16 +23,17 @@ def change_set(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times. A row with very many copies is written out in chunks, by many tasks."""
+    """Each row ``times`` times. Only a row with very many copies is shuffled, in chunks, to share out the work."""
     size = F.lit(_COPIES_PER_CHUNK)
+    counted = rows.withColumn("_times", times)
     chunks = (
-        rows.withColumn("_times", times)
-        .where("_times > 0")
+        counted.where(F.col("_times") > size)
         .withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("_times") - 1, size)))
         .repartition(F.xxhash64(*rows.columns, "_done"))
+        .select(*rows.columns, F.least(F.col("_times") - F.col("_done"), size))
     )
-    copies = F.sequence(F.lit(1), F.least(F.col("_times") - F.col("_done"), size))
-    return chunks.withColumn("_copy", F.explode(copies)).select(*rows.columns)
+    pieces = counted.where(F.col("_times").between(1, size)).union(chunks)
+    return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*rows.columns)
 
 
 def added_rows(changes: DataFrame) -> DataFrame:

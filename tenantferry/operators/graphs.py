@@ -13,9 +13,6 @@ from tenantferry.operators.joins import lookup_join
 from tenantferry.session import in_parallel
 from tenantferry.sources.scratch import freeze
 
-# No table holds a chain of 2 ** 40 rows, so longer shortcuts could only circle a loop.
-_LONGEST_SHORTCUT_LOG2 = 40
-
 
 def distances_to_descendants(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Spread ``seeds`` (node, distance, origin) down ``links`` (child, parent), adding 1 to the distance per step.
@@ -50,12 +47,14 @@ def _spread(seeds: DataFrame, links: DataFrame, start: str, end: str) -> DataFra
             parents.where("parent = last_parent").select("child", "parent", one_step),
         ],
     )
+    # A shortcut with more steps than there are links could only circle a loop.
+    useful_doublings = shortcuts.count().bit_length() - 1
     for doublings in count():
         offers = lookup_join(routes, labels.where("fresh"), node=start).select(
             F.col(end).alias("node"), (F.col("distance") + F.col("steps")).alias("distance"), "origin", "fresh"
         )
         relaxed = _best_labels(labels.withColumn("fresh", F.lit(False)).unionByName(offers))
-        if doublings < _LONGEST_SHORTCUT_LOG2:
+        if doublings < useful_doublings:
             labels, shortcuts = in_parallel(spark, freeze, [relaxed, _doubled(shortcuts)])
             routes = routes.unionByName(shortcuts)
         else:

@@ -4,6 +4,8 @@ Nothing here forces a broadcast. Spark broadcasts a key set that it finds to be
 ``spark.sql.autoBroadcastJoinThreshold`` and shuffles any other.
 """
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,6 +13,8 @@ from pyspark.sql.types import StringType
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.functions.text import ColumnOrName, as_column
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, how: str = "inner", /, **keys: ColumnOrName) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``lookup`` that has few rows per key.
@@ -21,15 +25,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, how: str = "inner", /, **key
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a
     shuffle and no later step relies on the join's partitioning. A lookup that was just grouped by its key breaks
     the first condition, and a following aggregation the second, so a plain join leaves the hot key in one task.
-    Joining on ``coalesce(key, key)``, the same value as a different expression, gives the join shuffles of its own.
+    Joining on ``least(key, key)``, the same value as a different expression, gives the join shuffles of its own.
     """
+    if any(rows.sparkSession.conf.get(setting).lower() != "true" for setting in _SKEW_SETTINGS):
+        warnings.warn(f"hot keys are not split unless {' and '.join(_SKEW_SETTINGS)} are on", stacklevel=1)
     probes = {f"_probe_{name}": as_column(expression) for name, expression in keys.items()}
     entries = {name: f"_entry_{name}" for name in keys}
     left = rows.withColumns(probes)
     if how in ("inner", "left_semi"):
         left = left.where(" AND ".join(f"{probe} IS NOT NULL" for probe in probes))
     pairs = zip(probes, entries.values())
-    condition = " AND ".join(f"coalesce({probe}, {probe}) = coalesce({entry}, {entry})" for probe, entry in pairs)
+    condition = " AND ".join(f"least({probe}, {probe}) = least({entry}, {entry})" for probe, entry in pairs)
     return left.join(lookup.withColumnsRenamed(entries), F.expr(condition), how).drop(*probes, *entries.values())
 
 

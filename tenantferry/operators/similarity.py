@@ -37,12 +37,14 @@ def sharing_rare_traits(left: DataFrame, right: DataFrame, min_evidence: float,
         .groupBy("left_id")
         .agg(F.min("weight").alias("cutoff"))
     )
-    telling = lookup_join(weighted, cutoffs, left_id="left_id").where("weight >= cutoff")
-    candidates = lookup_join(right, telling, trait="trait").select("left_id", "right_id").distinct()
+    traits = lookup_join(weighted, cutoffs, left_id="left_id")
+    shared_rare = freeze(lookup_join(right, traits.where("weight >= cutoff"), trait="trait"))
 
-    offered = lookup_join(weighted, candidates, left_id="left_id")
+    # Only the few common traits are tried on every candidate, so a huge entity is not multiplied by its partners.
+    candidates = shared_rare.select("left_id", "right_id").distinct()
+    offered = lookup_join(candidates, traits.where("weight < cutoff"), left_id="left_id")
     return (
-        offered.join(right, ["right_id", "trait"], "left_semi")
+        shared_rare.unionByName(offered.join(right, ["right_id", "trait"], "left_semi"))
         .groupBy("left_id", "right_id")
         .agg(F.sum("weight").alias("weight"), *aggregates)
         .where(F.col("weight") >= needed)

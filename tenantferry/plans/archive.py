@@ -1,4 +1,4 @@
-"""Saving the task history that a restore deletes and never brings back."""
+"""Saving the task history that a restore deletes, and giving it back to the users who return."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from tenantferry.operators.bags import added_rows, change_set
 from tenantferry.operators.rows import filter_plan
 from tenantferry.plans.purge import Purge
 from tenantferry.plans.scope import Registry
-from tenantferry.schemas import HISTORY_TABLES, staged_schema
+from tenantferry.schemas import HISTORY_TABLES, NAME_COLUMN, staged_schema
 from tenantferry.sources.scratch import job_scratch
 from tenantferry.sources.store import Snapshot, Store
 from tenantferry.sources.tables import Tables
@@ -38,3 +38,23 @@ def archive_task_history(registry: Registry, target: Tables, archive: Store, pla
         change.append(table, lambda table=table: unsaved(table))
     with job_scratch(archive.spark):
         return change.publish()
+
+
+def reload_task_history(registry: Registry, archived: Tables, target: Store, plan_id: int) -> Snapshot:
+    """After a restore, put back the archived history of the plan's users who are on the target again.
+
+    History of users who did not return stays in the archive. Rows that the target already has are not added
+    again, so the job is safe to repeat. The task tables are appended to, not rewritten.
+    """
+    before = target.snapshot()
+    purge = Purge(registry.only(plan_id).scope(), before)
+
+    def absent(table: str) -> DataFrame:
+        saved = filter_plan(archived[table], plan_id).drop("planid")
+        return added_rows(change_set(purge.deleted(table), purge.names().rows_of(saved, NAME_COLUMN[table])))
+
+    change = target.begin(f"reload of the task history of plan {plan_id}", based_on=before)
+    for table in HISTORY_TABLES:
+        change.append(table, lambda table=table: absent(table))
+    with job_scratch(target.spark):
+        return change.publish()

@@ -52,7 +52,8 @@ def purge_plan(
 ) -> Snapshot:
     """Purge a plan from some tables of the target without loading anything. The tables change together."""
     before = target.snapshot()
-    change = target.begin(f"purge of plan {plan_id}", run_id, based_on=before, inputs=(registry.conventions(),))
+    label = f"purge of plan {plan_id} from {', '.join(tables)}"
+    change = target.begin(label, run_id, based_on=before, inputs=(registry.conventions(),))
     purge = Purge(registry.only(plan_id).scope(), before)
     for table in tables:
         change.replace(table, lambda table=table: purge.kept(table))

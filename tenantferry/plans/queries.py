@@ -10,7 +10,7 @@ from tenantferry.operators.counts import total
 from tenantferry.operators.rows import stack, union_all, with_any_plan
 from tenantferry.plans import archive, backup, cleanup, incremental, purge, relink, restore
 from tenantferry.plans import migrate as entry_point
-from tenantferry.schemas import ACCOUNT_TABLES, NAME_COLUMN, SOURCE, STAGING, TARGET
+from tenantferry.schemas import ACCOUNT_TABLES, HISTORY_TABLES, NAME_COLUMN, SOURCE, STAGING, TARGET
 from tenantferry.session import in_parallel
 from tenantferry.sources.scratch import scratch_path
 from tenantferry.sources.store import Snapshot, Store
@@ -137,6 +137,17 @@ def archive_task_history(spark: SparkSession, data_dir: str, plan_id: int = 1) -
     return rows.select("planid", *rows.drop("planid").columns)
 
 
+def reload_task_history(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
+    """The target's task tables after a restore that keeps history: archive, restore, then reload for who is back."""
+    data = Dataset(spark, data_dir)
+    target = data.target_store()
+    store = archive.create_archive(spark, scratch_path(spark, "archive"), data.target)
+    archived = archive.archive_task_history(data.registry, data.target, store, plan_id)
+    restore.restore_plan(data.registry, data.staging, target, plan_id, require_backup=False)
+    reloaded = archive.reload_task_history(data.registry, archived, target, plan_id)
+    return stack({table: reloaded[table] for table in HISTORY_TABLES}, TARGET)
+
+
 def _restored(spark: SparkSession, data_dir: str, plan_id: int, table: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.target_store()
@@ -167,6 +178,13 @@ def restore_relinked_groups(spark: SparkSession, data_dir: str, plan_id: int = 1
     return relink.restore_relinked_groups(data.source["groups"], data.staging["groups"], data.target_store(), plan_id)
 
 
+def restore_relinked_users(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
+    """A plan's staged users, restored with their parent ids translated to the target's ids."""
+    data = Dataset(spark, data_dir)
+    users = data.source["users"], data.staging["users"]
+    return relink.restore_relinked_users(data.registry, *users, data.target_store(), plan_id)
+
+
 def _whole_target(target: Snapshot) -> DataFrame:
     return stack({table: restore.show_new_ids(target, table) for table in target}, TARGET)
 

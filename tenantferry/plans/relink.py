@@ -1,19 +1,27 @@
-"""Keeping the group tree whole across a move.
+"""Keeping the trees of groups and of users whole across a move.
 
 A plain restore copies ``parentid`` as it is, although it holds an id of the source. Here it is translated: the source
 says which name the id stands for, and the target says which id that name has there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.joins import lookup_join
 from tenantferry.operators.numbering import assign_ids
 from tenantferry.operators.rows import append_rows, filter_plan, filter_sentinel, union_all
+from tenantferry.plans.purge import Purge
 from tenantferry.plans.restore import missing_groups
+from tenantferry.plans.scope import Registry
 from tenantferry.sources.scratch import job_scratch
-from tenantferry.sources.store import Store
+from tenantferry.sources.store import Change, Store
+
+
+def _identity(rows: DataFrame, match: Matching) -> Column:
+    """What a row is known by on both servers: its name and, for a user, its tenant."""
+    tenant = {"tenant": "dbswitch"} if "dbswitch" in rows.columns else {}
+    return F.struct(*match.keys(name="objname", **tenant)).alias("identity")
 
 
 def translate_parents(
@@ -21,22 +29,22 @@ def translate_parents(
 ) -> DataFrame:
     """Add ``parent_name``, ``parent_from`` and ``new_parentid`` to inserted rows that have their new ids.
 
-    A resident row of the parent's name is preferred to an inserted one, and the least id wins. A row whose parent
-    is on neither side goes to the top, with parent id 0.
+    If the source has the parent's id more than once, the least name counts. A resident row of that name is
+    preferred to an inserted one, and the least id wins. A row whose parent is on neither side goes to the top.
     """
-    name = match.key("objname").alias("name")
-    parent_names = (
-        filter_sentinel(source)
-        .select(F.col("objid").alias("source_id"), name)
+    identity = _identity(source, match)
+    parents = (
+        filter_sentinel(source.dropna(subset="objname"))
+        .select(F.col("objid").alias("source_id"), identity)
         .groupBy("source_id")
-        .agg(F.min("name").alias("parent_name"))
+        .agg(F.min("identity").alias("parent"))
     )
     holders = union_all(
-        resident.where("objid > 0").select(name, F.col("objid").alias("resident_id")),
-        inserted.select(name, F.col("objid").alias("inserted_id")),
+        resident.where("objid > 0").select(identity, F.col("objid").alias("resident_id")),
+        inserted.select(identity, F.col("objid").alias("inserted_id")),
     )
-    new_ids = holders.groupBy("name").agg(*(F.min(side).alias(side) for side in ("resident_id", "inserted_id")))
-    translation = lookup_join(parent_names, new_ids, "left", name="parent_name")
+    new_ids = holders.groupBy("identity").agg(*(F.min(side).alias(side) for side in ("resident_id", "inserted_id")))
+    translation = lookup_join(parents, new_ids, "left", identity="parent")
     parent_from = (
         F.when(F.col("resident_id").isNotNull(), "target")
         .when(F.col("inserted_id").isNotNull(), "inserted")
@@ -44,25 +52,47 @@ def translate_parents(
     )
     return lookup_join(inserted, translation, "left", source_id="parentid").select(
         *inserted.columns,
-        "parent_name",
+        F.col("parent.name").alias("parent_name"),
         parent_from.alias("parent_from"),
         F.coalesce("resident_id", "inserted_id", F.lit(0)).alias("new_parentid"),
     )
 
 
+def _publish(change: Change, table: str, resident: DataFrame, translated: DataFrame) -> DataFrame:
+    linked = change.pin(f"relinked_{table}", translated)
+    relinked = linked.withColumn("parentid", F.col("new_parentid")).drop("parent_name", "parent_from", "new_parentid")
+    change.replace(table, append_rows(resident, relinked))
+    change.publish()
+    return linked.selectExpr(
+        "objname", "parentid AS old_parentid", "parent_name", "parent_from", "objid AS new_id", "new_parentid"
+    )
+
+
 def restore_relinked_groups(
     source_groups: DataFrame, staged_groups: DataFrame, target: Store, plan_id: int, match: Matching = FOLDED
 ) -> DataFrame:
-    """Insert a plan's missing groups with translated parent ids, and return how each was linked."""
+    """Insert a plan's missing groups with translated parent ids, and return how each was linked.
+
+    Run it before the plan's restore, which then finds no group missing.
+    """
     before = target.snapshot()
     groups = before["groups"]
-    change = target.begin(f"relinked restore of the groups of plan {plan_id}", based_on=before)
+    change = target.begin(f"relinked restore of plan {plan_id} into groups", based_on=before)
     with job_scratch(target.spark):
         inserted = assign_ids(missing_groups(filter_plan(staged_groups, plan_id), groups, match), groups)
-        linked = change.pin("relinked_groups", translate_parents(inserted, source_groups, groups, match))
-        relinked = linked.withColumn("parentid", F.col("new_parentid"))
-        change.replace("groups", append_rows(groups, relinked, inserted.columns))
-        change.publish()
-    return linked.selectExpr(
-        "objname", "parentid AS old_parentid", "parent_name", "parent_from", "objid AS new_id", "new_parentid"
-    )
+        return _publish(change, "groups", groups, translate_parents(inserted, source_groups, groups, match))
+
+
+def restore_relinked_users(
+    registry: Registry, source_users: DataFrame, staged_users: DataFrame, target: Store, plan_id: int
+) -> DataFrame:
+    """Replace a plan's users by its staged ones with translated parent ids, and return how each was linked.
+
+    Run it after a restore of the other four tables, whose purge goes by the users that this one deletes.
+    """
+    before = target.snapshot()
+    kept = Purge(registry.only(plan_id).scope(), before).kept("users")
+    change = target.begin(f"relinked restore of plan {plan_id} into users", based_on=before)
+    with job_scratch(target.spark):
+        inserted = assign_ids(filter_plan(staged_users, plan_id), before["users"])
+        return _publish(change, "users", kept, translate_parents(inserted, source_users, kept, registry.match))

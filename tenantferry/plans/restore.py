@@ -122,7 +122,7 @@ def prepare_restore(
 ) -> Change:
     """A restore with its keys and the target's version fixed, and its tables yet to be written."""
     before = target.snapshot()
-    label = f"restore of plan {plan_id}"
+    label = f"restore of plan {plan_id} into {', '.join(tables)}"
     change = target.begin(label, run_id, based_on=before, inputs=(staged, registry.conventions()))
     scope = registry.only(plan_id).scope().frozen(lambda keys: change.pin("scope", keys))
     return _declare_next_states(change, Restore(scope, of_plan(staged, plan_id), before), tables)

@@ -92,27 +92,46 @@ ARCHIVE_TASK_HISTORY = with_terms(
     )
 )
 
+RELOAD_TASK_HISTORY = with_terms(
+    union(
+        f"""SELECT 'tgt_{table}' AS table_name, * FROM tgt_{table} r
+            WHERE NOT {covers_name("1", f"r.{NAME_COLUMN[table]}", "tgt_users")}
+               OR {covers_name("1", f"r.{NAME_COLUMN[table]}", "next_users")}"""
+        for table in HISTORY_TABLES
+    ),
+    _RESTORED,
+)
+
 RESTORE_USERS = with_terms(_with_new_ids("users"), _RESTORED)
 RESTORE_MEMBERSHIPS = with_terms(_with_new_ids("memberships"), _RESTORED)
 RESTORE_GROUPS = with_terms(_with_new_ids("groups"), _RESTORED)
 RESTORE_PLAN = with_terms(_WHOLE_TARGET, _RESTORED)
 MIGRATE_PLAN = with_terms(_WHOLE_TARGET, FRESH_COPIES, after_restore("next_", 1, staged="fresh_"))
 
-RESTORE_RELINKED_GROUPS = with_terms(
-    f"""
-    SELECT objname, parentid AS old_parentid, parent_name,
-           CASE WHEN resident > 0 THEN 'target' WHEN inserted > 0 THEN 'inserted' ELSE 'none' END AS parent_from,
-           objid AS new_id, coalesce(resident, inserted, 0) AS new_parentid
-    FROM (SELECT *,
-            (SELECT min(objid) FROM tgt_groups t WHERE objid > 0 AND {folded("t.objname")} = g.parent_name) AS resident,
-            (SELECT min(objid) FROM next_new_groups n WHERE {folded("n.objname")} = g.parent_name) AS inserted
-          FROM named g)""",
-    _RESTORED,
-    f"""named AS (
-        SELECT *, (SELECT min({folded("s.objname")}) FROM src_groups s WHERE s.objid = nullif(g.parentid, 0))
-                  AS parent_name
-        FROM next_new_groups g)""",
-)
+
+def _relinked(table: str, tenant: str) -> str:
+    """``tenant`` is what tells the table's tenants apart, if it has any."""
+    identity = f"SELECT objid, {folded('objname')} AS name, {tenant} AS tenant"
+    namesakes = "h.name = r.parent_name AND h.tenant IS NOT DISTINCT FROM r.parent_tenant"
+    return with_terms(
+        f"""
+        SELECT objname, parentid AS old_parentid, parent_name,
+               CASE WHEN resident > 0 THEN 'target' WHEN inserted > 0 THEN 'inserted' ELSE 'none' END AS parent_from,
+               objid AS new_id, coalesce(resident, inserted, 0) AS new_parentid
+        FROM (SELECT *, (SELECT min(objid) FROM holders h WHERE {namesakes} AND objid > 0 AND NOT is_new) AS resident,
+                        (SELECT min(objid) FROM holders h WHERE {namesakes} AND is_new) AS inserted
+              FROM named r)""",
+        _RESTORED,
+        f"holders AS ({identity}, objid IN (SELECT objid FROM next_new_{table}) AS is_new FROM next_{table})",
+        f"""parents AS ({identity} FROM src_{table} WHERE objid <> 0 AND objname IS NOT NULL
+                        QUALIFY row_number() OVER (PARTITION BY objid ORDER BY name, tenant NULLS FIRST) = 1)""",
+        f"""named AS (SELECT r.*, p.name AS parent_name, p.tenant AS parent_tenant
+                      FROM next_new_{table} r LEFT JOIN parents p ON p.objid = r.parentid)""",
+    )
+
+
+RESTORE_RELINKED_GROUPS = _relinked("groups", "''")
+RESTORE_RELINKED_USERS = _relinked("users", folded("dbswitch"))
 
 _LASTING_INSERTS = {
     "users": f"NOT EXISTS (FROM plan_keys k WHERE k.planid > s.planid AND k.key = {folded('s.dbswitch')})",

@@ -12,6 +12,7 @@ from tenantferry.sources.scratch import freeze
 from tenantferry.sources.tables import Tables
 
 _SLOT = ["weekday", "hour_of_day"]
+_HOURS_PER_WEEK = 7 * 24
 # With work on fewer days than this, week-to-week noise cannot be told from a plan's own habits.
 _MIN_DAYS_TO_POOL = 28
 
@@ -69,3 +70,27 @@ def _shrunk_means(slots: DataFrame, weeks: float) -> DataFrame:
     departure = F.sum(F.pow(mean - F.col("expected"), 2)).over(plan)
     pull = F.when(noise < departure, noise / departure).otherwise(1.0)
     return pooled.withColumn("rate", (1 - pull) * mean + pull * F.col("expected"))
+
+
+def quietest_windows(forecast: DataFrame, hours: int) -> DataFrame:
+    """For each plan, where the stretch of ``hours`` with the least ``predicted`` work starts, and its ``actual`` work.
+
+    A stretch may run from Sunday into Monday. Of equally quiet ones, the earliest in the week is taken.
+    """
+    if not 0 < hours <= _HOURS_PER_WEEK:
+        raise ValueError(f"a window of {hours} hours does not fit into a week")
+    start = F.pmod(F.expr("(weekday - 1) * 24 + hour_of_day - hours_in"), F.lit(_HOURS_PER_WEEK))
+    return (
+        forecast.withColumn("hours_in", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+        .groupBy("planid", start.alias("start"))
+        .agg(F.round(F.sum("predicted"), 6).alias("predicted"), F.sum("actual").alias("actual"))
+        .groupBy("planid")
+        .agg(F.min(F.struct("predicted", "start", "actual")).alias("best"))
+        .selectExpr(
+            "planid",
+            "int(best.start div 24) + 1 AS weekday",
+            "best.start % 24 AS hour_of_day",
+            "best.actual",
+            "best.predicted",
+        )
+    )

@@ -70,3 +70,8 @@ def cutover_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's task records per weekday and hour over the last four weeks, as forecast and as they were."""
     data = Dataset(spark, data_dir)
     return forecast.cutover_load_forecast(data.registry.scope(), data.target)
+
+
+def cutover_windows(spark: SparkSession, data_dir: str, hours: int = 4) -> DataFrame:
+    """For each plan, the start of the four hours of the week in which its users are expected to work least."""
+    return forecast.quietest_windows(cutover_load_forecast(spark, data_dir), hours)

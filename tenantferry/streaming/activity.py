@@ -9,14 +9,16 @@ from tenantferry.operators.counts import totals
 from tenantferry.operators.joins import lookup_join
 from tenantferry.operators.rows import union_all
 from tenantferry.plans.scope import Registry, covered_names
-from tenantferry.sources.scratch import freeze
 from tenantferry.sources.store import Change, Snapshot, Store
 from tenantferry.streaming.sink import UNTIL_CAUGHT_UP, Trigger, stream_into
 
+_COUNTS = "n_records BIGINT, n_operators BIGINT, last_optime TIMESTAMP_NTZ"
 _TABLES = {
-    "hourly": "planid INT, hour_start TIMESTAMP_NTZ, n_records BIGINT, n_operators BIGINT, last_optime TIMESTAMP_NTZ",
-    "seen_operators": "day DATE, hour_start TIMESTAMP_NTZ, name STRING, planid INT",
+    "hourly": f"planid INT, hour_start TIMESTAMP_NTZ, {_COUNTS}",
+    # What each batch added per hour and operator. An operator counts only in the first batch that has it in an hour.
+    "operator_hours": f"day DATE, hour_start TIMESTAMP_NTZ, name STRING, {_COUNTS}",
 }
+_OPERATOR_HOUR = ("day", "hour_start", "name")
 
 
 def create_activity_store(spark: SparkSession, root: str) -> Store:
@@ -40,17 +42,21 @@ def stream_plan_activity(
     timed = records.select("optime", F.window("optime", "1 hour").start.alias("hour_start"), "operator")
 
     def declare(batch: DataFrame, before: Snapshot, change: Change) -> None:
+        arrived = batch.withColumns({"day": F.col("hour_start").cast("date"), "name": registry.match.key("operator")})
+        known = before["operator_hours"].where(F.col("day") >= arrived.agg(F.min("day")).scalar())
         per_operator = (
-            batch.withColumns({"day": F.col("hour_start").cast("date"), "name": registry.match.key("operator")})
-            .groupBy("day", "hour_start", "name")
-            .agg(F.count("*").alias("n_records"), F.max("optime").alias("last_optime"))
+            union_all(arrived, known.select(*_OPERATOR_HOUR))
+            .groupBy(*_OPERATOR_HOUR)
+            .agg(
+                F.count("optime").alias("n_records"),
+                F.bool_and(F.col("optime").isNotNull()).cast("long").alias("n_operators"),
+                F.max("optime").alias("last_optime"),
+            )
         )
-        work = freeze(lookup_join(per_operator, names.keys, key="name"))
-        seen = before["seen_operators"].where(F.col("day") >= work.agg(F.min("day")).scalar())
-        change.append("seen_operators", work.join(seen, seen.columns, "left_anti"))
-        newcomers = change.written("seen_operators").withColumn("n_operators", F.lit(1))
+        change.append("operator_hours", per_operator.where("n_records > 0"))
+        increments = lookup_join(change.written("operator_hours"), names.keys, key="name")
         hourly = (
-            union_all(before["hourly"], work, newcomers)
+            union_all(before["hourly"], increments)
             .groupBy("planid", "hour_start")
             .agg(*totals("n_records", "n_operators"), F.max("last_optime").alias("last_optime"))
         )

@@ -26,10 +26,9 @@ def stream_restore_users(
     Each batch notes the last id it gave out. The table is searched for its highest id only at first, and after
     another job has changed the store.
     """
-    purged = purge_plan(registry, target, plan_id, ["users"], run_id=f"purge for {checkpoint}")
+    purged = purge_plan(registry, target, plan_id, ["users"], run_id=checkpoint)
 
-    def last_id(before: Snapshot) -> int:
-        progress = before.progress(checkpoint)
+    def last_id(before: Snapshot, progress: dict | None) -> int:
         if progress is None:
             return highest_id(before["users"].union(target.snapshot(purged.version - 1)["users"]))
         if progress["version"] == before.version:
@@ -37,7 +36,7 @@ def stream_restore_users(
         return max(progress["last_id"], highest_id(before["users"]))
 
     def declare(batch: DataFrame, before: Snapshot, change: Change) -> None:
-        after = last_id(before)
+        after = last_id(before, change.progress)
         numbered = number_rows(batch, "objid", after=after)
         change.append("users", numbered)
         change.notes["last_id"] = after + numbered.count()

@@ -30,15 +30,14 @@ def stream_into(
 
     def apply(batch: DataFrame, number: int) -> None:
         before = store.snapshot()
-        progress = before.progress(checkpoint)
-        if progress and progress["step"] > number:
+        change = store.begin("streamed batch", checkpoint, number, based_on=before if exclusive else None)
+        last_number = change.progress["step"] if change.progress else -1
+        if number < last_number:
             raise RuntimeError(f"the store is ahead of the checkpoint {checkpoint}, which must have been reset")
-        if progress and progress["step"] == number:
-            return
-        change = store.begin(f"streamed batch {number}", checkpoint, number, based_on=before if exclusive else None)
-        with job_scratch(store.spark):
-            declare(batch, before, change)
-            change.publish()
+        if number > last_number:
+            with job_scratch(store.spark):
+                declare(batch, before, change)
+                change.publish()
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

@@ -1,6 +1,8 @@
 """Comparing results as bags of rows."""
 
 from collections import Counter
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,11 @@ def bag(rows: DataFrame | list[dict], *columns: str) -> Counter:
     return Counter(tuple(sorted((name, value) for name, value in row.items() if value is not None)) for row in rows)
 
 
+def sql_of(query: Callable) -> str | None:
+    """The statement that the query's package has under the query's name in capitals, if any."""
+    return getattr(import_module(query.__module__.replace(".queries", ".sql")), query.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     return _execute(sql, data_dir)[1]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenantferry import EXACT, MissingBackupError, Store, backup_all_plans, backup_plan, migrate, restore_plan
 from tenantferry.dataset import Dataset
 from tenantferry.plans import queries
-from tenantferry.plans.archive import archive_task_history, create_archive
+from tenantferry.plans.archive import archive_task_history, create_archive, reload_task_history
 from tenantferry.plans.backup import clear_retired_plans, prepare_backup
 from tenantferry.plans.cleanup import source_cleanup
 from tenantferry.plans.incremental import backup_incremental
@@ -108,6 +108,13 @@ def test_a_restarted_backup_keeps_the_keys_it_began_with(example):
     assert summary(staged)["memberships"] == STAGED_MEMBERSHIPS
 
 
+def test_one_run_id_can_serve_several_plans(example):
+    staging = example.staging_store()
+    for plan in (1, 2):
+        backup_plan(example.registry, example.source, staging, plan, "nightly")
+    assert staging.snapshot().plans() == {1, 2}
+
+
 def test_restoring_without_a_backup_must_be_asked_for(example):
     target = example.target_store()
     with pytest.raises(MissingBackupError):
@@ -249,6 +256,16 @@ def test_the_archive_completes_the_purged_history_whenever_it_is_rerun(spark, ta
         assert bag(archived[table].drop("planid")) + bag(purged[table]) == bag(tangled.target[table])
 
 
+def test_history_comes_back_once_and_only_for_users_who_returned(spark, example, tmp_path):
+    target = example.target_store()
+    archive = create_archive(spark, str(tmp_path / "archive"), example.target)
+    archived = archive_task_history(example.registry, example.target, archive, 1)
+    restore_plan(example.registry, backup_plan(example.registry, example.source, example.staging_store(), 1), target, 1)
+    for _ in range(2):
+        reloaded = reload_task_history(example.registry, archived, target, 1)
+        assert summary(reloaded) == RESTORED_ONCE | {"task_records": ["None", "ann", "bob", "zed"]}
+
+
 def test_cleanup_stores_exactly_the_rows_it_does_not_report(tangled):
     source = tangled.source_store()
     deleted = source_cleanup(tangled.registry, source, 1)

@@ -196,3 +196,17 @@ def test_forecast_does_not_look_at_held_out_records(spark, tmp_path_factory):
         for extra in ([], burst)
     )
     assert bag(calm, *SLOT, "predicted") == bag(busy, *SLOT, "predicted")
+
+
+@pytest.mark.parametrize("data", ["medium", "tangled", "empty"])
+def test_cutover_windows_are_the_quietest_of_the_week(spark, data_dirs, data):
+    slots = by(records(queries.cutover_load_forecast(spark, data_dirs[data])), *SLOT)
+
+    def work(plan: int, start: int, column: str) -> float:
+        return round(sum(slots[plan, hour % 168 // 24 + 1, hour % 24][column] for hour in range(start, start + 4)), 6)
+
+    expected = []
+    for plan in {plan for plan, _, _ in slots}:
+        _, start = min((work(plan, start, "predicted"), start) for start in range(168))
+        expected.append((plan, start // 24 + 1, start % 24, work(plan, start, "actual")))
+    assert bag(queries.cutover_windows(spark, data_dirs[data]), *SLOT, "actual") == Counter(expected)

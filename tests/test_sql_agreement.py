@@ -1,25 +1,12 @@
-"""Every query whose package states its result in SQL, under the query's name in capitals, must return just that."""
-
-from importlib import import_module
-from inspect import getmembers, isfunction
+"""Every query whose result is also stated in SQL must return just that."""
 
 import pytest
 
-from tests.compare import assert_matches_sql
-
-PACKAGES = ("functions", "operators", "sources", "plans", "audits", "sizing", "streaming")
-
-
-def queries_with_sql():
-    for package in PACKAGES:
-        queries = import_module(f"tenantferry.{package}.queries")
-        statements = vars(import_module(f"tenantferry.{package}.sql"))
-        for name, query in getmembers(queries, isfunction):
-            if query.__module__ == queries.__name__ and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+from tenantferry.catalog import ready_made_queries
+from tests.compare import assert_matches_sql, sql_of
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+@pytest.mark.parametrize("query", list(filter(sql_of, ready_made_queries().values())))
 @pytest.mark.parametrize("data", ["small", "tangled", "empty"])
-def test_query_agrees_with_sql(spark, data_dirs, data, query, sql):
-    assert_matches_sql(query(spark, data_dirs[data]), sql, data_dirs[data])
+def test_query_agrees_with_sql(spark, data_dirs, data, query):
+    assert_matches_sql(query(spark, data_dirs[data]), sql_of(query), data_dirs[data])

@@ -84,7 +84,7 @@ def test_streamed_ids_avoid_those_that_another_job_gave_out_meanwhile(spark, dat
 def test_a_reset_checkpoint_is_refused_rather_than_skipping_rows(spark, data_dirs, tmp_path):
     data = Dataset(spark, data_dirs["tangled"])
     staging, feed = data.empty_staging_store(), Feed(data.source["users"])
-    staging.begin("an earlier life of the stream", run_id=str(tmp_path), step=5).publish()
+    staging.begin("streamed batch", run_id=str(tmp_path), step=5).publish()
     feed.deliver(0)
     with pytest.raises(StreamingQueryException, match="must have been reset"):
         stream_backup_users(data.registry, feed.stream, staging, str(tmp_path)).awaitTermination()
