@@ -3,15 +3,15 @@
 Ids can repeat, so a row can have several parents, and chains can break or loop. 0 and null link nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.counts import or_zero
 from tenantferry.operators.graphs import distances_to_ancestors, distances_to_descendants
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join, lookup_join
 from tenantferry.operators.rows import filter_sentinel, is_real_id, union_all, with_any_plan
-from tenantferry.plans.scope import PlanKeys, covered_names, covered_users, needed_groups
+from tenantferry.plans.scope import PlanKeys, covered_names, needed_groups
 from tenantferry.sources.scratch import freeze
 from tenantferry.sources.tables import Tables
 
@@ -59,7 +59,8 @@ def backup_group_ancestors(scope: PlanKeys, source: Tables) -> DataFrame:
     shown = ["objid", "parentid", "objname"]
     needed = needed_groups(covered_names(scope, source["users"]), source["memberships"])
     groups = freeze(_flagged(filter_sentinel(source["groups"]).select(*shown), needed, "objname", "copied"))
-    ancestors = distances_to_ancestors(_seeds(groups.where("copied"), "parentid", 1), _links(groups.where("NOT copied")))
+    parents = _seeds(groups.where("copied"), "parentid", 1)
+    ancestors = distances_to_ancestors(parents, _links(groups.where("NOT copied")))
     distance = F.when(F.col("copied"), 0).otherwise(F.col("distance")).cast("int")
     rows = lookup_join(groups, ancestors, "left", node="objid")
     return rows.select(*shown, distance.alias("distance")).dropna(subset="distance")
@@ -84,18 +85,22 @@ def restore_parent_links(
     name that the id has on the source. Otherwise ``other``. For users, ``purged_by`` is the plans' scope.
     """
     on_source = source.select("objid", *match.keys(name="objname"), F.lit(True).alias("same")).distinct()
-    holders = lookup_join(filter_sentinel(target), on_source, "left", objid="objid", name=match.key("objname"))
-    counts = holders.groupBy("objid").agg(F.count("*").alias("n_holders"), F.count("same").alias("n_same"))
-    shown = ["planid", "objname", "parentid"]
-    rows = lookup_join(with_any_plan(staged).select(*shown), counts, "left", objid="parentid")
-    kept, kept_same = or_zero("n_holders"), F.col("n_same")
+    tenant = {} if purged_by is None else {"tenant_key": "dbswitch"}
+    holders = filter_sentinel(target).select("objid", *match.keys(name="objname", **tenant)).distinct()
+    holders = adaptive_join(holders, on_source, "left", objid="objid", name="name")
+
+    def counts(kind: str) -> list[Column]:
+        return [F.count("*").alias(f"{kind}_holders"), F.count("same").alias(f"{kind}_same")]
+
+    rows = with_any_plan(staged).select("planid", "objname", "parentid")
+    parents = rows.select("planid", F.col("parentid").alias("objid")).distinct()
+    parents = parents.join(holders.groupBy("objid").agg(*counts("all")), "objid")
+    kept, kept_same = F.col("all_holders"), F.col("all_same")
     if purged_by is not None:
-        purged = (
-            covered_users(purged_by, holders)
-            .groupBy("planid", "objid")
-            .agg(F.count("*").alias("n_purged"), F.count("same").alias("n_same_purged"))
-        )
-        rows = lookup_join(rows, purged, "left", planid="planid", objid="parentid")
-        kept, kept_same = kept - or_zero("n_purged"), kept_same - or_zero("n_same_purged")
-    outcome = F.when(or_zero("parentid") == 0, "top").when(kept == 0, "missing").when(kept_same > 0, "same")
-    return rows.select(*shown, outcome.otherwise("other").alias("outcome"))
+        purged = adaptive_join(holders, purged_by.keys, key="tenant_key").groupBy("planid", "objid")
+        parents = parents.join(purged.agg(*counts("purged")), ["planid", "objid"], "left")
+        kept, kept_same = kept - or_zero("purged_holders"), kept_same - or_zero("purged_same")
+    found = parents.where(kept > 0).select("planid", "objid", (kept_same > 0).alias("same"))
+    outcome = F.when(or_zero("parentid") == 0, "top").when(F.col("same"), "same").when(~F.col("same"), "other")
+    judged = lookup_join(rows, found, "left", planid="planid", objid="parentid")
+    return judged.select(*rows.columns, outcome.otherwise("missing").alias("outcome"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.functions.text import loose_form
 from tenantferry.operators.counts import tally
-from tenantferry.operators.joins import distinct_keys, lookup_join
+from tenantferry.operators.joins import adaptive_join, distinct_keys
 from tenantferry.operators.rows import stack, union_all
 from tenantferry.sources.tables import Tables
 
@@ -39,7 +39,7 @@ def name_near_misses(rows: DataFrame, column: str, parents: DataFrame, match: Ma
     """Each ``name`` in ``column`` that misses a ``candidate`` parent only by white space, width or composition."""
     orphans = _unknown(tally(rows, *match.keys(name=column)), parents, match)
     candidates = distinct_keys(parents, "objname", match).toDF("candidate").withColumn("loose", loose_form("candidate"))
-    near = lookup_join(orphans, candidates.where("loose <> ''"), loose=loose_form("name"))
+    near = adaptive_join(orphans, candidates.where("loose <> ''"), loose=loose_form("name"))
     return near.select("name", "candidate", "n_rows")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.operators.counts import total
 from tenantferry.operators.graphs import connected_components
-from tenantferry.operators.joins import distinct_keys, lookup_join
+from tenantferry.operators.joins import adaptive_join, distinct_keys
 from tenantferry.operators.rows import stack
 from tenantferry.plans.scope import PlanKeys, covered_names, needed_groups
 from tenantferry.sources.scratch import freeze
@@ -47,7 +47,7 @@ def shared_groups(scope: PlanKeys, source: Tables, target_groups: DataFrame) ->
         .agg(F.array_sort(F.collect_list("planid")).alias("plans"))
     )
     pairs = source["memberships"].select(*scope.match.keys(member="username", group_name="groupname"))
-    members = lookup_join(pairs.dropna().distinct(), plans_of_user, key="member").groupBy("group_name", "plans").count()
+    members = adaptive_join(pairs.dropna().distinct(), plans_of_user, key="member").groupBy("group_name", "plans").count()
     groups = (
         members.select("group_name", "count", F.posexplode("plans").alias("position", "planid"))
         .groupBy("group_name")
@@ -72,7 +72,7 @@ def tenant_move_sets(scope: PlanKeys, users: DataFrame) -> DataFrame:
     keys = scope.match.keys(tenant_key="dbswitch", name="objname")
     accounts = freeze(users.dropna(subset="dbswitch").select(*keys).distinct())
     hubs = accounts.groupBy("name").agg(F.min("tenant_key").alias("hub"), F.count("*").alias("n_holders"))
-    links = lookup_join(accounts, hubs.where("n_holders > 1"), name="name").selectExpr("tenant_key AS a", "hub AS b")
+    links = adaptive_join(accounts, hubs.where("n_holders > 1"), name="name").selectExpr("tenant_key AS a", "hub AS b")
     tenants = (
         accounts.select("tenant_key")
         .distinct()
@@ -85,4 +85,4 @@ def tenant_move_sets(scope: PlanKeys, users: DataFrame) -> DataFrame:
         .agg(F.count_distinct("planid").alias("n_plans"))
     )
     sets = tenants.groupBy("set_key").agg(F.count("*").alias("n_tenants")).join(plan_counts, "set_key", "left")
-    return lookup_join(tenants, sets.fillna({"n_plans": 0}), set_key="set_key")
+    return adaptive_join(tenants, sets.fillna({"n_plans": 0}), set_key="set_key")

@@ -18,7 +18,6 @@ from tenantferry.operators.rows import filter_plan, stack, union_all
 from tenantferry.plans.restore import Restore, of_plan
 from tenantferry.schemas import SOURCE, STAGING, TARGET
 from tenantferry.session import in_parallel
-from tenantferry.sources.tables import LazyTables
 
 _TREES = ("users", "groups")
 
@@ -79,7 +78,8 @@ def duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and group names that several rows of the source, or of the target, hold."""
     data = Dataset(spark, data_dir)
     stores = {SOURCE: data.source, TARGET: data.target}
-    return stack({prefix + table: names.duplicate_names(stores[prefix][table]) for prefix in stores for table in _TREES})
+    tables = {prefix + table: store[table] for prefix, store in stores.items() for table in _TREES}
+    return stack({name: names.duplicate_names(rows) for name, rows in tables.items()})
 
 
 def staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,9 @@ def migration_reconcile(spark: SparkSession, data_dir: str, plan_id: int = 1) ->
     """The target as a plan's restore leaves it, compared with the live source tenant by tenant and user by user."""
     data = Dataset(spark, data_dir)
     scope = data.registry.only(plan_id).scope()
-    restored = LazyTables(data.target, Restore(scope, of_plan(data.staging, plan_id), data.target).preview)
+    restore = Restore(scope, of_plan(data.staging, plan_id), data.target)
+    # No user that the purge keeps is covered, so only the inserted ones need comparing.
+    restored = {"users": restore.inserted("users").drop("planid"), "memberships": restore.preview("memberships")}
     return reconcile.migration_reconcile(scope, data.source, restored)
 
 

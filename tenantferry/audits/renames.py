@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.counts import or_zero
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join, lookup_join
 from tenantferry.operators.rows import union_all, with_any_plan
 from tenantferry.operators.similarity import sharing_rare_traits
 from tenantferry.schemas import GROUP_ATTRIBUTES
@@ -68,8 +68,8 @@ def match_renamed_groups(
     )
 
     pairs = sharing_rare_traits(left, right, min_evidence, *_trait_counts("shared"))
-    pairs = lookup_join(pairs, left.groupBy("left_id").agg(*_trait_counts("staged")), left_id="left_id")
-    pairs = lookup_join(pairs, right.groupBy("right_id").agg(*_trait_counts("target")), right_id="right_id")
+    pairs = adaptive_join(pairs, left.groupBy("left_id").agg(*_trait_counts("staged")), left_id="left_id")
+    pairs = adaptive_join(pairs, right.groupBy("right_id").agg(*_trait_counts("target")), right_id="right_id")
     members, attributes = _overlap("members"), _overlap("attributes")
     score = (2 * F.coalesce(attributes, members) + F.coalesce(members, attributes)) / 3
     scored = pairs.select(
@@ -91,7 +91,7 @@ def match_renamed_groups(
     )
 
     also_staged = staged_names.withColumn("also_staged", F.lit(True))
-    best = lookup_join(best, also_staged, "left", planid="planid", group_name="closest_name")
+    best = adaptive_join(best, also_staged, "left", planid="planid", group_name="closest_name")
     verdict = (
         F.when(or_zero("score") < min_score, "new")
         .when(F.col("n_tied") > 1, "ambiguous")

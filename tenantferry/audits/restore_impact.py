@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantferry.audits.tallies import name_holders, rows_by_name
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.counts import or_zero, tally, totals
-from tenantferry.operators.joins import distinct_keys, lookup_join
+from tenantferry.operators.joins import adaptive_join, distinct_keys, lookup_join
 from tenantferry.operators.rows import stack, union_all, with_any_plan
 from tenantferry.plans.restore import missing_groups
 from tenantferry.plans.scope import PlanKeys, Registry, covered_names, covered_users
@@ -62,7 +62,7 @@ def restore_lost_users(scope: PlanKeys, staged_users: DataFrame, target_users: D
         .otherwise("no_backup")
     )
     reasons = (
-        lookup_join(scope.keys, staged_flag("has_backup", "planid"), "left", planid="planid")
+        adaptive_join(scope.keys, staged_flag("has_backup", "planid"), "left", planid="planid")
         .join(staged_flag("has_tenant", "planid", "key"), ["planid", "key"], "left")
         .select("planid", "key", reason.alias("reason"))
     )
@@ -117,7 +117,8 @@ def restore_group_conflicts(staged_groups: DataFrame, target_groups: DataFrame,
         return named.unpivot([*also, "group_name"], GROUP_ATTRIBUTES, "attribute", value).distinct()
 
     staged = settings(with_any_plan(staged_groups), "staged_value", "planid")
-    pairs = lookup_join(staged, settings(target_groups, "target_value"), group_name="group_name", attribute="attribute")
+    resident = settings(target_groups, "target_value")
+    pairs = adaptive_join(staged, resident, group_name="group_name", attribute="attribute")
     return pairs.where("NOT staged_value <=> target_value")
 
 
@@ -160,7 +161,7 @@ def restore_access_changes(scope: PlanKeys, staged_memberships: DataFrame, targe
     )
     purged = covered_names(scope, target["users"]).keys.withColumnRenamed("planid", "purged_by")
     return (
-        lookup_join(pairs, purged, "left", key="user_name")
+        adaptive_join(pairs, purged, "left", key="user_name")
         .where("only_staged OR purged_by IS NOT NULL")
         .selectExpr("user_name", "group_name", "if(only_staged, 'gained', 'lost') AS change")
     )

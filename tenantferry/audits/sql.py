@@ -48,7 +48,8 @@ ROUTING_KEY_NEAR_MISSES = with_terms(f"""
 
 _PLAN_MEMBERS = f"""members AS (
     SELECT DISTINCT planid, {folded("username")} AS member, {folded("groupname")} AS group_name
-    FROM plans p, src_memberships m WHERE groupname IS NOT NULL AND {covers_name("p.planid", "m.username", "src_users")})"""
+    FROM plans p, src_memberships m
+    WHERE groupname IS NOT NULL AND {covers_name("p.planid", "m.username", "src_users")})"""
 
 PLAN_OVERLAP = with_terms(
     """
@@ -64,7 +65,8 @@ PLAN_OVERLAP = with_terms(
 
 SHARED_GROUPS = with_terms(
     f"""
-    SELECT group_name, count(DISTINCT planid) AS n_plans, min(planid) AS first_plan, count(DISTINCT member) AS n_members,
+    SELECT group_name, count(DISTINCT planid) AS n_plans, min(planid) AS first_plan,
+           count(DISTINCT member) AS n_members,
            EXISTS (FROM tgt_groups WHERE {folded("objname")} = group_name) AS on_target
     FROM members GROUP BY group_name HAVING n_plans > 1""",
     _PLAN_MEMBERS,
@@ -79,7 +81,8 @@ TENANT_MOVE_SETS = with_terms(
     f"""accounts AS (
         SELECT DISTINCT {folded("dbswitch")} AS tenant_key, {folded("objname")} AS name
         FROM src_users WHERE dbswitch IS NOT NULL)""",
-    "links AS (SELECT DISTINCT a.tenant_key AS here, b.tenant_key AS there FROM accounts a JOIN accounts b USING (name))",
+    """links AS (
+        SELECT DISTINCT a.tenant_key AS here, b.tenant_key AS there FROM accounts a JOIN accounts b USING (name))""",
     """reach(tenant_key, start) AS (
         SELECT tenant_key, tenant_key FROM accounts
         UNION SELECT there, start FROM reach JOIN links ON here = tenant_key WHERE start < there)""",
@@ -213,10 +216,12 @@ RESTORE_LOST_USERS = with_terms(f"""
         WHEN NOT EXISTS ({_STAGED_IN_TENANT}) THEN 'tenant_not_staged'
         ELSE 'user_not_staged' END AS reason
     FROM plans p, tgt_users u
-    WHERE {covers("p.planid", "u.dbswitch")} AND NOT EXISTS ({_STAGED_IN_TENANT} AND {same("s.objname", "u.objname")})""")
+    WHERE {covers("p.planid", "u.dbswitch")}
+      AND NOT EXISTS ({_STAGED_IN_TENANT} AND {same("s.objname", "u.objname")})""")
 
 _STAGED_USER_NAMES = f"""staged AS (
-    SELECT planid, {folded("objname")} AS name, count(*) AS n_staged FROM stg_users WHERE planid IS NOT NULL GROUP BY ALL)"""
+    SELECT planid, {folded("objname")} AS name, count(*) AS n_staged
+    FROM stg_users WHERE planid IS NOT NULL GROUP BY ALL)"""
 
 RESTORE_NAME_COLLISIONS = with_terms(
     f"""
@@ -263,7 +268,9 @@ _ACCESS = union(
     for state, change in (("tgt_", "lost"), ("next_", "gained"))
 )
 RESTORE_ACCESS_CHANGES = with_terms(
-    f"SELECT user_name, group_name, min(change) AS change FROM ({_ACCESS}) a GROUP BY ALL HAVING count(DISTINCT a.change) = 1",
+    f"""
+    SELECT user_name, group_name, min(change) AS change FROM ({_ACCESS}) a
+    GROUP BY ALL HAVING count(DISTINCT a.change) = 1""",
     after_restore("next_", 1),
 )
 
@@ -298,7 +305,8 @@ RESTORE_PARENT_LINKS = with_terms(
 PARENT_TREE_CHECK = with_terms(
     """
     SELECT table_name, objid,
-           CASE WHEN depth IS NOT NULL THEN 'rooted' WHEN is_broken THEN 'broken' ELSE 'loop' END AS state, depth, top_id
+           CASE WHEN depth IS NOT NULL THEN 'rooted' WHEN is_broken THEN 'broken' ELSE 'loop' END AS state,
+           depth, top_id
     FROM (SELECT DISTINCT table_name, objid FROM nodes)
     LEFT JOIN rooted USING (table_name, objid) LEFT JOIN broken USING (table_name, objid)""",
     """nodes AS (

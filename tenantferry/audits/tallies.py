@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.matching import Matching
 from tenantferry.operators.counts import tally
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join
 from tenantferry.operators.rows import stack
 from tenantferry.plans.scope import PlanKeys
 from tenantferry.schemas import DEPENDENT_TABLES, NAME_COLUMN, TARGET
@@ -31,5 +31,5 @@ def name_holders(scope: PlanKeys, users: DataFrame) -> tuple[DataFrame, DataFram
     def counts(kind: str) -> tuple:
         return F.sum("n_rows").alias(f"{kind}_users"), F.count("tenant_key").alias(f"{kind}_tenants")
 
-    covered = lookup_join(accounts, scope.keys, key="tenant_key")
+    covered = adaptive_join(accounts, scope.keys, key="tenant_key")
     return accounts.groupBy("name").agg(*counts("all")), covered.groupBy("planid", "name").agg(*counts("covered"))

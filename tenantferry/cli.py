@@ -53,7 +53,7 @@ def _init_live(spark: SparkSession, args: Namespace) -> None:
 def _init_staging(spark: SparkSession, args: Namespace) -> None:
     """Start a staging store, empty or with a copy of existing staging tables."""
     tables = {table: scan_parquet(spark, path, schemas.STAGED[table]) for table, path in _table_paths(args).items()}
-    change = Store.create(spark, args.store, schemas.STAGED, by_plan=True).begin("load")
+    change = Store.create(spark, args.store, schemas.STAGED, partition_by="planid").begin("load")
     for table, rows in tables.items():
         change.replace(table, rows)
     _describe(change.publish())

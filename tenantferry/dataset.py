@@ -57,7 +57,7 @@ class Dataset:
     def staging_store(self, *tables: str) -> Store:
         """A scratch store, laid out by plan, that starts as a copy of the staging tables, by default all three."""
         rows = {table: self.staging[table] for table in tables or self.staging}
-        return Store.load(self.spark, scratch_path(self.spark, "staging"), rows, by_plan=True)
+        return Store.load(self.spark, scratch_path(self.spark, "staging"), rows, partition_by="planid")
 
     def empty_staging_store(self) -> Store:
-        return Store.create(self.spark, scratch_path(self.spark, "staging"), schemas.STAGED, by_plan=True)
+        return Store.create(self.spark, scratch_path(self.spark, "staging"), schemas.STAGED, partition_by="planid")

@@ -23,7 +23,8 @@ MATCH_KEY_MODES = with_terms(
         )
     ),
     FRESH_COPIES,
-    f"exact_keys AS (SELECT DISTINCT planid, {TENANT_KEY} AS key FROM plan_tenants WHERE sourceedb LIKE '{TENANT_PATTERN}')",
+    f"""exact_keys AS (
+        SELECT DISTINCT planid, {TENANT_KEY} AS key FROM plan_tenants WHERE sourceedb LIKE '{TENANT_PATTERN}')""",
     "exact_names AS (SELECT DISTINCT planid, objname AS key FROM src_users JOIN exact_keys k ON k.key = dbswitch)",
     """exact_groups AS (
         SELECT DISTINCT planid, groupname AS key FROM src_memberships JOIN exact_names k ON k.key = username)""",

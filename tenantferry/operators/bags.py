@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.sizes import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -29,7 +30,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     chunks = (
         counted.where(F.col("_times") > size)
         .withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("_times") - 1, size)))
-        .repartition(F.xxhash64(*rows.columns, "_done"))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_done")
         .select(*rows.columns, F.least(F.col("_times") - F.col("_done"), size))
     )
     pieces = counted.where(F.col("_times").between(1, size)).union(chunks)

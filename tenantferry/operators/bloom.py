@@ -7,7 +7,7 @@ Space-Efficient Bloom Filters", 2007). Building is an aggregation by block, and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join
 
 FILTER_SCHEMA = "block BIGINT, words ARRAY<BIGINT>"
 
@@ -38,13 +38,14 @@ def build_filter(rows: DataFrame, column: str, capacity: int) -> DataFrame:
     words = [f"word_{word}" for word in range(_WORDS)]
     bits = _with_bits(rows.dropna(subset=column), column).select(_block(column, n_blocks), *map(_bit, range(_WORDS)))
     last_block = rows.sparkSession.range(n_blocks - 1, n_blocks, numPartitions=1).selectExpr("id", *["0L"] * _WORDS)
-    return bits.union(last_block).toDF("block", *words).groupBy("block").agg(F.array(*map(F.bit_or, words)).alias("words"))
+    blocks = bits.union(last_block).toDF("block", *words).groupBy("block")
+    return blocks.agg(F.array(*map(F.bit_or, words)).alias("words"))
 
 
 def probe_filter(rows: DataFrame, column: str, bloom_filter: DataFrame, result: str) -> DataFrame:
     """Add the boolean column ``result``: false only if the value of ``column`` is certainly not in the filter."""
     n_blocks = bloom_filter.agg(F.max("block")).first()[0] + 1
-    probed = _with_bits(lookup_join(rows, bloom_filter, "left", block=_block(column, n_blocks)), column)
+    probed = _with_bits(adaptive_join(rows, bloom_filter, "left", block=_block(column, n_blocks)), column)
     hits = F.array(*(F.col("words")[word].bitwiseAND(_bit(word)) for word in range(_WORDS)))
     found = F.col(column).isNotNull() & F.col("words").isNotNull() & ~F.array_contains(hits, 0)
     return probed.select(*rows.columns, found.alias(result))

@@ -18,33 +18,36 @@ class Hop(NamedTuple):
     left_by: str | None = None
 
 
-def _split_along(
-    start: DataFrame, start_column: str, hops: Mapping[str, Hop], match: Matching
-) -> Iterator[tuple[str, DataFrame, DataFrame]]:
-    """Each table's name, reached rows and other rows.
+def _join(hop: Hop, keys: DataFrame, how: str, match: Matching) -> DataFrame:
+    return lookup_join(hop.rows, keys, how, key=comparison_key(hop.rows, hop.entered_by, match))
+
+
+def _entry_keys(start: DataFrame, start_column: str, hops: Mapping[str, Hop], match: Matching) -> Iterator[DataFrame]:
+    """The keys by which each table is entered.
 
     Each key set is frozen. That keeps a table from repeating the joins of all tables before it, and tells Spark the
     set's true size, so that a small selection is broadcast and the large tables are not shuffled.
     """
-    reached, column = start, start_column
-    for name, hop in hops.items():
-        if column is None:
-            raise ValueError(f"the table before {name!r} does not say by which column it is left")
-        keys = freeze(distinct_keys(reached, column, match))
-        entry = comparison_key(hop.rows, hop.entered_by, match)
-        reached, column = lookup_join(hop.rows, keys, "left_semi", key=entry), hop.left_by
-        yield name, reached, lookup_join(hop.rows, keys, "left_anti", key=entry)
+    keys = freeze(distinct_keys(start, start_column, match))
+    for name, hop in [*hops.items()][:-1]:
+        yield keys
+        if hop.left_by is None:
+            raise ValueError(f"the chain does not say by which column {name} is left")
+        keys = freeze(distinct_keys(_join(hop, keys, "left_semi", match), hop.left_by, match))
+    yield keys
 
 
 def semi_join_chain(
     start: DataFrame, start_column: str, hops: Mapping[str, Hop], match: Matching = FOLDED
 ) -> dict[str, DataFrame]:
     """The rows of each table that match any reached row of the table before it. No row is multiplied."""
-    return {name: reached for name, reached, _ in _split_along(start, start_column, hops, match)}
+    entries = zip(hops, _entry_keys(start, start_column, hops, match))
+    return {name: _join(hops[name], keys, "left_semi", match) for name, keys in entries}
 
 
 def cascade_delete(
     start: DataFrame, start_column: str, hops: Mapping[str, Hop], match: Matching = FOLDED
 ) -> dict[str, DataFrame]:
     """What is left of each table once the reached rows are deleted. Null and unknown references stay."""
-    return {name: kept for name, _, kept in _split_along(start, start_column, hops, match)}
+    entries = zip(hops, _entry_keys(start, start_column, hops, match))
+    return {name: _join(hops[name], keys, "left_anti", match) for name, keys in entries}

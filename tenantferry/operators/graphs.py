@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join
 from tenantferry.session import in_parallel
 from tenantferry.sources.scratch import freeze
 
@@ -50,7 +50,7 @@ def _spread(seeds: DataFrame, links: DataFrame, start: str, end: str) -> DataFra
     # A shortcut with more steps than there are links could only circle a loop.
     useful_doublings = shortcuts.count().bit_length() - 1
     for doublings in count():
-        offers = lookup_join(routes, labels.where("fresh"), node=start).select(
+        offers = adaptive_join(routes, labels.where("fresh"), node=start).select(
             F.col(end).alias("node"), (F.col("distance") + F.col("steps")).alias("distance"), "origin", "fresh"
         )
         relaxed = _best_labels(labels.withColumn("fresh", F.lit(False)).unionByName(offers))
@@ -71,7 +71,7 @@ def _best_labels(labels: DataFrame) -> DataFrame:
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
     onward = shortcuts.selectExpr("child AS via", "parent AS beyond")
-    return lookup_join(shortcuts, onward, via="parent").selectExpr("child", "beyond AS parent", "2 * steps AS steps")
+    return adaptive_join(shortcuts, onward, via="parent").selectExpr("child", "beyond AS parent", "2 * steps AS steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -92,13 +92,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours over to its least neighbour."""
-    handed = lookup_join(edges, _least_neighbours(edges), "left", node="low")
+    handed = adaptive_join(edges, _least_neighbours(edges), "left", node="low")
     return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the least of them."""
-    handed = lookup_join(edges, _least_neighbours(edges), node="high")
+    handed = adaptive_join(edges, _least_neighbours(edges), node="high")
     return handed.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

@@ -12,20 +12,42 @@ from pyspark.sql.types import StringType
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.functions.text import ColumnOrName, as_column
+from tenantferry.operators.sizes import broadcast_limit, is_file_scan, is_small, will_be_broadcast
+from tenantferry.operators.skew import SALT, salt_hot_keys
+from tenantferry.sources.scratch import freeze
 
 _SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, how: str = "inner", /, **keys: ColumnOrName) -> DataFrame:
-    """Join ``rows``, which may be skewed, to a ``lookup`` that has few rows per key.
+    """Join the ``rows`` of a table, however skewed, to a ``lookup`` that has few rows per key.
 
-    Each keyword names a key column of ``lookup`` and gives the expression over ``rows`` that must equal it. The
-    result has the columns of ``rows`` and, for inner and left joins, the other columns of ``lookup``.
+    Each keyword names a key column of ``lookup`` and gives the expression over ``rows`` that must equal it. ``how``
+    is inner, left, left_semi or left_anti. The result has the columns of ``rows`` and, for the first two, the other
+    columns of ``lookup``.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a
-    shuffle and no later step relies on the join's partitioning. A lookup that was just grouped by its key breaks
-    the first condition, and a following aggregation the second, so a plain join leaves the hot key in one task.
-    Joining on ``least(key, key)``, the same value as a different expression, gives the join shuffles of its own.
+    If ``rows`` is large, the call starts jobs. The lookup is computed and measured, so that a small one is
+    broadcast and ``rows`` is not shuffled at all. Failing that, the hot keys of ``rows`` are found and salted.
+    """
+    if rows.isStreaming or is_small(rows) or will_be_broadcast(lookup):
+        return adaptive_join(rows, lookup, how, **keys)
+    if broadcast_limit(rows.sparkSession) > 0 and not is_file_scan(lookup):
+        return lookup_join(rows, freeze(lookup), how, **keys)
+    if salted := salt_hot_keys(rows, [*map(as_column, keys.values())], lookup, [*keys]):
+        keys[SALT], lookup = salted
+    return adaptive_join(rows, lookup, how, **keys)
+
+
+def adaptive_join(rows: DataFrame, lookup: DataFrame, how: str = "inner", /, **keys: ColumnOrName) -> DataFrame:
+    """Like :func:`lookup_join`, but leaves it to adaptive execution to split hot keys.
+
+    That suits distinct rows which come out of an aggregation: their skew shows in their size, and searching them
+    beforehand would compute them twice.
+
+    Adaptive execution splits a key only if both sides of the join come straight from a shuffle and no later step
+    relies on the join's partitioning. A lookup that was just grouped by its key breaks the first condition, and a
+    following aggregation the second. Joining on ``least(key, key)``, the same value as a different expression,
+    gives the join shuffles of its own and so meets both.
     """
     if any(rows.sparkSession.conf.get(setting).lower() != "true" for setting in _SKEW_SETTINGS):
         warnings.warn(f"hot keys are not split unless {' and '.join(_SKEW_SETTINGS)} are on", stacklevel=1)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.text import ColumnOrName
+from tenantferry.operators.sizes import useful_partitions
+from tenantferry.operators.skew import spreader
 from tenantferry.sources.scratch import freeze
 
 _LARGEST_ID = 2**63 - 1
@@ -15,10 +17,14 @@ def number_rows(rows: DataFrame, column: str, order: Sequence[ColumnOrName] = ()
     """Put ``column`` in front, counting from ``after + 1`` in the given order (by default, that of all columns).
 
     The rows are sorted into ranges and counted within each; a range is then shifted by the sizes of those before
-    it. The input split breaks ties, so that even a huge run of equal rows spreads over many ranges. The sorted
-    rows are frozen first, so a lost executor cannot change a number.
+    it. Ties are broken, so that even a huge run of equal rows spreads over many ranges. The sorted rows are
+    frozen first, so a lost executor cannot change a number.
     """
-    ordered = rows.withColumn("_split", F.spark_partition_id()).orderBy(*(order or rows.columns), "_split")
+    order = order or rows.columns
+    # Left to itself, adaptive execution would merge the ranges of equal rows again, because they compress so well.
+    n_ranges = useful_partitions(rows)
+    ranged = rows.withColumn("_tie", spreader(rows)).repartitionByRange(n_ranges, *order, "_tie")
+    ordered = ranged.sortWithinPartitions(*order)
     placed = freeze(
         ordered.select(
             *rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place")

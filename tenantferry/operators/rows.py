@@ -60,7 +60,7 @@ def stamp_plan(rows: DataFrame, plan_id: int | None) -> DataFrame:
 
 
 def append_rows(target: DataFrame, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """What SQL's INSERT leaves. Columns pair up by name; those that one side lacks, or that are not listed, are null."""
+    """What SQL's INSERT leaves. Columns pair up by name; those that are missing or not listed are null."""
     return target.unionByName(rows if columns is None else rows.select(*columns), allowMissingColumns=True)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join
 from tenantferry.sources.scratch import freeze
 
 # Weights are whole multiples of 1 / _UNIT, so that sums do not depend on the order of the rows. The unit is
@@ -25,7 +25,7 @@ def sharing_rare_traits(left: DataFrame, right: DataFrame, min_evidence: float,
     """
     needed = F.lit(min_evidence * _UNIT)
     weights = right.groupBy("trait").agg(F.expr(f"{_UNIT} div count(*)").cast("decimal(20)").alias("weight"))
-    weighted = freeze(lookup_join(left, weights, trait="trait"))
+    weighted = freeze(adaptive_join(left, weights, trait="trait"))
 
     # An entity has one row here per distinct weight, which is at most about the square root of the right side's size.
     commonest_first = Window.partitionBy("left_id").orderBy("weight")
@@ -37,12 +37,12 @@ def sharing_rare_traits(left: DataFrame, right: DataFrame, min_evidence: float,
         .groupBy("left_id")
         .agg(F.min("weight").alias("cutoff"))
     )
-    traits = lookup_join(weighted, cutoffs, left_id="left_id")
-    shared_rare = freeze(lookup_join(right, traits.where("weight >= cutoff"), trait="trait"))
+    traits = adaptive_join(weighted, cutoffs, left_id="left_id")
+    shared_rare = freeze(adaptive_join(right, traits.where("weight >= cutoff"), trait="trait"))
 
     # Only the few common traits are tried on every candidate, so a huge entity is not multiplied by its partners.
     candidates = shared_rare.select("left_id", "right_id").distinct()
-    offered = lookup_join(candidates, traits.where("weight < cutoff"), left_id="left_id")
+    offered = adaptive_join(candidates, traits.where("weight < cutoff"), left_id="left_id")
     return (
         shared_rare.unionByName(offered.join(right, ["right_id", "trait"], "left_semi"))
         .groupBy("left_id", "right_id")

@@ -15,7 +15,7 @@ from tenantferry.sources.tables import Tables
 def create_archive(spark: SparkSession, root: str, target: Tables) -> Store:
     """An empty archive, laid out by plan, for task tables with the target's columns."""
     schemas = {table: staged_schema(target[table].schema) for table in HISTORY_TABLES}
-    return Store.create(spark, root, schemas, by_plan=True)
+    return Store.create(spark, root, schemas, partition_by="planid")
 
 
 def archive_task_history(registry: Registry, target: Tables, archive: Store, plan_id: int) -> Snapshot:

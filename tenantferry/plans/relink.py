@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.functions.matching import FOLDED, Matching
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join, lookup_join
 from tenantferry.operators.numbering import assign_ids
 from tenantferry.operators.rows import append_rows, filter_plan, filter_sentinel, union_all
 from tenantferry.plans.purge import Purge
@@ -44,7 +44,7 @@ def translate_parents(
         inserted.select(identity, F.col("objid").alias("inserted_id")),
     )
     new_ids = holders.groupBy("identity").agg(*(F.min(side).alias(side) for side in ("resident_id", "inserted_id")))
-    translation = lookup_join(parents, new_ids, "left", identity="parent")
+    translation = adaptive_join(parents, new_ids, "left", identity="parent")
     parent_from = (
         F.when(F.col("resident_id").isNotNull(), "target")
         .when(F.col("inserted_id").isNotNull(), "inserted")

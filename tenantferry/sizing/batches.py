@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenantferry.operators.counts import tally, total
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join
 from tenantferry.operators.numbering import number_rows
 from tenantferry.operators.rows import filter_sentinel
 from tenantferry.plans.scope import PlanKeys
@@ -47,5 +47,5 @@ def tenant_batches(scope: PlanKeys, users: DataFrame, n_batches: int = 8) -> Dat
         .when(F.col("n_users") == 0, F.col("lone_tenants") + equals_ahead % shared_batches)
         .otherwise(F.col("lone_tenants") + F.floor(shared_batches * share_of_line))
     )
-    placed = lookup_join(line, by_size, planid="planid", n_users="n_users")
+    placed = adaptive_join(line, by_size, planid="planid", n_users="n_users")
     return placed.select("planid", "tenant_key", "n_users", (batches_ahead + 1).cast("int").alias("batch"))

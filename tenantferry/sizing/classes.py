@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.operators.counts import tally
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join
 from tenantferry.sources.scratch import freeze
 
 # Runs of k-means to try if a class comes out empty. Only the first uses the seeding that can find too few centres.
@@ -30,8 +30,8 @@ def size_classes(sizes: DataFrame, measures: list[str], n_classes: int = 4) -> D
     classes = clustered.groupBy("cluster").agg((F.sum(magnitude * F.col("weight")) / F.sum("weight")).alias("mean"))
     ranked = classes.agg(F.array_sort(F.collect_list(F.struct("mean", "cluster"))).alias("classes"))
     numbers = ranked.select(F.posexplode("classes.cluster")).selectExpr("col AS cluster", "pos + 1 AS size_class")
-    class_of_point = lookup_join(clustered, numbers, cluster="cluster").select(*measures, "size_class")
-    return lookup_join(sizes, class_of_point, **{measure: measure for measure in measures})
+    class_of_point = adaptive_join(clustered, numbers, cluster="cluster").select(*measures, "size_class")
+    return adaptive_join(sizes, class_of_point, **{measure: measure for measure in measures})
 
 
 def _cluster(points: DataFrame, measures: list[str], n_classes: int) -> DataFrame:

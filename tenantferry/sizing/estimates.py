@@ -63,9 +63,9 @@ def hot_keys(columns: Tables, share: float = 0.01, match: Matching = FOLDED) ->
     """
     most_names = ceil(2 / share)
     counters = ceil(_FREQUENT_ITEMS_ERROR / (share / 8))
-    names = stack({link: rows.select(*match.keys(name=rows.columns[0])) for link, rows in columns.items()}, label="link")
+    names = {link: rows.select(*match.keys(name=rows.columns[0])).dropna() for link, rows in columns.items()}
     return (
-        names.dropna()
+        stack(names, label="link")
         .groupBy("link")
         .agg(F.expr(f"approx_top_k(name, {most_names}, {counters})").alias("top"), F.count("*").alias("total_rows"))
         .select("link", F.inline("top").alias("name", "est_rows"), "total_rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.counts import tally, totals
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join
 from tenantferry.operators.rows import stack
 from tenantferry.plans.scope import PlanKeys
 from tenantferry.schemas import DEPENDENT_TABLES, NAME_COLUMN
@@ -27,7 +27,8 @@ def tenant_sizes(store: Tables, tables: Sequence[str], match: Matching = FOLDED)
         .groupBy("name")
         .agg(*(F.count_if(F.col("table_name") == table).alias(table) for table in tables))
     )
-    return lookup_join(accounts, rows_per_name, "left", name="name").groupBy("tenant_key").agg(*totals("users", *tables))
+    per_account = adaptive_join(accounts, rows_per_name, "left", name="name")
+    return per_account.groupBy("tenant_key").agg(*totals("users", *tables))
 
 
 def tenant_footprint(scope: PlanKeys, source: Tables, target: Tables) -> DataFrame:

@@ -19,13 +19,13 @@ def compact(store: Store, max_writes: int = 8) -> Snapshot:
         return before
     change = store.begin("compaction", based_on=before)
     for table in scattered:
-        by_plan = ["planid"] if before.is_by_plan(table) else []
-        change.replace(table, before.with_origin(table).hint("rebalance", *by_plan))
+        column = before.partition_column(table)
+        change.replace(table, before.with_origin(table).hint("rebalance", *([column] if column else [])))
     return change.publish()
 
 
 def _writes(snapshot: Snapshot, table: str) -> set[str]:
-    return {folder.partition("/planid=")[0] for folder in snapshot.folders(table)}
+    return {folder.split("/")[1] for folder in snapshot.own_folders(table)}
 
 
 def obsolete_folders(store: Store, keep_versions: int = 2) -> list[str]:

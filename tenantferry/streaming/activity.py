@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tenantferry.operators.counts import totals
-from tenantferry.operators.joins import lookup_join
+from tenantferry.operators.joins import adaptive_join
 from tenantferry.operators.rows import union_all
 from tenantferry.plans.scope import Registry, covered_names
 from tenantferry.sources.store import Change, Snapshot, Store
@@ -54,7 +54,7 @@ def stream_plan_activity(
             )
         )
         change.append("operator_hours", per_operator.where("n_records > 0"))
-        increments = lookup_join(change.written("operator_hours"), names.keys, key="name")
+        increments = adaptive_join(change.written("operator_hours"), names.keys, key="name")
         hourly = (
             union_all(before["hourly"], increments)
             .groupBy("planid", "hour_start")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tenantferry.dataset import Dataset
 from tenantferry.operators.counts import tally
@@ -65,15 +64,14 @@ def stream_restore_users(spark: SparkSession, data_dir: str, plan_id: int = 1) -
 def stream_purge_task_records(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
     """Every task record with the place it was stored in on arrival: purged if a plan's user handled it, else kept."""
     data = Dataset(spark, data_dir)
-    records = data.target["task_records"]
-    path = scratch_path(spark, "task-records")
+    users, records = data.target["users"], data.target["task_records"]
+    store = restore.create_record_store(spark, scratch_path(spark, "records"), records.schema)
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        return restore.stream_purge_task_records(data.registry, data.target["users"], stream, plan_id, path, checkpoint)
+        return restore.stream_purge_task_records(data.registry, users, stream, store, plan_id, checkpoint)
 
     replay(start, records)
-    schema = StructType([StructField("destination", StringType()), *records.schema])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return store.snapshot()["task_records"]
 
 
 def stream_plan_activity(spark: SparkSession, data_dir: str) -> DataFrame:

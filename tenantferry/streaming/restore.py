@@ -1,8 +1,9 @@
 """Loading a plan's users while they arrive in staging, and keeping them out of an arriving task history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tenantferry.operators.joins import lookup_join
 from tenantferry.operators.numbering import highest_id, number_rows
@@ -44,22 +45,27 @@ def stream_restore_users(
     return stream_into(target, filter_plan(staged_users, plan_id), checkpoint, declare, trigger, exclusive=True)
 
 
+def create_record_store(spark: SparkSession, root: str, record_schema: StructType) -> Store:
+    """An empty store whose ``task_records`` lie in folders by ``destination``."""
+    schema = StructType([StructField("destination", StringType()), *record_schema])
+    return Store.create(spark, root, {"task_records": schema}, partition_by="destination")
+
+
 def stream_purge_task_records(
     registry: Registry,
     users: DataFrame,
     records: DataFrame,
+    store: Store,
     plan_id: int,
-    path: str,
     checkpoint: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Write each arriving task record under ``path``, to ``destination=purged`` or ``destination=kept``.
-
-    Those handled by the plan's users are set aside as purged. The job keeps no state, and Spark's file sink makes
-    it exactly-once for readers of ``path``.
-    """
+    """Store each arriving task record as ``kept``, or set it aside as ``purged`` if a user of the plan handled it."""
     names = covered_names(registry.only(plan_id).scope(), users).frozen()
-    marked = lookup_join(records, names.keys, "left", key=registry.match.key("operator"))
     destination = F.when(F.col("planid").isNull(), "kept").otherwise("purged")
-    writer = marked.select(destination.alias("destination"), *records.columns).writeStream.trigger(**trigger)
-    return writer.start(path, "parquet", partitionBy="destination", checkpointLocation=checkpoint)
+
+    def declare(batch: DataFrame, before: Snapshot, change: Change) -> None:
+        marked = lookup_join(batch, names.keys, "left", key=registry.match.key("operator"))
+        change.append("task_records", marked.select(destination.alias("destination"), *batch.columns))
+
+    return stream_into(store, records, checkpoint, declare, trigger)

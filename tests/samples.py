@@ -119,7 +119,8 @@ def worked_example() -> dict[str, Rows]:
 def tangled_tables(seed: int, size: int = 60) -> dict[str, Rows]:
     """Random tables drawn from so few values that nulls, repeats, shared names, forks and loops are everywhere."""
     rng = random.Random(seed)
-    tenants = [f"edb_a{n:05d}" for n in range(9)] + ["edb-a0000x", "edb_a000 \n", "edb_aé😀000", "edb_b00001", "edb_a1", ""]
+    tenants = [f"edb_a{n:05d}" for n in range(9)]
+    tenants += ["edb-a0000x", "edb_a000 \n", "edb_aé😀000", "edb_b00001", "edb_a1", ""]
     people = [f"user{n}" for n in range(size // 2)] + ["admin", "admin", "", "zoé", "каке", "柜甲"]
     teams = [f"team{n}" for n in range(size // 2)] + ["all_staff", "all_staff", "", "büro"]
     plans = [1, 1, 1, 1, 2, 2, 3, 4, 11, -5, 0, None]
@@ -170,7 +171,9 @@ def tangled_tables(seed: int, size: int = 60) -> dict[str, Rows]:
         return table(lambda: {column: value(), **rng.choice(pool)}, len(pool) * 2 // 3)
 
     tables = {
-        "plan_tenants": table(lambda: {"planid": rng.choice(plans), "sourceedb": maybe(spelled(rng.choice(tenants)))}, 24),
+        "plan_tenants": table(
+            lambda: {"planid": rng.choice(plans), "sourceedb": maybe(spelled(rng.choice(tenants)))}, 24
+        ),
         "tgt_task_flows": table(
             lambda: {"flow_id": row_id(), "starter": maybe(spelled(rng.choice(people))), "starttime": moment()}, size
         ),
@@ -181,11 +184,13 @@ def tangled_tables(seed: int, size: int = 60) -> dict[str, Rows]:
         "nation": [{"n_nationkey": n, "n_regionkey": maybe(n % 3)} for n in range(9)],
         "customer": [{"c_custkey": n, "c_nationkey": maybe(rng.randrange(10))} for n in range(size)],
         "orders": [{"o_orderkey": n, "o_custkey": row_id()} for n in range(size)],
-        "lineitem": table(lambda: {"l_orderkey": rng.randrange(size + 5), "l_partkey": row_id(), "l_linenumber": 1}, size),
+        "lineitem": table(
+            lambda: {"l_orderkey": rng.randrange(size + 5), "l_partkey": row_id(), "l_linenumber": 1}, size
+        ),
         "part": [{"p_partkey": n} for n in range(size)],
     }
-    for name, make, count in (("users", user, 2 * size), ("memberships", membership, 3 * size), ("groups", group, size)):
-        pool = [make() for _ in range(count)]
+    for name, make, factor in (("users", user, 2), ("memberships", membership, 3), ("groups", group, 1)):
+        pool = [make() for _ in range(factor * size)]
         tables[f"src_{name}"] = drawn(pool, "objid", row_id)
         tables[f"stg_{name}"] = drawn(pool, "planid", lambda: rng.choice([*plans[:-4], *plans[-3:], 13]))
         tables[f"tgt_{name}"] = drawn(pool, "objid", row_id)[::2] + tables[f"src_{name}"][::3]

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from tenantferry.catalog import ready_made_queries
 from tenantferry.functions.routing import routing_key
 from tenantferry.operators.bags import repeat_rows
-from tenantferry.operators.joins import lookup_join, not_in_join
+from tenantferry.operators.joins import adaptive_join, lookup_join, not_in_join
 from tenantferry.operators.numbering import number_rows
+from tenantferry.operators.skew import spreader
 from tenantferry.plans import queries
 from tenantferry.plans.backup import extract
 from tenantferry.plans.purge import Purge
 from tenantferry.plans.scope import Registry
+from tenantferry.sources.scratch import freeze
 from tests.compare import assert_matches_sql, bag, executed_plan, sql_of
 from tests.samples import tangled_tables, write_tables
 
@@ -33,7 +35,7 @@ def everything_is_large(settings, nothing_is_small):
             "spark.sql.shuffle.partitions": "48",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         }
     )
 
@@ -56,7 +58,8 @@ def planned(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().sparkPlan().toString()
 
 
-UNSCALABLE = re.compile(r"Broadcast|CartesianProduct|Python|Pandas|Window \[\S+ windowspecdefinition\((?:spec|\S+ \w+SC)")
+WINDOW_OVER_ALL_ROWS = r"Window \[\S+ windowspecdefinition\((?:specifiedwindowframe|\S+ (?:ASC|DESC))"
+UNSCALABLE = re.compile(f"Broadcast|CartesianProduct|Python|Pandas|{WINDOW_OVER_ALL_ROWS}")
 
 
 @pytest.mark.parametrize("query", ready_made_queries().values())
@@ -106,12 +109,39 @@ def test_not_in_splits_a_hot_key(everything_is_large, hot):
     assert largest_part(absent) < N_ROWS / 12
 
 
-def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(everything_is_large, hot):
+def test_an_adaptive_join_splits_a_hot_key_where_a_plain_join_does_not(everything_is_large, hot):
     _, store = hot
-    lookup = store["users"].groupBy(F.col("objname").alias("username")).count()
-    plain, ours = store["memberships"].join(lookup, "username"), lookup_join(store["memberships"], lookup, username="username")
-    split = ["skew=true" in executed_plan(rows.groupBy("username").sum()) for rows in (plain, ours)]
-    assert split == [False, True]
+    rows, lookup = store["memberships"], store["users"].groupBy(F.col("objname").alias("username")).count()
+    joins = rows.join(lookup, "username"), adaptive_join(rows, lookup, username="username")
+    assert ["skew=true" in executed_plan(join.groupBy("username").sum()) for join in joins] == [False, True]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_identical_rows_and_keeps_the_result(spark, everything_is_large, how):
+    rows = spark.range(N_ROWS, numPartitions=24).selectExpr("int(if(id % 3 = 0, id % 2, nullif(id, 5))) AS n")
+    lookup = spark.range(N_ROWS // 2).selectExpr("id - id % 2 AS key", "id AS value")
+    salted = lookup_join(rows, lookup, how, key="n")
+    assert largest_part(salted) < N_ROWS / 12
+    assert bag(salted) == bag(rows.join(lookup, F.expr("n = key"), how).drop("key"))
+
+
+def test_a_join_with_a_small_side_starts_no_job(spark):
+    failing = spark.range(10**12).select(F.raise_error("read too early").cast("long").alias("id"))
+    lookup_join(failing, spark.range(10), id="id")
+
+
+def test_a_lookup_that_turns_out_small_spares_the_large_side_its_shuffle(spark):
+    rows = spark.range(10**12)
+    lookup = spark.range(10**7).selectExpr("id % 3 AS key").distinct()
+    assert "Broadcast" not in planned(adaptive_join(rows, lookup, key="id"))
+    assert "Broadcast" in planned(lookup_join(rows, lookup, key="id"))
+
+
+def test_rows_are_spread_by_position_only_where_a_retry_keeps_their_order(spark):
+    stored = freeze(spark.range(4))
+    assert "monotonically" in str(spreader(stored.where("id > 0").union(stored)))
+    for reordered in (stored.repartition(2), stored.distinct(), stored.join(stored, "id")):
+        assert "monotonically" not in str(spreader(reordered))
 
 
 def test_a_session_that_cannot_split_hot_keys_is_warned(spark, settings):

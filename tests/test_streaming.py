@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 from tenantferry.dataset import Dataset
 from tenantferry.plans.sql import RESTORE_USERS
 from tenantferry.sources.store import Store
-from tenantferry.streaming import queries, sql
+from tenantferry.streaming import queries
 from tenantferry.streaming.backup import stream_backup_users
 from tenantferry.streaming.replay import Feed, replay
 from tenantferry.streaming.restore import stream_restore_users
-from tests.compare import assert_matches_sql, bag, records, run_sql
+from tests.compare import assert_matches_sql, bag, records, run_sql, sql_of
 from tests.samples import frame
 
 
@@ -51,12 +51,19 @@ def crashes(monkeypatch) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_backup_users", "stream_backup_memberships", "stream_registry_backup", "stream_plan_activity"]
+    "query",
+    [
+        queries.stream_backup_users,
+        queries.stream_backup_memberships,
+        queries.stream_registry_backup,
+        queries.stream_purge_task_records,
+        queries.stream_plan_activity,
+    ],
 )
-def test_crashes_neither_lose_nor_double_rows(spark, data_dirs, crashes, name):
-    result = getattr(queries, name)(spark, data_dirs["tangled"])
+def test_crashes_neither_lose_nor_double_rows(spark, data_dirs, crashes, query):
+    result = query(spark, data_dirs["tangled"])
     assert crashes == ["after", "before"]
-    assert_matches_sql(result, getattr(sql, name.upper()), data_dirs["tangled"])
+    assert_matches_sql(result, sql_of(query), data_dirs["tangled"])
 
 
 @pytest.mark.parametrize("data", ["small", "tangled", "empty"])
