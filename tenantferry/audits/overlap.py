@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.operators.counts import total
+from tenantferry.operators.counts import tally, total
 from tenantferry.operators.graphs import connected_components
 from tenantferry.operators.joins import adaptive_join, distinct_keys
 from tenantferry.operators.rows import stack
@@ -47,14 +47,14 @@ def shared_groups(scope: PlanKeys, source: Tables, target_groups: DataFrame) ->
         .agg(F.array_sort(F.collect_list("planid")).alias("plans"))
     )
     pairs = source["memberships"].select(*scope.match.keys(member="username", group_name="groupname"))
-    members = adaptive_join(pairs.dropna().distinct(), plans_of_user, key="member").groupBy("group_name", "plans").count()
+    members = tally(adaptive_join(pairs.dropna().distinct(), plans_of_user, key="member"), "group_name", "plans")
     groups = (
-        members.select("group_name", "count", F.posexplode("plans").alias("position", "planid"))
+        members.select("group_name", "n_rows", F.posexplode("plans").alias("position", "planid"))
         .groupBy("group_name")
         .agg(
             F.count_distinct("planid").alias("n_plans"),
             F.min("planid").alias("first_plan"),
-            total(F.when(F.col("position") == 0, F.col("count"))).alias("n_members"),
+            total(F.when(F.col("position") == 0, F.col("n_rows"))).alias("n_members"),
         )
         .where("n_plans > 1")
     )

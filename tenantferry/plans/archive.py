@@ -1,5 +1,7 @@
 """Saving the task history that a restore deletes, and giving it back to the users who return."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantferry.operators.bags import added_rows, change_set
@@ -35,7 +37,7 @@ def archive_task_history(registry: Registry, target: Tables, archive: Store, pla
 
     change = archive.begin(f"archiving of plan {plan_id}", based_on=archived)
     for table in HISTORY_TABLES:
-        change.append(table, lambda table=table: unsaved(table))
+        change.append(table, partial(unsaved, table))
     with job_scratch(archive.spark):
         return change.publish()
 
@@ -55,6 +57,6 @@ def reload_task_history(registry: Registry, archived: Tables, target: Store, pla
 
     change = target.begin(f"reload of the task history of plan {plan_id}", based_on=before)
     for table in HISTORY_TABLES:
-        change.append(table, lambda table=table: absent(table))
+        change.append(table, partial(absent, table))
     with job_scratch(target.spark):
         return change.publish()

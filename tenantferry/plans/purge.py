@@ -1,10 +1,11 @@
 """Deleting a plan's users, and every row that goes by their names, from a live store."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tenantferry.plans.scope import PlanKeys, Registry, covered_names
+from tenantferry.plans.scope import PlanKeys, Registry, covered_names, covered_users
 from tenantferry.schemas import DEPENDENT_TABLES, NAME_COLUMN
 from tenantferry.session import once
 from tenantferry.sources.scratch import job_scratch
@@ -34,6 +35,10 @@ class Purge:
     def _selection(self, table: str) -> tuple[PlanKeys, str]:
         return (self.scope, "dbswitch") if table == "users" else (self.names(), NAME_COLUMN[table])
 
+    def deletes_nothing(self) -> bool:
+        """Whether no user is covered. The search ends at the first that is."""
+        return covered_users(self.scope, self.target["users"].select("dbswitch")).isEmpty()
+
     def kept(self, table: str) -> DataFrame:
         """The rows that survive."""
         if table not in PURGED_TABLES:
@@ -56,6 +61,6 @@ def purge_plan(
     change = target.begin(label, run_id, based_on=before, inputs=(registry.conventions(),))
     purge = Purge(registry.only(plan_id).scope(), before)
     for table in tables:
-        change.replace(table, lambda table=table: purge.kept(table))
+        change.replace(table, partial(purge.kept, table))
     with job_scratch(target.spark):
         return change.publish()

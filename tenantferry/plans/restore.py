@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +56,18 @@ class Restore(Purge):
             return self.kept(table)
         return append_rows(self.kept(table), self.inserted(table).drop("planid"))
 
-    def next_state(self, table: str) -> DataFrame:
-        """The table afterwards. Inserted rows have a ``planid``.
+    def numbered(self, table: str) -> DataFrame:
+        """The inserted rows with their ids.
 
-        New ids start above those of the purged rows too, so that a stale parent id never comes to mean a new row.
+        These start above the ids of the purged rows too, so that a stale parent id never comes to mean a new row.
         """
+        return assign_ids(self.inserted(table), self.target[table])
+
+    def next_state(self, table: str) -> DataFrame:
+        """The table afterwards. Inserted rows have a ``planid``."""
         if table not in ACCOUNT_TABLES:
             return self.kept(table)
-        numbered = assign_ids(self.inserted(table), self.target[table])
+        numbered = self.numbered(table)
         return append_rows(self.kept(table), numbered)
 
 
@@ -74,6 +79,10 @@ class RestoreInTurn(Restore):
     own plan.
     """
 
+    def deletes_nothing(self) -> bool:
+        """A plan can also purge a user whom an earlier plan has loaded, and with it the rows of a namesake."""
+        return super().deletes_nothing() and self.names().keys.isEmpty()
+
     def _find_names(self) -> PlanKeys:
         """Each purged name, with the last plan that purges it."""
         match = self.scope.match
@@ -107,8 +116,13 @@ class RestoreInTurn(Restore):
 
 
 def _declare_next_states(change: Change, restore: Restore, tables: Sequence[str]) -> Change:
+    """Tenants that are new to the target are only appended. Otherwise the tables are written anew."""
+    only_adds = restore.deletes_nothing()
     for table in tables:
-        change.replace(table, lambda table=table: restore.next_state(table))
+        if not only_adds:
+            change.replace(table, partial(restore.next_state, table))
+        elif table in ACCOUNT_TABLES:
+            change.append(table, partial(restore.numbered, table))
     return change
 
 
@@ -180,7 +194,7 @@ def restore_groups(staged_groups: DataFrame, target: Store, plan_id: int, match:
 
 
 def show_new_ids(target: Snapshot, table: str) -> DataFrame:
-    """A stored table as a report: rows just loaded have their id under ``new_id`` instead of ``objid``."""
+    """A stored table as a report: rows loaded with or since its last rewrite have their id under ``new_id``."""
     rows = target.with_origin(table)
     if "objid" not in rows.columns:
         return rows

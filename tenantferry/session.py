@@ -20,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Key sets are narrow, so hashing them partition by partition spares the wide side of a join its sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams and graph walks run the same plans over and over, and one job has more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -9,7 +9,7 @@ from tenantferry.operators.counts import tally
 from tenantferry.operators.joins import adaptive_join
 from tenantferry.sources.scratch import freeze
 
-# Runs of k-means to try if a class comes out empty. Only the first uses the seeding that can find too few centres.
+# Runs of k-means to try until one is good. Only the first uses the seeding that can find too few centres.
 _SEEDINGS = ("k-means||", *["random"] * 9)
 
 
@@ -21,11 +21,11 @@ def size_classes(sizes: DataFrame, measures: list[str], n_classes: int = 4) -> D
     """
     sizes = freeze(sizes)
     points = freeze(tally(sizes, *measures, into="weight"))
-    n_points = points.count()
-    if n_points <= n_classes:
+    if points.count() <= n_classes:
         clustered = points.withColumn("cluster", F.struct(*measures))
     else:
-        clustered = _cluster(points, measures, n_classes)
+        scatter = sizes.agg(F.count("*") * sum(F.var_pop(F.log1p(measure)) for measure in measures)).first()[0]
+        clustered = _cluster(points, measures, n_classes, scatter)
     magnitude = sum(F.log1p(measure) for measure in measures)
     classes = clustered.groupBy("cluster").agg((F.sum(magnitude * F.col("weight")) / F.sum("weight")).alias("mean"))
     ranked = classes.agg(F.array_sort(F.collect_list(F.struct("mean", "cluster"))).alias("classes"))
@@ -34,11 +34,17 @@ def size_classes(sizes: DataFrame, measures: list[str], n_classes: int = 4) -> D
     return adaptive_join(sizes, class_of_point, **{measure: measure for measure in measures})
 
 
-def _cluster(points: DataFrame, measures: list[str], n_classes: int) -> DataFrame:
+def _cluster(points: DataFrame, measures: list[str], n_classes: int, scatter: float) -> DataFrame:
+    """The first run that fills every class and at least halves the ``scatter``, or else the tightest that fills all."""
     features = points.withColumn("features", array_to_vector(F.array(*map(F.log1p, measures))))
+    means = KMeans(k=n_classes, maxIter=100, tol=1e-3, weightCol="weight", predictionCol="cluster")
+    models = []
     for seed, seeding in enumerate(_SEEDINGS):
-        means = KMeans(k=n_classes, seed=seed, initMode=seeding, maxIter=100, tol=1e-3, weightCol="weight")
-        model = means.setPredictionCol("cluster").fit(features)
+        model = means.setSeed(seed).setInitMode(seeding).fit(features)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_classes:
-            return model.transform(features)
-    raise RuntimeError(f"k-means left a class empty in each of {len(_SEEDINGS)} runs")
+            models.append(model)
+            if model.summary.trainingCost <= scatter / 2:
+                break
+    if not models:
+        raise RuntimeError(f"k-means left a class empty in each of {len(_SEEDINGS)} runs")
+    return min(models, key=lambda model: model.summary.trainingCost).transform(features)

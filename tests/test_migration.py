@@ -89,6 +89,18 @@ def test_a_second_restore_purges_a_namesake_and_doubles_orphans(example):
     }
 
 
+def test_tenants_that_are_new_to_the_target_are_appended_without_a_rewrite(example):
+    staging, target = example.staging_store(), example.target_store()
+    before = target.snapshot()
+    backup_plan(example.registry, example.source, staging, 2)
+    report = records(migrate(example.registry, None, staging, target, 2, 0))
+    after = target.snapshot()
+    assert summary(after)["users"] == sorted([*summary(before)["users"], "dan"])
+    assert {"table_name": "tgt_memberships", "rows_deleted": 0, "rows_inserted": 1, "rows_after": 7} in report
+    assert all(after.folders(table)[:1] == before.folders(table) for table in ACCOUNT_TABLES)
+    assert all(after.folders(table) == before.folders(table) for table in HISTORY_TABLES)
+
+
 def test_a_named_restore_takes_effect_once_however_often_it_is_started(example):
     staged, target = backup_plan(example.registry, example.source, example.staging_store(), 1), example.target_store()
     abandoned = prepare_restore(example.registry, staged, target, 1, run_id="cutover")
@@ -203,6 +215,17 @@ def test_restoring_all_plans_equals_restoring_them_in_turn(spark, tmp_path, seed
     assert_target_equals(queries.restore_all_plans(spark, data_dir), tables)
 
 
+@pytest.mark.parametrize("second_tenant", ["edb_a00001", "edb_a00002"])
+def test_restoring_all_plans_into_a_target_that_has_none_of_their_tenants(spark, tmp_path, second_tenant):
+    tables = worked_example() | {
+        "plan_tenants": [{"planid": 1, "sourceedb": "edb_a00001"}, {"planid": 2, "sourceedb": second_tenant}],
+        "tgt_users": [{"objid": 1, "objname": "ann"}],
+    }
+    tables = model.backup(model.backup(tables, 1), 2)
+    result = queries.restore_all_plans(spark, write_tables(tmp_path, tables))
+    assert_target_equals(result, model.restore(model.restore(tables, 1), 2))
+
+
 def test_a_move_under_a_collation_also_ignores_width_and_composition(spark, tmp_path):
     def collated(name: str) -> str:
         return unicodedata.normalize("NFKC", name).rstrip(" ").casefold()

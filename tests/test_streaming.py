@@ -1,5 +1,6 @@
 """The streaming jobs under failures. Their undisturbed results are compared with SQL elsewhere."""
 
+from datetime import datetime
 from itertools import count
 
 import pytest
@@ -13,7 +14,7 @@ from tenantferry.streaming.backup import stream_backup_users
 from tenantferry.streaming.replay import Feed, replay
 from tenantferry.streaming.restore import stream_restore_users
 from tests.compare import assert_matches_sql, bag, records, run_sql, sql_of
-from tests.samples import frame
+from tests.samples import frame, worked_example, write_tables
 
 
 @pytest.fixture
@@ -88,6 +89,13 @@ def test_streamed_ids_avoid_those_that_another_job_gave_out_meanwhile(spark, dat
     assert 1001 in loaded
 
 
+def test_activity_is_counted_by_clock_hour_at_any_date(spark, tmp_path):
+    times = [datetime(1, 1, 1, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(9999, 12, 31, 23, 30)]
+    work = [{"operator": name, "optime": time} for time in times for name in ("ann", "old", "ANN ", "zed")]
+    data_dir = write_tables(tmp_path, worked_example() | {"tgt_task_records": work})
+    assert_matches_sql(queries.stream_plan_activity(spark, data_dir), sql_of(queries.stream_plan_activity), data_dir)
+
+
 def test_a_reset_checkpoint_is_refused_rather_than_skipping_rows(spark, data_dirs, tmp_path):
     data = Dataset(spark, data_dirs["tangled"])
     staging, feed = data.empty_staging_store(), Feed(data.source["users"])
