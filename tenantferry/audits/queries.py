@@ -191,7 +191,7 @@ def migration_reconcile(spark: SparkSession, data_dir: str, plan_id: int = 1) ->
     scope = data.registry.only(plan_id).scope()
     restore = Restore(scope, of_plan(data.staging, plan_id), data.target)
     # No user that the purge keeps is covered, so only the inserted ones need comparing.
-    restored = {"users": restore.inserted("users").drop("planid"), "memberships": restore.preview("memberships")}
+    restored = {"users": restore.inserted("users"), "memberships": restore.preview("memberships")}
     return reconcile.migration_reconcile(scope, data.source, restored)
 
 

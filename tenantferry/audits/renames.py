@@ -27,11 +27,11 @@ def _traits(tables: Tables, match: Matching, names: DataFrame) -> DataFrame:
         members.select(*identity, F.lit(_MEMBER).alias("kind"), F.col("username").alias("value")),
     ).withColumn("value", match.key("value"))
     wanted = lookup_join(traits.where("value <> ''"), names, "left_semi", **{name: name for name in identity})
-    return wanted.select(F.struct(*identity).alias("id"), F.concat_ws(":", "kind", "value").alias("trait")).distinct()
+    return wanted.select(F.struct(*identity).alias("id"), F.concat_ws(":", "value", "kind").alias("trait")).distinct()
 
 
 def _trait_counts(prefix: str) -> list[Column]:
-    is_member = F.col("trait").startswith(f"{_MEMBER}:")
+    is_member = F.col("trait").endswith(f":{_MEMBER}")
     return [F.count_if(is_member).alias(f"{prefix}_members"), F.count_if(~is_member).alias(f"{prefix}_attributes")]
 
 

@@ -95,6 +95,12 @@ def _undo(spark: SparkSession, args: Namespace) -> None:
     _describe(Store(spark, args.store).undo(args.version))
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the tables of a store to plain Parquet folders, for readers that know nothing of versions."""
+    for table, rows in Store(spark, args.store).snapshot(args.version).items():
+        rows.write.parquet(f"{args.output}/{table}")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that streaming jobs have left in a store."""
     _describe(upkeep.compact(Store(spark, args.store)))
@@ -160,6 +166,9 @@ def _parser() -> ArgumentParser:
     job_command("restore-all", _restore_all, target=True)
     store_command("history", _history)
     store_command("undo", _undo).add_argument("version", type=int)
+    export = store_command("export", _export)
+    export.add_argument("output", help="a new folder")
+    export.add_argument("--version", type=int, help="default: the latest")
     store_command("compact", _compact)
     store_command("obsolete", _obsolete).add_argument("--keep", type=int, default=2, help="versions to keep readable")
 

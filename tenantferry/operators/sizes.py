@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The size that Spark gives a source which cannot tell its own, such as a database table.
+UNKNOWN_SIZE = 2**63 - 1
+
 # Steps that neither move rows between tasks nor change their order.
 _ROW_WISE_STEPS = {"Project", "Filter", "Generate", "Union", "SubqueryAlias", "View"}
 
@@ -23,7 +26,7 @@ def _items(sequence) -> list:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` is computed from. Sources of unknown size count as huge."""
+    """The stored size of everything that ``rows`` is computed from."""
     return sum(map(_bytes, _items(rows._jdf.queryExecution().analyzed().collectLeaves())))
 
 

@@ -4,18 +4,22 @@ Adaptive execution judges skew by compressed bytes. A mass of equal or nearly eq
 goes unnoticed, and lands in one task. So hot keys are found here by counting rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.operators.sizes import input_bytes, is_file_scan, shuffle_partitions
+from tenantferry.operators.sizes import UNKNOWN_SIZE, input_bytes, is_file_scan, shuffle_partitions
 
 SALT = "_salt"
 
 # Keys are counted in about this much of the input, which is some hundred thousand rows.
 _SAMPLE_BYTES = 16 << 20
+# Of a larger table, that sample is drawn from only about this much, which is some thousand files.
+_SCANNED_BYTES = 256 << 30
 # At most this many keys are salted, so each with a thousandth of the rows can be. Lesser skew is left to Spark.
 _MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces of this share of an average shuffle partition, if that makes more than two.
@@ -30,15 +34,30 @@ def spreader(rows: DataFrame) -> Column:
     return F.monotonically_increasing_id() if is_file_scan(rows) else F.spark_partition_id()
 
 
+def _samples(rows: DataFrame) -> Iterator[DataFrame]:
+    """Samples in which to count keys, the cheaper first: one from some of the files, and one from all rows."""
+    size = input_bytes(rows)
+    one_file_in = size // _SCANNED_BYTES
+    if one_file_in > 1 and is_file_scan(rows):
+        # The file of a row is unknown behind a union.
+        with suppress(AnalysisException):
+            some_files = rows.where(F.xxhash64(rows.metadataColumn("_metadata").file_path) % one_file_in == 0)
+            yield some_files.sample(min(1.0, _SAMPLE_BYTES / _SCANNED_BYTES), seed=0)
+    yield rows.sample(_SAMPLE_BYTES / size, seed=0) if _SAMPLE_BYTES < size < UNKNOWN_SIZE else rows
+
+
 def hot_key_pieces(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces to cut each hot key, by the key's hash, hottest first.
 
-    Takes one scan of the key's columns and shuffles only sketches. The sample decides no more than where rows go.
+    Reads only the key's columns and shuffles only sketches. The sample decides no more than where rows go.
     """
-    sample = rows.sample(min(1.0, _SAMPLE_BYTES / max(input_bytes(rows), 1)), seed=0).select(key_hash.alias("key"))
-    top, n_rows = sample.selectExpr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})", "count(*)").first()
-    piece_rows = max(_PIECE * n_rows / shuffle_partitions(rows.sparkSession), 1)
-    return {key: ceil(count / piece_rows) for key, count in top if count > 2 * piece_rows}
+    for sample in _samples(rows):
+        keys = sample.select(key_hash.alias("key"))
+        top, n_rows = keys.selectExpr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})", "count(*)").first()
+        if n_rows:
+            piece_rows = max(_PIECE * n_rows / shuffle_partitions(rows.sparkSession), 1)
+            return {key: ceil(count / piece_rows) for key, count in top if count > 2 * piece_rows}
+    return {}
 
 
 def salt_hot_keys(

@@ -52,7 +52,7 @@ def reload_task_history(registry: Registry, archived: Tables, target: Store, pla
     purge = Purge(registry.only(plan_id).scope(), before)
 
     def absent(table: str) -> DataFrame:
-        saved = filter_plan(archived[table], plan_id).drop("planid")
+        saved = filter_plan(archived[table], plan_id)
         return added_rows(change_set(purge.deleted(table), purge.names().rows_of(saved, NAME_COLUMN[table])))
 
     change = target.begin(f"reload of the task history of plan {plan_id}", based_on=before)

@@ -261,7 +261,8 @@ def restore_rollback(spark: SparkSession, data_dir: str, plan_id: int = 1) -> Da
     store = Store.load(spark, scratch_path(spark, "live"), data.target)
     before = store.snapshot()
     restored = restore.restore_plan(data.registry, data.staging, store, plan_id, require_backup=False)
-    undone = Store(spark, store.root.path).undo(restored.version)
+    reopened = Store(spark, store.root.path)
+    undone = reopened.undo(reopened.latest_version())
 
     effect = entry_point.count_changes({TARGET: (before, restored)}).toDF(
         "table_name", "rows_put_back", "rows_taken_out", "rows_after_restore"

@@ -28,6 +28,7 @@ class PlanKeys:
 
     def rows_of(self, rows: DataFrame, column: ColumnOrName) -> DataFrame:
         """The rows whose ``column`` matches a key, once for each plan that has the key, with ``planid`` in front."""
+        rows = rows.drop("planid")
         return lookup_join(rows, self.keys, key=self.match.key(column)).select("planid", *rows.columns)
 
     def other_rows(self, rows: DataFrame, column: ColumnOrName) -> DataFrame:

@@ -39,7 +39,7 @@ def target_names(spark, tmp_path):
     return lambda: bag(Store(spark, str(tmp_path / "target")).snapshot()["users"], "objname")
 
 
-def test_a_plan_is_moved_and_the_move_undone(run, target_names):
+def test_a_plan_is_moved_and_the_move_undone(spark, tmp_path, run, target_names):
     before = target_names()
     assert re.search(r"stg_users\| +0\| +3\| +3", run(f"migrate 1 1 {SHARED} --source @/source"))
     for _ in range(2):
@@ -48,6 +48,8 @@ def test_a_plan_is_moved_and_the_move_undone(run, target_names):
     assert "restore of plan 1" in run("history @/target").splitlines()[-1]
     run("undo @/target 1")
     assert target_names() == before
+    run("export @/target @/plain --version 1")
+    assert "fay" in bag(spark.read.parquet(str(tmp_path / "plain" / "users")), "objname")
     assert len(run("obsolete @/target --keep 1").splitlines()) == len(LIVE_TABLES)
 
 

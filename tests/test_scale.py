@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tenantferry.catalog import ready_made_queries
 from tenantferry.functions.routing import routing_key
+from tenantferry.operators import skew
 from tenantferry.operators.bags import repeat_rows
 from tenantferry.operators.joins import adaptive_join, lookup_join, not_in_join
 from tenantferry.operators.numbering import number_rows
-from tenantferry.operators.skew import spreader
+from tenantferry.operators.sizes import input_bytes
 from tenantferry.plans import queries
 from tenantferry.plans.backup import extract
 from tenantferry.plans.purge import Purge
@@ -139,9 +140,18 @@ def test_a_lookup_that_turns_out_small_spares_the_large_side_its_shuffle(spark):
 
 def test_rows_are_spread_by_position_only_where_a_retry_keeps_their_order(spark):
     stored = freeze(spark.range(4))
-    assert "monotonically" in str(spreader(stored.where("id > 0").union(stored)))
+    assert "monotonically" in str(skew.spreader(stored.where("id > 0").union(stored)))
     for reordered in (stored.repartition(2), stored.distinct(), stored.join(stored, "id")):
-        assert "monotonically" not in str(spreader(reordered))
+        assert "monotonically" not in str(skew.spreader(reordered))
+
+
+def test_hot_keys_of_a_huge_table_are_found_in_some_of_its_files(everything_is_large, hot, monkeypatch):
+    stored = freeze(hot[1]["memberships"])
+    monkeypatch.setattr(skew, "_SCANNED_BYTES", input_bytes(stored) // 2)
+    assert 0 < next(skew._samples(stored)).count() < N_ROWS
+    for rows in (stored, stored.union(stored), freeze(stored.coalesce(1))):
+        (pieces,) = skew.hot_key_pieces(rows, F.xxhash64("username")).values()
+        assert pieces == pytest.approx(4 * 48 / 3, abs=2)
 
 
 def test_a_session_that_cannot_split_hot_keys_is_warned(spark, settings):
