@@ -13,6 +13,8 @@ from tenantferry.sources.tables import Tables
 
 _SLOT = ["weekday", "hour_of_day"]
 _HOURS_PER_WEEK = 7 * 24
+# Later digits would depend on the order in which tasks finish.
+_DIGITS = 6
 # With work on fewer days than this, week-to-week noise cannot be told from a plan's own habits.
 _MIN_DAYS_TO_POOL = 28
 
@@ -57,7 +59,8 @@ def cutover_load_forecast(scope: PlanKeys, target: Tables, horizon_days: int = 2
         weekly = slots.withColumn("rate", F.col("mean"))
     else:
         weekly = _shrunk_means(slots, weeks)
-    return weekly.select("planid", *_SLOT, "actual", (F.col("rate") * horizon_days / 7).alias("predicted"))
+    predicted = F.round(F.col("rate") * horizon_days / 7, _DIGITS)
+    return weekly.select("planid", *_SLOT, "actual", predicted.alias("predicted"))
 
 
 def _shrunk_means(slots: DataFrame, weeks: float) -> DataFrame:
@@ -83,7 +86,7 @@ def quietest_windows(forecast: DataFrame, hours: int) -> DataFrame:
     return (
         forecast.withColumn("hours_in", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
         .groupBy("planid", start.alias("start"))
-        .agg(F.round(F.sum("predicted"), 6).alias("predicted"), F.sum("actual").alias("actual"))
+        .agg(F.round(F.sum("predicted"), _DIGITS).alias("predicted"), F.sum("actual").alias("actual"))
         .groupBy("planid")
         .agg(F.min(F.struct("predicted", "start", "actual")).alias("best"))
         .selectExpr(

@@ -38,7 +38,8 @@ def obsolete_folders(store: Store, keep_versions: int = 2) -> list[str]:
         raise ValueError("the latest version must be kept")
 
     def own_folders(snapshots: list[Snapshot]) -> set[str]:
-        return {folder for snapshot in snapshots for table in snapshot for folder in snapshot.own_folders(table)}
+        tables = {folder for snapshot in snapshots for table in snapshot for folder in snapshot.own_folders(table)}
+        return tables.union(*(snapshot.record["pinned"] for snapshot in snapshots))
 
     versions = history(store)
     obsolete = own_folders(versions[:-keep_versions]) - own_folders(versions[-keep_versions:])

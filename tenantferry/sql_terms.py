@@ -20,17 +20,21 @@ def covers(plan: str, dbswitch: str) -> str:
     return f"EXISTS (FROM plan_keys pk WHERE pk.planid = {plan} AND pk.key = {folded(dbswitch)})"
 
 
+def _covered_names(users: str) -> str:
+    return f"""(SELECT DISTINCT planid, {folded("objname")} AS covered_name
+                FROM {users} JOIN plan_keys ON key = {folded("dbswitch")})"""
+
+
 def covers_name(plan: str, name: str, users: str) -> str:
     """Whether the plan covers a row of ``users`` that has this name."""
-    return f"""EXISTS (FROM {users} cu JOIN plan_keys ck ON ck.key = {folded("cu.dbswitch")}
-                       WHERE ck.planid = {plan} AND {same("cu.objname", name)})"""
+    return f"EXISTS (FROM {_covered_names(users)} cn WHERE cn.planid = {plan} AND cn.covered_name = {folded(name)})"
 
 
 def needs_group(plan: str, name: str) -> str:
     """Whether a source user of the plan is a member of a group of this name."""
-    return f"""EXISTS (FROM src_memberships nm JOIN src_users nu ON {same("nu.objname", "nm.username")}
-                       JOIN plan_keys nk ON nk.key = {folded("nu.dbswitch")}
-                       WHERE nk.planid = {plan} AND {same("nm.groupname", name)})"""
+    return f"""EXISTS (FROM src_memberships nm
+                       JOIN {_covered_names("src_users")} cn ON cn.covered_name = {folded("nm.username")}
+                       WHERE cn.planid = {plan} AND {same("nm.groupname", name)})"""
 
 
 def union(selects) -> str:

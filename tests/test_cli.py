@@ -50,7 +50,8 @@ def test_a_plan_is_moved_and_the_move_undone(spark, tmp_path, run, target_names)
     assert target_names() == before
     run("export @/target @/plain --version 1")
     assert "fay" in bag(spark.read.parquet(str(tmp_path / "plain" / "users")), "objname")
-    assert len(run("obsolete @/target --keep 1").splitlines()) == len(LIVE_TABLES)
+    obsolete = [folder.split("/")[-2] for folder in run("obsolete @/target --keep 1").splitlines()]
+    assert obsolete == sorted([*LIVE_TABLES, "scope"])
 
 
 @pytest.mark.parametrize("mode", ["", "--incremental"])
