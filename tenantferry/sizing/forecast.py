@@ -72,7 +72,9 @@ def _shrunk_means(slots: DataFrame, weeks: float) -> DataFrame:
     noise = F.sum(F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0))).over(plan) / (weeks - 1)
     departure = F.sum(F.pow(mean - F.col("expected"), 2)).over(plan)
     pull = F.when(noise < departure, noise / departure).otherwise(1.0)
-    return pooled.withColumn("rate", (1 - pull) * mean + pull * F.col("expected"))
+    # No slot moves by more than its standard error, so that one burst of work cannot bend every plan's forecast.
+    limit = F.sqrt(F.greatest("mean", "expected") / weeks)
+    return pooled.withColumn("rate", mean + F.greatest(-limit, F.least(limit, pull * (F.col("expected") - mean))))
 
 
 def quietest_windows(forecast: DataFrame, hours: int) -> DataFrame:

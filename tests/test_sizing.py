@@ -10,7 +10,7 @@ from tenantferry.dataset import Dataset
 from tenantferry.sizing import queries, screening, sql
 from tenantferry.sizing.classes import size_classes
 from tests.compare import bag, records, run_sql
-from tests.samples import frame, key, rows, write_tables
+from tests.samples import frame, key, read_tables, rows, write_tables
 
 MEASURES = ["users", "memberships", "task_records"]
 
@@ -165,6 +165,17 @@ def test_forecast_is_about_as_good_as_slot_averages_or_better(spark, data_dir):
     assert squared_error(forecast) <= 1.1 * squared_error(baseline)
 
 
+def test_a_burst_of_work_that_two_plans_share_does_not_mislead_the_forecast(spark, data_dirs, tmp_path):
+    tables = read_tables(data_dirs["medium"], "plan_tenants", "tgt_users", "tgt_task_records")
+    tables["plan_tenants"] = [row for row in tables["plan_tenants"] if row["planid"] == 1]
+    tables["plan_tenants"] += rows("planid sourceedb", (1, "edb_aburst"), (2, "edb_aburst"))
+    tables["tgt_users"].append({"objname": "importer", "dbswitch": key("edb_aburst")})
+    tables["tgt_task_records"] += [{"operator": "importer", "optime": datetime(2024, 9, 1, 3)}] * 2000
+    data_dir = write_tables(tmp_path, tables)
+    forecast = records(queries.cutover_load_forecast(spark, data_dir))
+    assert squared_error(forecast) <= 1.1 * squared_error(run_sql(sql.SLOT_AVERAGE_FORECAST, data_dir))
+
+
 def regular_work(folder: Path, extra: list[dict]) -> str:
     """Twenty weeks in which one plan works on Monday mornings and the other on Sunday nights."""
     monday = datetime(2024, 1, 1, 9)
