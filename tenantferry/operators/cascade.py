@@ -1,12 +1,14 @@
 """Following a chain of references through any schema, to extract a consistent subset or to delete one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.joins import comparison_key, distinct_keys, lookup_join
+from tenantferry.operators.sizes import is_small
 from tenantferry.sources.scratch import freeze
 
 
@@ -22,19 +24,21 @@ def _join(hop: Hop, keys: DataFrame, how: str, match: Matching) -> DataFrame:
     return lookup_join(hop.rows, keys, how, key=comparison_key(hop.rows, hop.entered_by, match))
 
 
-def _entry_keys(start: DataFrame, start_column: str, hops: Mapping[str, Hop], match: Matching) -> Iterator[DataFrame]:
-    """The keys by which each table is entered.
+def _entry_keys(start: DataFrame, start_column: str, hops: Mapping[str, Hop], match: Matching) -> list[DataFrame]:
+    """The keys by which each table is entered."""
+    chain = list(hops.values())
+    if not chain or any(hop.left_by is None for hop in chain[:-1]):
+        raise ValueError("a chain needs tables, and all but the last must say by which column they are left")
 
-    Each key set is frozen. That keeps a table from repeating the joins of all tables before it, and tells Spark the
-    set's true size, so that a small selection is broadcast and the large tables are not shuffled.
-    """
-    keys = freeze(distinct_keys(start, start_column, match))
-    for name, hop in [*hops.items()][:-1]:
-        yield keys
-        if hop.left_by is None:
-            raise ValueError(f"the chain does not say by which column {name} is left")
-        keys = freeze(distinct_keys(_join(hop, keys, "left_semi", match), hop.left_by, match))
-    yield keys
+    def keys_for(hop: Hop, reached: DataFrame, column: str) -> DataFrame:
+        # Frozen for a large table, so that its joins do not each repeat those of all tables before it.
+        keys = distinct_keys(reached, column, match)
+        return keys if is_small(hop.rows) else freeze(keys)
+
+    entries = [keys_for(chain[0], start, start_column)]
+    for hop, following in pairwise(chain):
+        entries.append(keys_for(following, _join(hop, entries[-1], "left_semi", match), hop.left_by))
+    return entries
 
 
 def semi_join_chain(

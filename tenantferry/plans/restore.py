@@ -51,9 +51,7 @@ class Restore(Purge):
         return self.staged[table]
 
     def preview(self, table: str) -> DataFrame:
-        """The table afterwards, without the cost of numbering: inserted rows have no id."""
-        if table not in ACCOUNT_TABLES:
-            return self.kept(table)
+        """The users, memberships or groups afterwards, without the cost of numbering: inserted rows have no id."""
         return append_rows(self.kept(table), self.inserted(table).drop("planid"))
 
     def numbered(self, table: str) -> DataFrame:
@@ -67,6 +65,7 @@ class Restore(Purge):
         """The table afterwards. Inserted rows have a ``planid``."""
         if table not in ACCOUNT_TABLES:
             return self.kept(table)
+        # Numbering comes first because it need not wait for the purged names, which another table may be finding.
         numbered = self.numbered(table)
         return append_rows(self.kept(table), numbered)
 
