@@ -81,12 +81,13 @@ TENANT_MOVE_SETS = with_terms(
     f"""accounts AS (
         SELECT DISTINCT {folded("dbswitch")} AS tenant_key, {folded("objname")} AS name
         FROM src_users WHERE dbswitch IS NOT NULL)""",
-    """links AS (
-        SELECT DISTINCT a.tenant_key AS here, b.tenant_key AS there FROM accounts a JOIN accounts b USING (name))""",
-    """reach(tenant_key, start) AS (
-        SELECT tenant_key, tenant_key FROM accounts
-        UNION SELECT there, start FROM reach JOIN links ON here = tenant_key WHERE start < there)""",
-    "labelled AS (SELECT tenant_key, min(start) AS set_key FROM reach GROUP BY ALL)",
+    """labelled(tenant_key, set_key) USING KEY (tenant_key) AS (
+        SELECT DISTINCT tenant_key, tenant_key FROM accounts
+        UNION ALL
+        SELECT tenant_key, min(offer)
+        FROM (SELECT name, min(set_key) AS offer FROM labelled JOIN accounts USING (tenant_key) GROUP BY name)
+        JOIN accounts USING (name) JOIN recurring.labelled known USING (tenant_key)
+        WHERE offer < known.set_key GROUP BY tenant_key)""",
 )
 
 ORPHAN_REFERENCES = union(
@@ -258,7 +259,8 @@ RESTORE_STALE_OVERWRITES = with_terms(
         SELECT planid, {folded("s.dbswitch")} AS tenant_key, {folded("s.objname")} AS name,
                max(s.lastontime) AS staged_login, max(t.lastontime) AS target_login,
                max(s.lastpwdtime) AS staged_password_time, max(t.lastpwdtime) AS target_password_time
-        FROM stg_users s JOIN tgt_users t ON {same("s.dbswitch", "t.dbswitch")} AND {same("s.objname", "t.objname")}
+        FROM (SELECT DISTINCT * FROM stg_users) s
+        JOIN tgt_users t ON {same("s.dbswitch", "t.dbswitch")} AND {same("s.objname", "t.objname")}
         WHERE {covers("s.planid", "t.dbswitch")} GROUP BY ALL)""",
 )
 

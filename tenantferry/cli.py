@@ -1,5 +1,6 @@
 """Move tenants' accounts between stores, plan by plan."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from inspect import getdoc, signature
@@ -184,6 +185,8 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tenantferry").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
     except (ConcurrentChangeError, FileExistsError, FileNotFoundError, MissingBackupError, ValueError) as error:

@@ -33,7 +33,10 @@ class LazyTables(Tables):
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder, with the schema of its files unless one is declared."""
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    # Spark puts the columns that a folder is partitioned by last, whatever was declared.
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def catalog_tables(spark: SparkSession, qualified_names: Mapping[str, str]) -> Tables:
