@@ -1,16 +1,14 @@
-"""Keeping the trees of groups and of users whole across a move.
+"""Restoring one tree at a time with its parent ids translated, and reporting how each row was linked.
 
-A plain restore copies ``parentid`` as it is, although it holds an id of the source. Here it is translated: the source
-says which name the id stands for, and the target says which id that name has there.
+To relink both trees as part of a whole restore, without the report, give ``restore_plan`` a source to relink from.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tenantferry.functions.matching import FOLDED, Matching
-from tenantferry.operators.joins import adaptive_join, lookup_join
 from tenantferry.operators.numbering import assign_ids
-from tenantferry.operators.rows import append_rows, filter_plan, filter_sentinel, union_all
+from tenantferry.operators.rows import append_rows, filter_plan
+from tenantferry.plans.parents import translate_parents, with_new_parents
 from tenantferry.plans.purge import Purge
 from tenantferry.plans.restore import missing_groups
 from tenantferry.plans.scope import Registry
@@ -18,50 +16,9 @@ from tenantferry.sources.scratch import job_scratch
 from tenantferry.sources.store import Change, Store
 
 
-def _identity(rows: DataFrame, match: Matching) -> Column:
-    """What a row is known by on both servers: its name and, for a user, its tenant."""
-    tenant = {"tenant": "dbswitch"} if "dbswitch" in rows.columns else {}
-    return F.struct(*match.keys(name="objname", **tenant)).alias("identity")
-
-
-def translate_parents(
-    inserted: DataFrame, source: DataFrame, resident: DataFrame, match: Matching = FOLDED
-) -> DataFrame:
-    """Add ``parent_name``, ``parent_from`` and ``new_parentid`` to inserted rows that have their new ids.
-
-    If the source has the parent's id more than once, the least name counts. A resident row of that name is
-    preferred to an inserted one, and the least id wins. A row whose parent is on neither side goes to the top.
-    """
-    identity = _identity(source, match)
-    parents = (
-        filter_sentinel(source.dropna(subset="objname"))
-        .select(F.col("objid").alias("source_id"), identity)
-        .groupBy("source_id")
-        .agg(F.min("identity").alias("parent"))
-    )
-    holders = union_all(
-        resident.where("objid > 0").select(identity, F.col("objid").alias("resident_id")),
-        inserted.select(identity, F.col("objid").alias("inserted_id")),
-    )
-    new_ids = holders.groupBy("identity").agg(*(F.min(side).alias(side) for side in ("resident_id", "inserted_id")))
-    translation = adaptive_join(parents, new_ids, "left", identity="parent")
-    parent_from = (
-        F.when(F.col("resident_id").isNotNull(), "target")
-        .when(F.col("inserted_id").isNotNull(), "inserted")
-        .otherwise("none")
-    )
-    return lookup_join(inserted, translation, "left", source_id="parentid").select(
-        *inserted.columns,
-        F.col("parent.name").alias("parent_name"),
-        parent_from.alias("parent_from"),
-        F.coalesce("resident_id", "inserted_id", F.lit(0)).alias("new_parentid"),
-    )
-
-
 def _publish(change: Change, table: str, resident: DataFrame, translated: DataFrame) -> DataFrame:
     linked = change.pin(f"relinked_{table}", translated)
-    relinked = linked.withColumn("parentid", F.col("new_parentid")).drop("parent_name", "parent_from", "new_parentid")
-    change.replace(table, append_rows(resident, relinked))
+    change.replace(table, append_rows(resident, with_new_parents(linked)))
     change.publish()
     return linked.selectExpr(
         "objname", "parentid AS old_parentid", "parent_name", "parent_from", "objid AS new_id", "new_parentid"

@@ -11,6 +11,7 @@ from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.joins import lookup_join, not_in_join
 from tenantferry.operators.numbering import assign_ids
 from tenantferry.operators.rows import append_rows, filter_plan, union_all
+from tenantferry.plans.parents import translate_parents, with_new_parents
 from tenantferry.plans.purge import Purge
 from tenantferry.plans.scope import PlanKeys, Registry
 from tenantferry.schemas import ACCOUNT_TABLES, LIVE_TABLES
@@ -40,9 +41,10 @@ def of_plan(staged: Tables, plan_id: int | None) -> Tables:
 class Restore(Purge):
     """What restoring one plan does to each table. ``staged`` holds that plan's rows only."""
 
-    def __init__(self, scope: PlanKeys, staged: Tables, target: Tables):
+    def __init__(self, scope: PlanKeys, staged: Tables, target: Tables, relink_from: Tables | None = None):
         super().__init__(scope, target)
         self.staged = staged
+        self.relink_from = relink_from
 
     def inserted(self, table: str) -> DataFrame:
         """The staged users, memberships or groups that end up on the target, with their ``planid``."""
@@ -59,7 +61,10 @@ class Restore(Purge):
 
         These start above the ids of the purged rows too, so that a stale parent id never comes to mean a new row.
         """
-        return assign_ids(self.inserted(table), self.target[table])
+        rows = assign_ids(self.inserted(table), self.target[table])
+        if self.relink_from is None or "parentid" not in rows.columns:
+            return rows
+        return with_new_parents(translate_parents(rows, self.relink_from[table], self.kept(table), self.scope.match))
 
     def next_state(self, table: str) -> DataFrame:
         """The table afterwards. Inserted rows have a ``planid``."""
@@ -132,13 +137,15 @@ def prepare_restore(
     plan_id: int,
     tables: Sequence[str] = LIVE_TABLES,
     run_id: str | None = None,
+    relink_from: Tables | None = None,
 ) -> Change:
     """A restore with its keys and the target's version fixed, and its tables yet to be written."""
     before = target.snapshot()
     label = f"restore of plan {plan_id} into {', '.join(tables)}"
-    change = target.begin(label, run_id, based_on=before, inputs=(staged, registry.conventions()))
+    settings = (*registry.conventions(), relink_from is not None)
+    change = target.begin(label, run_id, based_on=before, inputs=(staged, relink_from, settings))
     scope = registry.only(plan_id).scope().frozen(lambda keys: change.pin("scope", keys))
-    return _declare_next_states(change, Restore(scope, of_plan(staged, plan_id), before), tables)
+    return _declare_next_states(change, Restore(scope, of_plan(staged, plan_id), before, relink_from), tables)
 
 
 def restore_plan(
@@ -149,6 +156,7 @@ def restore_plan(
     tables: Sequence[str] = LIVE_TABLES,
     run_id: str | None = None,
     require_backup: bool = True,
+    relink_from: Tables | None = None,
 ) -> Snapshot:
     """Restore one plan. All tables change together or not at all, and ``Store.undo`` takes the change back.
 
@@ -156,11 +164,12 @@ def restore_plan(
     ``run_id`` to make retries safe: the run then takes effect once, and keeps the tables it had finished.
 
     Unless ``require_backup`` is off, a plan with no staged users is refused rather than wiped from the target.
+    Parent ids are copied as they are, or translated to the target's ids if the source is given as ``relink_from``.
     """
     if require_backup and filter_plan(staged["users"], plan_id).isEmpty():
         raise MissingBackupError(f"plan {plan_id} has no staged users")
     with job_scratch(target.spark):
-        return prepare_restore(registry, staged, target, plan_id, tables, run_id).publish()
+        return prepare_restore(registry, staged, target, plan_id, tables, run_id, relink_from).publish()
 
 
 def restore_all_plans(

@@ -15,9 +15,9 @@ from tenantferry.plans.backup import clear_retired_plans, prepare_backup
 from tenantferry.plans.cleanup import source_cleanup
 from tenantferry.plans.incremental import backup_incremental
 from tenantferry.plans.purge import purge_plan
-from tenantferry.plans.relink import restore_relinked_groups
+from tenantferry.plans.relink import restore_relinked_groups, restore_relinked_users
 from tenantferry.plans.restore import prepare_restore, restore_all_plans, restore_groups
-from tenantferry.schemas import ACCOUNT_TABLES, HISTORY_TABLES, LIVE, NAME_COLUMN, STAGED
+from tenantferry.schemas import ACCOUNT_TABLES, DEPENDENT_TABLES, HISTORY_TABLES, LIVE, NAME_COLUMN, STAGED
 from tests import model
 from tests.compare import bag, records
 from tests.samples import frame, tangled_tables, worked_example, write_tables
@@ -190,6 +190,15 @@ def test_relinked_groups_are_stored_under_their_parents_new_ids(spark, tmp_path)
     )
 
 
+def test_a_restore_can_relink_both_trees_at_once(tangled):
+    data, at_once, in_steps = tangled, tangled.target_store(), tangled.target_store()
+    restore_plan(data.registry, data.staging, at_once, 1, relink_from=data.source)
+    restore_relinked_groups(data.source["groups"], data.staging["groups"], in_steps, 1)
+    restore_plan(data.registry, data.staging, in_steps, 1, DEPENDENT_TABLES)
+    restore_relinked_users(data.registry, data.source["users"], data.staging["users"], in_steps, 1)
+    assert whole(at_once.snapshot()) == whole(in_steps.snapshot())
+
+
 def assert_target_equals(result, expected: dict, *ignored: str) -> None:
     stored = records(result)
     ids = Counter((row["table_name"], row["new_id"] or row["objid"]) for row in stored)
