@@ -235,7 +235,10 @@ def test_restoring_all_plans_into_a_target_that_has_none_of_their_tenants(spark,
     assert_target_equals(result, model.restore(model.restore(tables, 1), 2))
 
 
-def test_a_move_under_a_collation_also_ignores_width_and_composition(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_move_under_a_collation_also_ignores_width_and_composition(spark, settings, tmp_path, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+
     def collated(name: str) -> str:
         return unicodedata.normalize("NFKC", name).rstrip(" ").casefold()
 
