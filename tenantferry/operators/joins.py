@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.functions.text import ColumnOrName, as_column
-from tenantferry.operators.sizes import broadcast_limit, is_file_scan, is_small, will_be_broadcast
+from tenantferry.operators.sizes import broadcast_limit, is_file_scan, is_small, is_worth_hashing, will_be_broadcast
 from tenantferry.operators.skew import SALT, salt_hot_keys
 from tenantferry.sources.scratch import freeze
 
@@ -35,6 +35,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, how: str = "inner", /, **key
         return lookup_join(rows, freeze(lookup), how, **keys)
     if salted := salt_hot_keys(rows, [*map(as_column, keys.values())], lookup, [*keys]):
         keys[SALT], lookup = salted
+    if is_worth_hashing(lookup, rows):
+        # Hashing the small side spares the large one its sort. Otherwise Spark sorts both, which can spill to disk.
+        lookup = lookup.hint("shuffle_hash")
     return adaptive_join(rows, lookup, how, **keys)
 
 

@@ -60,6 +60,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_worth_hashing(lookup: DataFrame, rows: DataFrame) -> bool:
+    """Whether ``lookup`` is much smaller than ``rows``, and one task's share of it well below a broadcast."""
+    spark, size = lookup.sparkSession, input_bytes(lookup)
+    return 3 * size <= input_bytes(rows) and 2 * size <= broadcast_limit(spark) * shuffle_partitions(spark)
+
+
 def useful_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer if the input is too small to be worth them."""
     smallest = max(_size_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize"), 1)

@@ -138,6 +138,15 @@ def test_a_lookup_that_turns_out_small_spares_the_large_side_its_shuffle(spark):
     assert "Broadcast" in planned(lookup_join(rows, lookup, key="id"))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1, "BroadcastHash"), (0.5, "ShuffledHash"), (0.1, "SortMerge")])
+def test_the_kind_of_join_follows_the_measured_size_of_the_lookup(spark, settings, limit, join):
+    rows, lookup = spark.range(N_ROWS).selectExpr("if(id % 3 = 0, 0, id) AS n"), freeze(spark.range(1000))
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(int(limit * input_bytes(lookup)))})
+    joined = lookup_join(rows, lookup, "left_anti", id="n")
+    assert join in planned(joined)
+    assert joined.count() == rows.where("n >= 1000").count()
+
+
 def test_rows_are_spread_by_position_only_where_a_retry_keeps_their_order(spark):
     stored = freeze(spark.range(4))
     assert "monotonically" in str(skew.spreader(stored.where("id > 0").union(stored)))
