@@ -10,6 +10,7 @@ PACKAGES = ("plans", "audits", "sizing", "streaming", "operators", "functions",
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every package's ``queries`` module that take a data folder."""
     modules = [import_module(f"tenantferry.{package}.queries") for package in PACKAGES]
     return {
         name: member

@@ -184,6 +184,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. Mistakes that the user can put right end with a message instead of a traceback."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tenantferry").setLevel(logging.INFO)

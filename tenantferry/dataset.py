@@ -20,6 +20,8 @@ from tenantferry.sources.tables import LazyTables, Tables, scan_parquet
 
 
 class Dataset:
+    """The tables of a data folder, with their declared schemas. ``match`` names the rule for comparing names."""
+
     def __init__(self, spark: SparkSession, data_dir: str, match: str = "ci"):
         self.spark = spark
         self.match = matching_named(match)

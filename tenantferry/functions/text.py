@@ -40,10 +40,12 @@ def nfkc(column: ColumnOrName) -> Column:
 
 
 def strip_accents(column: ColumnOrName) -> Column:
+    """The text without its combining marks, so that é becomes e."""
     return F.regexp_replace(_normalize(column, "decompose", compatibility=False), r"\p{Mn}", "")
 
 
 def to_hiragana(column: ColumnOrName) -> Column:
+    """The text with each katakana letter replaced by the hiragana letter of the same sound."""
     return F.translate(column, _KATAKANA, _HIRAGANA)
 
 

@@ -23,4 +23,5 @@ def totals(*columns: str) -> list[Column]:
 
 
 def or_zero(column: str) -> Column:
+    """The column with 0 for null, as for a count that an outer join did not find."""
     return F.coalesce(column, F.lit(0))

@@ -27,10 +27,12 @@ def in_plan(plan_id: int | None) -> Column:
 
 
 def filter_plan(rows: DataFrame, plan_id: int | None) -> DataFrame:
+    """One plan's rows."""
     return rows.where(in_plan(plan_id))
 
 
 def with_any_plan(rows: DataFrame) -> DataFrame:
+    """The rows whose ``planid`` is not null."""
     return rows.where(F.col("planid").isNotNull())
 
 

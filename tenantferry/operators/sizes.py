@@ -31,6 +31,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
+    """The largest size in bytes that the session broadcasts; negative if it never does."""
     return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
@@ -56,6 +57,7 @@ def is_file_scan(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 

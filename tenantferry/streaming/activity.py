@@ -22,6 +22,7 @@ _OPERATOR_HOUR = ("day", "hour_start", "name")
 
 
 def create_activity_store(spark: SparkSession, root: str) -> Store:
+    """An empty store for :func:`stream_plan_activity` to keep its counts in."""
     return Store.create(spark, root, {table: StructType.fromDDL(columns) for table, columns in _TABLES.items()})
 
 

@@ -130,7 +130,7 @@ def tangled_tables(seed: int, size: int = 60) -> dict[str, Rows]:
 
     def spelled(name: str) -> str:
         matching = [name] * 9 + [name.upper(), name + "  ", name.title() + " "]
-        near = [" " + name, name + "\t", name.replace("e", "ｅ"), name.replace("é", "é")]
+        near = [" " + name, name + "\t", name.replace("e", "ｅ"), name.replace("é", "e\u0301")]
         return rng.choice(matching if rng.random() < 0.9 else near)
 
     def routing() -> str | None:

@@ -21,9 +21,9 @@ DIFFERENCES = {
     "leading space": ("ann", " ann"),
     "tab": ("ann", "ann\t"),
     "accent": ("zoé", "zoe"),
-    "composition": ("zoé", "zoé"),
+    "composition": ("zoé", "zoe\u0301"),
     "width": ("ann_1", "ａｎｎ＿１"),
-    "trailing wide space": ("ann", "ann　"),
+    "trailing wide space": ("ann", "ann\u3000"),
     "kana": ("さくら", "サクラ"),
     "sharp s": ("strasse", "straße"),
 }
@@ -75,6 +75,6 @@ def test_named_databases_are_found_in_untidy_keys(spark):
 
 
 def test_loose_form_is_trimmed_nfkc(spark):
-    names = ["plain", " \tann\t ", "ｚｏｅ́　", "ﬁn²", " x", "😀", "a\n", ""]
+    names = ["plain", " \tann\t ", "ｚｏｅ\u0301\u3000", "ﬁn²", "\u00a0x", "😀", "a\n", ""]
     expected = [unicodedata.normalize("NFKC", name).strip(" \t") for name in names]
     assert evaluate(spark, loose_form(F.col("text")), [*names, None]) == [*expected, None]
