@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from tenantferry.dataset import Dataset
 from tenantferry.plans.sql import RESTORE_USERS
 from tenantferry.sources.store import Store
+from tenantferry.sources.upkeep import compact, history
 from tenantferry.streaming import queries
-from tenantferry.streaming.backup import stream_backup_users
+from tenantferry.streaming.backup import stream_backup_memberships, stream_backup_users
 from tenantferry.streaming.replay import Feed, replay
 from tenantferry.streaming.restore import stream_restore_users
 from tests.compare import assert_matches_sql, bag, records, run_sql, sql_of
@@ -96,6 +97,19 @@ def test_activity_is_counted_by_clock_hour_at_any_date(spark, tmp_path):
     assert_matches_sql(queries.stream_plan_activity(spark, data_dir), sql_of(queries.stream_plan_activity), data_dir)
 
 
+def test_a_stream_goes_on_after_its_store_is_compacted(spark, data_dirs):
+    data = Dataset(spark, data_dirs["tangled"])
+    staging = data.empty_staging_store()
+
+    def compact_and_start(users, memberships, checkpoint):
+        compact(staging, max_writes=1)
+        return stream_backup_memberships(data.registry, users, memberships, staging, checkpoint)
+
+    replay(compact_and_start, data.source["users"], data.source["memberships"])
+    assert "compaction" in [version.record["label"] for version in history(staging)]
+    assert_matches_sql(staging.snapshot()["memberships"], sql_of(queries.stream_backup_memberships), data.data_dir)
+
+
 def test_a_reset_checkpoint_is_refused_rather_than_skipping_rows(spark, data_dirs, tmp_path):
     data = Dataset(spark, data_dirs["tangled"])
     staging, feed = data.empty_staging_store(), Feed(data.source["users"])
