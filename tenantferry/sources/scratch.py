@@ -1,9 +1,10 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
@@ -23,8 +24,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tenantferry-"))
-    return context.getCheckpointDir()
+    # In local mode one machine is the whole cluster, so its own temporary folder is shared.
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _process_folder(spark: SparkSession) -> Folder:
@@ -61,10 +62,19 @@ def freeze(rows: DataFrame) -> DataFrame:
     Unlike a cache, the result outlives lost executors and later changes to its inputs. Unlike a checkpoint, it
     can be read column by column and has a true size, by which Spark decides whether to broadcast it.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, "frozen"))
+
+
+def freeze_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Freeze what ``job`` returns, and free everything that it froze on the way."""
     path = scratch_path(spark, "frozen")
+    with job_scratch(spark):
+        return _written(job(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_keys(keys: DataFrame, name: str) -> DataFrame:

@@ -52,7 +52,7 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in originals.items():
+    for key, value in reversed(originals.items()):
         if value is None:
             spark.conf.unset(key)
         else:
