@@ -4,18 +4,74 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantferry.llm import warc
+from tenantferry.llm import pii, warc
 from tenantferry.llm.bpe import ByteBpe
+from tenantferry.llm.context_mixing import ContextMixingModel
 from tenantferry.llm.decontamination import find_leaks
 from tenantferry.llm.html_text import extract_main_text
-from tenantferry.llm.tables import read_table
+from tenantferry.llm.line_dedup import dedup_lines
+from tenantferry.llm.near_duplicates import near_duplicate_classes
+from tenantferry.llm.quality import classify_quality, trusted_ids
+from tenantferry.llm.tables import document_key, read_table
 from tenantferry.llm.top_k import top_k_inner_products
+from tenantferry.llm.unigram import unigram_scores
+from tenantferry.operators.joins import lookup_join
 from tenantferry.sources.scratch import scratch_path
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a context-mixing model and under a unigram model to compare it with.
+
+    A fifth of the documents, by the CRC-32 of their id, is held out of the training of both. Rows without an id train.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    training = docs.where(~held_out)
+    mixed = ContextMixingModel.train(training).score(docs.select(document_key(), "text"))
+    mixed = mixed.groupBy("document").agg(F.max("score").alias("score"), F.min("bits_per_byte").alias("bits_per_byte"))
+    scores = lookup_join(unigram_scores(docs, training), mixed, document="document")
+    results = scores.drop("document").columns
+    return scores.select("document.doc_id", *results).select("doc_id", held_out.alias("held_out"), *results)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class, where documents are linked if they share 90% of their three-word shingles."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"), width=3, similarity=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled as good, and whether to keep it."""
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"))
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted).drop("document")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that share 80% of their words with an earlier line."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _spelled(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its entities counted by kind, a digest of their spans, and all spans as kind:start:end."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERNS),
+        F.sha2(_spelled(of_kinds(*pii.PATTERNS)), 256).alias("base_sha256"),
+        _spelled(F.col("spans")).alias("spans"),
+    )
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))

@@ -1,27 +1,39 @@
 """Intermediate tables of the corpus operators, and the key by which results find their way back to documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantferry.operators.joins import lookup_join
 from tenantferry.sources.scratch import freeze_outcome
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Intermediate data is as large as the corpus. A frozen table cuts the lineage, so the shuffle files behind it can go
+# as soon as it is written, and not at some later garbage collection.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder."""
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def settled(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Run ``job`` and keep only its result, as a table in the shared checkpoint folder.
 
-    The tables that the job freezes on its way are removed when it ends. Each of them cuts the lineage, so Spark is
-    told to free the shuffle files behind one as soon as it is written, not at some later garbage collection.
+    The tables that the job freezes on its way are removed when it ends.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _SPARING_DISK}
     try:
+        for name, value in _SPARING_DISK.items():
+            spark.conf.set(name, value)
         return freeze_outcome(spark, job)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -32,11 +44,22 @@ def whole_text(column: str = "text") -> Column:
 def document_key() -> Column:
     """What tells documents apart even if ids are null or taken twice: the id, then a hash of the text.
 
-    Keys are never null and sort by id, null ids first. Repeated rows have the same key.
+    Keys are never null and sort by id, null ids last. Repeated rows have the same key.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    doc_id = F.col("doc_id").cast("long")
+    fields = doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
+    return F.struct(*fields).alias("document")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``findings``, which has one row per ``document`` key, to the rows of ``docs``.
+
+    These come packed in the struct ``row``, so that none of their columns can clash with a finding.
+    """
+    return lookup_join(docs.select(document_key(), F.struct("*").alias("row")), findings, how, document="document")
+
+
+def unpacked(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The columns in the struct ``row``, and ``results`` after them or in the place of those with the same name."""
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in packed.schema["row"].dataType.names}
+    return packed.select(*(columns | {name: result.alias(name) for name, result in results.items()}).values())

@@ -4,15 +4,21 @@ Tasks handle words and n-grams as 64-bit hashes, and take equal hashes for equal
 """
 
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tenantferry.llm.arrays import mix, offsets_of, ranges, run_sums, slices_by_weight
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
+# Arbitrary values that stand among the hashes of words for the two ends of a text.
+START_OF_TEXT, END_OF_TEXT = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
+
 # Texts are worked on in pieces of this many bytes, so that a task's arrays stay small whatever its batches hold.
 CHUNK_BYTES = 1 << 19
 
@@ -20,14 +26,22 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD = 0x9E3779B97F4A7C15
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text, as an array of strings."""
+    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(f"{WORD_CHARACTER}+"), 0)
+
+
 def _byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """The texts in their order, in arrays of about ``limit`` bytes. No text is cut, and a null becomes empty."""
+def text_chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES, overhead: int = 1) -> Iterator[pa.Array]:
+    """The texts in their order, in arrays of about ``limit`` bytes if each counts ``overhead`` more than it has.
+
+    No text is cut, and a null becomes empty.
+    """
     for texts in batches:
-        for part in slices_by_weight(_byte_lengths(texts) + 1, limit):
+        for part in slices_by_weight(_byte_lengths(texts) + overhead, limit):
             yield texts[part].fill_null("")
 
 
@@ -68,5 +82,5 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def extended(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The hashes of the n-grams that are made by appending each word to its gram."""
+    """The hashes of the n-grams that are made by adding each word to its gram."""
     return mix(grams * _ODD + words)
