@@ -134,8 +134,9 @@ def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _scan(postings: pa.Table, threshold: Threshold, quota: int) -> Iterator[pa.RecordBatch]:
     """For each asking posting, up to ``quota`` earlier ones that pass all filters; then a null if more may follow."""
-    numbers = postings.select(["list", "size", "id", "position", "low_bits", "high_bits"]).columns
-    lists, sizes, ids, positions, low, high = (column.to_numpy().astype(np.int64) for column in numbers)
+    numbers = postings.select(["list", "size", "id", "position"]).columns
+    lists, sizes, ids, positions = (column.to_numpy().astype(np.int64) for column in numbers)
+    low, high = (postings[name].to_numpy().view(np.uint64) for name in ("low_bits", "high_bits"))
     asking, answering = np.flatnonzero(postings["asks"]), np.flatnonzero(postings["answers"])
     extras = _extra(sizes, threshold)
     # If this word is one of the first few that a match shares, the overlap is at most that few and the words after.
