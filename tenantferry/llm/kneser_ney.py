@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import offsets_of, ranges
+from tenantferry.llm.arrays import firsts, offsets_of, owners_of, ranges
 from tenantferry.llm.gram_sums import HEAD_ENTRIES, sum_gram_weights
 from tenantferry.llm.tables import settled
 from tenantferry.llm.words import END_OF_TEXT, START_OF_TEXT, extended, text_chunks, word_hashes
@@ -25,11 +25,11 @@ from tenantferry.sources.scratch import freeze
 
 # For n-grams seen once, twice and more often, where there is too little text to estimate their discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_NO_WORD = np.uint64(1)
 
 
-def _grams(order: int, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+def _grams(order: int, words: np.ndarray, n_words: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the n-gram that ends at each position of the texts: the start, every word and the end."""
-    words, n_words = word_hashes(texts)
     offsets = offsets_of(order + n_words + 1)
     tokens = np.full(offsets[-1], START_OF_TEXT)
     tokens[ranges(offsets[:-1] + order, n_words)], tokens[offsets[1:] - 1] = words, END_OF_TEXT
@@ -40,8 +40,12 @@ def _grams(order: int, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return grams, n_words + 2
 
 
-def _grams_by_text(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    grams, n_positions = _grams(order, texts)
+def _grams_by_text(order: int, longest_run: int | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, n_words = word_hashes(texts)
+    if longest_run:
+        runs = np.diff(np.flatnonzero(firsts(words) | firsts(owners_of(n_words))), append=len(words))
+        words[ranges(0, runs) >= longest_run] = _NO_WORD
+    grams, n_positions = _grams(order, words, n_words)
     return np.column_stack(grams).ravel(), order * n_positions
 
 
@@ -53,7 +57,7 @@ def _keys(order: int) -> list[str]:
 def _occurrences(texts: DataFrame, order: int) -> DataFrame:
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batch["text"] for batch in batches):
-            grams, n_positions = _grams(order, chunk)
+            grams, n_positions = _grams(order, *word_hashes(chunk))
             predicted = ranges(offsets_of(n_positions)[:-1] + 1, n_positions - 1)
             columns = [hashes[predicted] for hashes in grams] + [hashes[predicted - 1] for hashes in grams[:-1]]
             yield pa.record_batch([column.view(np.int64) for column in columns], _keys(order))
@@ -133,9 +137,14 @@ class KneserNeyModel:
         weights = settled(texts.sparkSession, estimate)
         return cls(weights, order, log10(unknown))
 
-    def log_probabilities(self, texts: DataFrame, head_entries: int = HEAD_ENTRIES) -> DataFrame:
-        """Replace ``text``, which is not null, by ``n_tokens`` (its words and its end) and ``log10_probability``."""
-        sums = sum_gram_weights(texts, partial(_grams_by_text, self.order), self.weights, head_entries)
+    def log_probabilities(
+        self, texts: DataFrame, head_entries: int = HEAD_ENTRIES, longest_run: int | None = None
+    ) -> DataFrame:
+        """Replace ``text``, which is not null, by ``n_tokens`` (its words and its end) and ``log10_probability``.
+
+        If ``longest_run`` is given, a word that is said more often than that in a row counts as unknown from there on.
+        """
+        sums = sum_gram_weights(texts, partial(_grams_by_text, self.order, longest_run), self.weights, head_entries)
         n_tokens = F.expr(f"n_grams div {self.order} - 1")
         scores = {"n_tokens": n_tokens, "log10_probability": F.col("weight") + n_tokens * self.unknown}
         return sums.withColumns(scores).drop("n_grams", "n_found", "weight")

@@ -11,6 +11,8 @@ from tenantferry.sources.scratch import freeze
 
 # Quantiles are exact on a grid of this many steps per power of ten of the perplexity.
 _STEPS = 1000
+# A common word said over and over would not perplex an n-gram model, so beyond this many it is scored as unknown.
+_LONGEST_RUN = 2
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def classify_quality(
         good = freeze(trusted.select(F.col("doc_id").cast("long")).dropna().distinct())
         training = _training_texts(texts.drop("lang"), good, training_docs)
         model = KneserNeyModel.train(training, order)
-        scored = settled(spark, lambda: model.log_probabilities(texts.select(document_key(), "*")))
+        keyed = texts.select(document_key(), "*")
+        scored = settled(spark, lambda: model.log_probabilities(keyed, longest_run=_LONGEST_RUN))
         log_perplexity = -F.col("log10_probability") / F.col("n_tokens")
 
         seen = training.select(F.xxhash64("text").alias("seen"))

@@ -64,7 +64,8 @@ def test_held_out_accuracy(spark, data_dirs):
     unseen = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
-    assert verdicts.select("lang", "threshold").distinct().count() == verdicts.select("threshold").distinct().count() == 4
+    thresholds = verdicts.select("lang", "threshold").distinct().collect()
+    assert len(thresholds) == len(set(dict(thresholds).values())) == docs.select("lang").distinct().count()
 
 
 def test_only_unanimously_good_labels_are_trusted(spark):
@@ -78,6 +79,7 @@ def test_filtering_odd_rows(spark):
     good += [good[0], (None, "aa", prose(rng, 150)), (200, None, prose(rng, 150)), (201, "bb", prose(rng, 20_000))]
     # Junk made up for the test, once under the id of a good document.
     junk = [(300, "aa", "### $$$ " * 50), (200, None, "%%% | " * 50), (301, "aa", None), (302, None, " ")]
+    junk.append((303, "aa", "ka " * 80))
     docs = with_clashes(spark.createDataFrame(good + junk, "doc_id long, lang string, text string"))
     kept = drop_low_quality(docs, spark.range(140).toDF("doc_id"))
     assert kept.columns == docs.columns
