@@ -4,6 +4,8 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # and, for texts without white space, before punctuation that follows an ASCII letter or digit or a Han character.
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[A-Za-z0-9一-龥])[!-/:-@、。，]")
 
+# A match of white space so long that it could exhaust the stack of tiktoken's regex engine.
+_LONG = 1 << 17
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_BLANK = re.compile(rf"(?<![{_SPACES}])([{_SPACES}]{{{_LONG},}})(?![^{_SPACES}])")
+
 
 def read_ranks(rank_file: str | os.PathLike | None = None) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file, by default ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``."""
@@ -40,16 +47,22 @@ def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
-def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+class _Encoder:
+    def __init__(self, ranks: dict[bytes, int], piece_chars: int):
+        self._piece_chars = piece_chars
+        self._splitting_by = cache(
+            lambda pattern: tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        )
 
+    def _ids(self, text: str) -> Iterator[np.ndarray]:
+        for piece in safe_pieces(text, self._piece_chars):
+            parts = _LONG_BLANK.split(piece) if len(piece) >= _LONG else [piece]
+            for part, pattern in zip(parts, cycle([SPLIT_PATTERN, "(?s).+"])):
+                yield self._splitting_by(pattern).encode_to_numpy(part)
 
-def _encoded(encoding: tiktoken.Encoding, texts: pa.Array, piece_chars: int) -> pa.ListArray:
-    ids = [
-        np.concatenate([encoding.encode_to_numpy(piece) for piece in safe_pieces(text, piece_chars)])
-        for text in texts.to_pylist()
-    ]
-    return to_lists(np.concatenate(ids).astype(np.int32), np.array([*map(len, ids)]))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        ids = [np.concatenate([*self._ids(text)]) for text in texts.to_pylist()]
+        return to_lists(np.concatenate(ids).astype(np.int32), np.array([*map(len, ids)]))
 
 
 def _vocabulary(ranks: dict[bytes, int]) -> pa.Array:
@@ -86,9 +99,9 @@ class ByteBpe:
 
         @F.arrow_udf("ids array<int>, decoded binary")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding, vocabulary = _encoding(ranks.value), _vocabulary(ranks.value)
+            encoder, vocabulary = _Encoder(ranks.value, piece_chars), _vocabulary(ranks.value)
             for texts in text_chunks(batches):
-                ids = _encoded(encoding, texts, piece_chars)
+                ids = encoder.encode(texts)
                 decoded = _decoded(vocabulary, ids) if round_trip else pa.nulls(len(ids), pa.binary())
                 yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _LONG_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements, by what they mean for the lines of a page.
-_CONTAINERS = {"article", "body", "center", "div", "main", "td"}
+_CONTAINERS = {"article", "center", "div", "main", "td"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _WIDGETS = {"audio", "button", "canvas", "label", "object", "select", "svg", "template", "video"}
 _PARAGRAPHS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "li", "dt", "dd", "caption", "figcaption", "summary"}
@@ -49,14 +50,16 @@ _FURNITURE_NAMES = set(
 )
 # A class such as "has-sidebar" or "tag-ads" describes the layout or the topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
+# Text in an element that is marked as the article counts so many times. That is enough unless it is a mere teaser.
+_ARTICLE_CREDIT = 4
 
 
 class _Element(NamedTuple):
-    """An open element. ``holder`` identifies the container that its lines count towards."""
+    """An open element, with the two innermost containers and the innermost article that it is in."""
 
     tag: str = ""
     container: tuple = ()
-    holder: tuple = ()
+    outer_container: tuple = ()
     article: int | None = None
     dropped_by: str = ""
     is_link: bool = False
@@ -91,12 +94,13 @@ def _opened(parent: _Element, tag: str, source: str, position: int) -> _Element:
     dropped_by = "" if is_main or (tag, parent.dropped_by) == ("article", "form") else parent.dropped_by
     if not dropped_by and (attributes or tag in _FURNITURE or tag in _WIDGETS) and not is_main:
         dropped_by = tag if _is_furniture(tag, attributes, parent.article is not None) else ""
-    # Containers of one class are parts of the same thing, such as the wrappers of an article's paragraphs.
-    container = (tag, attributes.get("class") or position) if tag in _CONTAINERS else parent.container
+    containers = parent.container, parent.outer_container
+    if tag in _CONTAINERS:
+        # Containers of one class are parts of the same thing, such as the wrappers of an article's paragraphs.
+        containers = (tag, attributes.get("class") or position), parent.container
     return _Element(
         tag,
-        container,
-        parent.container if tag in _BLOCKS else parent.holder,
+        *containers,
         position if is_main or tag == "article" else parent.article,
         dropped_by,
         parent.is_link or tag == "a" and "href" in attributes,
@@ -188,28 +192,34 @@ def surges(lengths: list[int], window: int, threshold: int) -> list[range]:
     return stretches
 
 
+def _holders(lines: list[_Line]) -> list[int | tuple | None]:
+    """What each line with text counts towards: its article, or else its container.
+
+    A container with a single line is just that line's wrapper, and passes it on to the container around it.
+    """
+    n_lines = Counter(element.container for text, element in lines if text)
+
+    def holder(element: _Element) -> int | tuple:
+        is_wrapper = n_lines[element.container] == 1 and element.outer_container
+        return element.article or (element.outer_container if is_wrapper else element.container)
+
+    return [holder(element) if text else None for text, element in lines]
+
+
 def main_text(html: str, window: int = 3, threshold: int = 86) -> str:
-    """The text from the first surge to the last dive in the container that holds most of the page's text."""
+    """The text from the first rise to the last dive in the part of the page whose surges hold the most."""
     lines = _PageLines(html).lines
-    lengths = [max(len(text), threshold * element.is_headline) for text, element in lines]
-    stretches = surges(lengths, window, threshold)
-    if not stretches:
+    lengths, holders, surging = [len(line.text) for line in lines], _holders(lines), Counter()
+    for line in chain.from_iterable(surges(lengths, window, threshold)):
+        surging[holders[line]] += lengths[line] * (_ARTICLE_CREDIT if lines[line].element.article else 1)
+    if not surging:
         return ""
-    articles, holders = Counter(), Counter()
-    for stretch in stretches:
-        for text, element in filter(lambda line: line.text, lines[stretch.start : stretch.stop]):
-            articles[element.article] += len(text)
-            holders[element.holder] += len(text)
-    # An element that is marked as the article is believed, unless it is a mere teaser beside the real text.
-    articles[None] //= 4
-    article = max(articles, key=lambda key: (articles[key], key is not None))
-    if article is not None:
-        stretches = surges([len(text) * (element.article == article) for text, element in lines], window, 1)
-    else:
-        holder = max(holders, key=holders.get)
-        held = [bool(text) and element.holder == holder for text, element in lines]
-        stretches = [stretch for stretch in stretches if any(held[stretch.start : stretch.stop])]
-    return " ".join(line.text for line in lines[stretches[0].start : stretches[-1].stop] if line.text)
+    main = max(surging, key=surging.get)
+    stretches = [stretch for stretch in surges(lengths, window, 1) if main in holders[stretch.start : stretch.stop]]
+    kept = [line for line in lines[stretches[0].start : stretches[-1].stop] if line.text]
+    if isinstance(main, int):
+        kept = [line for line in kept if line.element.article == main or line.element.is_headline]
+    return " ".join(line.text for line in kept)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, threshold: int = 86) -> DataFrame:
