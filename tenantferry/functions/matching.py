@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenantferry.functions.text import ColumnOrName, as_column, fold, nfc, nfkc, strip_accents, to_hiragana
+from tenantferry.functions.text import ColumnOrName, as_column, caseless, fold, nfc, nfkc, strip_accents, to_hiragana
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,7 @@ def server_collation(name: str = "CI_AS") -> Matching:
 
     def key(column: ColumnOrName) -> Column:
         text = F.rtrim(letters(column))
-        # Going through upper case also equates letters with two lower-case spellings, such as ß and ss.
-        return F.lower(F.upper(text)) if "CI" in options else text
+        return caseless(text) if "CI" in options else text
 
     def like(column: ColumnOrName, pattern: str) -> Column:
         case = _lower_keeping_length if "CI" in options else as_column

@@ -22,6 +22,11 @@ def fold(column: ColumnOrName) -> Column:
     return F.lower(F.rtrim(column))
 
 
+def caseless(column: ColumnOrName) -> Column:
+    """Lower case, with one spelling for the letters that have two: ß becomes ss, and a final sigma an ordinary one."""
+    return F.replace(F.replace(F.lower(column), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
+
+
 def _normalize(column: ColumnOrName, method: str, compatibility: bool) -> Column:
     text = as_column(column)
     beyond_ascii = F.octet_length(text) > F.length(text)

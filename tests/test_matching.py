@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from tenantferry.functions.matching import EXACT, FOLDED, matching_named, server_collation
 from tenantferry.functions.routing import TENANT_PATTERN, named_databases, routing_key
 from tenantferry.functions.text import loose_form
+from tenantferry.sources.scratch import freeze
 from tests.compare import records
 from tests.samples import frame
 
 
+def stored(rows):
+    """The rows as read from Parquet. Spark evaluates rows in memory before it has finished rewriting an expression."""
+    return freeze(rows.coalesce(1))
+
+
 def evaluate(spark, expression, values: list) -> list:
-    texts = frame(spark, "text STRING", [(value,) for value in values])
+    texts = stored(frame(spark, "text STRING", [(value,) for value in values]))
     return [row["result"] for row in records(texts.select(expression.alias("result")))]
 
 
@@ -26,7 +32,11 @@ DIFFERENCES = {
     "trailing wide space": ("ann", "ann\u3000"),
     "kana": ("さくら", "サクラ"),
     "sharp s": ("strasse", "straße"),
+    "capital sharp s": ("STRASSE", "STRAẞE"),
+    "final sigma": ("ΟΔΟΣ", "οδοσ"),
+    "dotless i": ("aydin", "aydın"),
 }
+OF_CASE = {"case", "sharp s", "capital sharp s", "final sigma"}
 
 
 @pytest.mark.parametrize(
@@ -36,15 +46,16 @@ DIFFERENCES = {
         ("ci", {"case", "trailing space"}),
         ("Latin1_General_BIN2", {"trailing space"}),
         ("Latin1_General_CS_AS_KS_WS", {"trailing space", "composition"}),
-        ("Latin1_General_CI_AS_WS", {"case", "sharp s", "trailing space", "composition", "kana"}),
-        ("CI_AS", DIFFERENCES.keys() - {"leading space", "tab", "accent"}),
-        ("CI_AI", DIFFERENCES.keys() - {"leading space", "tab"}),
+        ("Latin1_General_CI_AS_WS", OF_CASE | {"trailing space", "composition", "kana"}),
+        ("CI_AS", DIFFERENCES.keys() - {"leading space", "tab", "accent", "dotless i"}),
+        ("CI_AI", DIFFERENCES.keys() - {"leading space", "tab", "dotless i"}),
     ],
 )
 def test_each_rule_ignores_just_its_own_differences(spark, name, ignored):
     match = matching_named(name)
     pairs = frame(spark, "kind STRING, a STRING, b STRING", [(kind, *pair) for kind, pair in DIFFERENCES.items()])
-    assert {row["kind"] for row in records(pairs.where(match.key("a") == match.key("b")))} == ignored
+    for rows in (pairs, stored(pairs)):
+        assert {row["kind"] for row in records(rows.where(match.key("a") == match.key("b")))} == ignored
     assert evaluate(spark, match.key("text"), [None, ""]) == [None, ""]
 
 
