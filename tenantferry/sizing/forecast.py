@@ -15,8 +15,8 @@ _SLOT = ["weekday", "hour_of_day"]
 _HOURS_PER_WEEK = 7 * 24
 # Later digits would depend on the order in which tasks finish.
 _DIGITS = 6
-# With work on fewer days than this, week-to-week noise cannot be told from a plan's own habits.
-_MIN_DAYS_TO_POOL = 28
+# Week-to-week noise that was measured over this many days of work is half believed.
+_HALF_TRUST_DAYS = 21
 
 
 def cutover_load_forecast(scope: PlanKeys, target: Tables, horizon_days: int = 28) -> DataFrame:
@@ -25,7 +25,8 @@ def cutover_load_forecast(scope: PlanKeys, target: Tables, horizon_days: int = 2
     The last ``horizon_days`` of the history are held out: ``actual`` counts them, and ``predicted`` is learned from
     the days before. A plan's own weekly averages are noisy, most of all in the quiet hours that matter here, so they
     are pulled towards the rhythm of all plans. The pull is the share of the plan's departure from that rhythm which
-    its week-to-week noise explains (James-Stein shrinkage); a plan with habits of its own keeps them.
+    its week-to-week noise explains (James-Stein shrinkage); a plan with habits of its own keeps them. The less
+    history there is, the harder it is to tell noise from habit, so the pull fades smoothly with the days of work.
     """
     records = target["task_records"].select("operator", "optime").dropna(subset="optime")
     first_day, last_day = records.agg(F.min("optime").cast("date"), F.max("optime").cast("date")).first()
@@ -55,23 +56,21 @@ def cutover_load_forecast(scope: PlanKeys, target: Tables, horizon_days: int = 2
         )
     )
     slots = slots.withColumn("volume", F.sum("mean").over(Window.partitionBy("planid"))).where("volume > 0")
-    if hourly.where(earlier).select("day").distinct().count() < _MIN_DAYS_TO_POOL:
-        weekly = slots.withColumn("rate", F.col("mean"))
-    else:
-        weekly = _shrunk_means(slots, weeks)
+    n_days = hourly.where(earlier).select("day").distinct().count()
+    weekly = _shrunk_means(slots, weeks, trust=n_days**2 / (n_days**2 + _HALF_TRUST_DAYS**2))
     predicted = F.round(F.col("rate") * horizon_days / 7, _DIGITS)
     return weekly.select("planid", *_SLOT, "actual", predicted.alias("predicted"))
 
 
-def _shrunk_means(slots: DataFrame, weeks: float) -> DataFrame:
+def _shrunk_means(slots: DataFrame, weeks: float, trust: float) -> DataFrame:
     """Add each slot's weekly ``rate``. A window here holds the 168 slots of a plan, or one slot of every plan."""
     plan = Window.partitionBy("planid")
     mean = F.col("mean")
     pooled = slots.withColumn("all_plans", F.sum(mean).over(Window.partitionBy(*_SLOT)))
     pooled = pooled.withColumn("expected", F.col("volume") * F.col("all_plans") / F.sum("all_plans").over(plan))
-    noise = F.sum(F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0))).over(plan) / (weeks - 1)
+    noise = F.sum(F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0))).over(plan) / weeks
     departure = F.sum(F.pow(mean - F.col("expected"), 2)).over(plan)
-    pull = F.when(noise < departure, noise / departure).otherwise(1.0)
+    pull = trust * F.when(noise < departure, noise / departure).otherwise(1.0)
     # No slot moves by more than its standard error, so that one burst of work cannot bend every plan's forecast.
     limit = F.sqrt(F.greatest("mean", "expected") / weeks)
     return pooled.withColumn("rate", mean + F.greatest(-limit, F.least(limit, pull * (F.col("expected") - mean))))

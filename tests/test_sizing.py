@@ -165,6 +165,17 @@ def test_forecast_is_about_as_good_as_slot_averages_or_better(spark, data_dir):
     assert squared_error(forecast) <= 1.1 * squared_error(baseline)
 
 
+@pytest.mark.parametrize("n_days", [1, 7, 27, 28, 150])
+def test_forecast_keeps_its_bound_for_any_length_of_history(spark, data_dirs, tmp_path, n_days):
+    tables = read_tables(data_dirs["medium"], "plan_tenants", "tgt_users", "tgt_task_records")
+    timed = [row for row in tables["tgt_task_records"] if row["optime"]]
+    first_day = max(row["optime"] for row in timed).date() - timedelta(days=27 + n_days)
+    tables["tgt_task_records"] = [row for row in timed if row["optime"].date() >= first_day]
+    data_dir = write_tables(tmp_path, tables)
+    forecast = records(queries.cutover_load_forecast(spark, data_dir))
+    assert 0 < squared_error(forecast) <= 1.1 * squared_error(run_sql(sql.SLOT_AVERAGE_FORECAST, data_dir))
+
+
 def test_a_burst_of_work_that_two_plans_share_does_not_mislead_the_forecast(spark, data_dirs, tmp_path):
     tables = read_tables(data_dirs["medium"], "plan_tenants", "tgt_users", "tgt_task_records")
     tables["plan_tenants"] = [row for row in tables["plan_tenants"] if row["planid"] == 1]
