@@ -199,3 +199,10 @@ def match_renamed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged group that the target lacks by name, whether it seems to be there under another."""
     data = Dataset(spark, data_dir)
     return renames.match_renamed_groups(data.staging, data.target)
+
+
+def match_reorganised_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a target that has been reorganised since, as ``later_groups`` and ``later_memberships`` show it."""
+    data = Dataset(spark, data_dir)
+    later = {table: data.table(f"later_{table}", data.target[table].schema) for table in ("groups", "memberships")}
+    return renames.match_renamed_groups(data.staging, later)

@@ -1,5 +1,7 @@
 """Recognizing staged groups that the target already has under another name, so that a restore adds no twins."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.counts import or_zero
 from tenantferry.operators.joins import adaptive_join, lookup_join
 from tenantferry.operators.rows import union_all, with_any_plan
-from tenantferry.operators.similarity import sharing_rare_traits
+from tenantferry.operators.similarity import plainest_holders, shared_traits, sharing_rare_traits
 from tenantferry.schemas import GROUP_ATTRIBUTES
 from tenantferry.session import in_parallel
 from tenantferry.sources.scratch import freeze
 from tenantferry.sources.tables import Tables
 
 _MEMBER = "member"
+# As much as a single trait that only two target groups have.
+_TELLING_EVIDENCE = 0.5
 
 
 def _traits(tables: Tables, match: Matching, names: DataFrame) -> DataFrame:
@@ -35,23 +39,63 @@ def _trait_counts(prefix: str) -> list[Column]:
     return [F.count_if(is_member).alias(f"{prefix}_members"), F.count_if(~is_member).alias(f"{prefix}_attributes")]
 
 
+def _profiles(traits: DataFrame, prefix: str) -> DataFrame:
+    """Each group's counts of traits, and a digest of its members and of each attribute."""
+    digests = [
+        F.bit_xor(F.when(F.col("trait").endswith(f":{kind}"), F.xxhash64("trait"))).alias(kind)
+        for kind in (_MEMBER, *GROUP_ATTRIBUTES)
+    ]
+    return traits.groupBy(traits.columns[0]).agg(*_trait_counts(prefix), F.count("*").alias("n_traits"), *digests)
+
+
+def _combined_keys(traits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Keys that stand for several traits at once.
+
+    They combine all attributes, all but one or none with all members, a single one or none.
+    """
+    group = traits.columns[0]
+    choices = [GROUP_ATTRIBUTES, *combinations(GROUP_ATTRIBUTES, len(GROUP_ATTRIBUTES) - 1), ()]
+    settings = F.array(*(F.xxhash64(F.lit(number), *chosen) for number, chosen in enumerate(choices)))
+    profiles = profiles.select(group, "n_traits", _MEMBER, settings.alias("settings"))
+    members = traits.where(F.col("trait").endswith(f":{_MEMBER}")).select(group, F.xxhash64("trait").alias("people"))
+    singly = lookup_join(members, profiles, **{group: group}).where(F.col("people") != F.col(_MEMBER))
+    wholly = profiles.withColumn("people", F.explode(F.array_compact(F.array(_MEMBER, F.lit(0)))))
+    combined = singly.unionByName(wholly).withColumn("setting", F.explode("settings"))
+    return combined.select(group, "n_traits", F.xxhash64("setting", "people").alias("key"))
+
+
+def _compared(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of groups that are worth a score, with the counts of their own traits and of those they share."""
+    staged, target = in_parallel(left.sparkSession, freeze, [_profiles(left, "staged"), _profiles(right, "target")])
+
+    def with_own_counts(pairs: DataFrame) -> DataFrame:
+        pairs = adaptive_join(pairs, staged.select("left_id", "staged_members", "staged_attributes"), left_id="left_id")
+        sizes = target.select("right_id", "target_members", "target_attributes")
+        return adaptive_join(pairs, sizes, right_id="right_id")
+
+    alike = freeze(with_own_counts(plainest_holders(_combined_keys(left, staged), _combined_keys(right, target))))
+    shared = shared_traits(alike, left, right, F.expr("staged_members <= target_members"))
+    by_combination = shared.groupBy("left_id", "right_id").agg(*_trait_counts("shared"))
+    by_rarity = sharing_rare_traits(left, right, _TELLING_EVIDENCE, *_trait_counts("shared")).drop("evidence")
+    return with_own_counts(by_combination.unionByName(by_rarity).distinct())
+
+
 def _overlap(kind: str) -> Column:
     """Twice the shared traits over the traits of both groups; null if neither has any of this kind."""
     return F.try_divide(2 * F.col(f"shared_{kind}"), F.col(f"staged_{kind}") + F.col(f"target_{kind}"))
 
 
-def match_renamed_groups(
-    staged: Tables, target: Tables, match: Matching = FOLDED, min_score: float = 0.6, min_evidence: float = 0.5
-) -> DataFrame:
+def match_renamed_groups(staged: Tables, target: Tables, match: Matching = FOLDED, min_score: float = 0.6) -> DataFrame:
     """A ``verdict`` for each plan's staged group name that the target lacks, with the ``closest_name`` there.
 
-    Two groups are compared if what they share is rare: a member or attribute value that n target groups have counts
-    1/n towards ``min_evidence``. So being of the same kind, or both having ``admin``, makes no match. The ``score``
-    is two thirds ``attribute_overlap`` and one third ``member_overlap``, because the groups of one small tenant tend
-    to have the same members, and members change between copies more than settings do.
+    A group is compared with the closest target groups that have the same attributes, or all but one, or the same
+    members, however common each of these is. It is also compared with all that share something rare with it. The
+    ``score`` is two thirds ``attribute_overlap`` and one third ``member_overlap``, because the groups of one small
+    tenant tend to have the same members, and members change between copies more than settings do.
 
     ``renamed``: one target group scores best, and at least ``min_score``. ``ambiguous``: several tie; the first by
     name is shown. ``lookalike``: the plan also stages a group of the best match's name, so the source has both.
+    ``possible``: the two differ and share no member, so they may just have been made from one template.
     ``new``: nothing scores high enough. If no group was even worth comparing, the columns of the match are null.
     """
     staged_names = with_any_plan(staged["groups"]).select("planid", *match.keys(group_name="objname"))
@@ -67,12 +111,9 @@ def match_renamed_groups(
         ],
     )
 
-    pairs = sharing_rare_traits(left, right, min_evidence, *_trait_counts("shared"))
-    pairs = adaptive_join(pairs, left.groupBy("left_id").agg(*_trait_counts("staged")), left_id="left_id")
-    pairs = adaptive_join(pairs, right.groupBy("right_id").agg(*_trait_counts("target")), right_id="right_id")
     members, attributes = _overlap("members"), _overlap("attributes")
     score = (2 * F.coalesce(attributes, members) + F.coalesce(members, attributes)) / 3
-    scored = pairs.select(
+    scored = _compared(left, right).select(
         "left_id.*",
         F.round(score, 4).alias("score"),
         F.struct(
@@ -94,6 +135,7 @@ def match_renamed_groups(
     best = adaptive_join(best, also_staged, "left", planid="planid", group_name="closest_name")
     verdict = (
         F.when(or_zero("score") < min_score, "new")
+        .when(F.expr("shared_members = 0 AND score < 1"), "possible")
         .when(F.col("n_tied") > 1, "ambiguous")
         .when(F.col("also_staged"), "lookalike")
         .otherwise("renamed")

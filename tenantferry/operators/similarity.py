@@ -1,4 +1,4 @@
-"""Finding the entities of two sides that share rare traits, without pairing up those that share common ones."""
+"""Finding the entities of two sides that resemble each other, without pairing up all that share a common trait."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,3 +51,27 @@ def sharing_rare_traits(left: DataFrame, right: DataFrame, min_evidence: float,
         .withColumn("evidence", F.col("weight").cast("double") / _UNIT)
         .drop("weight")
     )
+
+
+def plainest_holders(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair each ``left_id`` with the two right entities that have the fewest traits among the holders of a ``key``.
+
+    ``left`` has ``(left_id, key)`` rows and ``right`` distinct ``(right_id, key, n_traits)`` rows. Of the holders that
+    share just what the key stands for, the first is the most similar, and the second shows whether it is tied. The
+    right side is reduced before the join, so a key costs the same however many hold it.
+    """
+    place = F.row_number().over(Window.partitionBy("key").orderBy("n_traits", "right_id"))
+    holders = right.withColumn("place", place).where("place <= 2").select("key", "right_id")
+    return adaptive_join(left.select("left_id", "key"), holders, key="key").select("left_id", "right_id").distinct()
+
+
+def shared_traits(pairs: DataFrame, left: DataFrame, right: DataFrame, left_is_smaller: Column) -> DataFrame:
+    """A row for each trait that a pair shares. The smaller entity's traits are tried, so no huge one is multiplied."""
+
+    def tried(some_pairs: DataFrame, own: DataFrame, other: DataFrame) -> DataFrame:
+        own_id = own.columns[0]
+        offered = adaptive_join(own, some_pairs.select("left_id", "right_id"), **{own_id: own_id})
+        return adaptive_join(offered, other, "left_semi", **{name: name for name in other.columns})
+
+    by_left, by_right = pairs.where(left_is_smaller), pairs.where(~left_is_smaller)
+    return tried(by_left, left, right).unionByName(tried(by_right, right, left))

@@ -19,6 +19,7 @@ SCHEMAS = {
     **{f"src_{table}": to_arrow_schema(LIVE[table]) for table in ACCOUNT_TABLES},
     **{f"stg_{table}": to_arrow_schema(schema) for table, schema in STAGED.items()},
     **{f"tgt_{table}": to_arrow_schema(schema) for table, schema in LIVE.items()},
+    **{f"later_{table}": to_arrow_schema(LIVE[table]) for table in ("groups", "memberships")},
     "region": pa.schema({"r_regionkey": pa.int32(), "r_name": pa.string()}),
     "nation": pa.schema({"n_nationkey": pa.int32(), "n_regionkey": pa.int32()}),
     "customer": pa.schema({"c_custkey": pa.int64(), "c_nationkey": pa.int32()}),
@@ -197,4 +198,4 @@ def tangled_tables(seed: int, size: int = 60) -> dict[str, Rows]:
     # One nameless group on the target blocks all group inserts, which would hide mistakes in them.
     if seed % 4:
         tables["tgt_groups"] = [row for row in tables["tgt_groups"] if row["objname"] is not None]
-    return tables
+    return tables | {"later_groups": tables["src_groups"][::2], "later_memberships": tables["src_memberships"]}
