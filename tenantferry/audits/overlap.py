@@ -73,7 +73,7 @@ def tenant_move_sets(scope: PlanKeys, users: DataFrame) -> DataFrame:
     accounts = freeze(users.dropna(subset="dbswitch").select(*keys).distinct())
     hubs = accounts.groupBy("name").agg(F.min("tenant_key").alias("hub"), F.count("*").alias("n_holders"))
     links = lookup_join(accounts, hubs.where("n_holders > 1"), name="name").selectExpr("tenant_key AS a", "hub AS b")
-    tenants = (
+    tenants = freeze(
         accounts.select("tenant_key")
         .distinct()
         .join(connected_components(links).withColumnRenamed("node", "tenant_key"), "tenant_key", "left")
@@ -85,4 +85,4 @@ def tenant_move_sets(scope: PlanKeys, users: DataFrame) -> DataFrame:
         .agg(F.count_distinct("planid").alias("n_plans"))
     )
     sets = tenants.groupBy("set_key").agg(F.count("*").alias("n_tenants")).join(plan_counts, "set_key", "left")
-    return adaptive_join(tenants, sets.fillna({"n_plans": 0}), set_key="set_key")
+    return lookup_join(tenants, sets.fillna({"n_plans": 0}), set_key="set_key")

@@ -1,17 +1,20 @@
 """Walking parent links and finding connected sets, to any depth, in a logarithmic number of passes.
 
 Each pass is a join and an aggregation whose result is frozen, so plans stay short and a lost executor costs at most
-the pass that is running.
+the pass that is running. Hubs are salted, and the tables of finished passes are freed.
 """
 
-from itertools import count
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.operators.joins import adaptive_join
+from tenantferry.operators.joins import lookup_join
 from tenantferry.session import in_parallel
-from tenantferry.sources.scratch import freeze
+from tenantferry.sources.scratch import Slot, freeze, freeze_outcome
+
+# A round has at least this many passes, after which its improvements are merged into the labels.
+_MIN_PASSES = 8
 
 
 def distances_to_descendants(seeds: DataFrame, links: DataFrame) -> DataFrame:
@@ -31,36 +34,56 @@ def distances_to_ancestors(seeds: DataFrame, links: DataFrame) -> DataFrame:
 def _spread(seeds: DataFrame, links: DataFrame, start: str, end: str) -> DataFrame:
     """Relax distances until none improves, over the links and over shortcuts that double in length every pass.
 
-    Shortcuts only run through nodes that have a single parent, so a pass adds at most one per node. The links
-    themselves stay in use, which keeps the result exact where a chain forks; each fork on a path can cost a pass.
+    Shortcuts only run through nodes that have a single parent, so there is at most one per node. The links
+    themselves stay in use, which keeps the result exact where a chain forks; each fork on a path can cost a round.
     """
     spark = links.sparkSession
     links = links.where("child <> parent")
     one_step = F.lit(1).cast("long").alias("steps")
     parents = links.groupBy("child").agg(F.min("parent").alias("parent"), F.max("parent").alias("last_parent"))
-    labels, routes, shortcuts = in_parallel(
-        spark,
-        freeze,
-        [
-            _best_labels(seeds.select("node", F.col("distance").cast("long"), "origin", F.lit(True).alias("fresh"))),
-            links.select("child", "parent", one_step).distinct(),
-            parents.where("parent = last_parent").select("child", "parent", one_step),
-        ],
-    )
-    # A shortcut with more steps than there are links could only circle a loop.
-    useful_doublings = shortcuts.count().bit_length() - 1
-    for doublings in count():
-        offers = adaptive_join(routes, labels.where("fresh"), node=start).select(
-            F.col(end).alias("node"), (F.col("distance") + F.col("steps")).alias("distance"), "origin", "fresh"
-        )
-        relaxed = _best_labels(labels.withColumn("fresh", F.lit(False)).unionByName(offers))
-        if doublings < useful_doublings:
-            labels, shortcuts = in_parallel(spark, freeze, [relaxed, _doubled(shortcuts)])
-            routes = routes.unionByName(shortcuts)
-        else:
-            labels = freeze(relaxed)
-        if labels.where("fresh").isEmpty():
-            return labels.drop("fresh")
+    beginnings = [
+        _best_labels(seeds.select("node", F.col("distance").cast("long"), "origin", F.lit(True).alias("fresh"))),
+        links.select("child", "parent", one_step).distinct(),
+        parents.where("parent = last_parent").select("child", "parent", one_step),
+    ]
+
+    def walk() -> DataFrame:
+        labels, steps, sole_steps = in_parallel(spark, freeze, beginnings)
+        # A shortcut with more steps than there are links could only circle a loop.
+        n_doublings, slot = sole_steps.count().bit_length() - 1, Slot(spark)
+        while True:
+            labels = slot.fill(partial(_after_round, labels, steps, sole_steps, n_doublings, start, end))
+            if labels.where("fresh").isEmpty():
+                return labels.drop("fresh")
+
+    return freeze_outcome(spark, walk)
+
+
+def _after_round(
+    labels: DataFrame, steps: DataFrame, shortcuts: DataFrame, n_doublings: int, start: str, end: str
+) -> DataFrame:
+    """The labels after one round of doubling. Those that are ``fresh`` have yet to be passed on.
+
+    A pass uses only the latest shortcuts, from every label that the round has improved, and stores only what it
+    improves itself.
+    """
+    spark, routes = labels.sparkSession, steps
+    improved, slot = [labels.where("fresh")], Slot(spark)
+    for number in range(max(_MIN_PASSES, n_doublings + 2)):
+        if 0 < number <= n_doublings:
+            shortcuts = slot.fill(partial(_doubled, shortcuts))
+            routes = steps.union(shortcuts)
+        moving = reduce(DataFrame.union, improved)
+        known = labels.union(moving).withColumn("fresh", F.lit(False))
+        improved.append(freeze_outcome(spark, partial(_improvements, known, moving, routes, start, end)))
+        if improved[-1].isEmpty():
+            break
+    return _best_labels(known.union(improved[-1]))
+
+
+def _improvements(known: DataFrame, moving: DataFrame, routes: DataFrame, start: str, end: str) -> DataFrame:
+    offers = lookup_join(routes, moving, node=start).selectExpr(end, "distance + steps", "origin", "true")
+    return _best_labels(known.union(offers)).where("fresh")
 
 
 def _best_labels(labels: DataFrame) -> DataFrame:
@@ -71,7 +94,7 @@ def _best_labels(labels: DataFrame) -> DataFrame:
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
     onward = shortcuts.selectExpr("child AS via", "parent AS beyond")
-    return adaptive_join(shortcuts, onward, via="parent").selectExpr("child", "beyond AS parent", "2 * steps AS steps")
+    return lookup_join(shortcuts, onward, via="parent").selectExpr("child", "beyond AS parent", "2 * steps AS steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -80,9 +103,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least node of a component has no row of its own. This is the alternating star algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), under which the number of edges never grows.
     """
-    edges = freeze(edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    slot = Slot(edges.sparkSession)
+    edges = slot.fill(ordered.distinct)
     while not _only_stars(edges):
-        edges = freeze(_small_star(_large_star(edges)))
+        edges = slot.fill(lambda: _small_star(freeze(_large_star(edges))))
     return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -92,13 +117,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours over to its least neighbour."""
-    handed = adaptive_join(edges, _least_neighbours(edges), "left", node="low")
+    handed = lookup_join(edges, _least_neighbours(edges), "left", node="low")
     return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the least of them."""
-    handed = adaptive_join(edges, _least_neighbours(edges), node="high")
+    handed = lookup_join(edges, _least_neighbours(edges), node="high")
     return handed.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

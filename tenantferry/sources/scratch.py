@@ -72,6 +72,23 @@ def freeze_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFra
         return _written(job(), path)
 
 
+class Slot:
+    """Holds one frozen table at a time, for a loop in which each result is computed from the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _job_folder.get() or _process_folder(spark)
+        self._folder: TemporaryFolder | None = None
+
+    def fill(self, job: Callable[[], DataFrame]) -> DataFrame:
+        """Like :func:`freeze_outcome`, and then free the table that was here before."""
+        previous, self._folder = self._folder, TemporaryFolder(self._parent, "slot")
+        with job_scratch(self._parent.spark):
+            rows = _written(job(), (self._folder / "rows").path)
+        if previous:
+            previous.remove()
+        return rows
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

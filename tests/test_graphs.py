@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 
@@ -27,10 +28,19 @@ def spread_by_brute_force(seeds: list[tuple], steps: list[tuple]) -> dict:
 
 @pytest.fixture
 def passes(monkeypatch) -> list:
-    """Grows by one for every result that a graph operator freezes."""
-    frozen, freeze = [], graphs.freeze
-    monkeypatch.setattr(graphs, "freeze", lambda rows: frozen.append(rows.columns) or freeze(rows))
-    return frozen
+    """Grows by one for every pass of a graph operator: by the files that its first argument is read from."""
+    seen = []
+
+    def watched(step):
+        return lambda rows, *others: seen.append(rows.inputFiles()) or step(rows, *others)
+
+    for name in ("_improvements", "_large_star"):
+        monkeypatch.setattr(graphs, name, watched(getattr(graphs, name)))
+    return seen
+
+
+def any_is_left(passes: list) -> bool:
+    return any(Path(file.removeprefix("file://")).exists() for files in passes for file in files)
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -48,7 +58,14 @@ def test_a_loop_of_thousands_takes_a_dozen_passes(spark, passes):
     size = 3000
     links = [(node, (node + 1) % size) for node in range(size)]
     assert spread(spark, graphs.distances_to_ancestors, [(0, 0, 0)], links) == {n: (n, 0) for n in range(size)}
-    assert sum("distance" in columns for columns in passes) <= 14
+    assert len(passes) <= 13
+    assert not any_is_left(passes)
+
+
+def test_a_chain_that_forks_at_every_node_is_walked_to_its_end(spark, passes):
+    links = [(node, parent) for node in range(1, 21) for parent in (node - 1, -node)]
+    assert spread(spark, graphs.distances_to_descendants, [(0, 0, 0)], links) == {n: (n, 0) for n in range(21)}
+    assert max(map(len, passes[8:])) <= max(map(len, passes[:8]))
 
 
 def components(spark, edges: list[tuple]) -> dict:
@@ -72,4 +89,5 @@ def test_a_long_path_is_one_component_after_few_passes(spark, passes):
     nodes = list(range(2000))
     random.Random(0).shuffle(nodes)
     assert components(spark, list(zip(nodes, nodes[1:]))) == dict.fromkeys(range(1, 2000), 0)
-    assert len(passes) <= 14
+    assert len(passes) <= 13
+    assert not any_is_left(passes)
