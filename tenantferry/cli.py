@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,18 @@ from tenantferry.functions.routing import KEY_PREFIX, TENANT_PATTERN
 from tenantferry.plans.backup import backup_all_plans
 from tenantferry.plans.incremental import backup_incremental
 from tenantferry.plans.migrate import migrate
+from tenantferry.plans.remote import StagingDatabase
 from tenantferry.plans.restore import MissingBackupError, restore_all_plans
 from tenantferry.plans.scope import Registry
 from tenantferry.session import build_session
 from tenantferry.sources import upkeep
+from tenantferry.sources.jdbc import Database
 from tenantferry.sources.store import ConcurrentChangeError, Snapshot, Store
 from tenantferry.sources.tables import scan_parquet
 
 # Password digests may be written to files, but never to the terminal.
 _SECRET_COLUMNS = ("pwdn",)
+_DATABASE_TABLE = "table:"
 
 
 def _show(rows: DataFrame, n_rows: int = 40) -> None:
@@ -34,7 +38,10 @@ def _describe(version: Snapshot) -> None:
 
 
 def _registry(spark: SparkSession, args: Namespace) -> Registry:
-    entries = scan_parquet(spark, args.registry, schemas.REGISTRY)
+    if args.registry.startswith(_DATABASE_TABLE):
+        entries = Database(spark, args.staging).scan(args.registry.removeprefix(_DATABASE_TABLE), schemas.REGISTRY)
+    else:
+        entries = scan_parquet(spark, args.registry, schemas.REGISTRY)
     return Registry(entries, matching_named(args.match), args.tenant_pattern, args.key_prefix)
 
 
@@ -61,10 +68,16 @@ def _init_staging(spark: SparkSession, args: Namespace) -> None:
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
-    """Back one plan up, or restore it, and report what changed."""
+    """Back one plan up, or restore it, and report what changed.
+
+    Staging may be a JDBC URL, and the registry may then be a table of that database, given as table:NAME.
+    """
     source = Store(spark, args.source).snapshot() if args.source else None
     target = Store(spark, args.target) if args.target else None
-    stores = source, Store(spark, args.staging), target
+    staging = Store(spark, args.staging)
+    if args.staging.startswith("jdbc:"):
+        staging = StagingDatabase(Database(spark, args.staging), dict(zip(schemas.ACCOUNT_TABLES, args.staging_tables)))
+    stores = source, staging, target
     report = migrate(_registry(spark, args), *stores, args.plan, args.is_backup, args.run_id, args.require_backup)
     _show(report.orderBy("table_name"))
 
@@ -72,6 +85,8 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 def _backup_all(spark: SparkSession, args: Namespace) -> None:
     """Back up every registered plan."""
     registry, source, staging = _registry(spark, args), Store(spark, args.source), Store(spark, args.staging)
+    if args.incremental and args.run_id:
+        raise ValueError("an incremental backup takes no --run-id; to restart one, just run it again")
     if args.incremental:
         backup_incremental(registry, source.snapshot(), staging)
     else:
@@ -102,14 +117,20 @@ def _export(spark: SparkSession, args: Namespace) -> None:
         rows.write.parquet(f"{args.output}/{table}")
 
 
+def _name(spark: SparkSession, args: Namespace) -> None:
+    """Show the tables of a live store in the catalog, under names that follow every later change and undo."""
+    store = Store(spark, args.store)
+    _describe(store.name_tables({table: args.prefix + table for table in store.snapshot()}))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that streaming jobs have left in a store."""
     _describe(upkeep.compact(Store(spark, args.store)))
 
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that only old versions of a store use. Nothing is deleted."""
-    for folder in upkeep.obsolete_folders(Store(spark, args.store), args.keep):
+    """List the folders that only old versions or abandoned jobs of a store use. Nothing is deleted."""
+    for folder in upkeep.obsolete_folders(Store(spark, args.store), args.keep, timedelta(days=args.abandoned_days)):
         print(folder)
 
 
@@ -153,7 +174,7 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("--tenant-pattern", default=TENANT_PATTERN, help="LIKE pattern of movable tenants")
         subparser.add_argument("--key-prefix", default=KEY_PREFIX, help="the database that routing keys name first")
         if "target" in stores:
-            note = "purge a plan even if it has no staged users"
+            note = "purge a plan even if its backup is missing or partial"
             subparser.add_argument("--allow-missing-backup", dest="require_backup", action="store_false", help=note)
         return subparser
 
@@ -162,6 +183,8 @@ def _parser() -> ArgumentParser:
     one_plan = job_command("migrate", _migrate, source=False, target=False)
     one_plan.add_argument("plan", type=int)
     one_plan.add_argument("is_backup", type=int, help="1 backs up from --source; any other value restores to --target")
+    staging_tables = [schemas.STAGING + table for table in schemas.ACCOUNT_TABLES]
+    one_plan.add_argument("--staging-tables", nargs=3, default=staging_tables, metavar=schemas.ACCOUNT_TABLES)
     all_plans = job_command("backup-all", _backup_all, source=True)
     all_plans.add_argument("--incremental", action="store_true", help="merge only what changed")
     job_command("restore-all", _restore_all, target=True)
@@ -170,8 +193,11 @@ def _parser() -> ArgumentParser:
     export = store_command("export", _export)
     export.add_argument("output", help="a new folder")
     export.add_argument("--version", type=int, help="default: the latest")
+    store_command("name", _name).add_argument("prefix", help="what precedes each table's name, such as accounts.")
     store_command("compact", _compact)
-    store_command("obsolete", _obsolete).add_argument("--keep", type=int, default=2, help="versions to keep readable")
+    obsolete = store_command("obsolete", _obsolete)
+    obsolete.add_argument("--keep", type=int, default=2, help="versions to keep readable")
+    obsolete.add_argument("--abandoned-days", type=float, default=7, help="age at which an unpublished write is listed")
 
     names = list(ready_made_queries())
     query = command("query", _query)

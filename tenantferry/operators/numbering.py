@@ -16,21 +16,23 @@ _LARGEST_ID = 2**63 - 1
 def number_rows(rows: DataFrame, column: str, order: Sequence[ColumnOrName] = (), after: int = 0) -> DataFrame:
     """Put ``column`` in front, counting from ``after + 1`` in the given order (by default, that of all columns).
 
-    The rows are sorted into ranges and counted within each; a range is then shifted by the sizes of those before
-    it. Ties are broken, so that even a huge run of equal rows spreads over many ranges. The sorted rows are
-    frozen first, so a lost executor cannot change a number.
+    The rows are sorted into ranges. Ties are broken, so that even a huge run of equal rows spreads over many.
     """
     order = order or rows.columns
     # Left to itself, adaptive execution would merge the ranges of equal rows again, because they compress so well.
     n_ranges = useful_partitions(rows)
     ranged = rows.withColumn("_tie", spreader(rows)).repartitionByRange(n_ranges, *order, "_tie")
-    ordered = ranged.sortWithinPartitions(*order)
-    placed = freeze(
-        ordered.select(
-            *rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place")
-        )
-    )
-    # One row per shuffle partition, whatever the size of the data.
+    return number_as_they_lie(ranged.sortWithinPartitions(*order).select(*rows.columns), column, after)
+
+
+def number_as_they_lie(rows: DataFrame, column: str, after: int = 0) -> DataFrame:
+    """Put ``column`` in front, counting from ``after + 1`` through the partitions in turn, without a shuffle.
+
+    Rows are counted within each partition, which is then shifted by the sizes of those before it. They are frozen
+    first, so a lost executor cannot change a number.
+    """
+    placed = freeze(rows.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"))
+    # One row per partition.
     ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     last = after

@@ -1,6 +1,6 @@
 """Copying a plan's users, their memberships and the groups those need from a live store to staging.
 
-Rows with id 0 or null are not copied, but they still lead to other rows: the joins run first and the id filter last.
+Rows with id 0 or null are not copied, but they still lead to other rows.
 """
 
 from collections.abc import Callable, Collection
@@ -18,22 +18,31 @@ from tenantferry.sources.store import Change, Snapshot, Store
 from tenantferry.sources.tables import LazyTables, Tables
 
 
-def reached_rows(scope: PlanKeys, source: Tables, share: Callable[[DataFrame], DataFrame] | None = None) -> Tables:
+def reached_rows(
+    scope: PlanKeys,
+    source: Tables,
+    share: Callable[[DataFrame], DataFrame] | None = None,
+    wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Tables:
     """The users, memberships and groups that each plan reaches, with ``planid`` and whatever ``objid`` they have.
 
     The reached memberships also lead to the groups. A job that needs both passes ``share=freeze``, so that the
-    membership table is joined only once.
+    membership table is joined only once. ``wanted`` filters each result, right at the scan where its rows lead to
+    no others.
     """
 
+    def memberships_among(rows: DataFrame) -> DataFrame:
+        return covered_names(scope, source["users"]).rows_of(rows, "username")
+
     @once
     def memberships() -> DataFrame:
-        rows = covered_names(scope, source["users"]).rows_of(source["memberships"], "username")
+        rows = memberships_among(source["memberships"])
         return share(rows) if share else rows
 
     steps = {
-        "users": lambda: covered_users(scope, source["users"]),
-        "memberships": memberships,
-        "groups": lambda: scope.keys_in(memberships(), "groupname").rows_of(source["groups"], "objname"),
+        "users": lambda: covered_users(scope, wanted(source["users"])),
+        "memberships": lambda: wanted(memberships()) if share else memberships_among(wanted(source["memberships"])),
+        "groups": lambda: scope.keys_in(memberships(), "groupname").rows_of(wanted(source["groups"]), "objname"),
     }
     return LazyTables(steps, lambda table: steps[table]())
 
@@ -45,12 +54,13 @@ def as_staged(reached: DataFrame) -> DataFrame:
 
 def extract(scope: PlanKeys, source: Tables, share: Callable[[DataFrame], DataFrame] | None = None) -> Tables:
     """What a backup of the plans in ``scope`` would stage, by table."""
-    reached = reached_rows(scope, source, share)
-    return LazyTables(reached, lambda table: as_staged(reached[table]))
+    reached = reached_rows(scope, source, share, wanted=filter_sentinel)
+    return LazyTables(reached, lambda table: reached[table].drop("objid"))
 
 
 def _declare_copies(change: Change, plans: Collection[int], scope: PlanKeys, source: Tables) -> Change:
     copies = extract(scope, source, share=freeze)
+    change.complete_plans = set(plans)
     for table in ACCOUNT_TABLES:
         change.replace_plans(table, plans, lambda table=table: copies[table])
     return change
@@ -89,8 +99,7 @@ def backup_all_plans(registry: Registry, source: Tables, staging: Store, run_id:
     change = staging.begin("backup of all plans", run_id, based_on=staged, inputs=(source, registry.conventions()))
     with job_scratch(staging.spark):
         registry = replace(registry, entries=change.pin("registry", registry.entries))
-        plans = staged_plans_among(registry.entries, staged)
-        return _declare_copies(change, plans, registry.scope(), source).publish()
+        return _declare_copies(change, registry.plan_ids(), registry.scope(), source).publish()
 
 
 def replace_plan_slice(staging: Store, table: str, plan_id: int, rows: DataFrame) -> Snapshot:

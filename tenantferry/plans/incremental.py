@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.operators.bags import apply_changes, change_set
-from tenantferry.plans.backup import extract, staged_plans_among
+from tenantferry.plans.backup import extract
 from tenantferry.plans.scope import Registry
 from tenantferry.schemas import ACCOUNT_TABLES
 from tenantferry.session import in_parallel
@@ -26,7 +26,7 @@ def backup_incremental(registry: Registry, source: Tables, staging: Store) -> di
     change = staging.begin("incremental backup", based_on=staged)
     with job_scratch(staging.spark):
         registry = replace(registry, entries=freeze(registry.entries))
-        registered = staged_plans_among(registry.entries, staged)
+        registered = change.complete_plans = registry.plan_ids()
         fresh = extract(registry.scope(), source, share=freeze)
 
         def merge(table: str) -> tuple[DataFrame, bool]:

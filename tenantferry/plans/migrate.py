@@ -1,24 +1,31 @@
 """The single entry point: a plan, a flag that chooses between backup and restore, and a report of what changed."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 
-from tenantferry.operators.counts import totals
-from tenantferry.operators.rows import stack, union_all
 from tenantferry.plans.backup import backup_plan
+from tenantferry.plans.remote import StagingDatabase
 from tenantferry.plans.restore import restore_plan
 from tenantferry.plans.scope import Registry
-from tenantferry.schemas import LIVE_TABLES, STAGING, TARGET
+from tenantferry.schemas import ACCOUNT_TABLES, LIVE_TABLES, STAGING, TARGET
+from tenantferry.sources.row_counts import RowCounts
+from tenantferry.sources.scratch import job_scratch
 from tenantferry.sources.store import Snapshot, Store
 from tenantferry.sources.tables import Tables
 
 BACKUP = 1
 
+# A table's name, and its rows deleted, inserted and present afterwards.
+_Tally = tuple[str, int, int, int]
+# For the prefix of a store's table names, its snapshots before and after one change.
+_Versions = dict[str, tuple[Snapshot, Snapshot]]
+
 
 def migrate(
     registry: Registry,
     source: Tables | None,
-    staging: Store,
+    staging: Store | StagingDatabase,
     target: Store | None,
     plan_id: int | None,
     is_backup: int | None,
@@ -27,52 +34,62 @@ def migrate(
 ) -> DataFrame:
     """Back the plan up if ``is_backup`` is 1, and restore it for any other value, None included.
 
-    A plan of None changes nothing. A backup needs no target and a restore no source. The result has one row per
-    staging and target table, as in :func:`count_changes`; nothing is counted unless it is read.
+    A plan of None changes nothing. A backup needs no target and a restore no source. A backup to a database is one
+    transaction that can simply be repeated, so ``run_id`` does not apply to it. The result has one row per staging
+    and target table, as in :func:`count_changes`.
     """
-    stores = {prefix: store for prefix, store in ((STAGING, staging), (TARGET, target)) if store is not None}
+    backs_up, restores = (plan_id is not None and mode for mode in (is_backup == BACKUP, is_backup != BACKUP))
+    if backs_up and source is None or restores and target is None:
+        raise ValueError("a backup needs a source, and a restore a target")
+    stores = {prefix: store for prefix, store in ((STAGING, staging), (TARGET, target)) if isinstance(store, Store)}
     versions = {prefix: (store.snapshot(),) * 2 for prefix, store in stores.items()}
-    if plan_id is not None:
-        if (source if is_backup == BACKUP else target) is None:
-            raise ValueError("a backup needs a source, and a restore a target")
-        if is_backup == BACKUP:
-            prefix, after = STAGING, backup_plan(registry, source, staging, plan_id, run_id)
-        else:
-            options = {"run_id": run_id, "require_backup": require_backup}
-            prefix, after = TARGET, restore_plan(registry, staging.snapshot(), target, plan_id, **options)
+    spark, tallies = registry.entries.sparkSession, []
+
+    def note(prefix: str, after: Snapshot) -> None:
         versions[prefix] = stores[prefix].snapshot(after.version - 1), after
-    return count_changes(versions)
+
+    if isinstance(staging, StagingDatabase):
+        tallies += _stage_in_database(registry, source, staging, plan_id if backs_up else None)
+    elif backs_up:
+        note(STAGING, backup_plan(registry, source, staging, plan_id, run_id))
+    if restores:
+        with job_scratch(spark):
+            staged = staging.fetch(plan_id) if isinstance(staging, StagingDatabase) else staging.snapshot()
+            note(TARGET, restore_plan(registry, staged, target, plan_id, run_id=run_id, require_backup=require_backup))
+    return _report(spark, [*tallies, *_tallies(versions)])
+
+
+def _stage_in_database(
+    registry: Registry, source: Tables | None, staging: StagingDatabase, plan_id: int | None
+) -> Iterator[_Tally]:
+    deleted = {table: staging.count(table, plan_id)[1] for table in ACCOUNT_TABLES if plan_id is not None}
+    if plan_id is not None:
+        staging.back_up(registry, source, plan_id)
+    for table in ACCOUNT_TABLES:
+        n_rows, inserted = staging.count(table, plan_id)
+        yield STAGING + table, deleted.get(table, 0), inserted, n_rows
 
 
-def count_changes(versions: dict[str, tuple[Snapshot, Snapshot]]) -> DataFrame:
+def count_changes(spark: SparkSession, versions: _Versions) -> DataFrame:
     """``table_name``, ``rows_deleted``, ``rows_inserted`` and ``rows_after`` for one change of each store.
 
-    ``versions`` maps a prefix for table names to the snapshots before and after. A replaced row counts as deleted
-    and inserted. Rows are counted by the folders they lie in, so no column but ``planid`` is read.
+    A replaced row counts as deleted and inserted. Rows are counted by the folders they lie in, and no folder is
+    opened whose count is on record.
     """
-    tallies = {
-        prefix + table: _tally(table, before, after)
-        for prefix, (before, after) in versions.items()
-        for table in LIVE_TABLES
-        if table in after
-    }
-    rows = stack(tallies)
-    every_table = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([*tallies])).alias("table_name"))
-    counts = totals("rows_deleted", "rows_inserted", "rows_after")
-    return union_all(rows, every_table).groupBy("table_name").agg(*counts)
-
-
-def _tally(table: str, before: Snapshot, after: Snapshot) -> DataFrame:
-    """What each stored row adds to the three counts. A rewritten row that no plan loaded cancels its deletion."""
-    old, new = set(before.folders(table)), set(after.folders(table))
-    shares = [(old & new, "0", "0", "1")]
-    if old != new:
-        shares += [(old - new, "1", "0", "0"), (new - old, "-int(planid IS NULL)", "int(planid IS NOT NULL)", "1")]
-    return union_all(
-        *(
-            after.read(table, sorted(folders), with_origin=True).selectExpr(
-                f"{deleted} AS rows_deleted", f"{inserted} AS rows_inserted", f"{present} AS rows_after"
-            )
-            for folders, deleted, inserted, present in shares
-        )
-    )
+    return _report(spark, _tallies(versions))
+
+
+def _tallies(versions: _Versions) -> Iterator[_Tally]:
+    counts = RowCounts(snapshot for pair in versions.values() for snapshot in pair)
+    for prefix, (before, after) in versions.items():
+        for table in filter(after.__contains__, LIVE_TABLES):
+            old, new = set(before.folders(table)), set(after.folders(table))
+            dropped, added, present = (counts.of(after, table, folders) for folders in (old - new, new - old, new))
+            # A row in a new folder that no plan has loaded was only rewritten.
+            rewritten = added.n_rows - added.n_loaded
+            yield prefix + table, dropped.n_rows - rewritten, added.n_loaded, present.n_rows
+
+
+def _report(spark: SparkSession, tallies: Iterable[_Tally]) -> DataFrame:
+    values = ", ".join("('{}', {}L, {}L, {}L)".format(*tally) for tally in tallies)
+    return spark.sql(f"VALUES {values} AS report(table_name, rows_deleted, rows_inserted, rows_after)")

@@ -1,5 +1,7 @@
 """Migration jobs run on a data folder. Those that write do so in scratch stores and return what was stored."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from tenantferry.operators.counts import total
 from tenantferry.operators.rows import stack, union_all, with_any_plan
 from tenantferry.plans import archive, backup, cleanup, incremental, purge, relink, restore
 from tenantferry.plans import migrate as entry_point
-from tenantferry.schemas import ACCOUNT_TABLES, HISTORY_TABLES, NAME_COLUMN, SOURCE, STAGING, TARGET
+from tenantferry.schemas import ACCOUNT_TABLES, HISTORY_TABLES, LIVE, NAME_COLUMN, SOURCE, STAGING, TARGET
 from tenantferry.session import in_parallel
-from tenantferry.sources.scratch import scratch_path
+from tenantferry.sources.scratch import freeze, scratch_path
 from tenantferry.sources.store import Snapshot, Store
 from tenantferry.sources.tables import Tables
 
@@ -181,8 +183,8 @@ def restore_relinked_groups(spark: SparkSession, data_dir: str, plan_id: int = 1
 def restore_relinked_users(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
     """A plan's staged users, restored with their parent ids translated to the target's ids."""
     data = Dataset(spark, data_dir)
-    users = data.source["users"], data.staging["users"]
-    return relink.restore_relinked_users(data.registry, *users, data.target_store(), plan_id)
+    stores = data.source["users"], data.staging, data.target_store()
+    return relink.restore_relinked_users(data.registry, *stores, plan_id, require_backup=False)
 
 
 def _whole_target(target: Snapshot) -> DataFrame:
@@ -264,7 +266,7 @@ def restore_rollback(spark: SparkSession, data_dir: str, plan_id: int = 1) -> Da
     reopened = Store(spark, store.root.path)
     undone = reopened.undo(reopened.latest_version())
 
-    effect = entry_point.count_changes({TARGET: (before, restored)}).toDF(
+    effect = entry_point.count_changes(spark, {TARGET: (before, restored)}).toDF(
         "table_name", "rows_put_back", "rows_taken_out", "rows_after_restore"
     )
     sums = (
@@ -284,6 +286,31 @@ def restore_rollback(spark: SparkSession, data_dir: str, plan_id: int = 1) -> Da
     )
 
 
+def restore_named_tables(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
+    """Rows and ids per name, as a reader who knows only catalog names sees them through a restore and its undo."""
+    data = Dataset(spark, data_dir)
+    store, rehearsal = data.target_store(), uuid4().hex[:12]
+    names = {table: f"rehearsal_{rehearsal}_{table}" for table in data.target}
+
+    def counts(table: str) -> DataFrame:
+        rows = spark.table(names[table]).groupBy(F.col(NAME_COLUMN[table]).alias("name"))
+        return rows.agg(F.count("*").alias("n_rows"), F.count_distinct(LIVE[table].names[0]).alias("n_ids"))
+
+    def reading() -> DataFrame:
+        return freeze(stack({table: counts(table) for table in names}, TARGET))
+
+    try:
+        store.name_tables(names)
+        readings = {"before": reading()}
+        restored = restore.restore_plan(data.registry, data.staging, store, plan_id, require_backup=False)
+        readings["restored"] = reading()
+        Store(spark, store.root.path).undo(restored.version)
+        return stack(readings | {"undone": reading()}, label="phase")
+    finally:
+        for name in names.values():
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
 def source_cleanup(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
     """The users, memberships and vacated groups deleted from the source to finish a plan's move."""
     data = Dataset(spark, data_dir)

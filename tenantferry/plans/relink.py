@@ -10,16 +10,14 @@ from tenantferry.operators.numbering import assign_ids
 from tenantferry.operators.rows import append_rows, filter_plan
 from tenantferry.plans.parents import translate_parents, with_new_parents
 from tenantferry.plans.purge import Purge
-from tenantferry.plans.restore import missing_groups
+from tenantferry.plans.restore import missing_groups, require_backups
 from tenantferry.plans.scope import Registry
 from tenantferry.sources.scratch import job_scratch
-from tenantferry.sources.store import Change, Store
+from tenantferry.sources.store import Store
+from tenantferry.sources.tables import Tables
 
 
-def _publish(change: Change, table: str, resident: DataFrame, translated: DataFrame) -> DataFrame:
-    linked = change.pin(f"relinked_{table}", translated)
-    change.replace(table, append_rows(resident, with_new_parents(linked)))
-    change.publish()
+def _report(linked: DataFrame) -> DataFrame:
     return linked.selectExpr(
         "objname", "parentid AS old_parentid", "parent_name", "parent_from", "objid AS new_id", "new_parentid"
     )
@@ -37,19 +35,33 @@ def restore_relinked_groups(
     change = target.begin(f"relinked restore of plan {plan_id} into groups", based_on=before)
     with job_scratch(target.spark):
         inserted = assign_ids(missing_groups(filter_plan(staged_groups, plan_id), groups, match), groups)
-        return _publish(change, "groups", groups, translate_parents(inserted, source_groups, groups, match))
+        linked = change.pin("relinked_groups", translate_parents(inserted, source_groups, groups, match))
+        change.append("groups", with_new_parents(linked))
+        change.publish()
+    return _report(linked)
 
 
 def restore_relinked_users(
-    registry: Registry, source_users: DataFrame, staged_users: DataFrame, target: Store, plan_id: int
+    registry: Registry,
+    source_users: DataFrame,
+    staged: Tables,
+    target: Store,
+    plan_id: int,
+    require_backup: bool = True,
 ) -> DataFrame:
     """Replace a plan's users by its staged ones with translated parent ids, and return how each was linked.
 
-    Run it after a restore of the other four tables, whose purge goes by the users that this one deletes.
+    Run it after a restore of the other four tables, whose purge goes by the users that this one deletes. Unless
+    ``require_backup`` is off, a plan without a whole backup is refused.
     """
+    if require_backup:
+        require_backups(staged, [plan_id])
     before = target.snapshot()
     kept = Purge(registry.only(plan_id).scope(), before).kept("users")
     change = target.begin(f"relinked restore of plan {plan_id} into users", based_on=before)
     with job_scratch(target.spark):
-        inserted = assign_ids(filter_plan(staged_users, plan_id), before["users"])
-        return _publish(change, "users", kept, translate_parents(inserted, source_users, kept, registry.match))
+        inserted = assign_ids(filter_plan(staged["users"], plan_id), before["users"])
+        linked = change.pin("relinked_users", translate_parents(inserted, source_users, kept, registry.match))
+        change.replace("users", append_rows(kept, with_new_parents(linked)))
+        change.publish()
+    return _report(linked)

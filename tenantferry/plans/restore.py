@@ -1,6 +1,6 @@
 """Loading staged plans into a live store: purge, add the missing groups, insert the users and memberships."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.joins import lookup_join, not_in_join
-from tenantferry.operators.numbering import assign_ids
-from tenantferry.operators.rows import append_rows, filter_plan, union_all
+from tenantferry.operators.numbering import assign_ids, highest_id, number_as_they_lie
+from tenantferry.operators.rows import append_rows, filter_plan, stack, union_all
 from tenantferry.plans.parents import translate_parents, with_new_parents
-from tenantferry.plans.purge import Purge
+from tenantferry.plans.purge import PURGED_TABLES, Purge
 from tenantferry.plans.scope import PlanKeys, Registry
 from tenantferry.schemas import ACCOUNT_TABLES, LIVE_TABLES
 from tenantferry.sources.scratch import freeze, job_scratch
@@ -21,7 +21,21 @@ from tenantferry.sources.tables import LazyTables, Tables
 
 
 class MissingBackupError(RuntimeError):
-    """A restore would delete a plan's users with none staged to replace them."""
+    """A restore would delete a plan's rows without a whole backup to replace them."""
+
+
+def require_backups(staged: Tables, plan_ids: Collection[int]) -> None:
+    """Refuse plans that have no staged users, and those whose backup may have stopped halfway.
+
+    A plan without staged memberships or groups passes only if the staging store has its backup on record as finished.
+    """
+    finished = staged.complete_plans() if isinstance(staged, Snapshot) else set()
+    needed = {table: set(plan_ids) - (set() if table == "users" else finished) for table in ACCOUNT_TABLES}
+    rows = stack({table: staged[table].select("planid").where(F.col("planid").isin(needed[table])) for table in needed})
+    present = set(map(tuple, rows.distinct().collect()))
+    for table, plans in needed.items():
+        if lacking := [plan for plan in plans if (table, plan) not in present]:
+            raise MissingBackupError(f"plan {min(lacking)} has no staged {table}")
 
 
 def missing_groups(staged_groups: DataFrame, groups: DataFrame, match: Matching = FOLDED) -> DataFrame:
@@ -61,9 +75,11 @@ class Restore(Purge):
 
         These start above the ids of the purged rows too, so that a stale parent id never comes to mean a new row.
         """
-        rows = assign_ids(self.inserted(table), self.target[table])
+        rows = self.inserted(table)
         if self.relink_from is None or "parentid" not in rows.columns:
-            return rows
+            return number_as_they_lie(rows, "objid", after=highest_id(self.target[table]))
+        # Of several possible parents the one with the least id is taken, so these ids must not be left to chance.
+        rows = assign_ids(rows, self.target[table])
         return with_new_parents(translate_parents(rows, self.relink_from[table], self.kept(table), self.scope.match))
 
     def next_state(self, table: str) -> DataFrame:
@@ -120,10 +136,10 @@ class RestoreInTurn(Restore):
 
 
 def _declare_next_states(change: Change, restore: Restore, tables: Sequence[str]) -> Change:
-    """Tenants that are new to the target are only appended. Otherwise the tables are written anew."""
+    """Groups, and tenants that are new to the target, are only appended. Otherwise a table is written anew."""
     only_adds = restore.deletes_nothing()
     for table in tables:
-        if not only_adds:
+        if table in PURGED_TABLES and not only_adds:
             change.replace(table, partial(restore.next_state, table))
         elif table in ACCOUNT_TABLES:
             change.append(table, partial(restore.numbered, table))
@@ -163,11 +179,11 @@ def restore_plan(
     A second restore can differ from the first, since it also purges by the names that the first one loaded. Give a
     ``run_id`` to make retries safe: the run then takes effect once, and keeps the tables it had finished.
 
-    Unless ``require_backup`` is off, a plan with no staged users is refused rather than wiped from the target.
+    Unless ``require_backup`` is off, a plan without a whole backup is refused rather than wiped from the target.
     Parent ids are copied as they are, or translated to the target's ids if the source is given as ``relink_from``.
     """
-    if require_backup and filter_plan(staged["users"], plan_id).isEmpty():
-        raise MissingBackupError(f"plan {plan_id} has no staged users")
+    if require_backup:
+        require_backups(staged, [plan_id])
     with job_scratch(target.spark):
         return prepare_restore(registry, staged, target, plan_id, tables, run_id, relink_from).publish()
 
@@ -177,10 +193,7 @@ def restore_all_plans(
 ) -> Snapshot:
     """Restore every registered plan as if one after another, but rewrite each table only once."""
     if require_backup:
-        staged_plans = staged["users"].select("planid").distinct()
-        unstaged = registry.eligible().select("planid").distinct().join(staged_plans, "planid", "left_anti").first()
-        if unstaged:
-            raise MissingBackupError(f"plan {unstaged.planid} has no staged users")
+        require_backups(staged, replace(registry, entries=registry.eligible()).plan_ids())
     before = target.snapshot()
     change = target.begin("restore of all plans", run_id, based_on=before, inputs=(staged, registry.conventions()))
     with job_scratch(target.spark):
@@ -196,8 +209,8 @@ def restore_groups(staged_groups: DataFrame, target: Store, plan_id: int, match:
     groups = before["groups"]
     change = target.begin(f"restore of the groups of plan {plan_id}", based_on=before)
     with job_scratch(target.spark):
-        inserted = assign_ids(missing_groups(filter_plan(staged_groups, plan_id), groups, match), groups)
-        change.replace("groups", append_rows(groups, inserted))
+        missing = missing_groups(filter_plan(staged_groups, plan_id), groups, match)
+        change.append("groups", number_as_they_lie(missing, "objid", after=highest_id(groups)))
         return change.publish()
 
 

@@ -77,6 +77,10 @@ class Registry:
         """Every registered ``planid``, whether or not it has an eligible tenant."""
         return with_any_plan(self.entries).select("planid").distinct()
 
+    def plan_ids(self) -> set[int]:
+        """The same as a set. Each plan is a folder in staging, so they are few however large the registry is."""
+        return {row.planid for row in self.plans().collect()}
+
     def fits(self, tenant: ColumnOrName = "sourceedb") -> Column:
         return self.match.like(tenant, self.tenant_pattern)
 

@@ -1,6 +1,6 @@
-"""What the migration queries return, stated in SQL."""
+"""What the migration queries return, stated in SQL. A plain restore may deal its new ids out in any other order."""
 
-from tenantferry.schemas import ACCOUNT_TABLES, HISTORY_TABLES, LIVE_TABLES, NAME_COLUMN, STAGED
+from tenantferry.schemas import ACCOUNT_TABLES, HISTORY_TABLES, LIVE, LIVE_TABLES, NAME_COLUMN, STAGED
 from tenantferry.sql_terms import (
     FITS,
     FRESH_COPIES,
@@ -234,6 +234,16 @@ RESTORE_ROLLBACK = with_terms(
     _RESTORED,
 )
 
+RESTORE_NAMED_TABLES = with_terms(
+    union(
+        f"""SELECT '{phase}' AS phase, 'tgt_{table}' AS table_name, {column} AS name, count(*) AS n_rows,
+                   count(DISTINCT {LIVE[table].names[0]}) AS n_ids FROM {state}{table} GROUP BY {column}"""
+        for phase, state in (("before", "tgt_"), ("restored", "next_"), ("undone", "tgt_"))
+        for table, column in NAME_COLUMN.items()
+    ),
+    _RESTORED,
+)
+
 _MEMBERSHIP_IS_COPIED = f"m.objid <> 0 AND {covers_name('1', 'm.username', 'src_users')}"
 SOURCE_CLEANUP = with_terms(f"""
     SELECT 'src_users' AS table_name, objid, objname AS name, NULL::VARCHAR AS groupname

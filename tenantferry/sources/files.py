@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime
 from functools import cached_property
 from uuid import uuid4
 
@@ -47,6 +48,14 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self) -> int:
+        """The bytes of all files in here."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def modified(self) -> datetime:
+        milliseconds = self._file_system.getFileStatus(self._location).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
     def move_to(self, destination: Folder) -> None:
         if not self._file_system.rename(self._location, destination._location):
             raise OSError(f"cannot move {self.path} to {destination.path}")

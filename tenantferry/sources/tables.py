@@ -47,3 +47,19 @@ def catalog_tables(spark: SparkSession, qualified_names: Mapping[str, str]) -> T
         return rows.toDF(*(column.lower() for column in rows.columns))
 
     return LazyTables(qualified_names, open_table)
+
+
+def create_view(spark: SparkSession, name: str, paths: Iterable[str], schema: StructType) -> None:
+    """Make ``name`` a permanent view of some Parquet folders, with the given columns, in place of an earlier view."""
+
+    def quoted(identifier: str) -> str:
+        return "`" + identifier.replace("`", "``") + "`"
+
+    def select(stored: Iterable[str]) -> str:
+        present = set(map(str.lower, stored))
+        values = (quoted(column) if column.lower() in present else "NULL" for column in schema.names)
+        casts = (f"CAST({value} AS {field.dataType.simpleString()})" for value, field in zip(values, schema))
+        return "SELECT " + ", ".join(f"{cast} AS {quoted(column)}" for cast, column in zip(casts, schema.names))
+
+    parts = [f"{select(spark.read.parquet(path).columns)} FROM parquet.{quoted(path)}" for path in paths]
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts) or select([]) + ' WHERE false'}")

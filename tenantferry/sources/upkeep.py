@@ -1,5 +1,10 @@
 """Looking after a store that has been in use for a while."""
 
+from collections import defaultdict
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+
 from tenantferry.sources.store import Snapshot, Store
 
 
@@ -19,20 +24,56 @@ def compact(store: Store, max_writes: int = 8) -> Snapshot:
         return before
     change = store.begin("compaction", based_on=before)
     for table in scattered:
-        column = before.partition_column(table)
-        change.replace(table, before.with_origin(table).hint("rebalance", *([column] if column else [])))
+        change.replace(table, _in_few_files(before, table, before.folders(table)))
+    return change.publish()
+
+
+def merge_small_folders(store: Store, max_folders: int = 8) -> Snapshot:
+    """Wherever a table, or a partition of one, has more than ``max_folders``, merge the smaller ones.
+
+    A folder is merged only with others that are together at least as large. So the number of folders, and the number
+    of times that a row is rewritten, grow only with the logarithm of the table. Streams do this as they go.
+    """
+    before = store.snapshot()
+    small = {table: folders for table in before if (folders := _small_folders(before, table, max_folders))}
+    if not small:
+        return before
+    change = store.begin("merging of small folders", based_on=before)
+    for table, folders in small.items():
+        change.replace_folders(table, folders, _in_few_files(before, table, folders))
     return change.publish()
 
 
+def _small_folders(snapshot: Snapshot, table: str, max_folders: int) -> list[str]:
+    partitions, small = defaultdict(list), []
+    for folder in snapshot.own_folders(table):
+        partitions[tuple(folder.split("/")[2:])].append(folder)
+    for folders in partitions.values():
+        if len(folders) > max_folders:
+            sizes = {folder: (snapshot.root / folder).size() for folder in folders}
+            while sizes and 2 * max(sizes.values()) > sum(sizes.values()):
+                del sizes[max(sizes, key=sizes.get)]
+            small += sizes
+    return small
+
+
+def _in_few_files(snapshot: Snapshot, table: str, folders: list[str]) -> DataFrame:
+    rows = snapshot.read(table, folders, with_origin=True)
+    return rows if snapshot.partition_column(table) else rows.hint("rebalance")
+
+
 def _writes(snapshot: Snapshot, table: str) -> set[str]:
     return {folder.split("/")[1] for folder in snapshot.own_folders(table)}
 
 
-def obsolete_folders(store: Store, keep_versions: int = 2) -> list[str]:
-    """The store's own folders that only versions before the last ``keep_versions`` use.
+def obsolete_folders(store: Store, keep_versions: int = 2, abandoned_after: timedelta = timedelta(days=7)) -> list[str]:
+    """The store's own folders that only versions before the last ``keep_versions`` use, or none at all.
+
+    The latter are the writes of crashed or refused jobs. They look like those of a running job, so they are listed
+    only once they are older than ``abandoned_after``, which must be longer than any job takes.
 
-    Nothing is removed here. Once the folders are deleted, those versions can no longer be read or returned to.
-    Adopted data and the writes of running jobs are never listed.
+    Nothing is removed here. Once the folders are deleted, the old versions can no longer be read or returned to.
+    Adopted data is never listed.
     """
     if keep_versions < 1:
         raise ValueError("the latest version must be kept")
@@ -43,4 +84,13 @@ def obsolete_folders(store: Store, keep_versions: int = 2) -> list[str]:
 
     versions = history(store)
     obsolete = own_folders(versions[:-keep_versions]) - own_folders(versions[-keep_versions:])
+    published = {"/".join(folder.split("/")[:2]) for folder in own_folders(versions)}
+    deadline = datetime.now(UTC) - abandoned_after
+    obsolete |= {write for write in _stored_writes(store) - published if (store.root / write).modified() <= deadline}
     return sorted((store.root / folder).path for folder in obsolete)
+
+
+def _stored_writes(store: Store) -> set[str]:
+    tables = [name for name in store.root.subfolders() if not name.startswith("_")]
+    folders = ((table, name) for table in tables for name in (store.root / table).subfolders())
+    return {f"{table}/{name}" for table, name in folders if name.startswith("write=")}

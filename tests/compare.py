@@ -35,7 +35,12 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = _execute(sql, data_dir)
     assert result.columns == columns
-    assert bag(result) == bag(expected)
+    found = records(result)
+    if {"objid", "new_id"} <= set(columns):
+        # The new ids are fixed, and so are the rows that get one, but not which row gets which.
+        assert bag(found, "table_name", "new_id") == bag(expected, "table_name", "new_id")
+        found, expected = ([row | {"new_id": bool(row["new_id"])} for row in rows] for rows in (found, expected))
+    assert bag(found) == bag(expected)
 
 
 def _execute(sql: str, data_dir: str) -> tuple[list[str], list[dict]]:

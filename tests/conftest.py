@@ -8,11 +8,12 @@ from tests.samples import tangled_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # The same small plans run many times here, so most of the time would go to compiling and describing them.
         .config("spark.sql.codegen.cache.maxEntries", "10000")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -28,17 +29,22 @@ def spark():
     return session
 
 
+class _DataDirs(dict):
+    """Looks for the given tables only when a test asks for them."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}[name]))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the given tables, small tables full of odd rows, and tables without rows."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(given / "sf0.001"),
-        "medium": str(given / "sf0.01"),
-        "large": str(given / "sf0.1"),
-        "tangled": write_tables(tmp_path_factory.mktemp("tangled"), tangled_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return _DataDirs(
+        tangled=write_tables(tmp_path_factory.mktemp("tangled"), tangled_tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture

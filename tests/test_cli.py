@@ -6,6 +6,7 @@ import pytest
 from tenantferry import Store
 from tenantferry.cli import main
 from tenantferry.schemas import ACCOUNT_TABLES, LIVE_TABLES
+from tenantferry.sources.jdbc import Database
 from tests.compare import bag
 from tests.samples import worked_example, write_tables
 
@@ -54,6 +55,19 @@ def test_a_plan_is_moved_and_the_move_undone(spark, tmp_path, run, target_names)
     assert obsolete == sorted([*LIVE_TABLES, "scope"])
 
 
+def test_a_plan_is_moved_through_a_staging_database_into_named_tables(spark, tmp_path, run):
+    run("name @/target moved_")
+    with Database.embedded(spark) as database:
+        for table in ("plan_tenants", "stg_users", "stg_memberships", "stg_groups"):
+            database.create_table(table, spark.read.parquet(str(tmp_path / f"{table}.parquet")))
+        remote = f"--registry table:plan_tenants --staging {database.url}"
+        for replaced in (0, 3):
+            assert re.search(rf"stg_users\| +{replaced}\| +3\| +3", run(f"migrate 1 1 {remote} --source @/source"))
+        report = run(f"migrate 1 0 {remote} --target @/target")
+    assert re.search(r"stg_users\| +0\| +0\| +3", report) and re.search(r"tgt_users\| +3\| +3\| +6", report)
+    assert bag(spark.table("moved_users"), "objname") == Counter(["zed", "bob", "nil", "ann", "bob", "fay"])
+
+
 @pytest.mark.parametrize("mode", ["", "--incremental"])
 def test_all_plans_are_moved_under_other_conventions(run, target_names, mode):
     run(f"backup-all {SHARED} --source @/source --match exact --tenant-pattern edb% {mode}")
@@ -66,6 +80,7 @@ def test_all_plans_are_moved_under_other_conventions(run, target_names, mode):
     [
         (f"migrate 1 0 {SHARED} --target @/target", "no staged users"),
         (f"migrate 1 1 {SHARED}", "needs a source"),
+        (f"backup-all {SHARED} --source @/source --incremental --run-id nightly", "takes no --run-id"),
         ("history @/nowhere", "no store"),
         ("query plan_overlap @ --plan 2", "takes no plan"),
     ],

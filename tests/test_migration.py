@@ -11,16 +11,17 @@ from tenantferry import EXACT, MissingBackupError, Store, backup_all_plans, back
 from tenantferry.dataset import Dataset
 from tenantferry.plans import queries
 from tenantferry.plans.archive import archive_task_history, create_archive, reload_task_history
-from tenantferry.plans.backup import clear_retired_plans, prepare_backup
+from tenantferry.plans.backup import clear_retired_plans, prepare_backup, replace_plan_slice
 from tenantferry.plans.cleanup import source_cleanup
 from tenantferry.plans.incremental import backup_incremental
 from tenantferry.plans.purge import purge_plan
 from tenantferry.plans.relink import restore_relinked_groups, restore_relinked_users
 from tenantferry.plans.restore import prepare_restore, restore_all_plans, restore_groups
 from tenantferry.schemas import ACCOUNT_TABLES, DEPENDENT_TABLES, HISTORY_TABLES, LIVE, NAME_COLUMN, STAGED
+from tenantferry.sources.row_counts import RowCounts
 from tests import model
 from tests.compare import bag, records
-from tests.samples import frame, tangled_tables, worked_example, write_tables
+from tests.samples import frame, key, rows, tangled_tables, worked_example, write_tables
 
 
 @pytest.fixture
@@ -138,6 +139,44 @@ def test_restoring_without_a_backup_must_be_asked_for(example):
     assert summary(wiped)["users"] == ["bob", "nil", "zed"]
 
 
+@pytest.mark.parametrize(("plan", "lacking"), [(9, "memberships"), (10, "groups"), (11, "users")])
+def test_a_partial_backup_is_refused(spark, data_dirs, plan, lacking):
+    data = Dataset(spark, data_dirs["medium"])
+    staged, target = data.staging_store().snapshot(), data.target_store()
+    restores = [
+        lambda: restore_plan(data.registry, staged, target, plan),
+        lambda: restore_all_plans(data.registry.only(plan), staged, target),
+        lambda: restore_relinked_users(data.registry, data.source["users"], data.staging, target, plan),
+    ]
+    for restore in restores:
+        with pytest.raises(MissingBackupError, match=f"plan {plan} has no staged {lacking}"):
+            restore()
+    assert target.latest_version() == 0
+
+
+def test_a_finished_backup_without_memberships_is_accepted_until_it_is_edited(example):
+    source = {**example.source, "memberships": example.source["memberships"].limit(0)}
+    staging, target = example.staging_store(), example.target_store()
+    backup_plan(example.registry, source, staging, 1)
+    staged = backup_plan(example.registry, source, staging, 2)
+    assert summary(restore_plan(example.registry, staged, target, 1))["users"] == RESTORED_ONCE["users"]
+    with pytest.raises(MissingBackupError):
+        restore_plan(example.registry, replace_plan_slice(staging, "users", 1, source["users"]), target, 1)
+
+
+def test_groups_are_appended_and_a_report_opens_no_folder_twice(example, monkeypatch):
+    staging, target = example.staging_store(), example.target_store()
+    before = target.snapshot()
+    migrate(example.registry, example.source, staging, target, 1, 1)
+    counted, rows_of = [], RowCounts._rows_of
+    monkeypatch.setattr(RowCounts, "_rows_of", lambda _, *place: counted.append(place[2]) or rows_of(*place))
+    migrate(example.registry, None, staging, target, 1, 0)
+    migrate(example.registry, None, staging, target, None, 0)
+    after = target.snapshot()
+    assert after.folders("groups")[:1] == before.folders("groups")
+    assert counted == [folder for table in after for folder in after.own_folders(table)]
+
+
 @pytest.mark.parametrize("flag", [0, 2, None])
 def test_any_flag_but_one_restores(example, flag):
     staging, target = example.staging_store(), example.target_store()
@@ -195,7 +234,7 @@ def test_a_restore_can_relink_both_trees_at_once(tangled):
     restore_plan(data.registry, data.staging, at_once, 1, relink_from=data.source)
     restore_relinked_groups(data.source["groups"], data.staging["groups"], in_steps, 1)
     restore_plan(data.registry, data.staging, in_steps, 1, DEPENDENT_TABLES)
-    restore_relinked_users(data.registry, data.source["users"], data.staging["users"], in_steps, 1)
+    restore_relinked_users(data.registry, data.source["users"], data.staging, in_steps, 1)
     assert whole(at_once.snapshot()) == whole(in_steps.snapshot())
 
 
@@ -248,6 +287,19 @@ def test_a_move_under_a_collation_also_ignores_width_and_composition(spark, sett
     assert_target_equals(queries.migrate_server_collation(spark, write_tables(tmp_path, tables)), expected, "planid")
 
 
+def test_a_move_under_a_collation_links_a_sharp_s_but_no_dotless_i(spark, tmp_path):
+    users = rows("objid objname dbswitch", (1, "straße", key("edb_a00001")), (2, "aydın", key("edb_a00001")))
+    tables = {
+        "plan_tenants": rows("planid sourceedb", (1, "edb_a00001")),
+        "src_users": users,
+        "src_memberships": rows("objid username", (1, "STRASSE"), (2, "AYDIN")),
+        "tgt_users": users,
+        "tgt_task_records": rows("operator", ("STRASSE",), ("aydin",)),
+    }
+    moved = queries.migrate_server_collation(spark, write_tables(tmp_path, tables)).where("table_name <> 'tgt_users'")
+    assert bag(moved, "username", "operator") == Counter([("STRASSE", None), (None, "aydin")])
+
+
 def test_an_incremental_backup_ends_like_a_full_one_and_then_finds_nothing(tangled):
     staging = tangled.staging_store()
     backup_incremental(tangled.registry, tangled.source, staging)
