@@ -9,21 +9,23 @@ from tenantferry.operators.counts import totals
 from tenantferry.operators.joins import lookup_join
 from tenantferry.operators.rows import union_all
 from tenantferry.plans.scope import Registry, covered_names
+from tenantferry.sources.scratch import freeze
 from tenantferry.sources.store import Change, Snapshot, Store
 from tenantferry.streaming.sink import UNTIL_CAUGHT_UP, Trigger, stream_into
 
 _COUNTS = "n_records BIGINT, n_operators BIGINT, last_optime TIMESTAMP_NTZ"
 _TABLES = {
-    "hourly": f"planid INT, hour_start TIMESTAMP_NTZ, {_COUNTS}",
-    # What each batch added per hour and operator. An operator counts only in the first batch that has it in an hour.
-    "operator_hours": f"day DATE, hour_start TIMESTAMP_NTZ, name STRING, {_COUNTS}",
+    "hourly": f"period INT, planid INT, hour_start TIMESTAMP_NTZ, {_COUNTS}",
+    # Who has been counted in each hour already.
+    "operator_hours": "period INT, hour_start TIMESTAMP_NTZ, name STRING",
 }
-_OPERATOR_HOUR = ("day", "hour_start", "name")
+_OPERATOR_HOUR = ["period", "hour_start", "name"]
 
 
 def create_activity_store(spark: SparkSession, root: str) -> Store:
     """An empty store for :func:`stream_plan_activity` to keep its counts in."""
-    return Store.create(spark, root, {table: StructType.fromDDL(columns) for table, columns in _TABLES.items()})
+    schemas = {table: StructType.fromDDL(columns) for table, columns in _TABLES.items()}
+    return Store.create(spark, root, schemas, partition_by="period")
 
 
 def stream_plan_activity(
@@ -33,34 +35,36 @@ def stream_plan_activity(
     store: Store,
     checkpoint: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    period_days: int = 1,
 ) -> StreamingQuery:
     """Keep the store's ``hourly`` table current: each plan's records, distinct operators and latest record per hour.
 
-    A batch is reduced to one row per hour and operator before it is joined. The operators already counted are
-    remembered, and only the days that the batch reaches back to are looked up.
+    A batch is reduced to one row per hour and operator before it is joined. The counts lie in a folder per
+    ``period`` of so many days, and a batch reads and rewrites only the periods that it has records of. So a record
+    counts however late it comes, and costs just its own period.
     """
     names = covered_names(registry.scope(), users).frozen()
     timed = records.select("optime", F.window("optime", "1 hour").start.alias("hour_start"), "operator")
 
     def declare(batch: DataFrame, before: Snapshot, change: Change) -> None:
-        arrived = batch.withColumns({"day": F.col("hour_start").cast("date"), "name": registry.match.key("operator")})
-        known = before["operator_hours"].where(F.col("day") >= arrived.agg(F.min("day")).scalar())
-        per_operator = (
-            union_all(arrived, known.select(*_OPERATOR_HOUR))
-            .groupBy(*_OPERATOR_HOUR)
-            .agg(
-                F.count("optime").alias("n_records"),
-                F.bool_and(F.col("optime").isNotNull()).cast("long").alias("n_operators"),
-                F.max("optime").alias("last_optime"),
-            )
-        )
-        change.append("operator_hours", per_operator.where("n_records > 0"))
-        increments = lookup_join(change.written("operator_hours"), names.keys, key="name")
+        if (change.progress or {}).get("period_days", period_days) != period_days:
+            raise ValueError(f"this stream was started with periods of {change.progress['period_days']} days")
+        change.notes["period_days"] = period_days
+        period = F.floor(F.unix_date(F.col("hour_start").cast("date")) / period_days).cast("int")
+        arrived = batch.withColumns({"period": period, "name": registry.match.key("operator")}).dropna(subset="name")
+        counts = F.count("*").alias("n_records"), F.max("optime").alias("last_optime")
+        arrived = freeze(arrived.groupBy(_OPERATOR_HOUR).agg(*counts))
+        periods = {row.period for row in arrived.select("period").distinct().collect()}
+        touched = {table: before.folders_of(table, periods) for table in _TABLES}
+
+        known = before.read("operator_hours", touched["operator_hours"]).withColumn("n_operators", F.lit(0))
+        arrived = freeze(arrived.join(known, _OPERATOR_HOUR, "left").fillna({"n_operators": 1}))
+        change.append("operator_hours", arrived.where("n_operators = 1"))
         hourly = (
-            union_all(before["hourly"], increments)
-            .groupBy("planid", "hour_start")
+            union_all(before.read("hourly", touched["hourly"]), lookup_join(arrived, names.keys, key="name"))
+            .groupBy("period", "planid", "hour_start")
             .agg(*totals("n_records", "n_operators"), F.max("last_optime").alias("last_optime"))
         )
-        change.replace("hourly", hourly)
+        change.replace_folders("hourly", touched["hourly"], hourly)
 
     return stream_into(store, timed, checkpoint, declare, trigger, exclusive=True)

@@ -1,23 +1,31 @@
 """Keeping staging current while users, memberships or registry entries arrive. Run one of these per staging store."""
 
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantferry.operators.rows import filter_sentinel, project_columns, stack
+from tenantferry.functions.matching import Matching
+from tenantferry.operators.rows import filter_sentinel, project_columns, stack, union_all
 from tenantferry.plans.backup import as_staged
 from tenantferry.plans.scope import PlanKeys, Registry, covered_names, covered_users
 from tenantferry.sources.scratch import freeze
 from tenantferry.sources.store import Change, Snapshot, Store
 from tenantferry.sources.tables import Tables
-from tenantferry.streaming.sink import UNTIL_CAUGHT_UP, Trigger, remembered, stream_into
+from tenantferry.streaming.buckets import Buckets
+from tenantferry.streaming.sink import UNTIL_CAUGHT_UP, Trigger, stream_into
 
+# The column by which a backup finds the rows of each source table.
+_ENTERED_BY = {"users": "dbswitch", "memberships": "username", "groups": "objname"}
 
-def _first_seen(keys: PlanKeys, table: str, before: Snapshot, change: Change) -> PlanKeys:
+
+def _first_seen(keys: PlanKeys, table: str, before: Snapshot, change: Change, buckets: Buckets) -> PlanKeys:
     """The keys that no earlier batch has reached. They are remembered in ``table``."""
-    change.append(table, keys.without(remembered(before, table, keys.keys)).keys)
-    return replace(keys, keys=change.written(table))
+    known = buckets.rows_near(before, table, keys.keys, "key")
+    new = (keys if known is None else keys.without(known)).frozen()
+    buckets.append(change, table, new.keys, "key")
+    return new
 
 
 def stream_backup_users(
@@ -39,44 +47,70 @@ def stream_backup_memberships(
     staging: Store,
     checkpoint: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    buckets: Buckets = Buckets(256),
 ) -> StreamingQuery:
     """Stage each membership once per plan, as soon as both it and a covered user of its name have arrived.
 
     A batch joins its memberships with all names so far, and its new names with the earlier memberships. Every
-    membership is remembered, since a namesake in another plan may still come.
+    membership is remembered, since a namesake in another plan may still come. Both are kept in ``buckets``, of
+    which a batch reads only those that its own names fall into.
     """
     scope = registry.scope().frozen()
     payload = project_columns(filter_sentinel(memberships).dropna(subset="username"))
     arrivals = stack({"users": users.select("objname", "dbswitch"), "memberships": payload})
 
     def declare(batch: DataFrame, before: Snapshot, change: Change) -> None:
-        new = batch.where("table_name = 'memberships'").select(*payload.columns)
+        new, username = batch.where("table_name = 'memberships'").select(*payload.columns), scope.match.key("username")
         names = covered_names(scope, batch.where("table_name = 'users'"))
-        new_names = _first_seen(names, "reached_names", before, change)
-        all_names = replace(names, keys=new_names.keys.union(remembered(before, "reached_names", names.keys)))
-        waiting = new_names.rows_of(remembered(before, "seen_memberships", new), "username")
-        change.append("memberships", all_names.rows_of(new, "username").union(waiting))
-        change.append("seen_memberships", new)
+        new_names = _first_seen(names, "reached_names", before, change, buckets)
+        staged = [new_names.rows_of(new, "username")]
+        if (old_names := buckets.rows_near(before, "reached_names", new, username)) is not None:
+            staged.append(replace(names, keys=old_names).rows_of(new, "username"))
+        if (waiting := buckets.rows_near(before, "seen_memberships", new_names.keys, "key")) is not None:
+            staged.append(new_names.rows_of(waiting, "username"))
+        change.append("memberships", union_all(*staged))
+        buckets.append(change, "seen_memberships", new, username)
 
     return stream_into(staging, arrivals, checkpoint, declare, trigger)
 
 
+def _bucketed_copy(source: Tables, match: Matching, root: str, buckets: Buckets) -> Snapshot:
+    """The source in buckets. The first start of a stream makes the copy, and later ones find it."""
+    store = Store(source["users"].sparkSession, root)
+    with suppress(FileExistsError):
+        Store.create(store.spark, root, {})
+    change = store.begin("copy of the source", run_id="first start")
+    for table, column in _ENTERED_BY.items():
+        buckets.append(change, table, source[table], match.key(column))
+    return change.publish()
+
+
 def stream_registry_backup(
-    registry: Registry, source: Tables, staging: Store, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    registry: Registry,
+    source: Tables,
+    staging: Store,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    buckets: Buckets = Buckets(256),
 ) -> StreamingQuery:
     """Extend each plan's backup as tenants are added to it. The registry's entries are a stream.
 
     At each level only keys that are new to the plan are followed, so a row that several tenants lead to is
-    staged once.
+    staged once. The source, as it is at the first start, is copied into ``buckets`` in the checkpoint folder, and a
+    batch reads only those that its new keys fall into. The copy holds password digests like the source itself.
     """
+    copy = _bucketed_copy(source, registry.match, f"{checkpoint}/bucketed_source", buckets)
 
     def declare(entries: DataFrame, before: Snapshot, change: Change) -> None:
-        scope = _first_seen(replace(registry, entries=entries).scope(), "reached_tenants", before, change)
-        names = _first_seen(covered_names(scope, source["users"]), "reached_names", before, change)
-        memberships = freeze(names.rows_of(source["memberships"], "username"))
-        groups = _first_seen(names.keys_in(memberships, "groupname"), "reached_groups", before, change)
-        change.append("users", as_staged(covered_users(scope, source["users"])))
-        change.append("memberships", as_staged(memberships))
-        change.append("groups", as_staged(groups.rows_of(source["groups"], "objname")))
+        def stage(table: str, keys: PlanKeys, remembered_in: str) -> DataFrame:
+            new = _first_seen(keys, remembered_in, before, change, buckets)
+            reached = freeze(new.rows_of(buckets.rows_near(copy, table, new.keys, "key"), _ENTERED_BY[table]))
+            change.append(table, as_staged(reached))
+            return reached
+
+        scope = replace(registry, entries=entries).scope()
+        users = stage("users", scope, "reached_tenants")
+        memberships = stage("memberships", scope.keys_in(users, "objname"), "reached_names")
+        stage("groups", scope.keys_in(memberships, "groupname"), "reached_groups")
 
     return stream_into(staging, registry.entries, checkpoint, declare, trigger)

@@ -10,8 +10,13 @@ from tenantferry.plans.restore import show_new_ids
 from tenantferry.plans.scope import Registry
 from tenantferry.sources.scratch import scratch_path
 from tenantferry.streaming import activity, backup, restore
+from tenantferry.streaming.buckets import Buckets
 from tenantferry.streaming.replay import replay
 
+# An instalment holds a third of a table and touches all of a stream's state, so finer folders would spare it nothing.
+_BUCKETS = Buckets(4)
+_PERIOD_DAYS = 28
+
 
 def stream_backup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users staged for all plans as the source's users arrived."""
@@ -31,7 +36,8 @@ def stream_backup_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = data.empty_staging_store()
 
     def start(users: DataFrame, memberships: DataFrame, checkpoint: str) -> StreamingQuery:
-        return backup.stream_backup_memberships(data.registry, users, memberships, staging, checkpoint)
+        streams = users, memberships
+        return backup.stream_backup_memberships(data.registry, *streams, staging, checkpoint, buckets=_BUCKETS)
 
     replay(start, data.source["users"], data.source["memberships"])
     return staging.snapshot()["memberships"]
@@ -43,7 +49,7 @@ def stream_registry_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = data.empty_staging_store()
 
     def start(entries: DataFrame, checkpoint: str) -> StreamingQuery:
-        return backup.stream_registry_backup(Registry(entries), data.source, staging, checkpoint)
+        return backup.stream_registry_backup(Registry(entries), data.source, staging, checkpoint, buckets=_BUCKETS)
 
     replay(start, data.registry.entries)
     return tally(staged_names(staging.snapshot()), "*")
@@ -80,7 +86,8 @@ def stream_plan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     store = activity.create_activity_store(spark, scratch_path(spark, "activity"))
 
     def start(records: DataFrame, checkpoint: str) -> StreamingQuery:
-        return activity.stream_plan_activity(data.registry, data.target["users"], records, store, checkpoint)
+        users = data.target["users"]
+        return activity.stream_plan_activity(data.registry, users, records, store, checkpoint, period_days=_PERIOD_DAYS)
 
     replay(start, data.target["task_records"])
-    return store.snapshot()["hourly"]
+    return store.snapshot()["hourly"].drop("period")

@@ -1,12 +1,14 @@
 """Applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantferry.sources.scratch import job_scratch
 from tenantferry.sources.store import Change, Snapshot, Store
+from tenantferry.sources.upkeep import merge_small_folders
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, object]
@@ -26,9 +28,13 @@ def stream_into(
 
     The batch's number is published with its rows, under the name of the checkpoint, so a batch that Spark replays
     after a failure is skipped. With ``exclusive``, a batch fails if another job changed the store meanwhile.
+
+    The small folders that batches leave are merged on the way, so a version's list of them stays short.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
+        with suppress(ConcurrentChangeError):
+            merge_small_folders(store)
         before = store.snapshot()
         change = store.begin("streamed batch", checkpoint, number, based_on=before if exclusive else None)
         last_number = change.progress["step"] if change.progress else -1
@@ -40,8 +46,3 @@ def stream_into(
                 change.publish()
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def remembered(snapshot: Snapshot, table: str, like: DataFrame) -> DataFrame:
-    """A table of streaming state, or no rows with the columns of ``like`` before the first batch has made it."""
-    return snapshot[table] if table in snapshot else like.limit(0)

@@ -1,5 +1,6 @@
 """The streaming jobs under failures. Their undisturbed results are compared with SQL elsewhere."""
 
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import count
 
@@ -7,15 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tenantferry.dataset import Dataset
+from tenantferry.plans.scope import Registry
 from tenantferry.plans.sql import RESTORE_USERS
-from tenantferry.sources.store import Store
+from tenantferry.schemas import LIVE, REGISTRY
+from tenantferry.sources.store import Snapshot, Store
 from tenantferry.sources.upkeep import compact, history
 from tenantferry.streaming import queries
-from tenantferry.streaming.backup import stream_backup_memberships, stream_backup_users
+from tenantferry.streaming.activity import create_activity_store, stream_plan_activity
+from tenantferry.streaming.backup import stream_backup_memberships, stream_backup_users, stream_registry_backup
+from tenantferry.streaming.buckets import Buckets
 from tenantferry.streaming.replay import Feed, replay
 from tenantferry.streaming.restore import stream_restore_users
 from tests.compare import assert_matches_sql, bag, records, run_sql, sql_of
-from tests.samples import frame, worked_example, write_tables
+from tests.samples import frame, key, worked_example, write_tables
 
 
 @pytest.fixture
@@ -110,6 +115,91 @@ def test_a_stream_goes_on_after_its_store_is_compacted(spark, data_dirs):
     assert_matches_sql(staging.snapshot()["memberships"], sql_of(queries.stream_backup_memberships), data.data_dir)
 
 
+@pytest.fixture
+def opened(monkeypatch) -> dict[str, set[str]]:
+    """The partitions of each table that have been read from a store."""
+    seen, read = defaultdict(set), Snapshot.read
+
+    def watched(snapshot, table, folders, with_origin=False):
+        seen[table] |= {folder.rpartition("/")[2] for folder in folders}
+        return read(snapshot, table, folders, with_origin)
+
+    monkeypatch.setattr(Snapshot, "read", watched)
+    return seen
+
+
+class Inbox:
+    """A file stream to which a test adds rows."""
+
+    def __init__(self, spark, folder, schema):
+        folder.mkdir()
+        self._spark, self._folder, self._schema = spark, str(folder), schema
+        self.stream = spark.readStream.schema(schema).parquet(self._folder)
+
+    def add(self, arrivals: list[dict]) -> None:
+        frame(self._spark, self._schema, arrivals).coalesce(1).write.parquet(self._folder, mode="append")
+
+
+def test_a_very_late_record_costs_only_its_own_day(spark, tmp_path, opened):
+    data = Dataset(spark, write_tables(tmp_path, worked_example()))
+    store = create_activity_store(spark, str(tmp_path / "activity"))
+    inbox, days = Inbox(spark, tmp_path / "inbox", LIVE["task_records"]), [datetime(2024, 1, n) for n in range(1, 11)]
+    for times in (days, [days[0], days[-1]]):
+        opened.clear()
+        inbox.add([{"operator": "ann", "optime": time} for time in times])
+        job = stream_plan_activity(data.registry, data.target["users"], inbox.stream, store, str(tmp_path / "point"))
+        job.awaitTermination()
+    assert {table: len(parts) for table, parts in opened.items()} == {"operator_hours": 2, "hourly": 2}
+    assert bag(store.snapshot()["hourly"], "n_records", "n_operators") == {(1, 1): 8, (2, 1): 2}
+
+
+def test_a_small_batch_of_memberships_reads_only_its_own_buckets(spark, tmp_path, opened):
+    data = Dataset(spark, write_tables(tmp_path, worked_example()))
+    staging, tenant = data.empty_staging_store(), key("edb_a00001")
+    users, memberships = (Inbox(spark, tmp_path / table, LIVE[table]) for table in ("users", "memberships"))
+    for named, joining in ((range(1, 60), range(60)), ([0], [1])):
+        opened.clear()
+        users.add([{"objname": f"user{n}", "dbswitch": tenant} for n in named])
+        memberships.add([{"objid": 1, "username": f"USER{n}"} for n in joining])
+        streams, point = (users.stream, memberships.stream), str(tmp_path / "point")
+        stream_backup_memberships(data.registry, *streams, staging, point, buckets=Buckets(16)).awaitTermination()
+    assert {table: len(parts) for table, parts in opened.items()} == {"reached_names": 2, "seen_memberships": 1}
+    assert staging.snapshot()["memberships"].count() == 61
+
+
+def test_a_new_tenant_reads_only_its_own_buckets_of_the_source(spark, tmp_path, opened):
+    tenants = [f"edb_a{n:05d}" for n in range(60)]
+    tables = {
+        "src_users": [{"objid": 1, "objname": tenant, "dbswitch": key(tenant)} for tenant in tenants],
+        "src_memberships": [{"objid": 1, "username": tenant, "groupname": tenant} for tenant in tenants],
+        "src_groups": [{"objid": 1, "objname": tenant} for tenant in tenants],
+    }
+    data = Dataset(spark, write_tables(tmp_path, tables))
+    staging, inbox, point = data.empty_staging_store(), Inbox(spark, tmp_path / "inbox", REGISTRY), tmp_path / "point"
+    for added in (tenants[1:], tenants[:1]):
+        opened.clear()
+        inbox.add([{"planid": 1, "sourceedb": tenant} for tenant in added])
+        job = stream_registry_backup(Registry(inbox.stream), data.source, staging, str(point), buckets=Buckets(16))
+        job.awaitTermination()
+    assert len(opened) == 6 and all(len(parts) <= 1 for parts in opened.values())
+    assert bag(staging.snapshot()["groups"], "objname") == Counter(tenants)
+    with pytest.raises(ValueError, match="16 buckets"):
+        stream_registry_backup(Registry(inbox.stream), data.source, staging, str(point), buckets=Buckets(8))
+
+
+def test_folder_lists_stay_short_over_many_batches(spark, tmp_path):
+    data = Dataset(spark, write_tables(tmp_path, worked_example()))
+    staging, inbox = data.empty_staging_store(), Inbox(spark, tmp_path / "inbox", LIVE["users"])
+    at_once = {"processingTime": "0 seconds"}
+    job = stream_backup_users(data.registry, inbox.stream, staging, str(tmp_path / "point"), at_once)
+    for objid in range(1, 21):
+        inbox.add([{"objid": objid, "dbswitch": key("edb_a00001")}])
+        job.processAllAvailable()
+    job.stop()
+    assert max(len(version.folders("users")) for version in history(staging)) <= 9
+    assert staging.snapshot()["users"].count() == 20
+
+
 def test_a_reset_checkpoint_is_refused_rather_than_skipping_rows(spark, data_dirs, tmp_path):
     data = Dataset(spark, data_dirs["tangled"])
     staging, feed = data.empty_staging_store(), Feed(data.source["users"])
