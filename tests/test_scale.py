@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantferry.audits.hierarchy import parent_tree_check
+from tenantferry.audits.overlap import tenant_move_sets
 from tenantferry.catalog import ready_made_queries
+from tenantferry.dataset import Dataset
 from tenantferry.functions.routing import routing_key
-from tenantferry.operators import skew
+from tenantferry.operators import graphs, skew
 from tenantferry.operators.bags import repeat_rows
 from tenantferry.operators.joins import adaptive_join, lookup_join, not_in_join
 from tenantferry.operators.numbering import number_rows
@@ -20,6 +23,7 @@ from tenantferry.plans.scope import Registry
 from tenantferry.sources.scratch import freeze
 from tests.compare import assert_matches_sql, bag, executed_plan, sql_of
 from tests.samples import tangled_tables, write_tables
+from tests.shapes import SHAPES, assert_has_shape
 
 N_ROWS = 120_000
 
@@ -69,6 +73,19 @@ def test_no_query_needs_a_broadcast_a_cross_join_or_python(spark, data_dir, noth
     assert [found for rows in (result, *written) for found in UNSCALABLE.findall(planned(rows))] == []
     if sql_of(query):
         assert_matches_sql(result, sql_of(query), data_dir)
+    if query.__name__ in SHAPES:
+        assert_has_shape(result, SHAPES[query.__name__])
+
+
+@pytest.mark.parametrize("name", ["backup_all_plans", "restore_plan", "semi_join_chain", "delete_matching"])
+def test_whole_jobs_agree_with_sql_when_key_sets_are_measured_and_hashed(spark, data_dirs, settings, written, name):
+    query, joins = ready_made_queries()[name], set()
+    for limit in ("3k", "12k"):
+        settings({"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.shuffle.partitions": "32"})
+        result = query(spark, data_dirs["medium"])
+        joins |= {kind for rows in (result, *written) for kind in re.findall(r"(\w+)HashJoin", planned(rows))}
+        assert_matches_sql(result, sql_of(query), data_dirs["medium"])
+    assert joins == {"Broadcast", "Shuffled"}
 
 
 def test_a_window_over_all_rows_would_be_noticed(spark):
@@ -92,7 +109,8 @@ def hot(spark):
 
 
 def largest_part(rows: DataFrame, part=None) -> int:
-    return max(bag(rows.withColumn("part", F.spark_partition_id() if part is None else part), "part").values())
+    parts = rows.withColumn("part", F.spark_partition_id() if part is None else part)
+    return max(bag(parts, "part").values(), default=0)
 
 
 @pytest.mark.parametrize("table", ["users", "memberships"])
@@ -110,6 +128,35 @@ def test_not_in_splits_a_hot_key(everything_is_large, hot):
     assert largest_part(absent) < N_ROWS / 12
 
 
+@pytest.fixture
+def largest_join_tasks(monkeypatch) -> list[int]:
+    """For every join of a graph operator, the most rows of its large side that one task gets."""
+    sizes = []
+
+    def watched(rows, lookup, how="inner", **keys):
+        sizes.append(largest_part(lookup_join(rows, lookup.dropDuplicates([*keys]), "left", **keys)))
+        return lookup_join(rows, lookup, how, **keys)
+
+    monkeypatch.setattr(graphs, "lookup_join", watched)
+    return sizes
+
+
+def test_a_tree_walk_splits_the_children_of_one_parent(spark, everything_is_large, largest_join_tasks):
+    parent = "CASE WHEN id = 1 THEN 0 WHEN id % 3 = 0 THEN 1 WHEN id % 3 = 1 THEN id - 1 ELSE 0 END AS parentid"
+    tree = freeze(spark.range(1, N_ROWS + 1, numPartitions=24).selectExpr("id AS objid", parent))
+    depths = bag(parent_tree_check(tree), "depth")
+    assert depths == {0: N_ROWS // 3 + 1, 1: N_ROWS // 3, 2: N_ROWS // 3 - 1}
+    assert 0 < max(largest_join_tasks) < N_ROWS / 12
+
+
+def test_move_sets_split_a_giant_set_around_one_tenant(spark, everything_is_large, largest_join_tasks, hot):
+    owners = spark.range(N_ROWS, numPartitions=24).selectExpr("string(id) AS objname", "string(id) AS dbswitch")
+    users = freeze(owners.union(owners.where("objname % 3 = 0").withColumn("dbswitch", F.lit("hub"))))
+    sets = tenant_move_sets(hot[0], users)
+    assert bag(sets, "n_tenants") == {1: 2 * N_ROWS // 3, N_ROWS // 3 + 1: N_ROWS // 3 + 1}
+    assert 0 < max(largest_join_tasks) < N_ROWS / 12 and largest_part(sets) < N_ROWS / 12
+
+
 def test_an_adaptive_join_splits_a_hot_key_where_a_plain_join_does_not(everything_is_large, hot):
     _, store = hot
     rows, lookup = store["memberships"], store["users"].groupBy(F.col("objname").alias("username")).count()
@@ -189,3 +236,15 @@ def test_scans_read_only_what_they_need(spark, data_dir, settings):
     assert "ReadSchema: struct<username:string,groupname:string>" in plan
     assert "EqualTo(planid,1)" in plan
     assert "Not(EqualTo(objid,0))" in plan
+
+
+def test_the_id_filter_reaches_the_scan_under_a_collation_too(spark, data_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    data = Dataset(spark, data_dir, "CI_AS")
+    copies = extract(data.registry.scope(), data.source)
+    assert all("Not(EqualTo(objid,0))" in planned(rows) for rows in copies.values())
+
+
+def test_a_restore_sorts_no_payload(spark, data_dir, written):
+    queries.restore_plan(spark, data_dir)
+    assert not any("rangepartitioning" in planned(rows) for rows in written)
