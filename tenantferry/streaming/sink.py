@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantferry.sources.scratch import job_scratch
-from tenantferry.sources.store import Change, Snapshot, Store
+from tenantferry.sources.store import Change, ConcurrentChangeError, Snapshot, Store
 from tenantferry.sources.upkeep import merge_small_folders
 
 # Keyword arguments of ``DataStreamWriter.trigger``.
