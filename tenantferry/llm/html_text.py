@@ -50,8 +50,9 @@ _FURNITURE_NAMES = set(
 )
 # A class such as "has-sidebar" or "tag-ads" describes the layout or the topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
-# Text in an element that is marked as the article counts so many times. That is enough unless it is a mere teaser.
-_ARTICLE_CREDIT = 4
+# Text counts so many times if it is marked as an article or as the main part, and again if it surges first after the
+# headline. That outweighs long comments, but does not make an article of a mere teaser.
+_CREDIT = 3
 
 
 class _Element(NamedTuple):
@@ -61,6 +62,7 @@ class _Element(NamedTuple):
     container: tuple = ()
     outer_container: tuple = ()
     article: int | None = None
+    in_main: bool = False
     dropped_by: str = ""
     is_link: bool = False
     is_headline: bool = False
@@ -71,7 +73,7 @@ class _Line(NamedTuple):
     element: _Element = _Element()
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
     if tag in ("html", "body"):
         return False
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
@@ -83,7 +85,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         return True
     if tag == "header" or "header" in words:
         # The header of the article itself holds its headline.
-        return not (in_article or words & {"article", "entry", "post", "story"})
+        return not (in_main or words & {"article", "entry", "post", "story"})
     return tag in _FURNITURE or tag in _WIDGETS
 
 
@@ -93,7 +95,7 @@ def _opened(parent: _Element, tag: str, source: str, position: int) -> _Element:
     # Some sites wrap the whole page in a form, or in an element that is named after the sidebar beside it.
     dropped_by = "" if is_main or (tag, parent.dropped_by) == ("article", "form") else parent.dropped_by
     if not dropped_by and (attributes or tag in _FURNITURE or tag in _WIDGETS) and not is_main:
-        dropped_by = tag if _is_furniture(tag, attributes, parent.article is not None) else ""
+        dropped_by = tag if _is_furniture(tag, attributes, parent.in_main) else ""
     containers = parent.container, parent.outer_container
     if tag in _CONTAINERS:
         # Containers of one class are parts of the same thing, such as the wrappers of an article's paragraphs.
@@ -101,7 +103,8 @@ def _opened(parent: _Element, tag: str, source: str, position: int) -> _Element:
     return _Element(
         tag,
         *containers,
-        position if is_main or tag == "article" else parent.article,
+        position if tag == "article" else parent.article,
+        parent.in_main or is_main or tag == "article",
         dropped_by,
         parent.is_link or tag == "a" and "href" in attributes,
         parent.is_headline or tag == "h1",
@@ -210,16 +213,24 @@ def main_text(html: str, window: int = 3, threshold: int = 86) -> str:
     """The text from the first rise to the last dive in the part of the page whose surges hold the most."""
     lines = _PageLines(html).lines
     lengths, holders, surging = [len(line.text) for line in lines], _holders(lines), Counter()
-    for line in chain.from_iterable(surges(lengths, window, threshold)):
-        surging[holders[line]] += lengths[line] * (_ARTICLE_CREDIT if lines[line].element.article else 1)
-    if not surging:
+    in_surges = [line for line in chain.from_iterable(surges(lengths, window, threshold)) if lengths[line]]
+    if not in_surges:
         return ""
+    for line in in_surges:
+        surging[holders[line]] += lengths[line] * (_CREDIT if lines[line].element.in_main else 1)
+    headlines = [number for number, line in enumerate(lines) if line.element.is_headline]
+    openings = (line for line in in_surges if headlines and line > headlines[0] and lengths[line] >= threshold)
+    if (opening := next(openings, None)) is not None:
+        surging[holders[opening]] *= _CREDIT
+
     main = max(surging, key=surging.get)
     stretches = [stretch for stretch in surges(lengths, window, 1) if main in holders[stretch.start : stretch.stop]]
-    kept = [line for line in lines[stretches[0].start : stretches[-1].stop] if line.text]
+    kept = range(stretches[0].start, stretches[-1].stop)
     if isinstance(main, int):
-        kept = [line for line in kept if line.element.article == main or line.element.is_headline]
-    return " ".join(line.text for line in kept)
+        kept = [line for line in kept if holders[line] == main]
+    if opening is not None and holders[opening] == main and headlines[-1] < kept[0]:
+        kept = [headlines[-1], *kept]
+    return " ".join(lines[line].text for line in kept if lengths[line])
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, threshold: int = 86) -> DataFrame:

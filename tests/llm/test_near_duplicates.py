@@ -32,7 +32,8 @@ def least_connected(n_nodes: int, links) -> list[int]:
 
 def by_brute_force(sets, similarity: Fraction) -> list[int]:
     pairs = combinations(enumerate(sets), 2)
-    return least_connected(len(sets), ((a, b) for (a, x), (b, y) in pairs if x and len(x & y) >= similarity * len(x | y)))
+    links = ((a, b) for (a, x), (b, y) in pairs if x and len(x & y) >= similarity * len(x | y))
+    return least_connected(len(sets), links)
 
 
 def tangled_texts(seed: int) -> list:

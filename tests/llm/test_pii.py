@@ -25,7 +25,8 @@ FRAGMENTS = [
 def is_valid(kind: str, value: str) -> bool:
     digits = [int(char) for char in value if char in "0123456789"]
     if kind == "card":
-        return 12 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+        luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+        return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     return kind == "email" or 9 <= len(digits) <= 15

@@ -39,7 +39,8 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, folder)
 
 
 def test_line_dedup_updates_the_length_and_drops_only_emptied_documents(spark, folder):
-    rows = [(1, "a b\nc", None, "s", 5), (2, "c\né", "aa", None, 3), (3, "A B", "aa", "s", 3), (4, None, "aa", "s", None)]
+    rows = [(1, "a b\nc", None, "s", 5), (2, "c\né", "aa", None, 3), (3, "A B", "aa", "s", 3)]
+    rows.append((4, None, "aa", "s", None))
     docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS)).selectExpr("*", "7 AS n_lines")
     cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, folder).orderBy("doc_id").collect()
     assert [row[:5] for row in cleaned] == [rows[0], (2, "é", "aa", None, 1), rows[3]]

@@ -34,7 +34,8 @@ def test_equals_brute_force(spark, size, sharding):
     values += [values[0]] * 250 + [[0.0] * 6, [], [0.5], [-0.25] * 9]
     rows = [*zip(rng.sample(range(-100, 900), len(values)), values)]
     rows += [rows[0], rows[-1]]
-    unusable = [(1000, None), (1010, [None, 1.0]), (1020, [math.nan]), (1030, [-math.inf]), (1040, [1e30]), (None, [1.0])]
+    unusable = [(1000, None), (1010, [None, 1.0]), (1020, [math.nan]), (1030, [-math.inf])]
+    unusable += [(1040, [1e30]), (None, [1.0])]
     queries = rows[::12] + rows[-6:]
     found = top_k_inner_products(vectors(spark, queries + unusable), vectors(spark, rows + unusable), 10, **sharding)
     assert Counter(found.collect()) == by_brute_force(queries, rows, 10)

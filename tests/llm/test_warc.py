@@ -18,6 +18,7 @@ from tenantferry.llm.warc_format import Gap, Record, record_bytes, salvage
 from tests.llm.corpora import prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
+FALSE_STARTS = b"WARC/1.1\r\n\x1f\x8b\x08"
 PAYLOADS = [prose(random.Random(number), 40).encode() for number in range(6)]
 
 
@@ -31,7 +32,7 @@ def salvaged(archive: bytes, max_record_bytes: int = 10**6) -> list:
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.booleans(), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=20) | st.just(b"WARC/1.1\r\n\x1f\x8b\x08"))
+@given(st.booleans(), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=20) | st.just(FALSE_STARTS))
 def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compress, where, n_lost, inserted):
     records = [record(number, compress) for number in range(6)]
     whole = b"".join(records)
@@ -108,7 +109,8 @@ def test_a_damaged_file_is_salvaged_and_its_gap_logged(spark, tmp_path, compress
 def test_small_payloads_need_not_be_revisited(spark, tmp_path):
     pages = spark.createDataFrame([(1, "a", "abc"), (2, "b", "abc"), (3, "c", "abcd"), (4, "d", "abcd")], PAGES)
     write_warc(pages, str(tmp_path / "out"), min_revisit_bytes=4)
-    assert read_warc(spark, str(tmp_path / "out")).where("record_type = 'revisit'").select("page_id").collect() == [(3,)]
+    revisits = read_warc(spark, str(tmp_path / "out")).where("record_type = 'revisit'")
+    assert revisits.select("page_id").collect() == [(3,)]
 
 
 def test_an_empty_table(spark, tmp_path):
