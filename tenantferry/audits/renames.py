@@ -85,7 +85,7 @@ def _overlap(kind: str) -> Column:
     return F.try_divide(2 * F.col(f"shared_{kind}"), F.col(f"staged_{kind}") + F.col(f"target_{kind}"))
 
 
-def match_renamed_groups(staged: Tables, target: Tables, match: Matching = FOLDED, min_score: float = 0.6) -> DataFrame:
+def match_renamed_groups(staged: Tables, target: Tables, match: Matching = FOLDED, min_score: float = 0.5) -> DataFrame:
     """A ``verdict`` for each plan's staged group name that the target lacks, with the ``closest_name`` there.
 
     A group is compared with the closest target groups that have the same attributes, or all but one, or the same
@@ -123,19 +123,21 @@ def match_renamed_groups(staged: Tables, target: Tables, match: Matching = FOLDE
             F.round(attributes, 4).alias("attribute_overlap"),
         ).alias("match"),
     )
+    # Many groups are made from one template, so a match that members bear out goes before one that only scores higher.
+    borne_out = (F.col("score") >= min_score) & F.expr("match.shared_members > 0 OR score = 1")
     best = (
-        scored.groupBy("planid", "group_name", "score")
+        scored.groupBy("planid", "group_name", borne_out.alias("borne_out"), "score")
         .agg(F.min("match").alias("match"), F.count("*").alias("n_tied"))
         .groupBy("planid", "group_name")
-        .agg(F.max(F.struct("score", "n_tied", "match")).alias("best"))
-        .select("planid", "group_name", "best.score", "best.n_tied", "best.match.*")
+        .agg(F.max(F.struct("borne_out", "score", "n_tied", "match")).alias("best"))
+        .select("planid", "group_name", "best.borne_out", "best.score", "best.n_tied", "best.match.*")
     )
 
     also_staged = staged_names.withColumn("also_staged", F.lit(True))
     best = adaptive_join(best, also_staged, "left", planid="planid", group_name="closest_name")
     verdict = (
         F.when(or_zero("score") < min_score, "new")
-        .when(F.expr("shared_members = 0 AND score < 1"), "possible")
+        .when(~F.col("borne_out"), "possible")
         .when(F.col("n_tied") > 1, "ambiguous")
         .when(F.col("also_staged"), "lookalike")
         .otherwise("renamed")
