@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tenantferry.operators.rows import stack
 from tenantferry.plans.scope import PlanKeys, Registry, covered_names, covered_users
 from tenantferry.schemas import DEPENDENT_TABLES, NAME_COLUMN
 from tenantferry.session import once
@@ -39,12 +40,21 @@ class Purge:
         """Whether no user is covered. The search ends at the first that is."""
         return covered_users(self.scope, self.target["users"].select("dbswitch")).isEmpty()
 
-    def kept(self, table: str) -> DataFrame:
-        """The rows that survive."""
+    def kept(self, table: str, among: DataFrame | None = None) -> DataFrame:
+        """The rows that survive, of the whole table or ``among`` some of its rows."""
+        rows = self.target[table] if among is None else among
         if table not in PURGED_TABLES:
-            return self.target[table]
+            return rows
         keys, column = self._selection(table)
-        return keys.other_rows(self.target[table], column)
+        return keys.other_rows(rows, column)
+
+    def touched_folders(self, stored: Snapshot, table: str) -> list[str]:
+        """The folders that must be rewritten. If there are several, one column is searched for those that lose rows."""
+        if len(folders := stored.folders(table)) < 2:
+            return folders
+        keys, column = self._selection(table)
+        rows = stack({folder: stored.read(table, [folder]).select(column) for folder in folders}, label="folder")
+        return [row.folder for row in keys.rows_of(rows, column).select("folder").distinct().collect()]
 
     def deleted(self, table: str) -> DataFrame:
         """The users, memberships, task records or task flows that go, with the ``planid`` that deletes them."""
@@ -60,7 +70,8 @@ def purge_plan(
     label = f"purge of plan {plan_id} from {', '.join(tables)}"
     change = target.begin(label, run_id, based_on=before, inputs=(registry.conventions(),))
     purge = Purge(registry.only(plan_id).scope(), before)
-    for table in tables:
-        change.replace(table, partial(purge.kept, table))
     with job_scratch(target.spark):
+        for table in filter(PURGED_TABLES.__contains__, tables):
+            touched = purge.touched_folders(before, table)
+            change.replace_folders(table, touched, partial(purge.kept, table, before.read(table, touched)))
         return change.publish()

@@ -82,13 +82,13 @@ class Restore(Purge):
         rows = assign_ids(rows, self.target[table])
         return with_new_parents(translate_parents(rows, self.relink_from[table], self.kept(table), self.scope.match))
 
-    def next_state(self, table: str) -> DataFrame:
-        """The table afterwards. Inserted rows have a ``planid``."""
+    def next_state(self, table: str, among: DataFrame | None = None) -> DataFrame:
+        """The table afterwards, or the survivors ``among`` some rows; then the inserted rows, with their ``planid``."""
         if table not in ACCOUNT_TABLES:
-            return self.kept(table)
+            return self.kept(table, among)
         # Numbering comes first because it need not wait for the purged names, which another table may be finding.
         numbered = self.numbered(table)
-        return append_rows(self.kept(table), numbered)
+        return append_rows(self.kept(table, among), numbered)
 
 
 class RestoreInTurn(Restore):
@@ -135,12 +135,13 @@ class RestoreInTurn(Restore):
         return rows.where("planid = opening.planid OR opening.all_named AND planid = supplier").select(*missing.columns)
 
 
-def _declare_next_states(change: Change, restore: Restore, tables: Sequence[str]) -> Change:
-    """Groups, and tenants that are new to the target, are only appended. Otherwise a table is written anew."""
+def _declare_next_states(change: Change, before: Snapshot, restore: Restore, tables: Sequence[str]) -> Change:
+    """Groups, and tenants that are new to the target, are only appended. Only folders that lose rows are rewritten."""
     only_adds = restore.deletes_nothing()
     for table in tables:
         if table in PURGED_TABLES and not only_adds:
-            change.replace(table, partial(restore.next_state, table))
+            touched = restore.touched_folders(before, table)
+            change.replace_folders(table, touched, partial(restore.next_state, table, before.read(table, touched)))
         elif table in ACCOUNT_TABLES:
             change.append(table, partial(restore.numbered, table))
     return change
@@ -161,7 +162,7 @@ def prepare_restore(
     settings = (*registry.conventions(), relink_from is not None)
     change = target.begin(label, run_id, based_on=before, inputs=(staged, relink_from, settings))
     scope = registry.only(plan_id).scope().frozen(lambda keys: change.pin("scope", keys))
-    return _declare_next_states(change, Restore(scope, of_plan(staged, plan_id), before, relink_from), tables)
+    return _declare_next_states(change, before, Restore(scope, of_plan(staged, plan_id), before, relink_from), tables)
 
 
 def restore_plan(
@@ -200,7 +201,8 @@ def restore_all_plans(
         registry = replace(registry, entries=change.pin("registry", registry.entries))
         plans = freeze(registry.plans())
         registered = LazyTables(staged, lambda table: lookup_join(staged[table], plans, "left_semi", planid="planid"))
-        return _declare_next_states(change, RestoreInTurn(registry.scope(), registered, before), LIVE_TABLES).publish()
+        in_turn = RestoreInTurn(registry.scope(), registered, before)
+        return _declare_next_states(change, before, in_turn, LIVE_TABLES).publish()
 
 
 def restore_groups(staged_groups: DataFrame, target: Store, plan_id: int, match: Matching = FOLDED) -> Snapshot:

@@ -102,6 +102,17 @@ def test_tenants_that_are_new_to_the_target_are_appended_without_a_rewrite(examp
     assert all(after.folders(table) == before.folders(table) for table in HISTORY_TABLES)
 
 
+def test_folders_that_lose_no_row_are_kept(example):
+    staged, target = backup_all_plans(example.registry, example.source, example.staging_store()), example.target_store()
+    (appended,) = restore_plan(example.registry, staged, target, 2).own_folders("users")
+    after = restore_plan(example.registry, staged, target, 1)
+    assert appended in after.folders("users")
+    assert summary(after)["users"] == sorted([*RESTORED_ONCE["users"], "dan"])
+    purged = purge_plan(example.registry, target, 2)
+    assert set(after.folders("users")) - set(purged.folders("users")) == {appended}
+    assert summary(purged) == RESTORED_ONCE
+
+
 def test_a_named_restore_takes_effect_once_however_often_it_is_started(example):
     staged, target = backup_plan(example.registry, example.source, example.staging_store(), 1), example.target_store()
     abandoned = prepare_restore(example.registry, staged, target, 1, run_id="cutover")
