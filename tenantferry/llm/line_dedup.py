@@ -11,21 +11,33 @@ few candidates per line, and only lines that are still unsettled and have more g
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import firsts, mix, offsets_of, owners_of, ranges, run_sums, slices_by_weight, to_lists
+from tenantferry.llm.arrays import (
+    firsts,
+    from_lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_sums,
+    slices_by_weight,
+    to_lists,
+)
 from tenantferry.llm.counters import count_slots
 from tenantferry.llm.jaccard import Threshold
 from tenantferry.llm.screens import screened
-from tenantferry.llm.tables import document_key, settled, unpacked, with_findings
-from tenantferry.llm.words import WORD_CHARACTER, text_chunks, word_hashes, words_of
+from tenantferry.llm.tables import document_key, settled, unpacked, whole_text, with_findings
+from tenantferry.llm.words import is_blank, row_chunks, word_hashes
 from tenantferry.operators.joins import adaptive_join, lookup_join
+from tenantferry.operators.rows import union_all
+from tenantferry.operators.sizes import shuffle_partitions
 from tenantferry.sources.scratch import freeze
 
 _FIRST_QUOTA, _QUOTA_GROWTH = 4, 64
@@ -33,57 +45,67 @@ _FIRST_QUOTA, _QUOTA_GROWTH = 4, 64
 # beat the prefix filtering?", 2012). That thins out the candidates of long lines, whose bitmaps say little.
 _WORDS_PER_EXTRA = 64
 _PAIRS_AT_ONCE = 1 << 18
-_POSTINGS_AT_ONCE = 1 << 17
-_OUTLINE = "digest long, check long, size int, low_bits long, high_bits long, prefix array<int>, n_rare int"
+# A shard holds about this many times the postings of the longest list that is not split.
+_LISTS_PER_SHARD = 3
+_OUTLINE = "line int, digest long, check long, size int, low_bits long, high_bits long, prefix array<int>, n_rare int"
+# A posting travels as five big-endian longs: its list and size, its id, its position and these flags, and its bitmap.
+_POSTING_LONGS, _FLAGS = 5, ("asks", "answers", "is_cut")
 
 
-def _outlines(lines: pa.Array, counts: np.ndarray, threshold: Threshold, list_rows: int) -> pa.StructArray:
+def _outlines(docs: pa.RecordBatch, counts: np.ndarray, threshold: Threshold, list_rows: int) -> pa.RecordBatch:
     """For each line's set of words: two digests, its size, its bitmap, its prefix, and how much of that is rare."""
-    words, n_words = word_hashes(lines)
+    lines = pc.split_pattern(docs["text"], "\n")
+    n_lines, (words, n_words) = lines.value_lengths().to_numpy(), word_hashes(lines.flatten())
+    worded = np.flatnonzero(n_words)
     codes, distinct = pd.factorize(words)
-    frequencies = counts[distinct & (len(counts) - 1)]
-    by_rarity = np.lexsort((distinct, frequencies))
+    by_hash = np.argsort(distinct)
+    # The bits of a positive float rise with its value, so one sort of integers orders by count and then by hash.
+    frequencies = counts[distinct[by_hash] & (len(counts) - 1)].view(np.int32).astype(np.int64)
+    by_rarity = by_hash[np.sort(frequencies << 32 | np.arange(len(distinct))) & 0xFFFFFFFF]
     ranks = np.empty_like(by_rarity)
     ranks[by_rarity] = np.arange(len(by_rarity))
-    entries = np.sort(owners_of(n_words) << 32 | ranks[codes])
+    entries = np.sort(owners_of(n_words[worded]) << 32 | ranks[codes])
     entries = entries[firsts(entries)]
-    words, sizes = distinct[by_rarity][entries & 0xFFFFFFFF], np.bincount(entries >> 32, minlength=len(lines))
+    words, sizes = distinct[by_rarity][entries & 0xFFFFFFFF], np.bincount(entries >> 32, minlength=len(worded))
 
     starts, bits, is_high = offsets_of(sizes)[:-1], np.uint64(1) << (words >> 24 & 63), words >> 30 & 1
     high_bits, all_bits = np.bitwise_xor.reduceat(bits * is_high, starts), np.bitwise_xor.reduceat(bits, starts)
     n_prefix = np.minimum(sizes, sizes - threshold.least_overlap(sizes) + 1 + _extra(sizes, threshold))
     prefixes = words[ranges(starts, n_prefix)]
     fields = {
+        "document": docs["document"].take(owners_of(n_lines)[worded]),
+        "line": ranges(0, n_lines)[worded].astype(np.int32),
         "digest": run_sums(words, sizes, np.uint64).view(np.int64),
-        "check": run_sums(mix(words), sizes, np.uint64).view(np.int64),
+        "check": np.bitwise_xor.reduceat(words, starts).view(np.int64),
         "size": sizes.astype(np.int32),
         "low_bits": (all_bits ^ high_bits).view(np.int64),
         "high_bits": high_bits.view(np.int64),
         "prefix": to_lists((prefixes >> 32).astype(np.int32), n_prefix),
         "n_rare": run_sums(counts[prefixes & (len(counts) - 1)] <= list_rows, n_prefix, np.int32),
     }
-    return pa.StructArray.from_arrays([*fields.values()], [*fields])
+    return pa.record_batch(fields)
 
 
 def _extra(sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
     return threshold.least_overlap(sizes) // _WORDS_PER_EXTRA
 
 
-def _word_sets(lines: DataFrame, threshold: Threshold, counter_bits: int, list_rows: int) -> DataFrame:
-    """The outline of each distinct set of words, with the first ``place`` that has it. Ids rise with the places."""
+def _word_sets(docs: DataFrame, threshold: Threshold, counter_bits: int, list_rows: int) -> DataFrame:
+    """The outline of each distinct set of words, at the first ``document`` and ``line`` that has it. Ids rise."""
     mask = (1 << counter_bits) - 1
-    counts = count_slots(lines, mask + 1, lambda texts: [(word_hashes(texts)[0] & mask).view(np.int64)])
-    counts = lines.sparkSession.sparkContext.broadcast(counts)
+    counts = count_slots(docs, mask + 1, lambda texts: [(word_hashes(texts)[0] & mask).view(np.int64)])
+    counts = docs.sparkSession.sparkContext.broadcast(counts)
 
-    @F.arrow_udf(_OUTLINE)
-    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(batches):
-            yield _outlines(texts, counts.value, threshold, list_rows)
+    def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in row_chunks(batches):
+            yield _outlines(chunk, counts.value, threshold, list_rows)
 
-    outlined = lines.select("place", outline("text").alias("outline")).select("place", "outline.*")
+    texts = docs.select(document_key(), whole_text().alias("text"))
+    outlined = texts.mapInArrow(outline, f"document {texts.schema['document'].dataType.simpleString()}, {_OUTLINE}")
     earliest = F.min(F.struct(*outlined.drop("digest", "check").columns)).alias("earliest")
     sets = outlined.groupBy("digest", "check").agg(earliest).select("earliest.*")
-    return sets.orderBy("place").withColumn("id", F.monotonically_increasing_id())
+    in_order = sets.orderBy(F.asc_nulls_last("document.doc_id"), "document.text_hash", "line")
+    return in_order.withColumn("id", F.monotonically_increasing_id())
 
 
 def _postings(sets: DataFrame, asks: bool, answers: bool) -> DataFrame:
@@ -118,34 +140,50 @@ def _split_long_lists(postings: DataFrame, quota: int, list_rows: int) -> DataFr
     return short.withColumns(whole).union(asking).union(answering)
 
 
-def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted postings into tables that end where a list ends."""
-    pending, n_rows = [], 0
-    for batch in batches:
-        lists = batch["list"].to_numpy()
-        if n_rows >= _POSTINGS_AT_ONCE and (cut := int(np.searchsorted(lists, lists[-1]))):
-            yield pa.Table.from_batches([*pending, batch[:cut]])
-            pending, n_rows, batch = [], 0, batch[cut:]
-        pending.append(batch)
-        n_rows += len(batch)
-    if n_rows:
-        yield pa.Table.from_batches(pending)
+def _single_parcels(postings: DataFrame, n_shards: int) -> DataFrame:
+    """Each posting as a parcel for the ``shard`` of its list."""
+    flags = " + ".join(f"{1 << bit} * int({flag})" for bit, flag in enumerate(_FLAGS))
+    key, details = "shiftleft(bigint(list), 32) + size", f"shiftleft(bigint(position), {len(_FLAGS)}) + {flags}"
+    parcel = f"unhex(printf(repeat('%016x', {_POSTING_LONGS}), {key}, id, {details}, low_bits, high_bits)) AS postings"
+    return postings.selectExpr(f"int(pmod(list, {n_shards})) AS shard", parcel)
 
 
-def _scan(postings: pa.Table, threshold: Threshold, quota: int) -> Iterator[pa.RecordBatch]:
+def _rare_parcels(sets: DataFrame, n_shards: int) -> DataFrame:
+    """The postings of rare words, asking and answering. They are nearly all, and travel many to a parcel."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes, n_rare, low, high = (column.to_numpy() for column in batch.columns[:-1])
+            prefixes, n_prefix = from_lists(batch["prefix"])
+            lists = prefixes[ranges(offsets_of(n_prefix)[:-1], n_rare)].astype(np.int64)
+            by_shard = np.sort(lists % n_shards << 32 | np.arange(len(lists)))
+            (shards, n_postings), order = np.unique(by_shard >> 32, return_counts=True), by_shard & 0xFFFFFFFF
+            own, details = owners_of(n_rare)[order], ranges(0, n_rare)[order] << len(_FLAGS) | 0b11
+            postings = np.column_stack([(lists[order] << 32) + sizes[own], ids[own], details, low[own], high[own]])
+            buffers = offsets_of(8 * _POSTING_LONGS * n_postings).astype(np.int32), postings.astype(">i8")
+            parcels = pa.Array.from_buffers(pa.binary(), len(shards), [None, *map(pa.py_buffer, buffers)])
+            yield pa.record_batch({"shard": shards.astype(np.int32), "postings": parcels})
+
+    outlines = sets.select("id", "size", "n_rare", "low_bits", "high_bits", "prefix")
+    return outlines.mapInArrow(pack, "shard int, postings binary")
+
+
+def _scan(parcels: pa.Table, threshold: Threshold, quota: int) -> Iterator[pa.RecordBatch]:
     """For each asking posting, up to ``quota`` earlier ones that pass all filters; then a null if more may follow."""
-    numbers = postings.select(["list", "size", "id", "position"]).columns
-    lists, sizes, ids, positions = (column.to_numpy().astype(np.int64) for column in numbers)
-    low, high = (postings[name].to_numpy().view(np.uint64) for name in ("low_bits", "high_bits"))
-    asking, answering = np.flatnonzero(postings["asks"]), np.flatnonzero(postings["answers"])
+    postings = np.frombuffer(b"".join(parcels["postings"].to_pylist()), ">i8").reshape(-1, _POSTING_LONGS)
+    # By list and size, and then the earliest first, so that the lists of a line's words offer it the same candidates.
+    columns = postings.T.astype(np.int64, order="C")
+    keys, ids, details, low, high = columns.take(np.lexsort(columns[1::-1]), axis=1)
+    sizes, positions, low, high = keys & 0xFFFFFFFF, details >> len(_FLAGS), low.view(np.uint64), high.view(np.uint64)
+    asks, answers, is_cut = (details >> bit & 1 > 0 for bit in range(len(_FLAGS)))
+    asking, answering = np.flatnonzero(asks), np.flatnonzero(answers)
     extras = _extra(sizes, threshold)
     # If this word is one of the first few that a match shares, the overlap is at most that few and the words after.
     reach = np.minimum(sizes, sizes - positions + extras)
-    by_size = (lists[answering] << 32) + sizes[answering]
     smallest = threshold.least_overlap(sizes[asking])
     largest = threshold.largest_match(sizes[asking], reach[asking]).clip(0, 2**31)
-    cursors = np.searchsorted(by_size, (lists[asking] << 32) + smallest)
-    ends = np.searchsorted(by_size, (lists[asking] << 32) + largest, side="right")
+    lists = keys[asking] - sizes[asking]
+    cursors, ends = np.searchsorted(keys[answering], [lists + smallest, lists + largest + 1])
 
     n_found, stride = np.zeros(len(asking), np.int64), 8
     while len(active := np.flatnonzero((cursors < ends) & (n_found <= quota))):
@@ -165,7 +203,7 @@ def _scan(postings: pa.Table, threshold: Threshold, quota: int) -> Iterator[pa.R
             yield pa.record_batch({"id": ids[one], "partner": ids[other], "needed": needed})
         cursors[active] += n_next
         stride = min(2 * stride, _PAIRS_AT_ONCE)
-    unfinished = np.unique(ids[asking[(n_found > quota) | postings["is_cut"].to_numpy()[asking]]])
+    unfinished = np.unique(ids[asking[(n_found > quota) | is_cut[asking]]])
     yield pa.record_batch({"id": unfinished, "partner": pa.nulls(len(unfinished), "int64"), "needed": unfinished * 0})
 
 
@@ -174,46 +212,54 @@ def _candidates(
 ) -> DataFrame:
     """Pairs of ``id`` and earlier ``partner``, for the unsettled sets or else all. A null partner promises more."""
     if unsettled is None:
-        postings = _postings(sets, asks=True, answers=True)
+        n_postings = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
+        postings = _postings(sets.where("n_rare < size(prefix)"), asks=True, answers=True).where("is_common")
     else:
         asking = freeze(_postings(sets.join(unsettled, "id", "left_semi"), asks=True, answers=False))
-        postings = asking.union(screened(_postings(sets, asks=False, answers=True), asking, "word"))
-
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in _whole_lists(batches):
-            yield from _scan(lists, threshold, quota)
-
-    listed = _split_long_lists(postings, quota, list_rows).drop("word", "is_common")
-    pairs = listed.repartition("list").sortWithinPartitions("list", "size", "id")
-    pairs = pairs.mapInArrow(scan, "id long, partner long, needed long")
+        postings = freeze(asking.union(screened(_postings(sets, asks=False, answers=True), asking, "word")))
+        n_postings = postings.count()
+    n_shards = max(shuffle_partitions(sets.sparkSession), n_postings // (_LISTS_PER_SHARD * list_rows))
+    parcels = _single_parcels(_split_long_lists(postings, quota, list_rows), n_shards)
+    if unsettled is None:
+        parcels = parcels.union(_rare_parcels(sets, n_shards))
+    pairs = parcels.groupBy("shard").applyInArrow(
+        lambda shard: pa.Table.from_batches(_scan(shard, threshold, quota)), "id long, partner long, needed long"
+    )
     return pairs.groupBy("id", "partner", "needed").count().where("count >= needed").select("id", "partner")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, docs: DataFrame, threshold: Threshold) -> DataFrame:
-    """The ids that really match one of their candidates."""
+    """The ``id``, ``document`` and ``line`` of the sets that really match one of their candidates."""
     pairs = candidates.dropna()
-    involved = pairs.select(F.explode(F.array("id", "partner")).alias("id")).distinct()
-    places = freeze(sets.join(involved, "id", "left_semi").select("id", "place"))
-    texts = screened(_lines(docs), places, "place").dropDuplicates(["place"]).join(places, "place")
-    words = freeze(texts.select("id", F.array_distinct(words_of(F.col("text"))).alias("words")))
-    pairs = lookup_join(pairs, words.toDF("partner", "other_words"), partner="partner")
-    pairs = adaptive_join(pairs, words, id="id")
-    shared = F.array_intersect("words", "other_words")
-    sizes = (F.size(column).cast("long") for column in (shared, "words", "other_words"))
-    return pairs.where(threshold.is_met(*sizes)).select("id").distinct()
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """The ``text`` and ``place`` of each line that has a word."""
-    lines = docs.select(document_key(), "text").select("document", F.posexplode(F.split("text", "\n")))
-    place = F.struct("document", F.col("pos").alias("line")).alias("place")
-    return lines.where(F.col("col").rlike(WORD_CHARACTER)).select(place, F.col("col").alias("text"))
+    involved = freeze(pairs.select(F.explode(F.array("id", "partner")).alias("id")).distinct())
+    places = screened(sets, involved, "id").join(involved, "id")
+    places = freeze(places.select("id", "document.doc_id", F.struct("document", "line").alias("place")))
+    # The screen goes by the id alone, so that only the texts that pass it are hashed and split.
+    docs = screened(docs.select(F.col("doc_id").cast("long"), "text"), places, "doc_id").select(document_key(), "text")
+    lines = docs.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = screened(lines.select(F.struct("document", "line").alias("place"), "text"), places, "place")
+    texts = freeze(lines.distinct().join(places, "place").select("id", F.col("text").cast("binary")))
+    pairs = adaptive_join(lookup_join(pairs, texts.toDF("partner", "other_text"), partner="partner"), texts, id="id")
+
+    def matching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for line_id, *both in zip(*batch.to_pydict().values()):
+                if line_id not in found:
+                    # Bytes are lowered and split by the rules of ASCII, which are those of words here.
+                    words, others = (set(text.lower().split()) for text in both)
+                    if threshold.is_met(len(words & others), len(words), len(others)):
+                        found.add(line_id)
+            yield pa.record_batch({"id": pa.array(found, pa.int64())})
+
+    matched = pairs.select("id", "text", "other_text").mapInArrow(matching, "id long").distinct()
+    return places.join(matched, "id").select("id", "place.*")
 
 
 def _first_lines(docs: DataFrame, threshold: Threshold, counter_bits: int, list_rows: int) -> DataFrame:
     """For each ``document`` that has any, the numbers of its lines without an earlier match, as ``firsts``."""
     spark = docs.sparkSession
-    sets = freeze(_word_sets(_lines(docs), threshold, counter_bits, list_rows))
+    sets = freeze(_word_sets(docs, threshold, counter_bits, list_rows))
     matched, unsettled, quota = [], None, _FIRST_QUOTA
     while unsettled is None or not unsettled.isEmpty():
         candidates = settled(spark, partial(_candidates, sets, unsettled, threshold, quota, list_rows))
@@ -222,9 +268,11 @@ def _first_lines(docs: DataFrame, threshold: Threshold, counter_bits: int, list_
             matched.append(settled(spark, partial(_verified, candidates, sets, docs, threshold)))
             unsettled = freeze(unsettled.join(matched[-1], "id", "left_anti"))
         quota *= _QUOTA_GROWTH
-    if matched:
-        sets = sets.join(reduce(DataFrame.union, matched), "id", "left_anti")
-    return sets.groupBy("place.document").agg(F.collect_list("place.line").alias("firsts"))
+    # A document's sets lie side by side, so they are gathered before the shuffle.
+    lines = [sets.selectExpr("document", "line", "int(null) AS matched")]
+    lines += [rows.selectExpr("document", "line AS matched") for rows in matched]
+    firsts_only = F.array_except(F.collect_list("line"), F.collect_list("matched"))
+    return union_all(*lines).groupBy("document").agg(firsts_only.alias("firsts"))
 
 
 def dedup_lines(
@@ -247,7 +295,7 @@ def dedup_lines(
     found = with_findings(docs, firsts_by_document).withColumns(
         {"lines": F.split("row.text", "\n"), "firsts": F.ifnull("firsts", F.array())}
     )
-    blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD_CHARACTER), number)))
+    blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(is_blank(line), number)))
     found = found.withColumn("kept", F.sort_array(F.concat("firsts", blanks)))
     n_removed = F.ifnull(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long")
     text = F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n")

@@ -4,7 +4,6 @@ Tasks handle words and n-grams as 64-bit hashes, and take equal hashes for equal
 """
 
 from collections.abc import Iterable, Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.llm.arrays import mix, offsets_of, ranges, run_sums, slices_by_weight
 
-WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+_WHITE_SPACE = " \t\n\v\f\r"
 
 # Arbitrary values that stand among the hashes of words for the two ends of a text.
 START_OF_TEXT, END_OF_TEXT = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
@@ -26,9 +25,9 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD = 0x9E3779B97F4A7C15
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text, as an array of strings."""
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(f"{WORD_CHARACTER}+"), 0)
+def is_blank(text: Column) -> Column:
+    """Whether a text has no word."""
+    return F.ltrim(text, F.lit(_WHITE_SPACE)) == ""
 
 
 def _byte_lengths(texts: pa.Array) -> np.ndarray:

@@ -57,7 +57,7 @@ def test_a_match_exactly_at_the_threshold_counts_and_a_removed_line_still_remove
 def test_a_family_of_near_copies_is_split_and_not_expanded_into_all_pairs(spark):
     common, threshold = " ".join(f"w{number}" for number in range(30)), Threshold.of(0.8)
     docs = documents(spark, ((number, f"{common} own{number}") for number in range(3000)))
-    sets = freeze(line_dedup._word_sets(line_dedup._lines(docs), threshold, 16, list_rows=100))
+    sets = freeze(line_dedup._word_sets(docs, threshold, 16, list_rows=100))
     listed = line_dedup._split_long_lists(line_dedup._postings(sets, True, True), quota=4, list_rows=100)
     assert listed.groupBy("list").count().groupBy().max("count").first()[0] < 300
     assert line_dedup._candidates(sets, None, threshold, quota=4, list_rows=100).count() < 20 * 3000

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tenantferry.llm import screens
-from tenantferry.llm.words import text_chunks, word_hashes, words_of
+from tenantferry.llm.words import is_blank, text_chunks, word_hashes
 from tests.llm.corpora import ODD_TEXTS, documents, words
 
 
@@ -22,9 +22,9 @@ def test_chunks_keep_every_text_whole_and_in_order():
     assert [text for chunk in chunks for text in chunk.to_pylist()] == [text or "" for text in 2 * ODD_TEXTS]
 
 
-def test_spark_finds_the_same_words(spark):
-    found = documents(spark, enumerate(ODD_TEXTS[1:])).select(words_of(F.col("text"))).collect()
-    assert [row[0] for row in found] == [words(text) for text in ODD_TEXTS[1:]]
+def test_a_text_is_blank_if_it_has_no_word(spark):
+    found = documents(spark, enumerate(ODD_TEXTS[1:])).select(is_blank(F.col("text"))).collect()
+    assert [row[0] for row in found] == [not words(text) for text in ODD_TEXTS[1:]]
 
 
 def test_a_screen_lets_all_wanted_keys_through_and_few_others(spark):
