@@ -65,3 +65,19 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+
+
+def to_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Each run as big-endian bytes, which Spark moves about much faster than a list."""
+    buffers = offsets_of(lengths * values.itemsize).astype(np.int32), values.astype(values.dtype.newbyteorder(">"))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, buffers)])
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values that :func:`to_blobs` packed, and the length of each run."""
+    if isinstance(blobs, pa.ChunkedArray):
+        blobs = blobs.combine_chunks()
+    _, offsets, data = blobs.cast(pa.large_binary()).buffers()
+    stored = np.dtype(dtype).newbyteorder(">")
+    offsets = np.frombuffer(offsets, np.int64, len(blobs) + 1, 8 * blobs.offset) // stored.itemsize
+    return np.frombuffer(data, stored, offsets[-1])[offsets[0] :], np.diff(offsets)

@@ -14,25 +14,15 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import (
-    firsts,
-    from_lists,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_sums,
-    slices_by_weight,
-    to_lists,
-)
+from tenantferry.llm.arrays import firsts, from_blobs, offsets_of, owners_of, ranges, slices_by_weight, to_blobs
 from tenantferry.llm.counters import count_slots
 from tenantferry.llm.jaccard import Threshold
-from tenantferry.llm.screens import screened
+from tenantferry.llm.screens import hash_screen, passes, screened
 from tenantferry.llm.tables import document_key, settled, unpacked, whole_text, with_findings
 from tenantferry.llm.words import is_blank, row_chunks, word_hashes
 from tenantferry.operators.joins import adaptive_join, lookup_join
@@ -40,52 +30,66 @@ from tenantferry.operators.rows import union_all
 from tenantferry.operators.sizes import shuffle_partitions
 from tenantferry.sources.scratch import freeze
 
-_FIRST_QUOTA, _QUOTA_GROWTH = 4, 64
+_FIRST_QUOTA, _QUOTA_GROWTH = 4, 512
 # A prefix gets one more word for this many in its line, and a match must then share one more (Wang et al., "Can we
 # beat the prefix filtering?", 2012). That thins out the candidates of long lines, whose bitmaps say little.
 _WORDS_PER_EXTRA = 64
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 16
+# For the filters a word is its class of frequency followed by part of its hash. That leaves 18 bits for the number of
+# its line, so a single sort orders the words of all lines in this many bytes.
+_HASH_BITS, _WORD_BITS, _SORTED_BYTES = 40, 46, 2 << 18
+# Spreads the 31 bits that name a posting list over those that a screen looks at.
+_SPREAD = 0x9E3779B1
 # A shard holds about this many times the postings of the longest list that is not split.
 _LISTS_PER_SHARD = 3
-_OUTLINE = "line int, digest long, check long, size int, low_bits long, high_bits long, prefix array<int>, n_rare int"
+_OUTLINE = "line int, digest long, check long, size int, low_bits long, high_bits long, prefix binary, n_rare int"
 # A posting travels as five big-endian longs: its list and size, its id, its position and these flags, and its bitmap.
 _POSTING_LONGS, _FLAGS = 5, ("asks", "answers", "is_cut")
 
 
-def _outlines(docs: pa.RecordBatch, counts: np.ndarray, threshold: Threshold, list_rows: int) -> pa.RecordBatch:
+def _frequency_class(counts: np.ndarray | int) -> np.ndarray:
+    return np.minimum(np.ceil(2 * np.log2(counts + 1)), 63).astype(np.uint8)
+
+
+def _outlines(lines: pa.RecordBatch, classes: np.ndarray, threshold: Threshold, list_rows: int) -> pa.RecordBatch:
     """For each line's set of words: two digests, its size, its bitmap, its prefix, and how much of that is rare."""
-    lines = pc.split_pattern(docs["text"], "\n")
-    n_lines, (words, n_words) = lines.value_lengths().to_numpy(), word_hashes(lines.flatten())
+    hashes, n_words = word_hashes(lines["text"])
     worded = np.flatnonzero(n_words)
-    codes, distinct = pd.factorize(words)
-    by_hash = np.argsort(distinct)
-    # The bits of a positive float rise with its value, so one sort of integers orders by count and then by hash.
-    frequencies = counts[distinct[by_hash] & (len(counts) - 1)].view(np.int32).astype(np.int64)
-    by_rarity = by_hash[np.sort(frequencies << 32 | np.arange(len(distinct))) & 0xFFFFFFFF]
-    ranks = np.empty_like(by_rarity)
-    ranks[by_rarity] = np.arange(len(by_rarity))
-    entries = np.sort(owners_of(n_words[worded]) << 32 | ranks[codes])
-    entries = entries[firsts(entries)]
-    words, sizes = distinct[by_rarity][entries & 0xFFFFFFFF], np.bincount(entries >> 32, minlength=len(worded))
-
-    starts, bits, is_high = offsets_of(sizes)[:-1], np.uint64(1) << (words >> 24 & 63), words >> 30 & 1
+    line_keys = np.arange(len(worded), dtype=np.uint64) << _WORD_BITS
+    entries = classes.take(hashes.view(np.int64) & (len(classes) - 1)).astype(np.uint64) << _HASH_BITS
+    entries |= hashes >> (64 - _HASH_BITS)
+    entries |= np.repeat(line_keys, n_words[worded])
+    entries.sort()
+    entries = entries.take(np.flatnonzero(firsts(entries)))
+    starts = np.searchsorted(entries, line_keys)
+    words, sizes = entries & ((1 << _WORD_BITS) - 1), np.diff(starts, append=len(entries))
+
+    bits, is_high = np.uint64(1) << (words & 63), words >> 6 & 1
     high_bits, all_bits = np.bitwise_xor.reduceat(bits * is_high, starts), np.bitwise_xor.reduceat(bits, starts)
     n_prefix = np.minimum(sizes, sizes - threshold.least_overlap(sizes) + 1 + _extra(sizes, threshold))
-    prefixes = words[ranges(starts, n_prefix)]
+    prefixes = words.take(ranges(starts, n_prefix))
+    is_rare = prefixes >> _HASH_BITS < _frequency_class(list_rows)
     fields = {
-        "document": docs["document"].take(owners_of(n_lines)[worded]),
-        "line": ranges(0, n_lines)[worded].astype(np.int32),
-        "digest": run_sums(words, sizes, np.uint64).view(np.int64),
-        "check": np.bitwise_xor.reduceat(words, starts).view(np.int64),
+        "document": lines["document"].take(worded),
+        "line": lines["line"].take(worded),
+        "digest": np.add.reduceat(words * words, starts).view(np.int64),
+        "check": np.add.reduceat(words, starts).view(np.int64),
         "size": sizes.astype(np.int32),
         "low_bits": (all_bits ^ high_bits).view(np.int64),
         "high_bits": high_bits.view(np.int64),
-        "prefix": to_lists((prefixes >> 32).astype(np.int32), n_prefix),
-        "n_rare": run_sums(counts[prefixes & (len(counts) - 1)] <= list_rows, n_prefix, np.int32),
+        "prefix": to_blobs((prefixes >> 7 & 0x7FFFFFFF).astype(np.int32), n_prefix),
+        "n_rare": np.add.reduceat(is_rare, offsets_of(n_prefix)[:-1], dtype=np.int32),
     }
     return pa.record_batch(fields)
 
 
+def _lines(docs: pa.RecordBatch) -> pa.RecordBatch:
+    lines = pc.split_pattern(docs["text"], "\n")
+    n_lines = lines.value_lengths().to_numpy()
+    columns = [docs["document"].take(owners_of(n_lines)), ranges(0, n_lines).astype(np.int32), lines.flatten()]
+    return pa.record_batch(columns, ["document", "line", "text"])
+
+
 def _extra(sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
     return threshold.least_overlap(sizes) // _WORDS_PER_EXTRA
 
@@ -94,11 +98,11 @@ def _word_sets(docs: DataFrame, threshold: Threshold, counter_bits: int, list_ro
     """The outline of each distinct set of words, at the first ``document`` and ``line`` that has it. Ids rise."""
     mask = (1 << counter_bits) - 1
     counts = count_slots(docs, mask + 1, lambda texts: [(word_hashes(texts)[0] & mask).view(np.int64)])
-    counts = docs.sparkSession.sparkContext.broadcast(counts)
+    classes = docs.sparkSession.sparkContext.broadcast(_frequency_class(counts))
 
     def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches):
-            yield _outlines(chunk, counts.value, threshold, list_rows)
+        for lines in row_chunks(map(_lines, row_chunks(batches)), _SORTED_BYTES):
+            yield _outlines(lines, classes.value, threshold, list_rows)
 
     texts = docs.select(document_key(), whole_text().alias("text"))
     outlined = texts.mapInArrow(outline, f"document {texts.schema['document'].dataType.simpleString()}, {_OUTLINE}")
@@ -110,7 +114,8 @@ def _word_sets(docs: DataFrame, threshold: Threshold, counter_bits: int, list_ro
 
 def _postings(sets: DataFrame, asks: bool, answers: bool) -> DataFrame:
     """A row per prefix word. A posting that ``asks`` looks for earlier matches among those that answer."""
-    exploded = sets.select("*", F.posexplode("prefix").alias("position", "word"))
+    exploded = sets.selectExpr("*", "posexplode(regexp_extract_all(hex(prefix), '.{8}', 0)) AS (position, digits)")
+    exploded = exploded.withColumn("word", F.conv("digits", 16, 10).cast("int"))
     roles = F.lit(asks).alias("asks"), F.lit(answers).alias("answers"), F.expr("position >= n_rare AS is_common")
     return exploded.select("word", "size", "id", "position", "low_bits", "high_bits", *roles)
 
@@ -148,32 +153,46 @@ def _single_parcels(postings: DataFrame, n_shards: int) -> DataFrame:
     return postings.selectExpr(f"int(pmod(list, {n_shards})) AS shard", parcel)
 
 
-def _rare_parcels(sets: DataFrame, n_shards: int) -> DataFrame:
-    """The postings of rare words, asking and answering. They are nearly all, and travel many to a parcel."""
+def _rare_parcels(sets: DataFrame, n_shards: int, asking: DataFrame | None) -> DataFrame:
+    """The postings of rare words, which are nearly all, many to a parcel.
+
+    They only answer, and only about the words of ``asking``, if that is given. Otherwise they all ask as well.
+    """
+    flags, screen = 0b11, None
+    if asking is not None:
+        words = asking.select((F.col("word") * _SPREAD).alias("word"))
+        flags, screen = 0b10, sets.sparkSession.sparkContext.broadcast(hash_screen(words, "word"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes, n_rare, low, high = (column.to_numpy() for column in batch.columns[:-1])
-            prefixes, n_prefix = from_lists(batch["prefix"])
-            lists = prefixes[ranges(offsets_of(n_prefix)[:-1], n_rare)].astype(np.int64)
-            by_shard = np.sort(lists % n_shards << 32 | np.arange(len(lists)))
-            (shards, n_postings), order = np.unique(by_shard >> 32, return_counts=True), by_shard & 0xFFFFFFFF
-            own, details = owners_of(n_rare)[order], ranges(0, n_rare)[order] << len(_FLAGS) | 0b11
-            postings = np.column_stack([(lists[order] << 32) + sizes[own], ids[own], details, low[own], high[own]])
-            buffers = offsets_of(8 * _POSTING_LONGS * n_postings).astype(np.int32), postings.astype(">i8")
-            parcels = pa.Array.from_buffers(pa.binary(), len(shards), [None, *map(pa.py_buffer, buffers)])
+            prefixes, n_prefix = from_blobs(batch["prefix"], np.int32)
+            own, positions = owners_of(n_rare), ranges(0, n_rare)
+            lists = prefixes.astype(np.int64)[offsets_of(n_prefix)[own] + positions]
+            sent = np.flatnonzero(passes(screen.value, lists * _SPREAD)) if screen else np.arange(len(lists))
+            by_shard = np.sort(lists[sent] % n_shards << 32 | sent)
+            (shards, n_postings), sent = np.unique(by_shard >> 32, return_counts=True), by_shard & 0xFFFFFFFF
+            own, details = own[sent], positions[sent] << len(_FLAGS) | flags
+            postings = np.column_stack([(lists[sent] << 32) + sizes[own], ids[own], details, low[own], high[own]])
+            parcels = to_blobs(postings.ravel(), _POSTING_LONGS * n_postings)
             yield pa.record_batch({"shard": shards.astype(np.int32), "postings": parcels})
 
     outlines = sets.select("id", "size", "n_rare", "low_bits", "high_bits", "prefix")
     return outlines.mapInArrow(pack, "shard int, postings binary")
 
 
+def _in_list_order(parcels: pa.Table) -> np.ndarray:
+    """The columns of the postings by list and size, the earliest first, so that a line's lists offer it the same."""
+    postings = from_blobs(parcels["postings"], np.int64)[0].astype(np.int64).reshape(-1, _POSTING_LONGS)
+    by_key, by_id, key_ranks = np.argsort(postings[:, 0]), np.argsort(postings[:, 1]), np.empty(len(postings), np.int64)
+    key_ranks[by_key] = np.cumsum(firsts(postings[by_key, 0]))
+    order = by_id[np.sort(key_ranks[by_id] << 32 | np.arange(len(postings))) & 0xFFFFFFFF]
+    return postings.take(order, axis=0).T.copy()
+
+
 def _scan(parcels: pa.Table, threshold: Threshold, quota: int) -> Iterator[pa.RecordBatch]:
     """For each asking posting, up to ``quota`` earlier ones that pass all filters; then a null if more may follow."""
-    postings = np.frombuffer(b"".join(parcels["postings"].to_pylist()), ">i8").reshape(-1, _POSTING_LONGS)
-    # By list and size, and then the earliest first, so that the lists of a line's words offer it the same candidates.
-    columns = postings.T.astype(np.int64, order="C")
-    keys, ids, details, low, high = columns.take(np.lexsort(columns[1::-1]), axis=1)
+    keys, ids, details, low, high = _in_list_order(parcels)
     sizes, positions, low, high = keys & 0xFFFFFFFF, details >> len(_FLAGS), low.view(np.uint64), high.view(np.uint64)
     asks, answers, is_cut = (details >> bit & 1 > 0 for bit in range(len(_FLAGS)))
     asking, answering = np.flatnonzero(asks), np.flatnonzero(answers)
@@ -184,13 +203,18 @@ def _scan(parcels: pa.Table, threshold: Threshold, quota: int) -> Iterator[pa.Re
     largest = threshold.largest_match(sizes[asking], reach[asking]).clip(0, 2**31)
     lists = keys[asking] - sizes[asking]
     cursors, ends = np.searchsorted(keys[answering], [lists + smallest, lists + largest + 1])
+    most_unlike = np.minimum(sizes[asking] * threshold.whole // threshold.part - sizes[asking], 64).astype(np.uint8)
+    asking_low, answering_low = low[asking], low[answering]
 
     n_found, stride = np.zeros(len(asking), np.int64), 8
     while len(active := np.flatnonzero((cursors < ends) & (n_found <= quota))):
         n_next = np.minimum(ends[active] - cursors[active], stride)
         for part in slices_by_weight(n_next, _PAIRS_AT_ONCE):
-            askers = np.repeat(active[part], n_next[part])
-            one, other = asking[askers], answering[ranges(cursors[active[part]], n_next[part])]
+            askers, answerers = np.repeat(active[part], n_next[part]), ranges(cursors[active[part]], n_next[part])
+            # Half of the bitmap already rules out nearly every pair.
+            near = np.bitwise_count(asking_low[askers] ^ answering_low[answerers]) <= most_unlike[askers]
+            askers = askers[near]
+            one, other = asking[askers], answering[answerers[near]]
             unlike = np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other])
             most_shared = np.minimum((sizes[one] + sizes[other] - unlike) // 2, reach[other])
             passing = threshold.is_met(most_shared, sizes[one], sizes[other]) & (ids[other] < ids[one])
@@ -211,17 +235,15 @@ def _candidates(
     sets: DataFrame, unsettled: DataFrame | None, threshold: Threshold, quota: int, list_rows: int
 ) -> DataFrame:
     """Pairs of ``id`` and earlier ``partner``, for the unsettled sets or else all. A null partner promises more."""
-    if unsettled is None:
-        n_postings = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
-        postings = _postings(sets.where("n_rare < size(prefix)"), asks=True, answers=True).where("is_common")
-    else:
+    n_postings = sets.agg(F.sum(F.col("size") * threshold.distance + 1)).first()[0] or 0
+    n_shards = max(shuffle_partitions(sets.sparkSession), int(n_postings / (_LISTS_PER_SHARD * list_rows)))
+    asking = None
+    postings = _postings(sets.where("4 * n_rare < length(prefix)"), unsettled is None, answers=True).where("is_common")
+    if unsettled is not None:
         asking = freeze(_postings(sets.join(unsettled, "id", "left_semi"), asks=True, answers=False))
-        postings = freeze(asking.union(screened(_postings(sets, asks=False, answers=True), asking, "word")))
-        n_postings = postings.count()
-    n_shards = max(shuffle_partitions(sets.sparkSession), n_postings // (_LISTS_PER_SHARD * list_rows))
-    parcels = _single_parcels(_split_long_lists(postings, quota, list_rows), n_shards)
-    if unsettled is None:
-        parcels = parcels.union(_rare_parcels(sets, n_shards))
+        postings = asking.union(postings)
+    parcels = _single_parcels(_split_long_lists(freeze(postings), quota, list_rows), n_shards)
+    parcels = parcels.union(_rare_parcels(sets, n_shards, asking))
     pairs = parcels.groupBy("shard").applyInArrow(
         lambda shard: pa.Table.from_batches(_scan(shard, threshold, quota)), "id long, partner long, needed long"
     )
