@@ -1,8 +1,9 @@
 """A language model that mixes bit predictors, as the PAQ compressors do (Mahoney, "Adaptive weighing of context
 models for lossless data compression", 2005).
 
-A text is read as its words, each followed by one space, and then an end byte. Every bit of that is predicted in
-three steps:
+A text is read as its words, each followed by one space, and one more space for its end. Its bytes are spelled in
+nibbles by a prefix code in which common bytes are short, which saves over a third of the work. Every bit of that is
+predicted in three steps:
 
 1. Each of several contexts is hashed to a slot, whose counts give the log odds of the bit.
 2. A logistic mixer adds these up, with a set of weights that is gated by the place in the word.
@@ -14,7 +15,9 @@ and start afresh for the next. So a score depends only on the model and the text
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 from math import log10
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +26,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import offsets_of
+from tenantferry.llm.arrays import offsets_of, owners_of, ranges
 from tenantferry.llm.counters import count_slots
 from tenantferry.llm.tables import whole_text
 from tenantferry.llm.words import in_words, lowered_bytes, text_chunks
 
-_SPACE, _END = 0x20, 0x0A
+# The code of the bytes of words, the most common first. The nibble 0 is the space, and is part of no other code.
+_DIGITS = range(1, 16)
+_CODES = [*product(range(1, 13)), *product((13, 14), _DIGITS), *product([15], _DIGITS, _DIGITS)]
+_NO_NIBBLE = 0xFF
 _N_CONTEXTS = 4
 _N_GATES = 12
 # Log odds are stored in a byte, in units of one over this.
@@ -38,35 +44,52 @@ _MAP_REACH = 16
 _MAP_SHARE = 0.25
 # What the map has learnt from other texts weighs at most this many bits in a bin.
 _MAP_MEMORY = 2048
-# The mixer and the map are updated after each stretch of this many bytes.
-_STRETCH = 256
+# The mixer and the map are updated after each stretch of this many nibbles. Deep into a text they have little left to
+# learn, so a step takes one more stretch for every so many that have been read.
+_STRETCH, _STRETCHES_PER_WIDENING = 256, 8
 _LEARNING_RATE, _MAX_STEP = 2e-3, 0.1
-_TEXTS_AT_ONCE = 24
-_COUNTING_BYTES, _SCORING_BYTES = 1 << 17, 1 << 20
+_STRETCHES_AT_ONCE = 48
+_COUNTING_BYTES, _SCORING_BYTES = 1 << 17, 1 << 19
 _WARM_UP_TEXT_BYTES = 1 << 14
 _ODD = np.uint32(0x9E3779B1)
 
 
 class _Spelling(NamedTuple):
-    """Texts as the model reads them, end to end. Each is padded with end bytes to a whole number of stretches."""
+    """Texts as the model reads them, end to end. Each is padded with spaces to a whole number of stretches."""
 
-    data: np.ndarray
+    nibbles: np.ndarray
     is_text: np.ndarray
     n_bytes: np.ndarray
+    n_padding: np.ndarray
     n_stretches: np.ndarray
 
 
-def _spelled(texts: pa.Array) -> _Spelling:
+def _prefix_code(sample: pa.Array) -> np.ndarray:
+    """For each byte, its nibbles as the bytes of an integer. The bytes that are common in ``sample`` get few."""
+    every_byte = np.arange(256, dtype=np.uint8)
+    counts = np.bincount(lowered_bytes(pa.array([ascii_lowercase, *sample.to_pylist()]))[0], minlength=256)
+    code = np.full((256, 4), _NO_NIBBLE, np.uint8)
+    code[:, 0] = 0
+    for byte, nibbles in zip(sorted(every_byte[in_words(every_byte)], key=lambda byte: -counts[byte]), _CODES):
+        code[byte, : len(nibbles)] = nibbles
+    return code.view(np.uint32).ravel()
+
+
+def _spelled(texts: pa.Array, code: np.ndarray) -> _Spelling:
     data, offsets = lowered_bytes(texts)
-    in_word = in_words(data)
-    kept = in_word | np.roll(in_word, 1)
-    n_bytes = np.add.reduceat(kept, offsets[:-1], dtype=np.int64) + 1
-    # At least three bytes of padding follow the end, so no context reaches back into the text before.
-    n_stretches = (n_bytes + 2) // _STRETCH + 1
-    runs = np.column_stack([n_bytes - 1, np.ones_like(n_bytes), n_stretches * _STRETCH - n_bytes]).ravel()
-    padded = np.full(n_stretches.sum() * _STRETCH, _END, np.uint8)
-    padded[np.repeat(np.tile([True, False, False], len(texts)), runs)] = np.where(in_word, data, _SPACE)[kept]
-    return _Spelling(padded, np.repeat(np.tile([True, True, False], len(texts)), runs), n_bytes, n_stretches)
+    in_word, coded = in_words(data), code.take(data).view(np.uint8).reshape(-1, 4)
+    surplus_spaces = np.flatnonzero(~(in_word | np.roll(in_word, 1)))
+    coded[surplus_spaces] = _NO_NIBBLE
+    used = np.flatnonzero(coded != _NO_NIBBLE)
+    n_bytes = np.diff(offsets - np.searchsorted(surplus_spaces, offsets)) + 1
+    n_nibbles = np.diff(np.searchsorted(used, 4 * offsets)) + 1
+    # At least five spaces of padding follow the end, so no context reaches back into the text before.
+    n_stretches = (n_nibbles + 4) // _STRETCH + 1
+    n_padding = n_stretches * _STRETCH - n_nibbles
+    runs = np.column_stack([n_nibbles - 1, np.ones_like(n_nibbles), n_padding]).ravel()
+    padded = np.zeros(n_stretches.sum() * _STRETCH, np.uint8)
+    padded[np.repeat(np.tile([True, False, False], len(texts)), runs)] = coded.take(used)
+    return _Spelling(padded, np.repeat(np.tile([True, True, False], len(texts)), runs), n_bytes, n_padding, n_stretches)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
@@ -76,37 +99,35 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _contexts(data: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each byte's contexts (the last two bytes, the last four, its word so far, that and the last word) and gate."""
-    before = np.concatenate([np.full(4, _END, np.uint8), data])
-    last_four = np.ndarray(len(data), "<u4", before, strides=1).copy()
-    starts = np.flatnonzero(~in_words(before[3:-1]))
-    lengths = np.diff(starts, append=len(data))
-    place = np.arange(len(data), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
-    # A word's hash is the sum of the hashes of its bytes in their places, and so a difference of running sums.
-    running = np.cumsum(_scrambled(place << 8 | last_four >> 24), dtype=np.uint32)
-    word = running - np.repeat(running[starts], lengths)
-    word_pair = word + np.repeat(_scrambled(word[starts - 1]), lengths)
-    return [last_four >> 16, _scrambled(last_four), word, word_pair], np.minimum(place, _N_GATES - 1).astype(np.uint8)
-
-
-def _cells(data: np.ndarray, contexts: list[np.ndarray], slot_bits: int) -> Iterator[np.ndarray]:
-    """For each context and each half of a byte: the cell of that half's value, among the 16 of its slot."""
-    high, low = (data >> 4).astype(np.uint32), (data & 15).astype(np.uint32)
-    after_high = _scrambled(high + 1)
-    for number, context in enumerate(contexts):
-        for hashed, half in ((context, high), (context + after_high, low)):
-            cells = (hashed * _ODD) >> (32 - slot_bits)
-            cells += number << slot_bits
-            cells <<= 4
-            cells |= half
-            yield cells
-
-
-def _seen_cells(texts: pa.Array, slot_bits: int) -> Iterator[np.ndarray]:
+def _cells(nibbles: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each context and nibble, the cell of the nibble's value among the 16 of its slot; and each nibble's gate.
+
+    The contexts are the last three nibbles, the last six, the word so far, and that together with the word before.
+    """
+    before = np.concatenate([np.zeros(8, np.uint8), nibbles])
+    fours = np.ndarray(len(nibbles) + 4, "<u4", before, strides=1).copy()
+    last_four, four_before = fours[4:], fours[:-4]
+    starts = np.flatnonzero(before[7:-1] == 0)
+    word_number = np.cumsum(before[7:-1] == 0) - 1
+    place = np.arange(len(nibbles), dtype=np.uint32) - starts.astype(np.uint32).take(word_number)
+    # A word's hash is the sum of the hashes of its nibbles in their places, and so a difference of running sums.
+    running = np.cumsum(_scrambled(place << 4 | last_four >> 24), dtype=np.uint32)
+    word = running - running[starts].take(word_number)
+    word_pair = word + _scrambled(word[starts - 1]).take(word_number)
+
+    cells = np.stack([last_four >> 8, _scrambled(last_four | four_before >> 16 << 4), word, word_pair])
+    cells *= _ODD
+    cells >>= 32 - slot_bits
+    cells += np.arange(_N_CONTEXTS, dtype=np.uint32)[:, None] << slot_bits
+    cells <<= 4
+    cells |= nibbles.astype(np.uint32)
+    return cells, np.minimum(place, _N_GATES - 1)
+
+
+def _seen_cells(texts: pa.Array, code: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
     for chunk in text_chunks([texts], _COUNTING_BYTES, overhead=_STRETCH):
-        data, is_text, _, _ = _spelled(chunk)
-        yield from _cells(data[is_text], [context[is_text] for context in _contexts(data)[0]], slot_bits)
+        text = _spelled(chunk, code)
+        yield from (cells[text.is_text] for cells in _cells(text.nibbles, slot_bits)[0])
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
@@ -137,60 +158,61 @@ class _Learner(NamedTuple):
     @classmethod
     def untaught(cls) -> "_Learner":
         chances = 1 / (1 + np.exp(-np.arange(-_MAP_REACH, _MAP_REACH + 1, dtype=np.float32) / 2))
-        return cls(np.full((1, _N_GATES, _N_CONTEXTS), 0.3, np.float32), np.tile(32 * chances, (1, 8, 1)))
-
-    def read(self, texts: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """Predict a stretch of each of ``texts``, then learn from it. Gives the bits that each stretch cost."""
-        inputs = odds.view(np.int8).reshape(_N_CONTEXTS, 2, -1, 4).swapaxes(2, 3).astype(np.float32, order="C")
-        inputs = inputs.reshape(_N_CONTEXTS, 8, -1)
-        gates = (gates + _N_GATES * np.arange(len(texts))[:, None]).ravel()
-        gated = (self.weights[texts].reshape(-1, _N_CONTEXTS).T / _ODDS_SCALE).take(gates, axis=1)
+        return cls(np.full((1, _N_GATES, _N_CONTEXTS), 0.3, np.float32), np.tile(32 * chances, (1, 4, 1)))
+
+    def read(self, texts: np.ndarray, n_stretches: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """Predict some stretches of each of ``texts``, then learn from them. Gives the bits that they cost each."""
+        owners = owners_of(n_stretches)
+        inputs = odds.view(np.int8).reshape(_N_CONTEXTS, -1, 4).swapaxes(1, 2).astype(np.float32, order="C")
+        gates = (gates + _N_GATES * owners[:, None]).ravel()
+        gated = (self.weights[texts].reshape(-1, _N_CONTEXTS) / _ODDS_SCALE).take(gates, axis=0).T.copy()
         mixed = np.einsum("cbn,cn->bn", inputs, gated).clip(-_MAP_REACH / 2, _MAP_REACH / 2)
-        chances = 1 / (1 + np.exp(-mixed))
+        errors = 1 / (1 + np.exp(mixed))
 
         outcomes = self.outcomes[texts]
-        even_bins = np.arange(_MAP_REACH, outcomes.size, 2 * _MAP_REACH + 1, dtype=np.float32).reshape(-1, 8).T
-        bins = (np.rint(2 * mixed).reshape(8, len(texts), -1) + even_bins[:, :, None]).astype(np.intp)
-        refined = (_MAP_SHARE * outcomes / (outcomes + outcomes[:, :, ::-1])).take(bins)
-        refined += (1 - _MAP_SHARE) * chances.reshape(bins.shape)
+        even_bins = np.arange(_MAP_REACH, outcomes.size, 2 * _MAP_REACH + 1, dtype=np.float32).reshape(-1, 4)
+        bins = (np.rint(2 * mixed).reshape(4, -1, _STRETCH) + even_bins[owners].T[:, :, None]).astype(np.intp)
+        refined = (1 - _MAP_SHARE + _MAP_SHARE * outcomes / (outcomes + outcomes[:, :, ::-1])).take(bins)
+        refined -= (1 - _MAP_SHARE) * errors.reshape(bins.shape)
 
         self.outcomes[texts] += np.bincount(bins.ravel(), minlength=outcomes.size).reshape(outcomes.shape)
-        slopes = np.einsum("cbn,bn->cn", inputs, 1 - chances)
-        by_gate = np.stack([np.bincount(gates, slope, len(texts) * _N_GATES) for slope in slopes], axis=1)
-        steps = (_LEARNING_RATE / _ODDS_SCALE * by_gate).clip(-_MAX_STEP, _MAX_STEP)
-        self.weights[texts] += steps.reshape(len(texts), _N_GATES, -1)
-        return -np.log2(refined).sum(axis=2).sum(axis=0, dtype=np.float64)
-
-
-def _read_texts(text: _Spelling, n_stretches: np.ndarray, table: np.ndarray, learner: _Learner) -> np.ndarray:
-    """The bits that each text costs with its padding. The texts advance side by side, a stretch at a time."""
-    slot_bits = (len(table) // (16 * _N_CONTEXTS)).bit_length() - 1
-    contexts, gates = _contexts(text.data)
-    odds = np.empty((2 * _N_CONTEXTS, len(text.data)), np.uint32)
-    for row, cells in zip(odds, _cells(text.data, contexts, slot_bits)):
-        table.take(cells, out=row, mode="clip")
+        slopes = np.einsum("cbn,bn->cn", inputs, errors)
+        by_gate = np.array([np.bincount(gates, slope, len(texts) * _N_GATES) for slope in slopes]).T
+        steps = by_gate.reshape(len(texts), _N_GATES, -1) * (_LEARNING_RATE / _ODDS_SCALE / n_stretches)[:, None, None]
+        self.weights[texts] += steps.clip(-_MAX_STEP, _MAX_STEP)
+        return -np.bincount(owners, np.log2(refined.prod(axis=0)).sum(axis=1))
+
+
+def _read_texts(
+    text: _Spelling, n_stretches: np.ndarray, table: np.ndarray, learner: _Learner, widest: int = _STRETCHES_AT_ONCE
+) -> np.ndarray:
+    """The bits that each text costs with its padding. The texts advance side by side, ``widest`` stretches at most."""
+    cells, gates = _cells(text.nibbles, slot_bits=(len(table) // (16 * _N_CONTEXTS)).bit_length() - 1)
+    odds = np.stack([table.take(of_context) for of_context in cells])
     # Padding gets even odds, so it teaches nothing and costs exactly a bit for each of its bits.
     odds *= text.is_text.astype(np.uint32)
     odds, gates = odds.reshape(len(odds), -1, _STRETCH), gates.reshape(-1, _STRETCH)
-    bits, first_stretches = np.zeros(len(n_stretches)), offsets_of(n_stretches)
-    for step in range(n_stretches.max()):
-        unfinished = np.flatnonzero(n_stretches > step)
-        for start in range(0, len(unfinished), _TEXTS_AT_ONCE):
-            texts = unfinished[start : start + _TEXTS_AT_ONCE]
-            stretches = first_stretches[texts] + step
-            bits[texts] += learner.read(texts, odds.take(stretches, axis=1), gates[stretches])
+    bits, first_stretches, n_read = np.zeros(len(n_stretches)), offsets_of(n_stretches), 0
+    while len(unfinished := np.flatnonzero(n_stretches > n_read)):
+        width = min(1 + n_read // _STRETCHES_PER_WIDENING, widest)
+        for start in range(0, len(unfinished), _STRETCHES_AT_ONCE // width):
+            texts = unfinished[start : start + _STRETCHES_AT_ONCE // width]
+            n_next = np.minimum(n_stretches[texts] - n_read, width)
+            stretches = ranges(first_stretches[texts] + n_read, n_next)
+            bits[texts] += learner.read(texts, n_next, odds.take(stretches, axis=1), gates[stretches])
+        n_read += width
     return bits
 
 
-def _warmed_up(counts: np.ndarray, sample: pa.Array, slot_bits: int) -> _Learner:
+def _warmed_up(counts: np.ndarray, sample: pa.Array, code: np.ndarray, slot_bits: int) -> _Learner:
     """The learner after reading ``sample`` as one text, predicted by slots from which the sample is left out."""
     learner = _Learner.untaught()
     if len(sample):
-        cells, own = np.unique(np.concatenate([*_seen_cells(sample, slot_bits)]), return_counts=True)
+        cells, own = np.unique(np.concatenate([*_seen_cells(sample, code, slot_bits)]), return_counts=True)
         complete = counts[cells]
         counts[cells] = np.maximum(complete - own, 0)
-        text = _spelled(sample)
-        _read_texts(text, text.n_stretches.sum(keepdims=True), _log_odds(counts), learner)
+        text = _spelled(sample, code)
+        _read_texts(text, text.n_stretches.sum(keepdims=True), _log_odds(counts), learner, widest=1)
         counts[cells] = complete
     evidence = learner.outcomes + learner.outcomes[:, :, ::-1]
     return _Learner(learner.weights, learner.outcomes * np.minimum(1, _MAP_MEMORY / evidence))
@@ -198,7 +220,7 @@ def _warmed_up(counts: np.ndarray, sample: pa.Array, slot_bits: int) -> _Learner
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The broadcast slots of a trained model, and the state from which its mixer and map start on each text."""
+    """A trained model, broadcast: its code, its slots, and the state in which its mixer and map begin each text."""
 
     parameters: Broadcast
 
@@ -207,23 +229,25 @@ class ContextMixingModel:
         """Count the contexts of every byte of every ``text`` in ``docs``. Null is empty, and repeats count again.
 
         Each context has ``2 ** slot_bits`` slots, which makes a model of ``256 << slot_bits`` bytes whatever the
-        corpus. The mixer's starting weights are fitted on at most ``warm_up_texts`` texts of up to 16 kB, chosen by
-        their hash. Without any text, the model gives every bit even odds.
+        corpus. The code and the mixer's starting weights are fitted on at most ``warm_up_texts`` texts of up to
+        16 kB, chosen by their hash. Without any text, the model gives every bit even odds.
         """
         if not 4 <= slot_bits <= 22:
             raise ValueError("slot_bits must be between 4 and 22")
         texts = docs.select(whole_text().alias("text"))
-        counts = count_slots(texts, 16 * _N_CONTEXTS << slot_bits, lambda chunk: _seen_cells(chunk, slot_bits))
         one_in = max(8, texts.count() // (2 * warm_up_texts + 1))
         drawn = texts.where((F.xxhash64("text") % one_in == 0) & (F.octet_length("text") <= _WARM_UP_TEXT_BYTES))
-        sample = drawn.distinct().orderBy(F.xxhash64("text")).limit(warm_up_texts).toArrow()["text"].combine_chunks()
-        learner = _warmed_up(counts, sample, slot_bits)
-        return cls(docs.sparkSession.sparkContext.broadcast((_log_odds(counts), *learner)))
+        drawn = drawn.distinct().orderBy(F.xxhash64("text")).limit(warm_up_texts)
+        sample = pa.array([row.text for row in drawn.collect()], pa.string())
+        code = _prefix_code(sample)
+        counts = count_slots(texts, 16 * _N_CONTEXTS << slot_bits, lambda chunk: _seen_cells(chunk, code, slot_bits))
+        learner = _warmed_up(counts, sample, code, slot_bits)
+        return cls(docs.sparkSession.sparkContext.broadcast((code, _log_odds(counts), *learner)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of the whole ``text``, with ``n_bytes`` and ``bits_per_byte``.
 
-        A null or empty text is its end byte alone. Nothing is shuffled: repeated rows stay repeated and score alike,
+        A null or empty text is its end alone. Nothing is shuffled: repeated rows stay repeated and score alike,
         other columns pass through, and those with the name of a result are replaced. A task needs about a hundred
         bytes of memory for each byte of its longest text.
         """
@@ -232,10 +256,10 @@ class ContextMixingModel:
         @F.arrow_udf("bits double, n_bytes long")
         def cost(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for chunk in text_chunks(batches, _SCORING_BYTES, overhead=_STRETCH):
-                table, *start = parameters.value
-                text, learner = _spelled(chunk), _Learner(*(np.repeat(state, len(chunk), axis=0) for state in start))
-                padding = text.n_stretches * _STRETCH - text.n_bytes
-                bits = _read_texts(text, text.n_stretches, table, learner) - 8 * padding
+                code, table, *start = parameters.value
+                text = _spelled(chunk, code)
+                learner = _Learner(*(np.repeat(state, len(chunk), axis=0) for state in start))
+                bits = _read_texts(text, text.n_stretches, table, learner) - 4 * text.n_padding
                 yield pa.StructArray.from_arrays([bits, text.n_bytes], ["bits", "n_bytes"])
 
         result = cost("text")

@@ -65,19 +65,27 @@ def test_a_score_depends_only_on_the_training_texts_and_the_text(spark):
     assert together[-2] == pytest.approx(together[300], rel=1e-5)
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one():
-    counts = np.zeros(16 * context_mixing._N_CONTEXTS << 12, np.float32)
-    for cells in context_mixing._seen_cells(pa.array(TEXTS[:50]), 12):
+def test_the_probabilities_of_all_next_nibbles_add_up_to_one():
+    sample, counts = pa.array(TEXTS[:5]), np.zeros(16 * context_mixing._N_CONTEXTS << 12, np.float32)
+    code = context_mixing._prefix_code(sample)
+    for cells in context_mixing._seen_cells(pa.array(TEXTS[:50]), code, 12):
         np.add.at(counts, cells, 1)
-    start, table = context_mixing._warmed_up(counts, pa.array(TEXTS[:5]), 12), context_mixing._log_odds(counts)
+    start, table = context_mixing._warmed_up(counts, sample, code, 12), context_mixing._log_odds(counts)
 
-    def bits(n_bytes: int, last: int) -> float:
-        text = context_mixing._spelled(pa.array([TEXTS[-1][:700]]))
-        text.data[600], text.is_text[n_bytes:] = last, False
+    def bits(n_nibbles: int, last: int) -> float:
+        text = context_mixing._spelled(pa.array([TEXTS[-1][:4000]]), code)
+        text.nibbles[3500], text.is_text[n_nibbles:] = last, False
         return context_mixing._read_texts(text, text.n_stretches, table, type(start)(*map(np.copy, start)))[0]
 
-    # The byte takes the place of one of padding, which costs eight bits.
-    assert sum(2 ** (bits(600, 0) - 8 - bits(601, byte)) for byte in range(256)) == pytest.approx(1, abs=1e-3)
+    # The nibble takes the place of one of padding, which costs four bits.
+    assert sum(2 ** (bits(3500, 0) - 4 - bits(3501, nibble)) for nibble in range(16)) == pytest.approx(1, abs=1e-3)
+
+
+def test_no_code_of_a_byte_begins_another():
+    code = context_mixing._prefix_code(pa.array(TEXTS[:5]))
+    spellings = sorted({entry.tobytes().rstrip(b"\xff") for entry in code})
+    assert len(spellings) == 256 - len("\t\n\v\f\r")
+    assert not any(longer.startswith(shorter) for shorter, longer in zip(spellings, spellings[1:]))
 
 
 def test_counters_add_up_over_tasks_and_levels(spark, monkeypatch):
@@ -87,8 +95,9 @@ def test_counters_add_up_over_tasks_and_levels(spark, monkeypatch):
     assert (counts[7], counts[40_000], counts.sum(), len(counts)) == (70_000, 3, 70_003, 50_000)
 
 
-@pytest.mark.parametrize("rows", [[], [(3, "held out")]])
+@pytest.mark.parametrize("rows", [[], [(3, "abc def")]])
 def test_nothing_to_learn_from(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    expected = [(3, True, 3, 0, 0, 0.0, pytest.approx(-80 * math.log10(2)), pytest.approx(8))] * len(rows)
+    # Six letters that take a nibble each, and three spaces, all at even odds.
+    expected = [(3, True, 3, 0, 0, 0.0, pytest.approx(-36 * math.log10(2)), pytest.approx(4))] * len(rows)
     assert [tuple(row) for row in language_model_scores(spark, str(tmp_path)).collect()] == expected
