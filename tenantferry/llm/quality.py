@@ -1,6 +1,6 @@
 """A quality filter: a document is kept unless it perplexes a model of trusted text more than trusted text does."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.llm.kneser_ney import KneserNeyModel
@@ -9,7 +9,7 @@ from tenantferry.llm.tables import document_key, settled, unpacked, whole_text
 from tenantferry.operators.joins import adaptive_join, lookup_join
 from tenantferry.sources.scratch import freeze
 
-# Quantiles are exact on a grid of this many steps per power of ten of the perplexity.
+# Quantiles are exact on a grid of this many steps per power of ten, so each is found in a histogram of bounded size.
 _STEPS = 1000
 # A common word said over and over would not perplex an n-gram model, so beyond this many it is scored as unknown.
 _LONGEST_RUN = 2
@@ -33,16 +33,10 @@ def _training_texts(docs: DataFrame, trusted: DataFrame, training_docs: int) ->
 
 def _thresholds(held_out: DataFrame, quantile: float, min_docs: int) -> tuple[DataFrame, int | None]:
     """The quantile of ``step`` as ``limit`` of each ``lang`` that has enough rows, and over all languages."""
-    histogram = freeze(held_out.groupBy("lang", "step").agg(F.count("*").alias("n")))
-
-    def limits(counts: DataFrame, at_least: int) -> DataFrame:
-        language = Window.partitionBy("lang")
-        totals = {"below": F.sum("n").over(language.orderBy("step")), "total": F.sum("n").over(language)}
-        reaching = counts.withColumns(totals).where(f"below >= {quantile} * total AND total >= {at_least}")
-        return reaching.groupBy("lang").agg(F.min("step").alias("limit"))
-
-    pooled = limits(histogram.groupBy("step").agg(F.sum("n").alias("n"), F.max(F.lit("")).alias("lang")), 1).first()
-    return limits(histogram, min_docs), pooled and pooled["limit"]
+    limit = F.expr(f"bigint(percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY step)) AS limit")
+    limits = freeze(held_out.rollup("lang").agg(limit, F.count("*").alias("n"), F.grouping("lang").alias("pooled")))
+    pooled = limits.where("pooled = 1").first()
+    return limits.where(F.col("n") >= min_docs).select("lang", "limit").dropna(), pooled and pooled["limit"]
 
 
 def classify_quality(
