@@ -1,13 +1,14 @@
 """Web archives: writing pages as WARC files, and reading WARC files back however damaged they are.
 
 Tasks stream the files through Arrow's file systems, so a folder may be local, on HDFS, S3 or GCS, but every executor
-must reach it. A task holds one record at a time.
+must reach it. A task holds one record at a time, and a large file is shared between tasks.
 """
 
 import io
 import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenantferry.llm.tables import settled, whole_text
-from tenantferry.llm.warc_format import Gap, Record, record_bytes, salvage, sha1_label
+from tenantferry.llm.warc_format import Gap, Piece, Record, cut, readable_span, record_bytes, salvage, sha1_label
 from tenantferry.operators.joins import lookup_join
 from tenantferry.sources.files import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 << 20
+_SPAN = "file string, start long, first long, last long"
 _ENTRY = pa.schema(
     {
         "file": pa.string(),
@@ -145,25 +147,68 @@ def _entry(file: str, item: Record | Gap) -> dict:
     }
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+def _opened(file: str) -> BinaryIO:
+    file_system, location = FileSystem.from_uri(file)
+    return io.BufferedReader(file_system.open_input_file(location), 1 << 20)
+
+
+def _as_tasks(spark: SparkSession, rows: list[tuple], *offsets: str) -> DataFrame:
+    """Rows of a ``file`` and some offsets in it, each in a partition of its own."""
+    schema = pa.schema({"task": pa.int32(), "file": pa.string()} | dict.fromkeys(offsets, pa.int64()))
+    table = pa.Table.from_pylist([dict(zip(schema.names, (task, *row))) for task, row in enumerate(rows)], schema)
+    return spark.createDataFrame(table).repartitionById(max(1, len(rows)), "task").drop("task")
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def _pieces(spark: SparkSession, path: str, max_record_bytes: int, split_bytes: int) -> DataFrame:
+    """Each ``file`` at ``path`` with the fields of each of its pieces. Only two offsets a piece are collected."""
+
+    def scout(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, start, stop in _rows(batches):
+            with _opened(file) as stream:
+                span = readable_span(stream, max_record_bytes, start, stop)
+            yield pa.record_batch({"file": [file], "start": [start], "first": [span.start], "last": [span.stop]})
+
+    sizes = dict(spark.read.format("binaryFile").load(path).select(F.input_file_name(), "length").collect())
+    spans = {file: {} for file in sizes}
+    while True:
+        cuts = {file: cut(size, split_bytes, spans[file]) for file, size in sorted(sizes.items())}
+        unscouted = [(file, part.start, part.stop) for file, (_, parts) in cuts.items() for part in parts]
+        if not unscouted:
+            break
+        scouted = _as_tasks(spark, unscouted, "start", "stop").mapInArrow(scout, _SPAN)
+        for file, start, first, last in scouted.collect():
+            spans[file][start] = range(first, last)
+    return _as_tasks(spark, [(file, *piece) for file, (pieces, _) in cuts.items() for piece in pieces], *Piece._fields)
+
+
+def read_warc(
+    spark: SparkSession, path: str, max_record_bytes: int = 256 << 20, split_bytes: int = 256 << 20
+) -> DataFrame:
     """A row for each intact record of the archives at ``path``, and for each gap of bytes that was quarantined.
 
     Every row has ``file``, ``start`` and ``end``. A gap has ``damage``, the check that failed, and nothing else; see
     :func:`quarantined`. A record has its type, id, date, url, page ids and payload. A revisit has no ``payload``,
     but the ``payload_bytes`` and ``payload_digest`` of the one it stands for; see :func:`resolve_revisits`.
 
-    Files may be plain or have a gzip member per record, and each is read by one task. Gzip checksums, headers,
-    lengths and digests are checked. A record or member of more than ``max_record_bytes`` is a gap too, which guards
-    against decompression bombs. An empty file or folder gives no rows.
+    Files may be plain or have a gzip member per record. Gzip checksums, headers, lengths and digests are checked. A
+    record or member of more than ``max_record_bytes`` is a gap too, which guards against decompression bombs. An empty
+    file or folder gives no rows.
+
+    A task reads about ``split_bytes``, which does not change the result. A larger file costs a second parallel pass,
+    made first, to find where it can be cut.
     """
-    files = spark.read.format("binaryFile").load(path).inputFiles()
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch["file"].to_pylist()):
-            file_system, location = FileSystem.from_uri(file)
+        for file, *offsets in _rows(batches):
             entries, held = [], 0
-            with file_system.open_input_file(location) as source:
-                for item in salvage(io.BufferedReader(source, 1 << 20), max_record_bytes):
+            with _opened(file) as stream:
+                for item in salvage(stream, max_record_bytes, Piece(*offsets)):
                     entries.append(_entry(file, item))
                     held += 512 + len(entries[-1].get("payload") or b"")
                     if held >= _BATCH_BYTES:
@@ -171,8 +216,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
                         entries, held = [], 0
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
-    names = spark.createDataFrame(pa.table({"file": pa.array(sorted(files), pa.string())}))
-    return names.repartition(max(1, len(files))).mapInArrow(read, from_arrow_schema(_ENTRY))
+    return _pieces(spark, path, max_record_bytes, split_bytes).mapInArrow(read, from_arrow_schema(_ENTRY))
 
 
 def intact(entries: DataFrame) -> DataFrame:

@@ -36,6 +36,14 @@ class Gap(NamedTuple):
     reason: str
 
 
+class Piece(NamedTuple):
+    """One reader's share of an archive: what begins from ``start`` up to ``stop``. A gap open there runs to ``end``."""
+
+    start: int
+    stop: int
+    end: int
+
+
 class _Damage(Exception):
     pass
 
@@ -53,37 +61,84 @@ def record_bytes(fields: Mapping[str, object], block: bytes, compress: bool) ->
     return zlib.compress(record, wbits=_GZIP_WINDOW) if compress else record
 
 
-def salvage(stream: BinaryIO, max_record_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
-    """Every intact record of a seekable archive, and the gaps between them. Together they cover each byte.
+def salvage(
+    stream: BinaryIO, max_record_bytes: int, piece: Piece | None = None, members: bool = True
+) -> Iterator[Record | Gap]:
+    """Every intact record of a seekable archive, or of a piece, and the gaps between them. They cover each byte.
 
     After a failed check the search goes on from the next byte, since a damaged record's length cannot be believed,
     to the next gzip member or version line that passes all checks.
     """
-    size, position, gap = stream.seek(0, io.SEEK_END), 0, None
-    while position < size:
-        stream.seek(position)
-        is_member = members and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        stream.seek(position)
-        try:
-            found = _read_member(stream, max_record_bytes) if is_member else [_read_record(stream, max_record_bytes)]
-        except _Damage as damage:
-            gap = gap or Gap(position, size, str(damage))
-            position = _next_possible_start(stream, position + 1, size)
+    size, gap = stream.seek(0, io.SEEK_END), None
+    start, stop, end = piece or Piece(0, size, size)
+    for position, found, failure in _attempts(stream, max_record_bytes, start, stop, members):
+        if failure:
+            gap = gap or Gap(position, end, failure)
             continue
         if gap:
             yield gap._replace(end=position)
         yield from found
-        position, gap = found[-1].end, None
+        gap = None
     if gap:
         yield gap
 
 
-def _next_possible_start(stream: BinaryIO, position: int, size: int) -> int:
-    for start in range(position, size, _READ_BYTES):
+def readable_span(stream: BinaryIO, max_record_bytes: int, start: int, stop: int) -> range:
+    """From the first to the last byte of the sound records and members that begin from ``start`` up to ``stop``."""
+    span = range(0)
+    for position, found, _ in _attempts(stream, max_record_bytes, start, stop, members=True):
+        if found:
+            span = range(span.start if span else position, found[-1].end)
+    return span
+
+
+def cut(size: int, split_bytes: int, spans: Mapping[int, range]) -> tuple[list[Piece], list[range]]:
+    """Pieces that, read apart, give just what one reader of the whole archive gives; and the bytes yet to be scouted.
+
+    ``spans`` holds each :func:`readable_span` known so far, by where its search started. The pieces are final only
+    once nothing is left to scout. A search that started inside a record may have taken part of its payload for
+    another record. That shows as an overlap with the span before, and it must then start again behind that span.
+    """
+    bounds, unscouted, read_up_to = [], [], 0
+    for border in range(0, size, split_bytes):
+        stop, span = min(size, border + split_bytes), spans.get(border)
+        if read_up_to >= stop:
+            continue
+        if span and span.start < read_up_to:
+            span = spans.get(read_up_to)
+        if span is None and size > split_bytes:
+            unscouted.append(range(max(border, read_up_to), stop))
+            # The second search nearly always ends where the first did, so later borders are checked meanwhile.
+            span = spans.get(border)
+        if read_up_to >= border or span:
+            bounds.append((read_up_to if read_up_to >= border else span.start, stop))
+        read_up_to = max(read_up_to, span.stop) if span else read_up_to
+    ends = [*(start for start, _ in bounds[1:]), size]
+    return [Piece(start, stop, end) for (start, stop), end in zip(bounds, ends)], unscouted
+
+
+def _attempts(
+    stream: BinaryIO, max_bytes: int, position: int, stop: int, members: bool
+) -> Iterator[tuple[int, list[Record | Gap], str | None]]:
+    """Each place before ``stop`` at which reading is tried, with what was found there or the check that failed."""
+    while position < stop:
+        stream.seek(position)
+        is_member = members and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        stream.seek(position)
+        try:
+            found, failure = _read_member(stream, max_bytes) if is_member else [_read_record(stream, max_bytes)], None
+        except _Damage as damage:
+            found, failure = [], str(damage)
+        yield position, found, failure
+        position = found[-1].end if found else _next_possible_start(stream, position + 1, stop)
+
+
+def _next_possible_start(stream: BinaryIO, position: int, stop: int) -> int:
+    for start in range(position, stop, _READ_BYTES):
         stream.seek(start)
         if found := _POSSIBLE_START.search(stream.read(_READ_BYTES + len(_VERSION_LINES[0]))):
             return start + found.start()
-    return size
+    return stop
 
 
 def _read_member(stream: BinaryIO, max_bytes: int) -> list[Record | Gap]:

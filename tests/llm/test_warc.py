@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from tenantferry.llm.queries import archive_round_trip
 from tenantferry.llm.warc import intact, quarantined, read_warc, resolve_revisits, write_warc
-from tenantferry.llm.warc_format import Gap, Record, record_bytes, salvage
+from tenantferry.llm.warc_format import Gap, Piece, Record, cut, readable_span, record_bytes, salvage
 from tests.llm.corpora import prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -36,11 +36,11 @@ def salvaged(archive: bytes, max_record_bytes: int = 10**6) -> list:
 def test_every_untouched_record_is_recovered_and_every_byte_accounted_for(compress, where, n_lost, inserted):
     records = [record(number, compress) for number in range(6)]
     whole = b"".join(records)
-    cut = int(where * len(whole))
-    archive = whole[:cut] + inserted + whole[cut + n_lost :]
+    hit = int(where * len(whole))
+    archive = whole[:hit] + inserted + whole[hit + n_lost :]
     found = salvaged(archive)
     places = pairwise(accumulate(map(len, records), initial=0))
-    untouched = {payload for payload, (start, end) in zip(PAYLOADS, places) if end <= cut or start >= cut + n_lost}
+    untouched = {payload for payload, (start, end) in zip(PAYLOADS, places) if end <= hit or start >= hit + n_lost}
     assert untouched <= {item.payload for item in found if isinstance(item, Record)} <= set(PAYLOADS)
     assert [0, *(item.end for item in found)] == [*(item.start for item in found), len(archive)]
 
@@ -72,6 +72,39 @@ def test_a_record_inside_a_payload_is_not_one_but_those_of_one_member_are():
     assert [item.payload for item in salvaged(gzip.compress(inner))] == PAYLOADS[:2]
 
 
+# Sound records, records that hold others as their payload, and several kinds of damage.
+PARTS = [record(0, False), record(1, True), record(2, False, record(3, False) + record(4, True) + record(5, False))]
+PARTS += [gzip.compress(record(3, False, record(4, True) * 3), compresslevel=0), gzip.compress(b"no record" * 30)]
+PARTS += [record(4, False)[:-70], record(5, True)[:-30], bytes(900), FALSE_STARTS, PARTS[2][:-10]]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(PARTS), max_size=12), st.integers(20, 3000))
+def test_pieces_read_apart_give_what_one_reader_gives(parts, split_bytes):
+    archive, spans = b"".join(parts), {}
+    stream = io.BytesIO(archive)
+    while unscouted := cut(len(archive), split_bytes, spans)[1]:
+        spans |= {part.start: readable_span(stream, 10**6, part.start, part.stop) for part in unscouted}
+    pieces, _ = cut(len(archive), split_bytes, spans)
+    assert [item for piece in pieces for item in salvage(stream, 10**6, piece)] == salvaged(archive)
+    assert all(piece.stop - piece.start <= split_bytes for piece in pieces)
+
+
+def test_a_small_file_needs_no_scouting():
+    assert cut(100, 100, {}) == ([Piece(0, 100, 100)], [])
+
+
+def test_a_large_file_is_shared_between_tasks(spark, tmp_path):
+    archive = b"".join(PARTS * 2)
+    (tmp_path / "large.warc").write_bytes(archive)
+    (tmp_path / "empty.warc").touch()
+    entries = read_warc(spark, str(tmp_path), split_bytes=1000).selectExpr("*", "spark_partition_id() AS task")
+    rows = sorted(entries.collect(), key=lambda row: row.start)
+    found = [(row.start, row.end, row.damage or row.payload) for row in rows]
+    assert found == [(item.start, item.end, item[-1]) for item in salvaged(archive)]
+    assert len({row.task for row in rows}) > 6
+
+
 def test_round_trip_of_odd_pages(spark, tmp_path):
     rows = [(1, "a", "é same"), (7, "b\r\nInjected: 1", "é same"), (7, None, "é same"), (None, "c", "é same")]
     rows += [(2, "", None), (3, "d", ""), (None, "e", "\r\n\r\nWARC/1.1\r\n"), (-4, "f", "x" * 3_000_000)]
