@@ -21,7 +21,7 @@ from tenantferry.llm.arrays import firsts, offsets_of, owners_of, ranges, run_su
 from tenantferry.llm.jaccard import Threshold
 from tenantferry.llm.screens import screened
 from tenantferry.llm.tables import document_key, settled, unpacked
-from tenantferry.llm.voronoi_join import spanning_links
+from tenantferry.llm.voronoi_join import link_counts, spanning_links
 from tenantferry.llm.words import END_OF_TEXT, extended, text_chunks, word_hashes
 from tenantferry.operators.graphs import connected_components
 from tenantferry.operators.joins import lookup_join
@@ -96,8 +96,10 @@ def _regions(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return regions.distinct().join(prefixes.drop("prefix"), "id")
 
 
-def _leaders(docs: DataFrame, sketches: DataFrame, width: int, threshold: Threshold, task_shingles: int) -> DataFrame:
-    """For the ``digest`` of each set that is not empty, the least document of its class as ``leader``."""
+def _leaders(
+    docs: DataFrame, sketches: DataFrame, width: int, threshold: Threshold, task_shingles: int, count_links: bool
+) -> DataFrame:
+    """For the ``digest`` of each set that is not empty: its class's least document as ``leader``, and ``n_links``."""
     spark = docs.sparkSession
 
     @F.arrow_udf("array<long>")
@@ -115,11 +117,19 @@ def _leaders(docs: DataFrame, sketches: DataFrame, width: int, threshold: Thresh
     classes = freeze(classes)
     linked = lookup_join(classes, classes.groupBy("root").agg(F.min("document").alias("leader")), root="root")
     offers = linked.select("digest", "leader").union(sketches.where("n_shingles > 0").select("digest", "document"))
-    return offers.groupBy("digest").agg(F.min("leader").alias("leader"))
+    leaders = offers.groupBy("digest").agg(F.min("leader").alias("leader"))
+    if not count_links:
+        return leaders
+
+    copies = sketches.groupBy("digest").agg(F.count("*").alias("n_rows"))
+    weighted = freeze(members.join(suspects.join(copies, "digest").select("id", "n_rows"), "id"))
+    to_other_sets = suspects.join(link_counts(weighted, threshold, task_shingles), "id")
+    counted = leaders.join(copies, "digest").join(to_other_sets, "digest", "left")
+    return counted.selectExpr("digest", "leader", "n_rows - 1 + ifnull(n_links, 0) AS n_links")
 
 
 def near_duplicate_classes(
-    docs: DataFrame, width: int = 5, similarity: float = 0.8, task_shingles: int = 1_000_000
+    docs: DataFrame, width: int = 5, similarity: float = 0.8, task_shingles: int = 1_000_000, count_links: bool = False
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``, ``component_id`` and ``is_first``.
 
@@ -132,6 +142,9 @@ def near_duplicate_classes(
     a class without any id. Different texts under one id are different documents, and repeated rows get the same
     result. Each row also has its ``document`` key, and no other column of the input.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with, its own repeats included.
+    Equal sets are counted as a group, but near copies must then be compared pair by pair, which classes never need.
+
     A region is split between tasks beyond ``task_shingles``, which does not change the result.
     """
     if width < 1:
@@ -145,11 +158,12 @@ def near_duplicate_classes(
 
     def classify() -> DataFrame:
         sketches = freeze(docs.select(document_key(), sketch("text").alias("sketch")).select("document", "sketch.*"))
-        leaders = settled(spark, partial(_leaders, docs, sketches, width, threshold, task_shingles))
+        leaders = settled(spark, partial(_leaders, docs, sketches, width, threshold, task_shingles, count_links))
         led = lookup_join(sketches.select("document", "digest", "n_shingles"), leaders, "left", digest="digest")
         leader = F.coalesce("leader", "document")
         results = leader["doc_id"].alias("component_id"), (leader == F.col("document")).alias("is_first")
-        return led.select("document", "document.doc_id", "n_shingles", *results)
+        counts = [F.expr("ifnull(n_links, 0) AS n_links")] if count_links else []
+        return led.select("document", "document.doc_id", "n_shingles", *results, *counts)
 
     return settled(spark, classify)
 

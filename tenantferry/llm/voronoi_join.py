@@ -6,10 +6,14 @@ Copying the sets in that window to the cell with the lower number brings every s
 joined in the same way (Jacox and Samet, "Metric space similarity joins", 2008; Silva and Reed, "Exploiting
 MapReduce-based similarity joins", 2012). Large regions are divided by Spark, and small ones inside a task.
 
-Only connectivity is wanted. Sets that are known to be connected, the core of a region, are not compared with each
-other, so a mass of near copies costs one comparison each with a pivot.
+Where only connectivity is wanted, sets that are known to be connected, the core of a region, are not compared with
+each other, so a mass of near copies costs one comparison each with a pivot.
+
+Where links are counted, a pair must count in just one of the cells that hold both. So the sets that are copied into a
+cell get a mark, and two sets that share a mark leave their link to be counted elsewhere.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -31,6 +35,7 @@ _SET_OVERHEAD = 64
 # A division is used if its cells hold at most this share of the region's pairs.
 _WORTHWHILE = 0.9
 _MEMBER = ["region", "id", "eccentricity", "is_core", "elements"]
+_CENTRAL_FIRST = [("eccentricity", "ascending"), ("id", "ascending")]
 
 
 class _Sets:
@@ -69,7 +74,7 @@ def _outside_core(labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _join_region(threshold: Threshold, members: pa.Table) -> pa.Table:
     """Pairs (a, b) that connect the sets of a region exactly as all of its links would."""
-    members = members.sort_by([("eccentricity", "ascending"), ("id", "ascending")])
+    members = members.sort_by(_CENTRAL_FIRST)
     sets, is_core = _Sets(members, threshold), members["is_core"].to_numpy()
     everyone = np.arange(len(members))
     labels, regions = np.where(is_core, is_core.argmax(), everyone), [everyone]
@@ -93,6 +98,36 @@ def _join_region(threshold: Threshold, members: pa.Table) -> pa.Table:
     return pa.table({"a": ids[led], "b": ids[labels[led]]})
 
 
+def _count_region(threshold: Threshold, members: pa.Table) -> pa.Table:
+    """For each set of a region, the sum of ``n_rows`` over the sets that it is linked with and shares no mark with."""
+    members = members.sort_by(_CENTRAL_FIRST)
+    sets, n_rows = _Sets(members, threshold), members["n_rows"].to_numpy()
+    given, n_given = from_lists(members["marks"])
+    codes, distinct = pd.factorize(given)
+    marks = np.zeros((len(members), len(distinct)), bool)
+    marks[owners_of(n_given), codes] = True
+
+    n_links, regions = np.zeros(len(members), np.int64), [(np.arange(len(members)), marks)]
+    while regions:
+        rows, marks = regions.pop()
+        if len(rows) < 2:
+            continue
+        pivots = rows[:_N_PIVOTS]
+        linked, in_cell = sets.divide(rows, pivots)
+        counted = np.tril(linked & ~(marks @ marks[:_N_PIVOTS].T), -1)
+        n_links[rows] += counted @ n_rows[pivots]
+        n_links[pivots] += n_rows[rows] @ counted
+        rows, marks, in_cell = rows[_N_PIVOTS:], marks[_N_PIVOTS:], in_cell[_N_PIVOTS:]
+        if (in_cell.sum(axis=0) ** 2).sum() > _WORTHWHILE * len(rows) ** 2:
+            regions.append((rows, marks))
+            continue
+        for number, cell in enumerate(in_cell.T):
+            # A set's own cell is the last of those that it is in.
+            is_copy = in_cell[cell, number + 1 :].any(axis=1)
+            regions.append((rows[cell], np.column_stack([marks[cell], is_copy])))
+    return pa.table({"id": members["id"], "n_links": n_links})
+
+
 def _locate_piece(threshold: Threshold, members: pa.Table) -> pa.Table:
     """For a piece of a region and all its pivots: the pivots that each set is ``linked`` with, and its ``cells``."""
     members = members.sort_by("pivot")
@@ -100,7 +135,7 @@ def _locate_piece(threshold: Threshold, members: pa.Table) -> pa.Table:
     linked, in_cell = _Sets(members, threshold).divide(rows, pivots)
     ids = members["id"].to_numpy()
     in_cell[np.isin(ids[rows], ids[pivots])] = False
-    located = members.take(rows).select(_MEMBER)
+    located = members.take(rows).drop_columns(["piece", "pivot"])
     for name, bits in (("linked", linked), ("cells", in_cell)):
         located = located.append_column(name, [np.packbits(bits, axis=1, bitorder="little").ravel().astype(np.int32)])
     return located
@@ -114,45 +149,56 @@ def _numbers_of(bits: str) -> Column:
     return F.explode(F.expr(f"filter(sequence(0, {_N_PIVOTS - 1}), number -> getbit({bits}, number) = 1)"))
 
 
-def _locate(members: DataFrame, threshold: Threshold) -> tuple[DataFrame, DataFrame]:
-    """Choose pivots for large regions and locate their sets, piece by piece. Also gives the links to the pivots."""
+def _locate(members: DataFrame, columns: list[str], threshold: Threshold) -> tuple[DataFrame, DataFrame]:
+    """Choose pivots for large regions and locate their other sets, piece by piece, with these ``columns``.
+
+    Also gives the links (a, b) to the pivots, and whether each ``counts_here``.
+    """
     number = F.row_number().over(Window.partitionBy("region").orderBy("eccentricity", F.hash("region", "id"), "id"))
     pivots = members.where("NOT is_core").withColumn("number", number).where(F.col("number") <= _N_PIVOTS)
-    pivots = freeze(pivots.select(*_MEMBER, "n_pieces", (F.col("number") - 1).alias("pivot")))
-    pieces = members.select(*_MEMBER, F.expr("pmod(hash(id), n_pieces) AS piece")).unionByName(
-        pivots.select(*_MEMBER, "pivot", F.expr("explode(sequence(0, n_pieces - 1)) AS piece")), True
+    pivots = freeze(pivots.select(*columns, "n_pieces", (F.col("number") - 1).alias("pivot")))
+    pieces = members.select(*columns, F.expr("pmod(hash(id), n_pieces) AS piece")).unionByName(
+        pivots.select(*columns, "pivot", F.expr("explode(sequence(0, n_pieces - 1)) AS piece")), True
     )
-    schema = members.select(*_MEMBER, F.expr("int(null) AS linked"), F.expr("int(null) AS cells")).schema
+    schema = members.select(*columns, F.expr("int(null) AS linked"), F.expr("int(null) AS cells")).schema
     pieces = pieces.groupBy("region", "piece")
     located = freeze(pieces.applyInArrow(lambda rows: _locate_piece(threshold, rows), schema))
-    links = located.select("region", F.col("id").alias("a"), _numbers_of("linked").alias("pivot"))
-    links = lookup_join(links, pivots.selectExpr("region", "pivot", "id AS b"), region="region", pivot="pivot")
-    return located, links.select("a", "b")
+    links = located.select("region", "cells", "marks", F.col("id").alias("a"), _numbers_of("linked").alias("pivot"))
+    ends = pivots.selectExpr("region", "pivot", "id AS b", "marks AS pivot_marks")
+    counts_here = "(cells <> 0 OR a < b) AND NOT arrays_overlap(marks, pivot_marks) AS counts_here"
+    links = lookup_join(links, ends, region="region", pivot="pivot").selectExpr("a", "b", counts_here)
+    return located.where("cells <> 0"), links
+
 
+def _marked(condition: Column, mark: Column) -> Column:
+    return F.when(condition, F.array_append("marks", mark)).otherwise(F.col("marks"))
 
-def _cells(located: DataFrame) -> DataFrame:
-    """The sets of each cell as those of a new region, whose core is what is linked with its pivot."""
+
+def _cells(located: DataFrame, with_cores: bool) -> DataFrame:
+    """The sets of each cell as those of a new region, whose core, if it is to have one, is linked with its pivot."""
     placed = located.select("*", F.col("region").alias("parent"), _numbers_of("cells").alias("cell"))
-    return placed.withColumns({"region": F.xxhash64("region", "cell"), "is_core": F.getbit("linked", "cell") == 1})
+    region, is_copy = F.xxhash64("region", "cell"), F.expr("shiftright(cells, cell) > 1")
+    is_core = F.lit(with_cores) & (F.getbit("linked", "cell") == 1)
+    return placed.withColumns({"region": region, "is_core": is_core, "marks": _marked(is_copy, region)})
 
 
 def _blocks(members: DataFrame) -> DataFrame:
     """Cover a region that pivots cannot divide by small ones: each piece outside the core with each other piece."""
     own = "if(is_core, n_open + pmod(hash(id), n_pieces - n_open), pmod(hash(id), n_open)) AS own"
     paired = members.selectExpr("*", own, "explode(sequence(0, if(is_core, n_open, n_pieces) - 1)) AS other")
-    return paired.withColumn("region", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")))
-
-
-def spanning_links(members: DataFrame, threshold: Threshold, task_elements: int) -> DataFrame:
-    """Pairs of ids (a, b) that connect the sets of each region exactly as all links at ``threshold`` would.
+    region = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
+    return paired.withColumns({"region": region, "marks": _marked(F.expr("own <> other"), F.xxhash64("region", "own"))})
 
-    ``members`` is a stored table of ``region``, ``id``, ``elements`` (distinct, at least one) and ``eccentricity``,
-    by which central sets are preferred as pivots. A task holds about ``task_elements`` elements and the pivots.
-    """
 
-    def join_in_tasks(small: DataFrame) -> DataFrame:
-        grouped = small.select(_MEMBER).groupBy("region")
-        return grouped.applyInArrow(lambda rows: _join_region(threshold, rows), "a long, b long")
+def _joined(
+    members: DataFrame,
+    threshold: Threshold,
+    task_elements: int,
+    join_in_tasks: Callable[[DataFrame], DataFrame],
+    of_pivot_links: Callable[[DataFrame], DataFrame],
+    with_cores: bool,
+) -> DataFrame:
+    """Divide regions until each fits a task. Gives the results of those tasks, and of the links met on the way."""
 
     def n_pieces(which: Column) -> Column:
         return F.ceil(F.sum(F.when(which, _weight()).otherwise(0)) / task_elements).cast("int")
@@ -160,17 +206,53 @@ def spanning_links(members: DataFrame, threshold: Threshold, task_elements: int)
     is_core = F.col("is_core")
     open_pairs = (F.count("*").cast("double") * F.count_if(~is_core)).alias("pairs")
     sizes = open_pairs, n_pieces(~is_core).alias("n_open"), (n_pieces(~is_core) + n_pieces(is_core)).alias("n_pieces")
-    members, links = members.withColumn("is_core", F.lit(False)), []
+    members = members.withColumns({"is_core": F.lit(False), "marks": F.array().cast("array<long>")})
+    columns, results = members.columns, []
     while True:
         regions = members.groupBy("region").agg(F.sum(_weight()).alias("weight"), *sizes)
         large = freeze(regions.where(F.col("weight") > task_elements))
         if large.isEmpty():
-            return reduce(DataFrame.union, [*links, join_in_tasks(members)])
-        links.append(freeze(join_in_tasks(lookup_join(members, large, "left_anti", region="region"))))
+            return reduce(DataFrame.union, [*results, join_in_tasks(members)])
+        results.append(freeze(join_in_tasks(lookup_join(members, large, "left_anti", region="region"))))
         large = large.where("pairs > 0")
-        located, with_pivots = _locate(lookup_join(members, large, region="region"), threshold)
-        in_cells = _cells(located).groupBy("parent", "region").agg(open_pairs)
+        located, with_pivots = _locate(lookup_join(members, large, region="region"), columns, threshold)
+        in_cells = _cells(located, with_cores).groupBy("parent", "region").agg(open_pairs)
         in_cells = in_cells.groupBy(F.col("parent").alias("region")).agg(F.sum("pairs").alias("in_cells"))
         stuck = freeze(large.join(in_cells, "region").where(F.col("in_cells") > _WORTHWHILE * F.col("pairs")))
-        links += [with_pivots, freeze(join_in_tasks(_blocks(lookup_join(located, stuck, region="region"))))]
-        members = freeze(_cells(lookup_join(located, stuck, "left_anti", region="region")).select(_MEMBER))
+        blocks = _blocks(lookup_join(located, stuck, region="region"))
+        results += [of_pivot_links(with_pivots), freeze(join_in_tasks(blocks))]
+        members = freeze(_cells(lookup_join(located, stuck, "left_anti", region="region"), with_cores).select(columns))
+
+
+def spanning_links(members: DataFrame, threshold: Threshold, task_elements: int) -> DataFrame:
+    """Pairs of ids (a, b) that connect the sets of each region exactly as all links at ``threshold`` would.
+
+    ``members`` is a stored table of ``region``, ``id``, ``elements`` (distinct, at least one) and ``eccentricity``,
+    by which central sets are preferred as pivots. A task holds about ``task_elements`` elements and the pivots.
+    """
+
+    def join_in_tasks(small: DataFrame) -> DataFrame:
+        grouped = small.select(_MEMBER).groupBy("region")
+        return grouped.applyInArrow(lambda rows: _join_region(threshold, rows), "a long, b long")
+
+    return _joined(members, threshold, task_elements, join_in_tasks, lambda links: links["a", "b"], with_cores=True)
+
+
+def link_counts(members: DataFrame, threshold: Threshold, task_elements: int) -> DataFrame:
+    """For the ``id`` of each set that has links, the sum of ``n_rows`` over the sets at their other ends: ``n_links``.
+
+    ``members`` is as for :func:`spanning_links`, with ``n_rows`` besides. Tasks give sums and never pairs, but every
+    link is verified, so the time grows with their number.
+    """
+
+    def count_in_tasks(small: DataFrame) -> DataFrame:
+        grouped = small.select(*_MEMBER, "n_rows", "marks").groupBy("region")
+        return grouped.applyInArrow(lambda rows: _count_region(threshold, rows), "id long, n_links long")
+
+    def at_both_ends(links: DataFrame) -> DataFrame:
+        ends = links.where("counts_here").selectExpr("stack(2, a, b, b, a) AS (id, other)")
+        weights = members.selectExpr("id AS other", "n_rows AS n_links")
+        return lookup_join(freeze(ends), weights, other="other").select("id", "n_links")
+
+    parts = _joined(members, threshold, task_elements, count_in_tasks, at_both_ends, with_cores=False)
+    return parts.where("n_links > 0").groupBy("id").agg(F.sum("n_links").alias("n_links"))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tenantferry.llm import sql, voronoi_join
 from tenantferry.llm.jaccard import Threshold
@@ -30,10 +31,21 @@ def least_connected(n_nodes: int, links) -> list[int]:
     return labels
 
 
-def by_brute_force(sets, similarity: Fraction) -> list[int]:
+def all_links(sets, similarity: Fraction) -> list[tuple[int, int]]:
     pairs = combinations(enumerate(sets), 2)
-    links = ((a, b) for (a, x), (b, y) in pairs if x and len(x & y) >= similarity * len(x | y))
-    return least_connected(len(sets), links)
+    return [(a, b) for (a, x), (b, y) in pairs if x and len(x & y) >= similarity * len(x | y)]
+
+
+def by_brute_force(sets, similarity: Fraction) -> list[int]:
+    return least_connected(len(sets), all_links(sets, similarity))
+
+
+def counted_by_brute_force(sets, similarity: Fraction, weight=lambda number: 1) -> list[int]:
+    counts = [0] * len(sets)
+    for a, b in all_links(sets, similarity):
+        counts[a] += weight(b)
+        counts[b] += weight(a)
+    return counts
 
 
 def tangled_texts(seed: int) -> list:
@@ -60,9 +72,21 @@ def test_equals_brute_force(spark, width, similarity, task_shingles):
     assert all(row.is_first == (row.component_id == row.doc_id) for row in rows)
 
 
+def test_links_are_counted_as_by_brute_force(spark):
+    rows = [*enumerate(tangled_texts(7))]
+    rows += rows[:20]
+    expected = counted_by_brute_force([shingles(text, 5) for _, text in rows], Fraction("0.8"))
+    found = near_duplicate_classes(with_clashes(documents(spark, rows)), count_links=True).select("doc_id", "n_links")
+    assert Counter(found.collect()) == Counter((doc_id, n_links) for (doc_id, _), n_links in zip(rows, expected))
+
+
+def n_rows(number: int) -> int:
+    return 1 + number % 3
+
+
 def as_members(sets) -> pa.Table:
-    rows = [dict(region=0, id=n, eccentricity=0.0, is_core=False, elements=[*own]) for n, own in enumerate(sets)]
-    return pa.Table.from_pylist(rows)
+    rows = [dict(id=number, n_rows=n_rows(number), elements=[*own]) for number, own in enumerate(sets)]
+    return pa.Table.from_pylist([dict(region=0, eccentricity=0.0, is_core=False, **row) for row in rows])
 
 
 @settings(deadline=None)
@@ -70,10 +94,13 @@ def as_members(sets) -> pa.Table:
     st.lists(st.tuples(st.integers(0, 60), st.integers(1, 25)), min_size=1, max_size=120),
     st.sampled_from(["0.5", "0.8", "0.9"]),
 )
-def test_windows_lose_no_link_across_the_border_of_a_cell(stretches, similarity):
+def test_windows_lose_no_link_across_the_border_of_a_cell_and_count_none_twice(stretches, similarity):
     sets = [set(range(start, start + size)) for start, size in stretches]
     links = voronoi_join._join_region(Threshold.of(float(similarity)), as_members(sets)).to_pydict()
     assert least_connected(len(sets), zip(links["a"], links["b"])) == by_brute_force(sets, Fraction(similarity))
+    unmarked = as_members(sets).append_column("marks", pa.array([[]] * len(sets), pa.list_(pa.int64())))
+    counts = voronoi_join._count_region(Threshold.of(float(similarity)), unmarked)
+    assert counts["n_links"].to_pylist() == counted_by_brute_force(sets, Fraction(similarity), n_rows)
 
 
 def test_a_region_beyond_one_task_is_divided_recursively(spark):
@@ -86,6 +113,16 @@ def test_a_region_beyond_one_task_is_divided_recursively(spark):
     assert least_connected(len(sets), links) == by_brute_force(sets, Fraction("0.9"))
 
 
+def test_links_count_once_across_cells_and_blocks(spark):
+    rng = random.Random(8)
+    along_a_line = [set(range(start, start + rng.randint(36, 44))) for start in rng.choices(range(60), k=60)]
+    all_linked = [{*range(1000, 1040), -n} for n in range(1, 70)]
+    sets = along_a_line + all_linked
+    members = freeze(spark.createDataFrame(as_members(sets)).withColumn("region", (F.col("id") >= 60).cast("long")))
+    counts = dict(voronoi_join.link_counts(members, Threshold.of(0.9), task_elements=3000).collect())
+    assert [counts.get(n, 0) for n in range(len(sets))] == counted_by_brute_force(sets, Fraction("0.9"), n_rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     rng = random.Random(4)
     text, other, third = (prose(rng, 200) for _ in range(3))
@@ -96,8 +133,9 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(staying)
 
 
-def test_an_empty_table(spark):
-    assert near_duplicate_classes(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table(spark, count_links):
+    assert near_duplicate_classes(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_agrees_with_sql(spark, data_dirs):
