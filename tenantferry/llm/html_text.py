@@ -8,9 +8,9 @@ minified page reads like an indented one.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
-from itertools import chain
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,7 +34,8 @@ _LONG_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CONTAINERS = {"article", "center", "div", "main", "td"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _WIDGETS = {"audio", "button", "canvas", "label", "object", "select", "svg", "template", "video"}
-_PARAGRAPHS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "li", "dt", "dd", "caption", "figcaption", "summary"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPHS = _HEADINGS | {"p", "pre", "li", "dt", "dd", "caption", "figcaption", "summary"}
 _GROUPS = {"address", "blockquote", "details", "dl", "fieldset", "figure", "ol", "section", "table", "th", "tr", "ul"}
 _BLOCKS = _CONTAINERS | _FURNITURE | _PARAGRAPHS | _GROUPS
 _WITHOUT_CONTENT = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
@@ -50,6 +51,12 @@ _FURNITURE_NAMES = set(
 )
 # A class such as "has-sidebar" or "tag-ads" describes the layout or the topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
+# Headings under which readers' comments begin, in English, German, French and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"""(?:\d+\ |readers?'?\ |leave\ a\ )?(?:comments?|reply|replies|kommentare?|commentaires?|comentarios?)
+    (?:\ \(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 # Text counts so many times if it is marked as an article or as the main part, and again if it surges first after the
 # headline. That outweighs long comments, but does not make an article of a mere teaser.
 _CREDIT = 3
@@ -65,7 +72,13 @@ class _Element(NamedTuple):
     in_main: bool = False
     dropped_by: str = ""
     is_link: bool = False
-    is_headline: bool = False
+    heading: str = ""
+    in_code: bool = False
+    position: int = 0
+
+    @property
+    def is_headline(self) -> bool:
+        return self.heading == "h1"
 
 
 class _Line(NamedTuple):
@@ -73,29 +86,32 @@ class _Line(NamedTuple):
     element: _Element = _Element()
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
+def _is_furniture(parent: _Element, tag: str, attributes: dict[str, str], is_wrapper: bool) -> bool:
     if tag in ("html", "body"):
         return False
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+    # In highlighted code a class names a kind of token, and the id of a heading just repeats its words.
+    keys = () if parent.in_code or is_wrapper else ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(key, "") for key in keys).split()
     spelled = " ".join(name for name in names if not _DESCRIPTIVE_CLASS.search(name))
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", spelled)}
     if words & _FURNITURE_NAMES:
         return True
     if tag == "header" or "header" in words:
         # The header of the article itself holds its headline.
-        return not (in_main or words & {"article", "entry", "post", "story"})
+        return not (parent.in_main or words & {"article", "entry", "post", "story"})
     return tag in _FURNITURE or tag in _WIDGETS
 
 
-def _opened(parent: _Element, tag: str, source: str, position: int) -> _Element:
+def _opened(parent: _Element, tag: str, source: str, position: int, is_wrapper: bool) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     is_main = tag == "main" or attributes.get("role") == "main"
     # Some sites wrap the whole page in a form, or in an element that is named after the sidebar beside it.
     dropped_by = "" if is_main or (tag, parent.dropped_by) == ("article", "form") else parent.dropped_by
     if not dropped_by and (attributes or tag in _FURNITURE or tag in _WIDGETS) and not is_main:
-        dropped_by = tag if _is_furniture(tag, attributes, parent.in_main) else ""
+        is_page_form = is_wrapper and tag == "form"
+        dropped_by = tag if not is_page_form and _is_furniture(parent, tag, attributes, is_wrapper) else ""
     containers = parent.container, parent.outer_container
     if tag in _CONTAINERS:
         # Containers of one class are parts of the same thing, such as the wrappers of an article's paragraphs.
@@ -107,7 +123,9 @@ def _opened(parent: _Element, tag: str, source: str, position: int) -> _Element:
         parent.in_main or is_main or tag == "article",
         dropped_by,
         parent.is_link or tag == "a" and "href" in attributes,
-        parent.is_headline or tag == "h1",
+        tag if tag in _HEADINGS else parent.heading,
+        parent.in_code or tag in ("pre", "code"),
+        position,
     )
 
 
@@ -116,10 +134,15 @@ class _PageLines:
 
     Furniture and blocks that are mostly links become blank lines. So do the borders of containers: two where one
     ends and one where one begins, which makes the step from a container to the next a gap of three.
+
+    Elements are known by their position. ``wrappers`` are those that are no furniture whatever they are named, and
+    ``around_headlines`` collects those that hold a headline.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         self.lines: list[_Line] = []
+        self.around_headlines: set[int] = set()
+        self._wrappers = wrappers
         self._open, self._n_open = [_Element()], Counter()
         self._pieces, self._link_chars = [], 0
         position = 0
@@ -159,7 +182,10 @@ class _PageLines:
         if tag in _WITHOUT_CONTENT or attributes.endswith("/") and tag != "a":
             return
         parent = self._open[-1]
-        element = _opened(parent, tag, attributes, position)
+        element = _opened(parent, tag, attributes, position, position in self._wrappers)
+        if tag == "h1" and parent.dropped_by:
+            around = (outer.position for outer in reversed(self._open))
+            self.around_headlines |= set(takewhile(lambda outer: outer not in self.around_headlines, around))
         if not parent.dropped_by and (tag in _CONTAINERS or element.dropped_by and tag in _BLOCKS):
             self.lines.append(_Line())
         self._open.append(element)
@@ -209,9 +235,19 @@ def _holders(lines: list[_Line]) -> list[int | tuple | None]:
     return [holder(element) if text else None for text, element in lines]
 
 
-def main_text(html: str, window: int = 3, threshold: int = 86) -> str:
-    """The text from the first rise to the last dive in the part of the page whose surges hold the most."""
-    lines = _PageLines(html).lines
+def _before_comments(lines: list[_Line]) -> list[_Line]:
+    """Cut off a closing section of comments. If another section of its rank follows, it is part of the article."""
+    stop, highest_after = len(lines), "h7"
+    for number in range(len(lines) - 1, 0, -1):
+        text, element = lines[number]
+        if element.heading and not _COMMENTS_HEADING.fullmatch(text):
+            highest_after = min(highest_after, element.heading)
+        elif "h1" < element.heading < highest_after:
+            stop = number
+    return lines[:stop]
+
+
+def _article(lines: list[_Line], window: int, threshold: int) -> str:
     lengths, holders, surging = [len(line.text) for line in lines], _holders(lines), Counter()
     in_surges = [line for line in chain.from_iterable(surges(lengths, window, threshold)) if lengths[line]]
     if not in_surges:
@@ -230,7 +266,22 @@ def main_text(html: str, window: int = 3, threshold: int = 86) -> str:
         kept = [line for line in kept if holders[line] == main]
     if opening is not None and holders[opening] == main and headlines[-1] < kept[0]:
         kept = [headlines[-1], *kept]
-    return " ".join(lines[line].text for line in kept if lengths[line])
+    return " ".join(line.text for line in _before_comments([lines[line] for line in kept if lengths[line]]))
+
+
+def main_text(html: str, window: int = 3, threshold: int = 86) -> str:
+    """The text from the first rise to the last dive in the part of the page whose surges hold the most.
+
+    A wrapper with a name such as "content-sidebar-wrap" is taken for furniture at first. So if next to nothing is
+    left, the page is read again with what surrounds its headline, and that reading holds if it fills a whole window.
+    """
+    page = _PageLines(html)
+    text = _article(page.lines, window, threshold)
+    if len(text) < threshold and page.around_headlines:
+        unwrapped = _article(_PageLines(html, page.around_headlines).lines, window, threshold)
+        if len(unwrapped) >= window * threshold:
+            return unwrapped
+    return text
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, threshold: int = 86) -> DataFrame:
