@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tenantferry.operators.rows import stack
 from tenantferry.plans.scope import PlanKeys, Registry, covered_names, covered_users
 from tenantferry.schemas import DEPENDENT_TABLES, NAME_COLUMN
-from tenantferry.session import once
+from tenantferry.session import in_parallel, once
 from tenantferry.sources.scratch import job_scratch
 from tenantferry.sources.store import Snapshot, Store
 from tenantferry.sources.tables import Tables
@@ -48,11 +48,18 @@ class Purge:
         keys, column = self._selection(table)
         return keys.other_rows(rows, column)
 
-    def touched_folders(self, stored: Snapshot, table: str) -> list[str]:
-        """The folders that must be rewritten. If there are several, one column is searched for those that lose rows."""
-        if len(folders := stored.folders(table)) < 2:
-            return folders
-        keys, column = self._selection(table)
+    def touched_folders(self, stored: Snapshot, tables: Sequence[str]) -> dict[str, list[str]]:
+        """The folders that must be rewritten, for each of ``tables`` that a purge applies to.
+
+        Where a table has several, one column is searched for those that lose rows. Tables are searched side by side.
+        """
+        touched = {table: stored.folders(table) for table in tables if table in PURGED_TABLES}
+        scattered = [table for table, folders in touched.items() if len(folders) > 1]
+        found = in_parallel(stored.root.spark, partial(self._losing_rows, stored), scattered)
+        return touched | dict(zip(scattered, found))
+
+    def _losing_rows(self, stored: Snapshot, table: str) -> list[str]:
+        (keys, column), folders = self._selection(table), stored.folders(table)
         rows = stack({folder: stored.read(table, [folder]).select(column) for folder in folders}, label="folder")
         return [row.folder for row in keys.rows_of(rows, column).select("folder").distinct().collect()]
 
@@ -71,7 +78,6 @@ def purge_plan(
     change = target.begin(label, run_id, based_on=before, inputs=(registry.conventions(),))
     purge = Purge(registry.only(plan_id).scope(), before)
     with job_scratch(target.spark):
-        for table in filter(PURGED_TABLES.__contains__, tables):
-            touched = purge.touched_folders(before, table)
+        for table, touched in purge.touched_folders(before, tables).items():
             change.replace_folders(table, touched, partial(purge.kept, table, before.read(table, touched)))
         return change.publish()

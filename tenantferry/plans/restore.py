@@ -137,11 +137,11 @@ class RestoreInTurn(Restore):
 
 def _declare_next_states(change: Change, before: Snapshot, restore: Restore, tables: Sequence[str]) -> Change:
     """Groups, and tenants that are new to the target, are only appended. Only folders that lose rows are rewritten."""
-    only_adds = restore.deletes_nothing()
+    touched = {} if restore.deletes_nothing() else restore.touched_folders(before, tables)
     for table in tables:
-        if table in PURGED_TABLES and not only_adds:
-            touched = restore.touched_folders(before, table)
-            change.replace_folders(table, touched, partial(restore.next_state, table, before.read(table, touched)))
+        if table in touched:
+            among = before.read(table, touched[table])
+            change.replace_folders(table, touched[table], partial(restore.next_state, table, among))
         elif table in ACCOUNT_TABLES:
             change.append(table, partial(restore.numbered, table))
     return change
