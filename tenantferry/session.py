@@ -22,6 +22,12 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and graph walks run the same plans over and over, and one job has more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a copy of the session, which would otherwise get its own class loader and compile anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression costs several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans are described for the event log again whenever adaptive execution changes them.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
