@@ -5,12 +5,13 @@ A text is read as its words, each followed by one space, and one more space for
 nibbles by a prefix code in which common bytes are short, which saves over a third of the work. Every bit of that is
 predicted in three steps:
 
-1. Each of several contexts is hashed to a slot, whose counts give the log odds of the bit.
+1. Each of several contexts has counts of its own, which give the log odds of the bit.
 2. A logistic mixer adds these up, with a set of weights that is gated by the place in the word.
 3. An adaptive probability map refines the result by how often such a prediction has come true.
 
-The slots are counted over all training texts in parallel. The mixer and the map learn online while a text is read,
-and start afresh for the next. So a score depends only on the model and the text, and not on what shares its task.
+The contexts are counted over all training texts, into a sharded table. The mixer and the map learn online while a
+text is read, and start afresh for the next. So a score depends only on the model and the text, and not on what shares
+its task.
 """
 
 from collections.abc import Iterator
@@ -22,14 +23,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import offsets_of, owners_of, ranges
-from tenantferry.llm.counters import count_slots
-from tenantferry.llm.tables import whole_text
+from tenantferry.llm.arrays import mix, offsets_of, owners_of, ranges, slices_by_weight
+from tenantferry.llm.context_table import HEAD_BITS, ODDS_SCALE, ContextTable, LookUp
+from tenantferry.llm.tables import settled, unpacked, whole_text
 from tenantferry.llm.words import in_words, lowered_bytes, text_chunks
+from tenantferry.operators.joins import lookup_join
 
 # The code of the bytes of words, the most common first. The nibble 0 is the space, and is part of no other code.
 _DIGITS = range(1, 16)
@@ -37,8 +38,6 @@ _CODES = [*product(range(1, 13)), *product((13, 14), _DIGITS), *product([15], _D
 _NO_NIBBLE = 0xFF
 _N_CONTEXTS = 4
 _N_GATES = 12
-# Log odds are stored in a byte, in units of one over this.
-_ODDS_SCALE = 12
 # The probability map has bins of half a unit of log odds, this many to either side of even.
 _MAP_REACH = 16
 _MAP_SHARE = 0.25
@@ -49,9 +48,9 @@ _MAP_MEMORY = 2048
 _STRETCH, _STRETCHES_PER_WIDENING = 256, 8
 _LEARNING_RATE, _MAX_STEP = 2e-3, 0.1
 _STRETCHES_AT_ONCE = 48
-_COUNTING_BYTES, _SCORING_BYTES = 1 << 17, 1 << 19
+_HASHED_STRETCHES = 256
 _WARM_UP_TEXT_BYTES = 1 << 14
-_ODD = np.uint32(0x9E3779B1)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Spelling(NamedTuple):
@@ -92,57 +91,50 @@ def _spelled(texts: pa.Array, code: np.ndarray) -> _Spelling:
     return _Spelling(padded, np.repeat(np.tile([True, True, False], len(texts)), runs), n_bytes, n_padding, n_stretches)
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    values = values * _ODD
-    values ^= values >> 15
-    values *= _ODD
-    return values
+def _word_runs(nibbles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its length with the space that ends it."""
+    ends = np.flatnonzero(nibbles == 0) + 1
+    lengths = np.diff(ends, prepend=0)
+    return ends - lengths, lengths
 
 
-def _cells(nibbles: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each context and nibble, the cell of the nibble's value among the 16 of its slot; and each nibble's gate.
+def _cells(nibbles: np.ndarray) -> np.ndarray:
+    """For each context and nibble, the hash of the context followed by the nibble.
 
     The contexts are the last three nibbles, the last six, the word so far, and that together with the word before.
     """
     before = np.concatenate([np.zeros(8, np.uint8), nibbles])
     fours = np.ndarray(len(nibbles) + 4, "<u4", before, strides=1).copy()
     last_four, four_before = fours[4:], fours[:-4]
-    starts = np.flatnonzero(before[7:-1] == 0)
-    word_number = np.cumsum(before[7:-1] == 0) - 1
-    place = np.arange(len(nibbles), dtype=np.uint32) - starts.astype(np.uint32).take(word_number)
+    starts, lengths = _word_runs(nibbles)
     # A word's hash is the sum of the hashes of its nibbles in their places, and so a difference of running sums.
-    running = np.cumsum(_scrambled(place << 4 | last_four >> 24), dtype=np.uint32)
-    word = running - running[starts].take(word_number)
-    word_pair = word + _scrambled(word[starts - 1]).take(word_number)
-
-    cells = np.stack([last_four >> 8, _scrambled(last_four | four_before >> 16 << 4), word, word_pair])
+    running = np.cumsum(mix(ranges(0, lengths) << 4 | before[7:-1]))
+    word = running - np.repeat(running[starts], lengths)
+    word_pair = word + np.repeat(mix(word[starts - 1]), lengths)
+
+    # Six nibbles fit into the top 24 bits. Their cells then differ in few bytes, and compress well.
+    last_six = (last_four | four_before >> 16 << 4 | last_four >> 24 << 20).astype(np.uint64) << 40
+    cells = np.stack([last_four >> 8, last_six, word, word_pair])
+    cells += np.arange(_N_CONTEXTS, dtype=np.uint64)[:, None] << 32
     cells *= _ODD
-    cells >>= 32 - slot_bits
-    cells += np.arange(_N_CONTEXTS, dtype=np.uint32)[:, None] << slot_bits
-    cells <<= 4
-    cells |= nibbles.astype(np.uint32)
-    return cells, np.minimum(place, _N_GATES - 1)
-
-
-def _seen_cells(texts: pa.Array, code: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
-    for chunk in text_chunks([texts], _COUNTING_BYTES, overhead=_STRETCH):
-        text = _spelled(chunk, code)
-        yield from (cells[text.is_text] for cells in _cells(text.nibbles, slot_bits)[0])
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, four bytes: the log odds that its slot gives to each bit of the cell's value in turn."""
-    counts = counts.reshape(-1, 16)
-    odds = np.zeros((len(counts), 16, 4), np.int8)
-    used = np.flatnonzero(counts.any(axis=1))
-    for slots in np.array_split(used, len(used) // 4096 + 1):
-        nodes = counts[slots]
-        for bit in reversed(range(4)):
-            logs = np.log(nodes + np.float32(0.4))
-            for_node = np.rint(_ODDS_SCALE * (logs - logs[:, np.arange(nodes.shape[1]) ^ 1])).clip(-127, 127)
-            odds[slots, :, bit] = np.repeat(for_node.astype(np.int8), 8 >> bit, axis=1)
-            nodes = nodes[:, 0::2] + nodes[:, 1::2]
-    return odds.view(np.uint32).ravel()
+    cells &= ~np.uint64(15)
+    cells |= nibbles.astype(np.uint64)
+    return cells
+
+
+def _parts(text: _Spelling) -> Iterator[slice]:
+    """Runs of whole texts, short enough to be hashed within the processor's cache."""
+    offsets = offsets_of(text.n_stretches * _STRETCH)
+    for texts in slices_by_weight(text.n_stretches, _HASHED_STRETCHES):
+        yield slice(offsets[texts.start], offsets[texts.stop])
+
+
+def _padded_cells(text: _Spelling) -> Iterator[np.ndarray]:
+    return (_cells(text.nibbles[part]) for part in _parts(text))
+
+
+def _seen_cells(text: _Spelling) -> Iterator[np.ndarray]:
+    return (cells[text.is_text[part]] for part in _parts(text) for cells in _cells(text.nibbles[part]))
 
 
 class _Learner(NamedTuple):
@@ -165,7 +157,7 @@ class _Learner(NamedTuple):
         owners = owners_of(n_stretches)
         inputs = odds.view(np.int8).reshape(_N_CONTEXTS, -1, 4).swapaxes(1, 2).astype(np.float32, order="C")
         gates = (gates + _N_GATES * owners[:, None]).ravel()
-        gated = (self.weights[texts].reshape(-1, _N_CONTEXTS) / _ODDS_SCALE).take(gates, axis=0).T.copy()
+        gated = (self.weights[texts].reshape(-1, _N_CONTEXTS) / ODDS_SCALE).take(gates, axis=0).T.copy()
         mixed = np.einsum("cbn,cn->bn", inputs, gated).clip(-_MAP_REACH / 2, _MAP_REACH / 2)
         errors = 1 / (1 + np.exp(mixed))
 
@@ -178,17 +170,17 @@ class _Learner(NamedTuple):
         self.outcomes[texts] += np.bincount(bins.ravel(), minlength=outcomes.size).reshape(outcomes.shape)
         slopes = np.einsum("cbn,bn->cn", inputs, errors)
         by_gate = np.array([np.bincount(gates, slope, len(texts) * _N_GATES) for slope in slopes]).T
-        steps = by_gate.reshape(len(texts), _N_GATES, -1) * (_LEARNING_RATE / _ODDS_SCALE / n_stretches)[:, None, None]
+        steps = by_gate.reshape(len(texts), _N_GATES, -1) * (_LEARNING_RATE / ODDS_SCALE / n_stretches)[:, None, None]
         self.weights[texts] += steps.clip(-_MAX_STEP, _MAX_STEP)
         return -np.bincount(owners, np.log2(refined.prod(axis=0)).sum(axis=1))
 
 
 def _read_texts(
-    text: _Spelling, n_stretches: np.ndarray, table: np.ndarray, learner: _Learner, widest: int = _STRETCHES_AT_ONCE
+    text: _Spelling, n_stretches: np.ndarray, odds: np.ndarray, learner: _Learner, widest: int = _STRETCHES_AT_ONCE
 ) -> np.ndarray:
     """The bits that each text costs with its padding. The texts advance side by side, ``widest`` stretches at most."""
-    cells, gates = _cells(text.nibbles, slot_bits=(len(table) // (16 * _N_CONTEXTS)).bit_length() - 1)
-    odds = np.stack([table.take(of_context) for of_context in cells])
+    places = (ranges(0, _word_runs(text.nibbles[part])[1]) for part in _parts(text))
+    gates = np.concatenate([np.minimum(place, _N_GATES - 1).astype(np.uint8) for place in places])
     # Padding gets even odds, so it teaches nothing and costs exactly a bit for each of its bits.
     odds *= text.is_text.astype(np.uint32)
     odds, gates = odds.reshape(len(odds), -1, _STRETCH), gates.reshape(-1, _STRETCH)
@@ -204,64 +196,70 @@ def _read_texts(
     return bits
 
 
-def _warmed_up(counts: np.ndarray, sample: pa.Array, code: np.ndarray, slot_bits: int) -> _Learner:
-    """The learner after reading ``sample`` as one text, predicted by slots from which the sample is left out."""
+def _warmed_up(table: ContextTable, sample: pa.Array, code: np.ndarray) -> _Learner:
+    """The learner after reading ``sample`` as one text, predicted by counts from which the sample is left out."""
     learner = _Learner.untaught()
     if len(sample):
-        cells, own = np.unique(np.concatenate([*_seen_cells(sample, code, slot_bits)]), return_counts=True)
-        complete = counts[cells]
-        counts[cells] = np.maximum(complete - own, 0)
         text = _spelled(sample, code)
-        _read_texts(text, text.n_stretches.sum(keepdims=True), _log_odds(counts), learner, widest=1)
-        counts[cells] = complete
+        cells, odds = table.odds_without(np.concatenate([*_seen_cells(text)]))
+        odds = odds.take(np.searchsorted(cells, _cells(text.nibbles)), mode="clip")
+        _read_texts(text, text.n_stretches.sum(keepdims=True), odds, learner, widest=1)
     evidence = learner.outcomes + learner.outcomes[:, :, ::-1]
     return _Learner(learner.weights, learner.outcomes * np.minimum(1, _MAP_MEMORY / evidence))
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A trained model, broadcast: its code, its slots, and the state in which its mixer and map begin each text."""
+    """A trained model: its code, its counts, and the state in which its mixer and map begin each text."""
 
-    parameters: Broadcast
+    code: np.ndarray
+    table: ContextTable
+    start: _Learner
 
     @classmethod
-    def train(cls, docs: DataFrame, slot_bits: int = 18, warm_up_texts: int = 96) -> "ContextMixingModel":
+    def train(cls, docs: DataFrame, head_bits: int = HEAD_BITS, warm_up_texts: int = 96) -> "ContextMixingModel":
         """Count the contexts of every byte of every ``text`` in ``docs``. Null is empty, and repeats count again.
 
-        Each context has ``2 ** slot_bits`` slots, which makes a model of ``256 << slot_bits`` bytes whatever the
-        corpus. The code and the mixer's starting weights are fitted on at most ``warm_up_texts`` texts of up to
-        16 kB, chosen by their hash. Without any text, the model gives every bit even odds.
+        The counts are stored in the shared checkpoint folder. Up to ``2 ** head_bits`` of them are also broadcast,
+        which does not change a score. The code and the mixer's starting weights are fitted on at most ``warm_up_texts``
+        texts of up to 16 kB, chosen by their hash. Without any text, the model gives every bit even odds.
         """
-        if not 4 <= slot_bits <= 22:
-            raise ValueError("slot_bits must be between 4 and 22")
+        if not 1 <= head_bits <= 26:
+            raise ValueError("head_bits must be between 1 and 26")
         texts = docs.select(whole_text().alias("text"))
-        one_in = max(8, texts.count() // (2 * warm_up_texts + 1))
+        n_texts, n_bytes = texts.selectExpr("count(*)", "ifnull(sum(octet_length(text)), 0)").first()
+        one_in = max(8, n_texts // (2 * warm_up_texts + 1))
         drawn = texts.where((F.xxhash64("text") % one_in == 0) & (F.octet_length("text") <= _WARM_UP_TEXT_BYTES))
         drawn = drawn.distinct().orderBy(F.xxhash64("text")).limit(warm_up_texts)
         sample = pa.array([row.text for row in drawn.collect()], pa.string())
         code = _prefix_code(sample)
-        counts = count_slots(texts, 16 * _N_CONTEXTS << slot_bits, lambda chunk: _seen_cells(chunk, code, slot_bits))
-        learner = _warmed_up(counts, sample, code, slot_bits)
-        return cls(docs.sparkSession.sparkContext.broadcast((code, _log_odds(counts), *learner)))
+        table = ContextTable.count(texts, n_bytes, lambda block: _seen_cells(_spelled(block, code)), head_bits)
+        return cls(code, table, _warmed_up(table, sample, code))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of the whole ``text``, with ``n_bytes`` and ``bits_per_byte``.
 
-        A null or empty text is its end alone. Nothing is shuffled: repeated rows stay repeated and score alike,
-        other columns pass through, and those with the name of a result are replaced. A task needs about a hundred
-        bytes of memory for each byte of its longest text.
+        A null or empty text is its end alone. Repeated rows stay repeated and score alike, other columns pass
+        through, and those with the name of a result are replaced. A task needs about two hundred bytes of memory
+        for each byte of its longest text.
         """
-        parameters = self.parameters
-
-        @F.arrow_udf("bits double, n_bytes long")
-        def cost(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for chunk in text_chunks(batches, _SCORING_BYTES, overhead=_STRETCH):
-                code, table, *start = parameters.value
-                text = _spelled(chunk, code)
-                learner = _Learner(*(np.repeat(state, len(chunk), axis=0) for state in start))
-                bits = _read_texts(text, text.n_stretches, table, learner) - 4 * text.n_padding
-                yield pa.StructArray.from_arrays([bits, text.n_bytes], ["bits", "n_bytes"])
-
-        result = cost("text")
-        bits, n_bytes = result["bits"], result["n_bytes"]
-        return docs.withColumns({"score": -log10(2) * bits, "n_bytes": n_bytes, "bits_per_byte": bits / n_bytes})
+        code, start = self.code, self.start
+
+        def cells_of(block: pa.Array) -> Iterator[np.ndarray]:
+            return _padded_cells(_spelled(block, code))
+
+        def read(rows: pa.RecordBatch, odds_of: LookUp) -> pa.RecordBatch:
+            text = _spelled(rows["text"], code)
+            odds = np.concatenate(odds_of(_padded_cells(text)), axis=1)
+            learner = _Learner(*(np.repeat(state, len(rows), axis=0) for state in start))
+            bits = _read_texts(text, text.n_stretches, odds, learner) - 4 * text.n_padding
+            return pa.record_batch({"key": rows["key"], "bits": bits, "n_bytes": text.n_bytes})
+
+        def costs() -> DataFrame:
+            texts = docs.select(key, whole_text().alias("text"))
+            found = self.table.map_blocks(texts, cells_of, read, "key long, bits double, n_bytes long")
+            return found.groupBy("key").agg(F.min("bits").alias("bits"), F.min("n_bytes").alias("n_bytes"))
+
+        key, bits, n_bytes = F.xxhash64(whole_text()).alias("key"), F.col("bits"), F.col("n_bytes")
+        scored = lookup_join(docs.select(key, F.struct("*").alias("row")), settled(docs.sparkSession, costs), key="key")
+        return unpacked(scored, {"score": -log10(2) * bits, "n_bytes": n_bytes, "bits_per_byte": bits / n_bytes})

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tenantferry.llm import context_mixing, counters
+from tenantferry.llm import context_mixing, context_table, counters
 from tenantferry.llm.context_mixing import ContextMixingModel
 from tenantferry.llm.queries import language_model_scores
 from tenantferry.llm.unigram import unigram_scores
@@ -54,7 +54,7 @@ def test_unigram_scores_do_not_depend_on_how_much_is_broadcast(spark):
 
 def test_a_score_depends_only_on_the_training_texts_and_the_text(spark):
     def scores(rows, partitions):
-        model = ContextMixingModel.train(documents(spark, ROWS[:200], partitions), slot_bits=14)
+        model = ContextMixingModel.train(documents(spark, ROWS[:200], partitions), head_bits=14)
         return {row.doc_id: row.bits_per_byte for row in model.score(documents(spark, rows, partitions)).collect()}
 
     scrambled = "".join(random.Random(2).sample(TEXTS[300], len(TEXTS[300])))
@@ -65,17 +65,60 @@ def test_a_score_depends_only_on_the_training_texts_and_the_text(spark):
     assert together[-2] == pytest.approx(together[300], rel=1e-5)
 
 
-def test_the_probabilities_of_all_next_nibbles_add_up_to_one():
-    sample, counts = pa.array(TEXTS[:5]), np.zeros(16 * context_mixing._N_CONTEXTS << 12, np.float32)
-    code = context_mixing._prefix_code(sample)
-    for cells in context_mixing._seen_cells(pa.array(TEXTS[:50]), code, 12):
-        np.add.at(counts, cells, 1)
-    start, table = context_mixing._warmed_up(counts, sample, code, 12), context_mixing._log_odds(counts)
+def test_contexts_never_share_their_counts(spark):
+    # Random letters, made up for the test: over a million contexts, none of which has a digit.
+    rng = random.Random(3)
+    noise = ["".join(rng.choices("abcdefghijkl ", k=4000)) for _ in range(150)]
+    unseen = documents(spark, [(0, "".join(rng.choices("0123456789", k=4000)))])
+
+    def score(repeats: int) -> float:
+        model = ContextMixingModel.train(documents(spark, enumerate(noise * repeats)), warm_up_texts=0)
+        return model.score(unseen).first().score
+
+    # Only the first nibble and the end of the unseen text have a context that training has met.
+    assert score(1) == pytest.approx(score(0), abs=15)
+
+
+def test_sharded_counts_give_the_odds_of_plain_counting(spark, monkeypatch):
+    monkeypatch.setattr(context_table, "_BLOCK_BYTES", 3000)
+    monkeypatch.setattr(context_table, "_PIECE_CELLS", 100)
+
+    def events(text):
+        nibbles, word, previous = [0] * 6 + text.nibbles[text.is_text].tolist(), (), ()
+        for place, nibble in enumerate(nibbles[6:]):
+            last = tuple(nibbles[place : place + 6])
+            for number, context in enumerate([last[3:], last, word, (previous, word)]):
+                yield from (((number, place, bit), (number, context, bit), nibble >> 3 - bit) for bit in range(4))
+            word, previous = ((*word, nibble), previous) if nibble else ((), word)
+
+    def by_hand(model, counts, text) -> float:
+        odds = np.zeros((4, len(text.nibbles), 4), np.int8)
+        for place, context, bits in events(text):
+            ratio = (counts[context, bits] + 0.4) / (counts[context, bits ^ 1] + 0.4)
+            odds[place] = max(-127, min(127, round(12 * math.log(ratio))))
+        learner = type(model.start)(*map(np.copy, model.start))
+        bits = context_mixing._read_texts(text, text.n_stretches, odds.view(np.uint32)[..., 0], learner)
+        return -math.log10(2) * (bits - 4 * text.n_padding)[0]
+
+    for head_bits in (1, 16):
+        model = ContextMixingModel.train(documents(spark, ROWS[:20]), head_bits)
+        spelled = [context_mixing._spelled(pa.array([text]), model.code) for text in TEXTS[:30]]
+        counts = Counter(event[1:] for text in spelled[:20] for event in events(text))
+        scores = [row.score for row in sorted(model.score(documents(spark, ROWS[15:30])).collect())]
+        assert scores == pytest.approx([by_hand(model, counts, text) for text in spelled[15:]], rel=1e-5)
+
+
+def test_the_probabilities_of_all_next_nibbles_add_up_to_one(spark):
+    model = ContextMixingModel.train(documents(spark, ROWS[:50]), head_bits=12)
+    code, start = model.code, model.start
+    seen = context_mixing._seen_cells(context_mixing._spelled(pa.array(TEXTS[:50]), code))
+    table = np.unique(np.concatenate([*seen]), return_counts=True)
 
     def bits(n_nibbles: int, last: int) -> float:
         text = context_mixing._spelled(pa.array([TEXTS[-1][:4000]]), code)
         text.nibbles[3500], text.is_text[n_nibbles:] = last, False
-        return context_mixing._read_texts(text, text.n_stretches, table, type(start)(*map(np.copy, start)))[0]
+        odds = context_table.log_odds(*table, context_mixing._cells(text.nibbles).ravel()).reshape(4, -1)
+        return context_mixing._read_texts(text, text.n_stretches, odds, type(start)(*map(np.copy, start)))[0]
 
     # The nibble takes the place of one of padding, which costs four bits.
     assert sum(2 ** (bits(3500, 0) - 4 - bits(3501, nibble)) for nibble in range(16)) == pytest.approx(1, abs=1e-3)
