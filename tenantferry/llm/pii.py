@@ -39,7 +39,7 @@ class DisclosureRule:
     The two occur together if the term stands within ``context_chars`` of a mention, and before the next match of that
     kind. That must happen in ``min_support`` documents, and the term must disclose ``min_bits``. It is then removed
     if it leaves at most ``remove_below`` bits of the entity's information undisclosed, and generalised if at most
-    ``generalise_below``.
+    ``generalise_below``. Documents with the same set of terms are copies, and count as one.
     """
 
     context_chars: int = 100
@@ -53,6 +53,11 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{_TERM_CHARACTERS}]+"), 0))
 
 
+def _term_set(text: Column) -> Column:
+    """All terms of a text, in a spelling that its copies share."""
+    return F.array_join(F.sort_array(_terms(text)), " ")
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -83,21 +88,18 @@ def _with_positions(matches: DataFrame, *sequence: str) -> DataFrame:
 
 
 def _mentions(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """Each entity in each document: its place and context, the document's ``family``, and how many rows have it.
-
-    The family is the least hash of the document's terms, which copies and near copies of a text have in common.
-    """
+    """Each entity in each document: its place and context, and the ``digest`` of the document's term set."""
 
     def search(kind: str) -> Column:
         values, gaps = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0), F.split("text", PATTERNS[kind])
         return F.struct(F.lit(kind).alias("kind"), values.alias("value"), gaps.alias("before"))
 
-    family = F.array_min(F.transform(_terms(F.col("text")), lambda term: F.xxhash64(term))).alias("family")
-    searched = texts.where(F.col("text").rlike("[0-9@]")).select("*", family)
-    searched = searched.select("document", "family", F.inline(F.array(*map(search, PATTERNS))))
+    digest = F.xxhash64(_term_set(F.col("text"))).alias("digest")
+    searched = texts.where(F.col("text").rlike("[0-9@]")).select("*", digest)
+    searched = searched.select("document", "digest", F.inline(F.array(*map(search, PATTERNS))))
     searched = searched.withColumn("after", F.slice("before", 2, F.size("value")))
     matches = searched.select(
-        "document", "family", "kind", F.posexplode(F.arrays_zip("value", "before", "after")).alias("number", "match")
+        "document", "digest", "kind", F.posexplode(F.arrays_zip("value", "before", "after")).alias("number", "match")
     )
     # One character more is taken on each side, and the term that touches it may be cut and is dropped.
     reach = F.lit(rule.context_chars + 1)
@@ -106,33 +108,32 @@ def _mentions(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
     context = F.regexp_replace(context, rf"\A[{_TERM_CHARACTERS}]++|[{_TERM_CHARACTERS}]++\z", "").alias("context")
     gap = F.length("match.before").alias("gap")
     matches = matches.where("match.value IS NOT NULL")
-    distinct = matches.groupBy("document", "family", "kind", "number", "match.value", gap, context)
-    placed = _with_positions(distinct.agg(F.count("*").alias("n_rows")), "document", "kind")
+    distinct = matches.select("document", "digest", "kind", "number", "match.value", gap, context).distinct()
+    placed = _with_positions(distinct, "document", "kind")
 
     kind, value = F.col("kind"), F.col("value")
     entity = F.xxhash64(kind, F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
     return placed.where(_is_valid(kind, value)).select(
-        "document", "family", "n_rows", "kind", "start", "end", "context", entity.alias("entity")
+        "document", "digest", "kind", "start", "end", "context", entity.alias("entity")
     )
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, rule: DisclosureRule) -> DataFrame:
     """Each ``term`` that discloses too much of some entity, and the ``kind`` of span that it makes.
 
-    Copies of a text are no independent evidence that a term belongs to an entity, so the documents in which the two
-    occur together count once per family. Otherwise every rare word of a much copied text would be blamed everywhere.
+    Copies of a text are no independent evidence, for a term or against it, so every count is one of distinct term sets.
     """
-    near = mentions.select("entity", "family", "document", "n_rows", F.explode(_terms(F.col("context"))).alias("term"))
-    counts = F.sum("n_rows").alias("support"), F.count_distinct("family").alias("n_together")
-    pairs = near.distinct().groupBy("entity", "term").agg(*counts).where(F.col("support") >= rule.min_support)
-    entities = mentions.groupBy("entity").agg(F.count_distinct("family").alias("n_entity"))
-    pairs = freeze(adaptive_join(pairs, entities, entity="entity"))
+    term_sets = freeze(texts.select(_term_set(F.col("text")).alias("terms")).distinct())
+    near = mentions.select("entity", "digest", F.explode(_terms(F.col("context"))).alias("term")).distinct()
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("n_together"))
+    entities = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("n_entity"))
+    pairs = freeze(adaptive_join(pairs.where(F.col("n_together") >= rule.min_support), entities, entity="entity"))
 
-    occurrences = screened(texts.select(F.explode(_terms(F.col("text"))).alias("term")), pairs, "term")
+    occurrences = screened(term_sets.select(F.explode(F.split("terms", " ")).alias("term")), pairs, "term")
     terms = occurrences.groupBy("term").agg(F.count("*").alias("n_holding"))
-    n_docs, n_term = F.lit(float(texts.count())), F.col("n_holding") - F.col("support") + F.col("n_together")
+    n_docs = F.lit(float(term_sets.count()))
     information = F.log2(n_docs / F.col("n_entity"))
-    disclosure = F.log2(n_docs * F.col("n_together") / F.col("n_entity") / F.greatest(n_term, "n_together"))
+    disclosure = F.log2(n_docs * F.col("n_together") / F.col("n_entity") / F.col("n_holding"))
     risks = adaptive_join(pairs, terms, term="term").where(disclosure >= rule.min_bits)
     risks = risks.groupBy("term").agg((F.min(information - disclosure) - 1e-9).alias("left"))
     kind = F.when(F.col("left") <= rule.remove_below, REMOVED).when(F.col("left") <= rule.generalise_below, GENERALISED)

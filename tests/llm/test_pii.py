@@ -84,5 +84,21 @@ def test_terms_that_give_an_entity_away_are_removed_or_generalised(spark):
     assert (texts[51], texts[52], texts[None]) == ("+[CARD] to [EMAIL]", None, "")
 
 
+def kinds_of(spark, texts: list[str], *terms: str) -> list[set]:
+    """For each term, the kinds of span that cover it in the texts that hold it, and None where there is none."""
+    texts = [*texts, *(f"filler{number}" for number in range(60))]
+    rows = find_personal_data(documents(spark, enumerate(texts))).collect()
+    kinds = {row.doc_id: {texts[row.doc_id][span.start : span.end]: span.kind for span in row.spans} for row in rows}
+    return [{kinds[number].get(term) for number, text in enumerate(texts) if term in text} for term in terms]
+
+
+def test_shared_words_make_no_copies_and_copies_count_once(spark):
+    common = " ".join(f"common{number}" for number in range(300))
+    texts = [f"Marrow q@a.example {common} own{number}" for number in range(10)]
+    texts += [f"Marrow alone{number}" for number in range(3)] * 5
+    texts += ["Thistle at 10.0.0.1", "Thistle  AT 10.0.0.1!"] * 2
+    assert kinds_of(spark, texts, "Marrow", "Thistle") == [{"generalised"}, {None}]
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
