@@ -36,13 +36,12 @@ _SPAN_FIELDS = ("kind", "start", "end")
 class DisclosureRule:
     """When a term gives an entity away.
 
-    The two occur together if the term stands within ``context_chars`` of a mention, and before the next match of that
-    kind. That must happen in ``min_support`` documents, and the term must disclose ``min_bits``. It is then removed
-    if it leaves at most ``remove_below`` bits of the entity's information undisclosed, and generalised if at most
-    ``generalise_below``. Documents with the same set of terms are copies, and count as one.
+    The two occur together if they stand anywhere in the same document. That must happen in ``min_support`` documents,
+    and the term must disclose ``min_bits``. It is then removed if it leaves at most ``remove_below`` bits of the
+    entity's information undisclosed, and generalised if at most ``generalise_below``. Documents with the same set of
+    terms are copies, and count as one.
     """
 
-    context_chars: int = 100
     min_support: int = 2
     min_bits: float = 1.0
     remove_below: float = 0.0
@@ -87,54 +86,60 @@ def _with_positions(matches: DataFrame, *sequence: str) -> DataFrame:
     return ended.withColumn("start", F.col("end") - F.length("value"))
 
 
-def _mentions(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """Each entity in each document: its place and context, and the ``digest`` of the document's term set."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each entity in each document, and its place."""
 
     def search(kind: str) -> Column:
         values, gaps = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0), F.split("text", PATTERNS[kind])
         return F.struct(F.lit(kind).alias("kind"), values.alias("value"), gaps.alias("before"))
 
-    digest = F.xxhash64(_term_set(F.col("text"))).alias("digest")
-    searched = texts.where(F.col("text").rlike("[0-9@]")).select("*", digest)
-    searched = searched.select("document", "digest", F.inline(F.array(*map(search, PATTERNS))))
-    searched = searched.withColumn("after", F.slice("before", 2, F.size("value")))
+    searched = texts.where(F.col("text").rlike("[0-9@]")).select("document", F.inline(F.array(*map(search, PATTERNS))))
     matches = searched.select(
-        "document", "digest", "kind", F.posexplode(F.arrays_zip("value", "before", "after")).alias("number", "match")
+        "document", "kind", F.posexplode(F.arrays_zip("value", "before")).alias("number", "match")
     )
-    # One character more is taken on each side, and the term that touches it may be cut and is dropped.
-    reach = F.lit(rule.context_chars + 1)
-    before, after = F.concat(F.lit(" "), "match.before"), F.concat("match.after", F.lit(" "))
-    context = F.concat(F.right(before, reach), F.lit(" "), F.left(after, reach))
-    context = F.regexp_replace(context, rf"\A[{_TERM_CHARACTERS}]++|[{_TERM_CHARACTERS}]++\z", "").alias("context")
     gap = F.length("match.before").alias("gap")
     matches = matches.where("match.value IS NOT NULL")
-    distinct = matches.select("document", "digest", "kind", "number", "match.value", gap, context).distinct()
+    distinct = matches.select("document", "kind", "number", "match.value", gap).distinct()
     placed = _with_positions(distinct, "document", "kind")
 
     kind, value = F.col("kind"), F.col("value")
     entity = F.xxhash64(kind, F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
-    return placed.where(_is_valid(kind, value)).select(
-        "document", "digest", "kind", "start", "end", "context", entity.alias("entity")
-    )
+    return placed.where(_is_valid(kind, value)).select("document", "kind", "start", "end", entity.alias("entity"))
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, rule: DisclosureRule) -> DataFrame:
     """Each ``term`` that discloses too much of some entity, and the ``kind`` of span that it makes.
 
     Copies of a text are no independent evidence, for a term or against it, so every count is one of distinct term sets.
+
+    A term leaves log2(n_holding / n_together) bits of an entity undisclosed, and n_together is at most n_entity. So a
+    term that is much more frequent than an entity cannot give it away, and the two are never paired.
     """
-    term_sets = freeze(texts.select(_term_set(F.col("text")).alias("terms")).distinct())
-    near = mentions.select("entity", "digest", F.explode(_terms(F.col("context"))).alias("term")).distinct()
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("n_together"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("n_entity"))
-    pairs = freeze(adaptive_join(pairs.where(F.col("n_together") >= rule.min_support), entities, entity="entity"))
-
-    occurrences = screened(term_sets.select(F.explode(F.split("terms", " ")).alias("term")), pairs, "term")
-    terms = occurrences.groupBy("term").agg(F.count("*").alias("n_holding"))
+    n_entity, n_holding, n_together = F.col("n_entity"), F.col("n_holding"), F.col("n_together")
+    within_reach = n_holding <= n_entity * F.pow(F.lit(2.0), max(rule.remove_below, rule.generalise_below) + 1e-6)
+    term = F.explode(F.split("terms", " ")).alias("term")
+
+    spelled = freeze(texts.select("document.text_hash", _term_set(F.col("text")).alias("terms")))
+    digests = spelled.select("text_hash", F.xxhash64("terms").alias("digest")).distinct()
+    named = adaptive_join(mentions.select("document.text_hash", "entity").distinct(), digests, text_hash="text_hash")
+    named = freeze(named.select("digest", "entity").distinct())
+    entities = named.groupBy("entity").agg(F.count("*").alias("n_entity")).where(n_entity >= rule.min_support)
+    named = freeze(adaptive_join(named, entities, entity="entity"))
+
+    term_sets = freeze(spelled.select("terms").distinct().withColumn("digest", F.xxhash64("terms")))
+    terms = term_sets.select(term).groupBy("term").agg(F.count("*").alias("n_holding"))
+    terms = freeze(terms.where(n_holding >= rule.min_support))
+
+    # A document's terms are held against its commonest entity first, before they are multiplied by all of them.
+    commonest = freeze(named.groupBy("digest").agg(F.max(n_entity).alias("n_entity")))
+    held = lookup_join(term_sets, commonest, digest="digest").select("digest", "n_entity", term)
+    held = lookup_join(held, terms, term="term").where(within_reach).drop("n_entity")
+    pairs = adaptive_join(held, named, digest="digest").where(within_reach)
+    pairs = pairs.groupBy("entity", "term", "n_entity", "n_holding").agg(F.count("*").alias("n_together"))
+
     n_docs = F.lit(float(term_sets.count()))
-    information = F.log2(n_docs / F.col("n_entity"))
-    disclosure = F.log2(n_docs * F.col("n_together") / F.col("n_entity") / F.col("n_holding"))
-    risks = adaptive_join(pairs, terms, term="term").where(disclosure >= rule.min_bits)
+    information, disclosure = F.log2(n_docs / n_entity), F.log2(n_docs * n_together / n_entity / n_holding)
+    risks = pairs.where((n_together >= rule.min_support) & (disclosure >= rule.min_bits))
     risks = risks.groupBy("term").agg((F.min(information - disclosure) - 1e-9).alias("left"))
     kind = F.when(F.col("left") <= rule.remove_below, REMOVED).when(F.col("left") <= rule.generalise_below, GENERALISED)
     return risks.select("term", kind.alias("kind")).dropna()
@@ -155,7 +160,7 @@ def _spans_by_document(docs: DataFrame, rule: DisclosureRule) -> DataFrame:
     texts = docs.select(document_key(), whole_text().alias("text"))
 
     def find() -> DataFrame:
-        mentions = freeze(_mentions(texts, rule))
+        mentions = freeze(_mentions(texts))
         terms = _term_spans(texts, freeze(_revealing_terms(texts, mentions, rule)))
         span = F.struct("start", F.array_position(F.lit(KINDS), F.col("kind")).alias("rank"), "kind", "end")
         spans = mentions.select("document", span.alias("span")).union(terms.select("document", span))

@@ -100,5 +100,20 @@ def test_shared_words_make_no_copies_and_copies_count_once(spark):
     assert kinds_of(spark, texts, "Marrow", "Thistle") == [{"generalised"}, {None}]
 
 
+def test_a_term_counts_however_far_it_stands_from_the_entity(spark):
+    def body(number: int) -> str:
+        return " ".join(f"own{number}x{place}" for place in range(300))
+
+    texts = [f"Quill writes {body(number)} q@a.example" for number in range(3)]
+    texts += [f"Marrow {body(number)} m@b.example" for number in (3, 4)]
+    texts += [f"{body(number)} Marrow m@b.example" for number in (5, 6)]
+    texts += [f"Thistle once{number}@c.example t@c.example" for number in range(3)]
+    # Seven documents against five leave 0.49 bits, and eight leave 0.68.
+    texts += [f"Fennel Sorrel {body(number)} 10.0.0.1" for number in range(7, 12)]
+    texts += ["Fennel Sorrel here", "Fennel Sorrel there", "Sorrel"]
+    found = kinds_of(spark, texts, "Quill", "Marrow", "Thistle", "Fennel", "Sorrel")
+    assert found == [{"removed"}, {"removed"}, {"removed"}, {"generalised"}, {None}]
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
