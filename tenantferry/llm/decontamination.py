@@ -26,26 +26,27 @@ _SPACE = 0x20
 _SLOT_BITS = 22
 # Pairs of equal q-grams, and cells of alignment tables, that a task holds at once.
 _WORK_ITEMS = 1 << 19
+# One alignment gives a lower bound on the edits of this many neighbouring passages.
+_NEIGHBOURS = 48
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak: one of an item's passages, with at most ``edit_rate`` edits per character.
 
-    Passages have ``passage_chars`` characters, start every ``step_chars`` and reach the item's end. A shorter item
-    is one passage, and one under ``min_chars`` is no evidence at all. Case is ignored, and any run of white space and
-    punctuation counts as one space. ``q`` affects only the speed.
+    Any ``passage_chars`` consecutive characters of an item are a passage. A shorter item is one passage, and one under
+    ``min_chars`` is no evidence at all. Case is ignored, and any run of white space and punctuation counts as one
+    space. ``q`` affects only the speed.
     """
 
     passage_chars: int = 80
-    step_chars: int = 16
     min_chars: int = 32
     edit_rate: float = 0.1
     q: int = 8
 
     def __post_init__(self):
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars and 1 <= self.step_chars <= self.passage_chars):
-            raise ValueError("need 1 <= q <= min_chars <= passage_chars, and a step of at most a passage")
+        if not 1 <= self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("need 1 <= q <= min_chars <= passage_chars")
         if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
             raise ValueError("so many edits could leave no q-gram intact; lower q or edit_rate")
 
@@ -106,10 +107,10 @@ class _Benchmark:
         self.text = _folded(items["text"].to_pylist(), self.table)
         lengths = np.diff(self.text.offsets) - 1
         passage_chars = np.minimum(lengths, rule.passage_chars)
-        n_passages = np.where(lengths < rule.min_chars, 0, 1 - (passage_chars - lengths) // rule.step_chars)
+        n_passages = np.where(lengths < rule.min_chars, 0, lengths - passage_chars + 1)
         self.item = owners_of(n_passages)
-        within = np.minimum(ranges(0, n_passages) * rule.step_chars, (lengths - passage_chars)[self.item])
-        self.start, self.length = self.text.offsets[self.item] + within, passage_chars[self.item]
+        self.start, self.length = ranges(self.text.offsets[:-1], n_passages), passage_chars[self.item]
+        self.end = self.start + self.length
         self.item_bound = rule.shared_grams(passage_chars)
 
         positions = ranges(self.text.offsets[:-1], np.where(n_passages > 0, lengths - rule.q + 1, 0))
@@ -123,9 +124,8 @@ class _Benchmark:
         """For each text, the items that have a passage in it."""
         docs = _folded(texts, self.table)
         regions = np.unique(np.concatenate([np.zeros((0, 3), np.int64), *self._regions(docs)]), axis=0)
-        batches = slices_by_weight(np.full(len(regions), 4 * self.rule.bin_width), _WORK_ITEMS)
-        found = np.concatenate([np.zeros((0, 4), np.int64), *(self._aligned(docs, regions[part]) for part in batches)])
-        doc, passage, edits, end = found.T
+        found = np.column_stack([regions[:, :2], self._alignments(docs, regions)])
+        doc, passage, edits, end = found[found[:, 2] <= self.rule.edits(self.length[found[:, 1]])].T
         first_char = np.maximum(end - self.length[passage], docs.offsets[doc])
         leaks = np.flatnonzero(firsts(doc) | firsts(self.item[passage]))
         fields = {
@@ -151,7 +151,8 @@ class _Benchmark:
             in_item = self.postings[posting]
             bins = (in_doc - in_item + len(self.text.chars)) // self.rule.bin_width + 1
             crowded = self._in_crowded_band(self.posting_item[posting], bins)
-            yield self._count_by_passage(docs.owner(in_doc[crowded]), in_item[crowded], bins[crowded])
+            regions = self._count_by_passage(docs.owner(in_doc[crowded]), in_item[crowded], bins[crowded])
+            yield self._within_reach(docs, regions)
 
     def _in_crowded_band(self, item: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Which hits lie in a band that reaches the bound over its whole item. This sheds nearly all chance hits."""
@@ -162,16 +163,35 @@ class _Benchmark:
         return np.flatnonzero(pc.is_in(keys, pa.array(np.union1d(bands, bands + 1))))
 
     def _count_by_passage(self, doc: np.ndarray, in_item: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        first = np.searchsorted(self.start + self.length, in_item + self.rule.q)
-        n_covering = np.searchsorted(self.start, in_item, side="right") - first
-        doc, passage, bins = np.repeat(doc, n_covering), ranges(first, n_covering), np.repeat(bins, n_covering)
-        hits = pa.table({"doc": np.tile(doc, 2), "passage": np.tile(passage, 2), "band": np.append(bins - 1, bins)})
-        counted = hits.group_by(hits.column_names, use_threads=False).aggregate([([], "count_all")])
-        regions = np.column_stack([counted[name].to_numpy() for name in hits.column_names])
-        return regions[counted["count_all"].to_numpy() >= self.item_bound[self.item[regions[:, 1]]]]
+        """A sliding count along each band: a hit counts from the first passage that covers it to the last."""
+        enters = np.searchsorted(self.end, in_item + self.rule.q)
+        leaves = np.searchsorted(self.start, in_item, side="right")
+        passage, band = np.concatenate([enters, enters, leaves, leaves]), np.tile(np.append(bins - 1, bins), 2)
+        order = np.lexsort((passage, band, doc := np.tile(doc, 4)))
+        doc, passage, band = doc[order], passage[order], band[order]
+        # A count holds until the next change, and is back at 0 where a band ends.
+        counts = np.cumsum(np.where(order < 2 * len(bins), 1, -1))
+        runs = np.flatnonzero(counts[:-1] * np.diff(passage))
+        runs = runs[counts[runs] >= self.item_bound[self.item[passage[runs]]]]
+        lengths = passage[runs + 1] - passage[runs]
+        return np.column_stack([doc[runs].repeat(lengths), ranges(passage[runs], lengths), band[runs].repeat(lengths)])
+
+    def _within_reach(self, docs: _Texts, regions: np.ndarray) -> np.ndarray:
+        """Shed the regions that a neighbour rules out: moving on by a character saves at most one edit in a band."""
+        doc, passage, band = regions.T
+        starts = np.flatnonzero(firsts(doc) | firsts(band) | firsts(self.item[passage] + passage // _NEIGHBOURS))
+        sizes = np.diff(starts, append=len(regions))
+        middles = starts + sizes // 2
+        edits = self._alignments(docs, regions[middles])[:, 0]
+        least = edits.repeat(sizes) - abs(passage - passage[middles].repeat(sizes))
+        return regions[least <= self.rule.edits(self.length[passage])]
+
+    def _alignments(self, docs: _Texts, regions: np.ndarray) -> np.ndarray:
+        batches = slices_by_weight(np.full(len(regions), 4 * self.rule.bin_width), _WORK_ITEMS)
+        return np.concatenate([np.zeros((0, 2), np.int64), *(self._aligned(docs, regions[part]) for part in batches)])
 
     def _aligned(self, docs: _Texts, regions: np.ndarray) -> np.ndarray:
-        """Align all regions side by side, within their bands. Gives (document, passage, edits, end) of the matches."""
+        """Align all regions side by side, within their bands. Gives the edits and the end of each."""
         doc, passage, band = regions.T
         start, length, margin = self.start[passage], self.length[passage], self.rule.bin_width - 1
         # An alignment may stray from the diagonals of its intact q-grams by as many as it has edits.
@@ -180,15 +200,14 @@ class _Benchmark:
         positions = origin + np.arange(len(diagonals) + length.max())[:, None]
         inside = (positions >= docs.offsets[doc]) & (positions < docs.offsets[doc + 1] - 1)
         window = np.where(inside, docs.chars.take(positions, mode="clip"), 0)
-        costs = np.zeros((len(diagonals), len(regions)), np.int32)
+        costs = np.zeros((len(diagonals), len(regions)), np.min_scalar_type(self.rule.passage_chars + 1))
         for row in range(length.max()):
             step = costs + (window[row : row + len(diagonals)] != self.text.chars.take(start + row, mode="clip"))
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             for diagonal in range(1, len(diagonals)):
                 np.minimum(step[diagonal], step[diagonal - 1] + 1, out=step[diagonal])
             np.copyto(costs, step, where=row < length)
-        edits, end = costs.min(axis=0), origin + length + costs.argmin(axis=0)
-        return np.column_stack([doc, passage, edits, end])[edits <= self.rule.edits(length)]
+        return np.column_stack([costs.min(axis=0), origin + length + costs.argmin(axis=0)])
 
 
 def _matches_in(block: DataFrame, rule: MatchRule) -> Column:

@@ -18,22 +18,22 @@ def folded(text) -> str:
     return " ".join("".join(char.lower() if char.isalnum() else " " for char in text or "").split())
 
 
-def least_edits(passage: str, text: str) -> int:
-    """The edit distance to the closest part of the text, by the full table."""
-    chars, steps = np.array([*text], "U1"), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for char in passage:
-        costs = np.minimum(costs + 1, np.append(costs[0] + 1, costs[:-1] + (chars != char)))
-        costs = np.minimum.accumulate(costs - steps) + steps
-    return costs.min()
+def least_edits(passages: list[str], text: str) -> np.ndarray:
+    """For passages of one length, the edit distance to the closest part of the text, by the full table."""
+    chars, steps = np.array([*map(ord, text)], np.int32), np.arange(len(text) + 1, dtype=np.int32)
+    costs = np.zeros((len(passages), len(text) + 1), np.int32)
+    for column in np.array(passages).view(np.int32).reshape(len(passages), -1).T:
+        costs = np.hstack([costs[:, :1] + 1, np.minimum(costs[:, 1:] + 1, costs[:, :-1] + (chars != column[:, None]))])
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+    return costs.min(axis=1)
 
 
 def by_brute_force(text, item, rule: MatchRule) -> list[int]:
     text, item = folded(text), folded(item)
-    length = min(len(item), rule.passage_chars)
-    starts = {*range(0, len(item) - length, rule.step_chars), len(item) - length} if length >= rule.min_chars else ()
-    edits = (least_edits(item[start : start + length], text) for start in starts)
-    return [count for count in edits if count <= rule.edits(length)]
+    if (length := min(len(item), rule.passage_chars)) < rule.min_chars:
+        return []
+    edits = least_edits([item[start : start + length] for start in range(len(item) - length + 1)], text)
+    return edits[edits <= rule.edits(length)].tolist()
 
 
 def mistyped(rng: random.Random, text: str, n_edits: int) -> str:
@@ -44,7 +44,7 @@ def mistyped(rng: random.Random, text: str, n_edits: int) -> str:
 
 
 @pytest.mark.parametrize(
-    "rule, block_chars, work_items", [(MatchRule(), 10**6, 1 << 19), (MatchRule(40, 7, 12, 0.2, 3), 300, 2000)]
+    "rule, block_chars, work_items", [(MatchRule(), 10**6, 1 << 19), (MatchRule(40, 12, 0.2, 3), 300, 2000)]
 )
 def test_equals_brute_force(spark, monkeypatch, rule, block_chars, work_items):
     monkeypatch.setattr(decontamination, "_WORK_ITEMS", work_items)
@@ -65,6 +65,20 @@ def test_equals_brute_force(spark, monkeypatch, rule, block_chars, work_items):
     assert leaks == expected and len(expected) > 30
 
 
+def test_an_excerpt_has_its_whole_edit_budget_wherever_it_starts(spark):
+    # Random letters and their corrupted excerpts, made up for the test.
+    item = "".join(random.Random(3).choices("abcdefghijklmnop", k=130))
+
+    def excerpt(start: int, n_edits: int) -> str:
+        chars = [*item[start : start + 80]]
+        chars[7 : 8 * n_edits : 8] = "x" * n_edits
+        return "z" * 40 + "".join(chars) + "z" * 40
+
+    docs = documents(spark, [(n_edits, excerpt(start, n_edits)) for n_edits in (8, 9) for start in range(51)])
+    found = find_leaks(docs, benchmark(spark, [(0, item)])).orderBy("doc_id").collect()
+    assert [[leak.edits for leak in row.leaks] for row in found] == [[8]] * 51 + [[]] * 51
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     item, long = prose(rng, 40), prose(rng, 200_000)
