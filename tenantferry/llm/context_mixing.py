@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import mix, offsets_of, owners_of, ranges, slices_by_weight
+from tenantferry.llm.arrays import mix, offsets_of, ranges, slices_by_weight
 from tenantferry.llm.context_table import HEAD_BITS, ODDS_SCALE, ContextTable, LookUp
+from tenantferry.llm.counters import count_slots
 from tenantferry.llm.tables import settled, unpacked, whole_text
 from tenantferry.llm.words import in_words, lowered_bytes, text_chunks
 from tenantferry.operators.joins import lookup_join
@@ -43,9 +44,8 @@ _MAP_REACH = 16
 _MAP_SHARE = 0.25
 # What the map has learnt from other texts weighs at most this many bits in a bin.
 _MAP_MEMORY = 2048
-# The mixer and the map are updated after each stretch of this many nibbles. Deep into a text they have little left to
-# learn, so a step takes one more stretch for every so many that have been read.
-_STRETCH, _STRETCHES_PER_WIDENING = 256, 8
+# The mixer and the map are updated after each stretch of this many nibbles.
+_STRETCH = 256
 _LEARNING_RATE, _MAX_STEP = 2e-3, 0.1
 _STRETCHES_AT_ONCE = 48
 _HASHED_STRETCHES = 256
@@ -63,10 +63,11 @@ class _Spelling(NamedTuple):
     n_stretches: np.ndarray
 
 
-def _prefix_code(sample: pa.Array) -> np.ndarray:
-    """For each byte, its nibbles as the bytes of an integer. The bytes that are common in ``sample`` get few."""
+def _prefix_code(texts: DataFrame) -> np.ndarray:
+    """For each byte, its nibbles as the bytes of an integer. The bytes that are common in ``texts`` get few."""
     every_byte = np.arange(256, dtype=np.uint8)
-    counts = np.bincount(lowered_bytes(pa.array([ascii_lowercase, *sample.to_pylist()]))[0], minlength=256)
+    counts = count_slots(texts, 256, lambda chunk: [lowered_bytes(chunk)[0]])
+    counts[[*ascii_lowercase.encode()]] += 1
     code = np.full((256, 4), _NO_NIBBLE, np.uint8)
     code[:, 0] = 0
     for byte, nibbles in zip(sorted(every_byte[in_words(every_byte)], key=lambda byte: -counts[byte]), _CODES):
@@ -152,9 +153,9 @@ class _Learner(NamedTuple):
         chances = 1 / (1 + np.exp(-np.arange(-_MAP_REACH, _MAP_REACH + 1, dtype=np.float32) / 2))
         return cls(np.full((1, _N_GATES, _N_CONTEXTS), 0.3, np.float32), np.tile(32 * chances, (1, 4, 1)))
 
-    def read(self, texts: np.ndarray, n_stretches: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """Predict some stretches of each of ``texts``, then learn from them. Gives the bits that they cost each."""
-        owners = owners_of(n_stretches)
+    def read(self, texts: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """Predict a stretch of each of ``texts``, then learn from it. Gives the bits that they cost each."""
+        owners = np.arange(len(texts))
         inputs = odds.view(np.int8).reshape(_N_CONTEXTS, -1, 4).swapaxes(1, 2).astype(np.float32, order="C")
         gates = (gates + _N_GATES * owners[:, None]).ravel()
         gated = (self.weights[texts].reshape(-1, _N_CONTEXTS) / ODDS_SCALE).take(gates, axis=0).T.copy()
@@ -163,36 +164,32 @@ class _Learner(NamedTuple):
 
         outcomes = self.outcomes[texts]
         even_bins = np.arange(_MAP_REACH, outcomes.size, 2 * _MAP_REACH + 1, dtype=np.float32).reshape(-1, 4)
-        bins = (np.rint(2 * mixed).reshape(4, -1, _STRETCH) + even_bins[owners].T[:, :, None]).astype(np.intp)
+        bins = (np.rint(2 * mixed).reshape(4, -1, _STRETCH) + even_bins.T[:, :, None]).astype(np.intp)
         refined = (1 - _MAP_SHARE + _MAP_SHARE * outcomes / (outcomes + outcomes[:, :, ::-1])).take(bins)
         refined -= (1 - _MAP_SHARE) * errors.reshape(bins.shape)
 
         self.outcomes[texts] += np.bincount(bins.ravel(), minlength=outcomes.size).reshape(outcomes.shape)
         slopes = np.einsum("cbn,bn->cn", inputs, errors)
         by_gate = np.array([np.bincount(gates, slope, len(texts) * _N_GATES) for slope in slopes]).T
-        steps = by_gate.reshape(len(texts), _N_GATES, -1) * (_LEARNING_RATE / ODDS_SCALE / n_stretches)[:, None, None]
+        steps = by_gate.reshape(len(texts), _N_GATES, -1) * (_LEARNING_RATE / ODDS_SCALE)
         self.weights[texts] += steps.clip(-_MAX_STEP, _MAX_STEP)
-        return -np.bincount(owners, np.log2(refined.prod(axis=0)).sum(axis=1))
+        return -np.log2(refined.prod(axis=0)).sum(axis=1)
 
 
-def _read_texts(
-    text: _Spelling, n_stretches: np.ndarray, odds: np.ndarray, learner: _Learner, widest: int = _STRETCHES_AT_ONCE
-) -> np.ndarray:
-    """The bits that each text costs with its padding. The texts advance side by side, ``widest`` stretches at most."""
+def _read_texts(text: _Spelling, n_stretches: np.ndarray, odds: np.ndarray, learner: _Learner) -> np.ndarray:
+    """The bits that each text costs with its padding. The texts advance side by side, a stretch at a time."""
     places = (ranges(0, _word_runs(text.nibbles[part])[1]) for part in _parts(text))
     gates = np.concatenate([np.minimum(place, _N_GATES - 1).astype(np.uint8) for place in places])
     # Padding gets even odds, so it teaches nothing and costs exactly a bit for each of its bits.
     odds *= text.is_text.astype(np.uint32)
     odds, gates = odds.reshape(len(odds), -1, _STRETCH), gates.reshape(-1, _STRETCH)
-    bits, first_stretches, n_read = np.zeros(len(n_stretches)), offsets_of(n_stretches), 0
-    while len(unfinished := np.flatnonzero(n_stretches > n_read)):
-        width = min(1 + n_read // _STRETCHES_PER_WIDENING, widest)
-        for start in range(0, len(unfinished), _STRETCHES_AT_ONCE // width):
-            texts = unfinished[start : start + _STRETCHES_AT_ONCE // width]
-            n_next = np.minimum(n_stretches[texts] - n_read, width)
-            stretches = ranges(first_stretches[texts] + n_read, n_next)
-            bits[texts] += learner.read(texts, n_next, odds.take(stretches, axis=1), gates[stretches])
-        n_read += width
+    bits, first_stretches = np.zeros(len(n_stretches)), offsets_of(n_stretches)
+    for n_read in range(n_stretches.max()):
+        unfinished = np.flatnonzero(n_stretches > n_read)
+        for start in range(0, len(unfinished), _STRETCHES_AT_ONCE):
+            texts = unfinished[start : start + _STRETCHES_AT_ONCE]
+            stretches = first_stretches[texts] + n_read
+            bits[texts] += learner.read(texts, odds.take(stretches, axis=1), gates[stretches])
     return bits
 
 
@@ -203,7 +200,7 @@ def _warmed_up(table: ContextTable, sample: pa.Array, code: np.ndarray) -> _Lear
         text = _spelled(sample, code)
         cells, odds = table.odds_without(np.concatenate([*_seen_cells(text)]))
         odds = odds.take(np.searchsorted(cells, _cells(text.nibbles)), mode="clip")
-        _read_texts(text, text.n_stretches.sum(keepdims=True), odds, learner, widest=1)
+        _read_texts(text, text.n_stretches.sum(keepdims=True), odds, learner)
     evidence = learner.outcomes + learner.outcomes[:, :, ::-1]
     return _Learner(learner.weights, learner.outcomes * np.minimum(1, _MAP_MEMORY / evidence))
 
@@ -221,8 +218,8 @@ class ContextMixingModel:
         """Count the contexts of every byte of every ``text`` in ``docs``. Null is empty, and repeats count again.
 
         The counts are stored in the shared checkpoint folder. Up to ``2 ** head_bits`` of them are also broadcast,
-        which does not change a score. The code and the mixer's starting weights are fitted on at most ``warm_up_texts``
-        texts of up to 16 kB, chosen by their hash. Without any text, the model gives every bit even odds.
+        which does not change a score. The mixer and the map start as fitted on at most ``warm_up_texts`` texts of up
+        to 16 kB, chosen by their hash. Without any text, the model gives every bit even odds.
         """
         if not 1 <= head_bits <= 26:
             raise ValueError("head_bits must be between 1 and 26")
@@ -232,7 +229,7 @@ class ContextMixingModel:
         drawn = texts.where((F.xxhash64("text") % one_in == 0) & (F.octet_length("text") <= _WARM_UP_TEXT_BYTES))
         drawn = drawn.distinct().orderBy(F.xxhash64("text")).limit(warm_up_texts)
         sample = pa.array([row.text for row in drawn.collect()], pa.string())
-        code = _prefix_code(sample)
+        code = _prefix_code(texts)
         table = ContextTable.count(texts, n_bytes, lambda block: _seen_cells(_spelled(block, code)), head_bits)
         return cls(code, table, _warmed_up(table, sample, code))
 

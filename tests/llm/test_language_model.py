@@ -124,8 +124,22 @@ def test_the_probabilities_of_all_next_nibbles_add_up_to_one(spark):
     assert sum(2 ** (bits(3500, 0) - 4 - bits(3501, nibble)) for nibble in range(16)) == pytest.approx(1, abs=1e-3)
 
 
-def test_no_code_of_a_byte_begins_another():
-    code = context_mixing._prefix_code(pa.array(TEXTS[:5]))
+def test_the_byte_code_comes_from_all_training_text(spark):
+    model = ContextMixingModel.train(documents(spark, [(0, "жук " * 5000)]))
+    assert all(len(model.code[byte].tobytes().rstrip(b"\xff")) == 1 for byte in "жук".encode())
+
+
+def test_a_long_text_is_learnt_from_after_every_stretch(monkeypatch):
+    updates, read = [], context_mixing._Learner.read
+    monkeypatch.setattr(context_mixing._Learner, "read", lambda *args: updates.append(1) or read(*args))
+    size, n_stretches = 100 * context_mixing._STRETCH, np.array([100])
+    text = context_mixing._Spelling(np.zeros(size, np.uint8), np.ones(size, bool), size, 0, n_stretches)
+    context_mixing._read_texts(text, n_stretches, np.zeros((4, size), np.uint32), context_mixing._Learner.untaught())
+    assert len(updates) == 100
+
+
+def test_no_code_of_a_byte_begins_another(spark):
+    code = context_mixing._prefix_code(documents(spark, ROWS[:5]))
     spellings = sorted({entry.tobytes().rstrip(b"\xff") for entry in code})
     assert len(spellings) == 256 - len("\t\n\v\f\r")
     assert not any(longer.startswith(shorter) for shorter, longer in zip(spellings, spellings[1:]))
