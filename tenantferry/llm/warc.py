@@ -194,9 +194,9 @@ def read_warc(
     :func:`quarantined`. A record has its type, id, date, url, page ids and payload. A revisit has no ``payload``,
     but the ``payload_bytes`` and ``payload_digest`` of the one it stands for; see :func:`resolve_revisits`.
 
-    Files may be plain or have a gzip member per record. Gzip checksums, headers, lengths and digests are checked. A
-    record or member of more than ``max_record_bytes`` is a gap too, which guards against decompression bombs. An empty
-    file or folder gives no rows.
+    Files may be plain or have gzip members of any number of records. Gzip checksums, headers, lengths and digests are
+    checked. A record of more than ``max_record_bytes`` is a gap too, so a decompression bomb cannot fill the memory.
+    An empty file or folder gives no rows.
 
     A task reads about ``split_bytes``, which does not change the result. A larger file costs a second parallel pass,
     made first, to find where it can be cut.

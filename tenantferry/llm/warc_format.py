@@ -5,7 +5,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
@@ -16,6 +16,8 @@ _POSSIBLE_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LI
 _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n")
 _MANDATORY_FIELDS = {"warc-record-id", "warc-type", "warc-date", "content-length"}
 _READ_BYTES = 1 << 14
+# A gzip member is inflated a page at a time. Inflating can resume at any of so many recent pages.
+_PAGE_BYTES, _RECENT_PAGES = 1 << 20, 512
 
 
 class Record(NamedTuple):
@@ -71,7 +73,7 @@ def salvage(
     """
     size, gap = stream.seek(0, io.SEEK_END), None
     start, stop, end = piece or Piece(0, size, size)
-    for position, found, failure in _attempts(stream, max_record_bytes, start, stop, members):
+    for position, _, found, failure in _attempts(stream, max_record_bytes, start, stop, members):
         if failure:
             gap = gap or Gap(position, end, failure)
             continue
@@ -86,9 +88,9 @@ def salvage(
 def readable_span(stream: BinaryIO, max_record_bytes: int, start: int, stop: int) -> range:
     """From the first to the last byte of the sound records and members that begin from ``start`` up to ``stop``."""
     span = range(0)
-    for position, found, _ in _attempts(stream, max_record_bytes, start, stop, members=True):
-        if found:
-            span = range(span.start if span else position, found[-1].end)
+    for position, end, _, failure in _attempts(stream, max_record_bytes, start, stop, members=True):
+        if not failure:
+            span = range(span.start if span else position, end)
     return span
 
 
@@ -119,8 +121,8 @@ def cut(size: int, split_bytes: int, spans: Mapping[int, range]) -> tuple[list[P
 
 def _attempts(
     stream: BinaryIO, max_bytes: int, position: int, stop: int, members: bool
-) -> Iterator[tuple[int, list[Record | Gap], str | None]]:
-    """Each place before ``stop`` at which reading is tried, with what was found there or the check that failed."""
+) -> Iterator[tuple[int, int, Iterable[Record | Gap], str | None]]:
+    """Each place before ``stop`` where reading is tried, the next one, and what was found or the check that failed."""
     while position < stop:
         stream.seek(position)
         is_member = members and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
@@ -129,8 +131,9 @@ def _attempts(
             found, failure = _read_member(stream, max_bytes) if is_member else [_read_record(stream, max_bytes)], None
         except _Damage as damage:
             found, failure = [], str(damage)
-        yield position, found, failure
-        position = found[-1].end if found else _next_possible_start(stream, position + 1, stop)
+        end = _next_possible_start(stream, position + 1, stop) if failure else stream.tell()
+        yield position, end, found, failure
+        position = end
 
 
 def _next_possible_start(stream: BinaryIO, position: int, stop: int) -> int:
@@ -141,20 +144,70 @@ def _next_possible_start(stream: BinaryIO, position: int, stop: int) -> int:
     return stop
 
 
-def _read_member(stream: BinaryIO, max_bytes: int) -> list[Record | Gap]:
-    start, inflater, content = stream.tell(), zlib.decompressobj(_GZIP_WINDOW), io.BytesIO()
-    while not inflater.eof:
+def _inflate_page(stream: BinaryIO, inflater) -> bytes:
+    """The next page of a member. The stream is left at the first byte that was not needed."""
+    page = bytearray()
+    while len(page) < _PAGE_BYTES and not inflater.eof:
         if not (deflated := stream.read(_READ_BYTES)):
             raise _Damage("gzip member cut off")
         try:
-            content.write(inflater.decompress(deflated))
+            page += inflater.decompress(deflated, _PAGE_BYTES - len(page))
         except zlib.error:
             raise _Damage("gzip member corrupt") from None
-        if content.tell() > max_bytes:
-            raise _Damage("gzip member too large")
-    end = stream.tell() - len(inflater.unused_data)
-    found = [item._replace(start=start, end=end) for item in salvage(content, max_bytes, members=False)]
-    return found or [Gap(start, end, "gzip member empty")]
+    stream.seek(stream.tell() - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail))
+    return bytes(page)
+
+
+class _Inflated(io.RawIOBase):
+    """The ``size`` bytes in a sound gzip member, as a seekable file of which one page is in memory."""
+
+    def __init__(self, stream: BinaryIO, start: int, size: int):
+        self._stream, self._size, self._position = stream, size, 0
+        self._number, self._page, self._states = None, b"", {0: (start, zlib.decompressobj(_GZIP_WINDOW))}
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._size)[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        wanted, skipped = divmod(self._position, _PAGE_BYTES)
+        while self._number != wanted:
+            self._number = max(number for number in self._states if number <= wanted)
+            offset, inflater = self._states[self._number]
+            self._stream.seek(offset)
+            self._page = _inflate_page(self._stream, inflater := inflater.copy())
+            self._states[self._number + 1] = self._stream.tell(), inflater
+            if self._number > _RECENT_PAGES:
+                self._states.pop(self._number - _RECENT_PAGES, None)
+        data = self._page[skipped : skipped + len(buffer)]
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _read_member(stream: BinaryIO, max_bytes: int) -> Iterable[Record | Gap]:
+    """Check a member and leave the stream at its end. A long one is inflated again as its records are read."""
+    start, inflater = stream.tell(), zlib.decompressobj(_GZIP_WINDOW)
+    size = len(page := _inflate_page(stream, inflater))
+    while not inflater.eof:
+        size += len(_inflate_page(stream, inflater))
+    end = stream.tell()
+    if not size:
+        return [Gap(start, end, "gzip member empty")]
+    content = io.BytesIO(page) if size == len(page) else io.BufferedReader(_Inflated(stream, start, size))
+    oversized = Gap(0, size, "record too large")
+    return (
+        Gap(start, end, "gzip member too large") if item == oversized else item._replace(start=start, end=end)
+        for item in salvage(content, max_bytes, members=False)
+    )
 
 
 def _read_fields(stream: BinaryIO, max_bytes: int) -> dict[str, str]:

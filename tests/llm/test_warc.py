@@ -72,6 +72,18 @@ def test_a_record_inside_a_payload_is_not_one_but_those_of_one_member_are():
     assert [item.payload for item in salvaged(gzip.compress(inner))] == PAYLOADS[:2]
 
 
+def test_the_size_limit_holds_for_each_record_of_a_member():
+    payloads = [random.Random(number).randbytes(5000) * 60 for number in range(12)]
+    records = [record(number, False, payload) for number, payload in enumerate(payloads)]
+    records[3], records[8] = records[3][:-1000], record(8, False, bytes(3 * 10**6))
+    member = gzip.compress(b"".join(records))
+    found = salvaged(member + record(0, True))
+    payloads[3], payloads[8] = "length wrong or record cut off", "record too large"
+    assert [item.reason if isinstance(item, Gap) else item.payload for item in found] == [*payloads, PAYLOADS[0]]
+    assert {item[:2] for item in found[:-1]} == {(0, len(member))}
+    assert readable_span(io.BytesIO(member), 10**6, 0, 10) == range(len(member))
+
+
 # Sound records, records that hold others as their payload, and several kinds of damage.
 PARTS = [record(0, False), record(1, True), record(2, False, record(3, False) + record(4, True) + record(5, False))]
 PARTS += [gzip.compress(record(3, False, record(4, True) * 3), compresslevel=0), gzip.compress(b"no record" * 30)]
