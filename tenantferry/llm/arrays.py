@@ -77,7 +77,8 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarr
     """The flat values that :func:`to_blobs` packed, and the length of each run."""
     if isinstance(blobs, pa.ChunkedArray):
         blobs = blobs.combine_chunks()
-    _, offsets, data = blobs.cast(pa.large_binary()).buffers()
+    blobs = blobs.cast(pa.large_binary())
+    _, offsets, data = blobs.buffers()
     stored = np.dtype(dtype).newbyteorder(">")
     offsets = np.frombuffer(offsets, np.int64, len(blobs) + 1, 8 * blobs.offset) // stored.itemsize
     return np.frombuffer(data, stored, offsets[-1])[offsets[0] :], np.diff(offsets)

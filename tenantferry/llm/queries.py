@@ -1,7 +1,7 @@
 """Ready-made corpus queries. Each applies one operator to a whole table of a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,10 @@ from tenantferry.llm import pii, warc
 from tenantferry.llm.bpe import ByteBpe
 from tenantferry.llm.context_mixing import ContextMixingModel
 from tenantferry.llm.decontamination import find_leaks
+from tenantferry.llm.divergence import source_divergences
 from tenantferry.llm.html_text import extract_main_text
+from tenantferry.llm.lexical_search import rank_documents
+from tenantferry.llm.licenses import scan_licenses
 from tenantferry.llm.line_dedup import dedup_lines
 from tenantferry.llm.near_duplicates import near_duplicate_classes
 from tenantferry.llm.quality import classify_quality, trusted_ids
@@ -109,3 +112,27 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 100, the ten of all others with the highest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_k_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: where it names a licence, the labels of those, and the labels with the notices it quotes."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join("mentioned", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def source_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of every language: how far it is from each other source, and its 200 most overused terms."""
+    return source_divergences(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def best_lexical_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item of the benchmark, the 20 of all documents with the highest BM25 score."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)

@@ -1,4 +1,6 @@
-"""DuckDB SQL that states by brute force what two of the corpus queries return."""
+"""DuckDB SQL that states by brute force what some of the corpus queries return."""
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 BEST_INNER_PRODUCTS = """
 WITH vectors AS (
@@ -44,3 +46,69 @@ reached(doc_id, other) AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
+
+SOURCE_DIVERGENCE_REPORT = rf"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+tokens AS (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM tokens GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+languages AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q FROM kept
+),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counted AS (
+    SELECT lang, source, term, q, coalesce(n, 0) AS n
+    FROM sources JOIN languages USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM tokens GROUP BY ALL) USING (lang, source, term)
+),
+shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counted
+),
+parts AS (
+    SELECT lang, one.source, 'pair' AS part, other.source AS item, 0 AS value
+    FROM sources one JOIN sources other USING (lang) WHERE one.source <> other.source
+    UNION ALL
+    SELECT lang, one.source, 'pair', other.source, (one.p - other.p) * (one.p - other.p) // other.p
+    FROM shares one JOIN shares other USING (lang, term) WHERE one.source <> other.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+),
+summed AS (SELECT lang, source, part, item, sum(value)::BIGINT AS value FROM parts GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM summed
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+BEST_LEXICAL_MATCHES = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+corpus AS (SELECT count(*) AS n, sum(len(terms))::BIGINT AS total FROM docs WHERE len(terms) > 0),
+postings AS (
+    SELECT doc, doc_id, m, term, count(*) AS tf
+    FROM (SELECT doc, doc_id, 75 + 25 * len(terms) * n // total AS m, unnest(terms) AS term FROM docs, corpus)
+    GROUP BY ALL
+),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM postings, corpus GROUP BY term, n
+),
+asked AS (
+    SELECT item_id, text, unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT DISTINCT item_id, text FROM benchmark)
+),
+scores AS (
+    SELECT item_id, text, doc, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id NULLS LAST)::INTEGER AS rank,
+    doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""

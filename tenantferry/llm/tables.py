@@ -1,6 +1,7 @@
 """Intermediate tables of the corpus operators, and the key by which results find their way back to documents."""
 
 from collections.abc import Callable, Mapping
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,17 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def item_blocks(items: DataFrame, block_chars: int) -> list[DataFrame]:
+    """The distinct rows of ``item_id`` and ``text``, dealt by hash into blocks of about ``block_chars`` characters.
+
+    However many items there are, each block is small enough to be broadcast. There is always one.
+    """
+    items = items.select(F.col("item_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
+    n_blocks = max(1, ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / block_chars))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    return [items.where(block == number) for number in range(n_blocks)]
+
+
 def document_key() -> Column:
     """What tells documents apart even if ids are null or taken twice: the id, then a hash of the text.
 

@@ -28,8 +28,16 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
     return " ".join(parts)
 
 
-def words(text: str | None) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+def words(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
+    return re.findall(pattern, (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return words(text, r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def alphanumeric_runs(text: str | None) -> list[str]:
+    return words(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 def documents(spark, rows, partitions: int = 3) -> DataFrame:
