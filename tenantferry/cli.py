@@ -14,7 +14,9 @@ from tenantferry.functions.matching import matching_named
 from tenantferry.functions.routing import KEY_PREFIX, TENANT_PATTERN
 from tenantferry.plans.backup import backup_all_plans
 from tenantferry.plans.incremental import backup_incremental
+from tenantferry.plans.layout import cluster_by_plan, purge_costs
 from tenantferry.plans.migrate import migrate
+from tenantferry.plans.purge import purge_plan
 from tenantferry.plans.remote import StagingDatabase
 from tenantferry.plans.restore import MissingBackupError, restore_all_plans
 from tenantferry.plans.scope import Registry
@@ -39,6 +41,8 @@ def _describe(version: Snapshot) -> None:
 
 def _registry(spark: SparkSession, args: Namespace) -> Registry:
     if args.registry.startswith(_DATABASE_TABLE):
+        if not args.staging:
+            raise ValueError("a registry in a database needs that database as --staging")
         entries = Database(spark, args.staging).scan(args.registry.removeprefix(_DATABASE_TABLE), schemas.REGISTRY)
     else:
         entries = scan_parquet(spark, args.registry, schemas.REGISTRY)
@@ -100,6 +104,22 @@ def _restore_all(spark: SparkSession, args: Namespace) -> None:
     _describe(restore_all_plans(_registry(spark, args), staged, target, args.run_id, args.require_backup))
 
 
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete one plan's users, with their memberships and task history, and load nothing."""
+    _describe(purge_plan(_registry(spark, args), Store(spark, args.store), args.plan, run_id=args.run_id))
+
+
+def _purge_costs(spark: SparkSession, args: Namespace) -> None:
+    """Show how many files and rows the purge of each plan would drop or copy, the costliest first."""
+    costs = purge_costs(_registry(spark, args), Store(spark, args.store).snapshot())
+    _show(costs.orderBy("rows_copied", ascending=False))
+
+
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Give each plan's rows files of their own, so that later purges and restores copy next to nothing."""
+    _describe(cluster_by_plan(_registry(spark, args), Store(spark, args.store)))
+
+
 def _history(spark: SparkSession, args: Namespace) -> None:
     """List the versions of a store."""
     for version in upkeep.history(Store(spark, args.store)):
@@ -129,9 +149,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that only old versions or abandoned jobs of a store use. Nothing is deleted."""
-    for folder in upkeep.obsolete_folders(Store(spark, args.store), args.keep, timedelta(days=args.abandoned_days)):
-        print(folder)
+    """List the folders and files that only old versions or abandoned jobs of a store use. Nothing is deleted."""
+    store, age = Store(spark, args.store), timedelta(days=args.abandoned_days)
+    for path in upkeep.obsolete_folders(store, args.keep, age) + upkeep.obsolete_files(store, args.keep):
+        print(path)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -164,15 +185,21 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(f"--{table.replace('_', '-')}", metavar="PARQUET")
         return subparser
 
-    def job_command(name: str, run: Callable, **stores: bool) -> ArgumentParser:
-        subparser = command(name, run)
+    def with_registry(subparser: ArgumentParser, **stores: bool) -> ArgumentParser:
         subparser.add_argument("--registry", required=True, metavar="PARQUET", help="table of planid and sourceedb")
-        for store, required in {"staging": True, **stores}.items():
+        for store, required in {"staging": False, **stores}.items():
             subparser.add_argument(f"--{store}", required=required, metavar="STORE")
-        subparser.add_argument("--run-id", help="a name under which the run can be restarted and takes effect once")
         subparser.add_argument("--match", default="ci", help="ci (default), exact, or a collation such as CI_AS")
         subparser.add_argument("--tenant-pattern", default=TENANT_PATTERN, help="LIKE pattern of movable tenants")
         subparser.add_argument("--key-prefix", default=KEY_PREFIX, help="the database that routing keys name first")
+        return subparser
+
+    def restartable(subparser: ArgumentParser) -> ArgumentParser:
+        subparser.add_argument("--run-id", help="a name under which the run can be restarted and takes effect once")
+        return subparser
+
+    def job_command(name: str, run: Callable, **stores: bool) -> ArgumentParser:
+        subparser = restartable(with_registry(command(name, run), staging=True, **stores))
         if "target" in stores:
             note = "purge a plan even if its backup is missing or partial"
             subparser.add_argument("--allow-missing-backup", dest="require_backup", action="store_false", help=note)
@@ -188,6 +215,9 @@ def _parser() -> ArgumentParser:
     all_plans = job_command("backup-all", _backup_all, source=True)
     all_plans.add_argument("--incremental", action="store_true", help="merge only what changed")
     job_command("restore-all", _restore_all, target=True)
+    restartable(with_registry(store_command("purge", _purge))).add_argument("plan", type=int)
+    with_registry(store_command("purge-costs", _purge_costs))
+    with_registry(store_command("cluster", _cluster))
     store_command("history", _history)
     store_command("undo", _undo).add_argument("version", type=int)
     export = store_command("export", _export)

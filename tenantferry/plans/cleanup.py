@@ -1,10 +1,13 @@
 """Finishing a move by removing from the source what the backup took."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.operators.joins import distinct_keys
 from tenantferry.operators.rows import is_real_id
+from tenantferry.plans.purge import without_keys
 from tenantferry.plans.scope import PlanKeys, Registry, covered_names, needed_groups
 from tenantferry.sources.store import Store
 
@@ -18,23 +21,21 @@ def source_cleanup(registry: Registry, source: Store, plan_id: int) -> dict[str,
     """Delete the users and memberships that a backup of the plan copies, and return the deleted rows by table.
 
     A copied group goes too, unless a remaining membership still names it. Rows with id 0 or null were never
-    copied, so they stay.
+    copied, so they stay. Only files that lose rows are rewritten.
     """
     before = source.snapshot()
     change = source.begin(f"cleanup after plan {plan_id}", based_on=before)
     scope = registry.only(plan_id).scope().frozen(lambda keys: change.pin("scope", keys))
     names = covered_names(scope, before["users"]).frozen(lambda keys: change.pin("names", keys))
-    change.replace("users", scope.other_rows(before["users"], _if_copied("dbswitch")))
-    change.replace("memberships", names.other_rows(before["memberships"], _if_copied("username")))
-    change.write("users", "memberships")
-
-    in_use = distinct_keys(change.written("memberships"), "groupname", registry.match)
+    remaining = names.other_rows(before["memberships"], _if_copied("username"))
+    in_use = distinct_keys(remaining, "groupname", registry.match)
     vacated = needed_groups(names, before["memberships"]).keys.join(in_use, "key", "left_anti")
-    groups = PlanKeys(change.pin("vacated_groups", vacated), registry.match)
-    change.replace("groups", groups.other_rows(before["groups"], _if_copied("objname")))
-    change.publish()
-    return {
-        "users": scope.rows_of(before["users"], _if_copied("dbswitch")),
-        "memberships": names.rows_of(before["memberships"], _if_copied("username")),
-        "groups": groups.rows_of(before["groups"], _if_copied("objname")),
+    selections = {
+        "users": (scope, _if_copied("dbswitch")),
+        "memberships": (names, _if_copied("username")),
+        "groups": (PlanKeys(change.pin("vacated_groups", vacated), registry.match), _if_copied("objname")),
     }
+    for table, (keys, column) in selections.items():
+        change.rewrite(table, partial(without_keys, before, table, keys, column))
+    change.publish()
+    return {table: keys.rows_of(before[table], column) for table, (keys, column) in selections.items()}

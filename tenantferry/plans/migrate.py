@@ -83,11 +83,10 @@ def _tallies(versions: _Versions) -> Iterator[_Tally]:
     counts = RowCounts(snapshot for pair in versions.values() for snapshot in pair)
     for prefix, (before, after) in versions.items():
         for table in filter(after.__contains__, LIVE_TABLES):
-            old, new = set(before.folders(table)), set(after.folders(table))
-            dropped, added, present = (counts.of(after, table, folders) for folders in (old - new, new - old, new))
+            new_folders = set(after.folders(table)).difference(before.folders(table))
             # A row in a new folder that no plan has loaded was only rewritten.
-            rewritten = added.n_rows - added.n_loaded
-            yield prefix + table, dropped.n_rows - rewritten, added.n_loaded, present.n_rows
+            inserted, present = counts.of(after, table, new_folders).n_loaded, counts.in_table(after, table)
+            yield prefix + table, counts.in_table(before, table) + inserted - present, inserted, present
 
 
 def _report(spark: SparkSession, tallies: Iterable[_Tally]) -> DataFrame:

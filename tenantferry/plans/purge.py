@@ -5,17 +5,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tenantferry.operators.rows import stack
+from tenantferry.functions.text import ColumnOrName
 from tenantferry.plans.scope import PlanKeys, Registry, covered_names, covered_users
 from tenantferry.schemas import DEPENDENT_TABLES, NAME_COLUMN
-from tenantferry.session import in_parallel, once
+from tenantferry.session import once
+from tenantferry.sources.deletion import deletion
 from tenantferry.sources.scratch import job_scratch
-from tenantferry.sources.store import Snapshot, Store
+from tenantferry.sources.store import Rewrite, Snapshot, Store
 from tenantferry.sources.tables import Tables
 
 PURGED_TABLES = ("users", *DEPENDENT_TABLES)
 
 
+def without_keys(stored: Snapshot, table: str, keys: PlanKeys, column: ColumnOrName) -> Rewrite:
+    """What deletes the rows whose ``column`` matches a key. Only files that lose some rows, but not all, are copied."""
+    return deletion(stored, table, partial(keys.reached_rows, column=column), partial(keys.other_rows, column=column))
+
+
 class Purge:
     """What a purge does to each table. Every choice is made on ``target`` as given.
 
@@ -33,7 +39,8 @@ class Purge:
     def _find_names(self) -> PlanKeys:
         return covered_names(self.scope, self.target["users"])
 
-    def _selection(self, table: str) -> tuple[PlanKeys, str]:
+    def selection(self, table: str) -> tuple[PlanKeys, str]:
+        """The keys by which a table loses rows, and the column that holds them."""
         return (self.scope, "dbswitch") if table == "users" else (self.names(), NAME_COLUMN[table])
 
     def deletes_nothing(self) -> bool:
@@ -45,39 +52,35 @@ class Purge:
         rows = self.target[table] if among is None else among
         if table not in PURGED_TABLES:
             return rows
-        keys, column = self._selection(table)
+        keys, column = self.selection(table)
         return keys.other_rows(rows, column)
 
-    def touched_folders(self, stored: Snapshot, tables: Sequence[str]) -> dict[str, list[str]]:
-        """The folders that must be rewritten, for each of ``tables`` that a purge applies to.
-
-        Where a table has several, one column is searched for those that lose rows. Tables are searched side by side.
-        """
-        touched = {table: stored.folders(table) for table in tables if table in PURGED_TABLES}
-        scattered = [table for table, folders in touched.items() if len(folders) > 1]
-        found = in_parallel(stored.root.spark, partial(self._losing_rows, stored), scattered)
-        return touched | dict(zip(scattered, found))
-
-    def _losing_rows(self, stored: Snapshot, table: str) -> list[str]:
-        (keys, column), folders = self._selection(table), stored.folders(table)
-        rows = stack({folder: stored.read(table, [folder]).select(column) for folder in folders}, label="folder")
-        return [row.folder for row in keys.rows_of(rows, column).select("folder").distinct().collect()]
+    def rewrite(self, stored: Snapshot, table: str) -> Rewrite:
+        """The files of a table that lose rows, and the rows of them that survive."""
+        return without_keys(stored, table, *self.selection(table))
 
     def deleted(self, table: str) -> DataFrame:
         """The users, memberships, task records or task flows that go, with the ``planid`` that deletes them."""
-        keys, column = self._selection(table)
+        keys, column = self.selection(table)
         return keys.rows_of(self.target[table], column)
 
 
 def purge_plan(
     registry: Registry, target: Store, plan_id: int, tables: Sequence[str] = PURGED_TABLES, run_id: str | None = None
 ) -> Snapshot:
-    """Purge a plan from some tables of the target without loading anything. The tables change together."""
+    """Purge a plan from some tables of the target without loading anything. The tables change together.
+
+    Files that lose no row stay as they are. If nobody is covered, the new version has just the files of the old.
+    """
     before = target.snapshot()
     label = f"purge of plan {plan_id} from {', '.join(tables)}"
     change = target.begin(label, run_id, based_on=before, inputs=(registry.conventions(),))
-    purge = Purge(registry.only(plan_id).scope(), before)
+    scope = registry.only(plan_id).scope()
+    if run_id is not None and not change.progress:
+        scope = scope.frozen(partial(change.pin, "scope"))
+    purge = Purge(scope, before)
     with job_scratch(target.spark):
-        for table, touched in purge.touched_folders(before, tables).items():
-            change.replace_folders(table, touched, partial(purge.kept, table, before.read(table, touched)))
+        if not purge.deletes_nothing():
+            for table in filter(PURGED_TABLES.__contains__, tables):
+                change.rewrite(table, partial(purge.rewrite, before, table))
         return change.publish()

@@ -10,7 +10,7 @@ from tenantferry.functions.text import fold
 from tenantferry.operators.bags import count_copies
 from tenantferry.operators.counts import total
 from tenantferry.operators.rows import stack, union_all, with_any_plan
-from tenantferry.plans import archive, backup, cleanup, incremental, purge, relink, restore
+from tenantferry.plans import archive, backup, cleanup, incremental, layout, purge, relink, restore
 from tenantferry.plans import migrate as entry_point
 from tenantferry.schemas import ACCOUNT_TABLES, HISTORY_TABLES, LIVE, NAME_COLUMN, SOURCE, STAGING, TARGET
 from tenantferry.session import in_parallel
@@ -131,6 +131,24 @@ def purge_task_flows(spark: SparkSession, data_dir: str, plan_id: int = 1) -> Da
     return _purged(spark, data_dir, plan_id, "task_flows")
 
 
+def purge_clustered(spark: SparkSession, data_dir: str, plan_ids: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """The target's users, memberships and task history once it is clustered by plan and plans are purged in turn."""
+    data = Dataset(spark, data_dir)
+    store = data.target_store()
+    target = layout.cluster_by_plan(data.registry, store)
+    for plan_id in plan_ids:
+        target = purge.purge_plan(data.registry, store, plan_id)
+    return stack({table: target[table] for table in purge.PURGED_TABLES}, TARGET)
+
+
+def purge_rewrite_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and rows that each plan's purge would drop or copy: as the target lies, and once it is clustered."""
+    data = Dataset(spark, data_dir)
+    store = data.target_store()
+    versions = {"given": store.snapshot(), "clustered": layout.cluster_by_plan(data.registry, store)}
+    return stack({name: layout.purge_costs(data.registry, stored) for name, stored in versions.items()}, label="layout")
+
+
 def archive_task_history(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
     """The task records and flows saved to an archive before a plan's restore deletes them."""
     data = Dataset(spark, data_dir)

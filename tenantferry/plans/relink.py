@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.numbering import assign_ids
-from tenantferry.operators.rows import append_rows, filter_plan
+from tenantferry.operators.rows import filter_plan
 from tenantferry.plans.parents import translate_parents, with_new_parents
 from tenantferry.plans.purge import Purge
 from tenantferry.plans.restore import missing_groups, require_backups
@@ -57,11 +57,12 @@ def restore_relinked_users(
     if require_backup:
         require_backups(staged, [plan_id])
     before = target.snapshot()
-    kept = Purge(registry.only(plan_id).scope(), before).kept("users")
+    purge = Purge(registry.only(plan_id).scope(), before)
+    kept = purge.kept("users")
     change = target.begin(f"relinked restore of plan {plan_id} into users", based_on=before)
     with job_scratch(target.spark):
         inserted = assign_ids(filter_plan(staged["users"], plan_id), before["users"])
         linked = change.pin("relinked_users", translate_parents(inserted, source_users, kept, registry.match))
-        change.replace("users", append_rows(kept, with_new_parents(linked)))
+        change.rewrite("users", lambda: purge.rewrite(before, "users").adding(with_new_parents(linked)))
         change.publish()
     return _report(linked)

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from tenantferry.plans.parents import translate_parents, with_new_parents
 from tenantferry.plans.purge import PURGED_TABLES, Purge
 from tenantferry.plans.scope import PlanKeys, Registry
 from tenantferry.schemas import ACCOUNT_TABLES, LIVE_TABLES
+from tenantferry.session import in_parallel
 from tenantferry.sources.scratch import freeze, job_scratch
-from tenantferry.sources.store import Change, Snapshot, Store
+from tenantferry.sources.store import Change, Rewrite, Snapshot, Store
 from tenantferry.sources.tables import LazyTables, Tables
 
 
@@ -82,13 +84,13 @@ class Restore(Purge):
         rows = assign_ids(rows, self.target[table])
         return with_new_parents(translate_parents(rows, self.relink_from[table], self.kept(table), self.scope.match))
 
-    def next_state(self, table: str, among: DataFrame | None = None) -> DataFrame:
-        """The table afterwards, or the survivors ``among`` some rows; then the inserted rows, with their ``planid``."""
+    def rewrite(self, stored: Snapshot, table: str) -> Rewrite:
+        """The files that lose rows, and what replaces them: their survivors, and the inserted rows with their plan."""
+        purged = partial(super().rewrite, stored, table)
         if table not in ACCOUNT_TABLES:
-            return self.kept(table, among)
-        # Numbering comes first because it need not wait for the purged names, which another table may be finding.
-        numbered = self.numbered(table)
-        return append_rows(self.kept(table, among), numbered)
+            return purged()
+        rewrite, numbered = in_parallel(stored.root.spark, call, [purged, partial(self.numbered, table)])
+        return rewrite.adding(numbered)
 
 
 class RestoreInTurn(Restore):
@@ -117,7 +119,7 @@ class RestoreInTurn(Restore):
     def inserted(self, table: str) -> DataFrame:
         if table == "groups":
             return self._first_staged_groups()
-        keys, column = self._selection(table)
+        keys, column = self.selection(table)
         last_purges = keys.keys.groupBy("key").agg(F.max("planid").alias("last_purge"))
         rows = lookup_join(self.staged[table], last_purges, "left", key=keys.match.key(column))
         return rows.where("last_purge IS NULL OR last_purge <= planid").drop("last_purge")
@@ -136,12 +138,11 @@ class RestoreInTurn(Restore):
 
 
 def _declare_next_states(change: Change, before: Snapshot, restore: Restore, tables: Sequence[str]) -> Change:
-    """Groups, and tenants that are new to the target, are only appended. Only folders that lose rows are rewritten."""
-    touched = {} if restore.deletes_nothing() else restore.touched_folders(before, tables)
+    """Groups, and tenants that are new to the target, are only appended. Only files that lose rows are rewritten."""
+    purged_tables = () if restore.deletes_nothing() else PURGED_TABLES
     for table in tables:
-        if table in touched:
-            among = before.read(table, touched[table])
-            change.replace_folders(table, touched[table], partial(restore.next_state, table, among))
+        if table in purged_tables:
+            change.rewrite(table, partial(restore.rewrite, before, table))
         elif table in ACCOUNT_TABLES:
             change.append(table, partial(restore.numbered, table))
     return change
@@ -192,7 +193,7 @@ def restore_plan(
 def restore_all_plans(
     registry: Registry, staged: Tables, target: Store, run_id: str | None = None, require_backup: bool = True
 ) -> Snapshot:
-    """Restore every registered plan as if one after another, but rewrite each table only once."""
+    """Restore every registered plan as if one after another, but rewrite each file at most once."""
     if require_backup:
         require_backups(staged, replace(registry, entries=registry.eligible()).plan_ids())
     before = target.snapshot()

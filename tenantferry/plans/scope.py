@@ -31,6 +31,10 @@ class PlanKeys:
         rows = rows.drop("planid")
         return lookup_join(rows, self.keys, key=self.match.key(column)).select("planid", *rows.columns)
 
+    def reached_rows(self, rows: DataFrame, column: ColumnOrName) -> DataFrame:
+        """The rows whose ``column`` matches a key of any plan, once each."""
+        return lookup_join(rows, self.keys.select("key"), "left_semi", key=self.match.key(column))
+
     def other_rows(self, rows: DataFrame, column: ColumnOrName) -> DataFrame:
         """The rows whose ``column`` is null or matches no key of any plan."""
         return lookup_join(rows, self.keys.select("key"), "left_anti", key=self.match.key(column))

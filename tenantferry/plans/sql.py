@@ -84,6 +84,19 @@ PURGE_MEMBERSHIPS = with_terms(f"FROM tgt_memberships r WHERE NOT {covers_name('
 PURGE_TASK_RECORDS = with_terms(f"FROM tgt_task_records r WHERE NOT {covers_name('1', 'r.operator', 'tgt_users')}")
 PURGE_TASK_FLOWS = with_terms(f"FROM tgt_task_flows r WHERE NOT {covers_name('1', 'r.starter', 'tgt_users')}")
 
+
+def _is_purged(plan: str, table: str) -> str:
+    return covers(plan, "r.dbswitch") if table == "users" else covers_name(plan, f"r.{NAME_COLUMN[table]}", "tgt_users")
+
+
+PURGE_CLUSTERED = with_terms(
+    union(
+        f"""SELECT 'tgt_{table}' AS table_name, * FROM tgt_{table} r
+            WHERE NOT {_is_purged("1", table)} AND NOT {_is_purged("2", table)}"""
+        for table in ("users", "memberships", *HISTORY_TABLES)
+    )
+)
+
 ARCHIVE_TASK_HISTORY = with_terms(
     union(
         f"""SELECT 1 AS planid, 'tgt_{table}' AS table_name, * FROM tgt_{table} r

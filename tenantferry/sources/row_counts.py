@@ -64,6 +64,13 @@ class RowCounts:
         return rows.select(F.lit(record.path).alias("record"), F.expr(part).alias("part"), "planid")
 
     def of(self, snapshot: Snapshot, table: str, folders: Iterable[str]) -> RowCount:
+        """The rows that were written to some folders."""
         places = (_write_and_part(snapshot, table, folder) for folder in folders)
         counts = [self._parts[self._record(snapshot, write).path].get(part, (0, 0)) for write, part in places]
         return RowCount(*map(sum, zip((0, 0), *counts)))
+
+    def in_table(self, snapshot: Snapshot, table: str) -> int:
+        """The rows of a table's folders, less those of their retired files."""
+        folders = snapshot.folders(table)
+        n_retired = sum(sum(snapshot.retired_files(table, folder).values()) for folder in folders)
+        return self.of(snapshot, table, folders).n_rows - n_retired

@@ -1,6 +1,6 @@
 """Sets of named tables. Jobs accept any mapping from table name to DataFrame."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +49,21 @@ def catalog_tables(spark: SparkSession, qualified_names: Mapping[str, str]) -> T
     return LazyTables(qualified_names, open_table)
 
 
-def create_view(spark: SparkSession, name: str, paths: Iterable[str], schema: StructType) -> None:
-    """Make ``name`` a permanent view of some Parquet folders, with the given columns, in place of an earlier view."""
+def in_files(names: Collection[str]) -> str:
+    """A SQL condition for the rows of some files of a scan, named by their path below the folder that is scanned.
+
+    Spark applies it while it lists the folder, so the files that fail it are not opened.
+    """
+    depth = min(names).count("/") + 1
+    literals = ", ".join("'" + name.replace("'", "\\'") + "'" for name in names)
+    return f"(substring_index(_metadata.file_path, '/', -{depth}) IN ({literals}))"
+
+
+def create_view(spark: SparkSession, name: str, paths: Mapping[str, Collection[str]], schema: StructType) -> None:
+    """Make ``name`` a permanent view of some Parquet folders, each without the files that are listed for it.
+
+    It has the given columns, and takes the place of an earlier view.
+    """
 
     def quoted(identifier: str) -> str:
         return "`" + identifier.replace("`", "``") + "`"
@@ -61,5 +74,9 @@ def create_view(spark: SparkSession, name: str, paths: Iterable[str], schema: St
         casts = (f"CAST({value} AS {field.dataType.simpleString()})" for value, field in zip(values, schema))
         return "SELECT " + ", ".join(f"{cast} AS {quoted(column)}" for cast, column in zip(casts, schema.names))
 
-    parts = [f"{select(spark.read.parquet(path).columns)} FROM parquet.{quoted(path)}" for path in paths]
+    def rows_in(path: str) -> str:
+        condition = f" WHERE NOT {in_files(paths[path])}" if paths[path] else ""
+        return f"{select(spark.read.parquet(path).columns)} FROM parquet.{quoted(path)}{condition}"
+
+    parts = [*map(rows_in, paths)]
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts) or select([]) + ' WHERE false'}")

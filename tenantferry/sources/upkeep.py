@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -90,6 +91,22 @@ def obsolete_folders(store: Store, keep_versions: int = 2, abandoned_after: time
     return sorted((store.root / folder).path for folder in obsolete)
 
 
+def obsolete_files(store: Store, keep_versions: int = 2) -> list[str]:
+    """The retired files in the store's own folders that none of the last ``keep_versions`` reads any more.
+
+    They still hold the rows that were purged from them. Nothing is removed here, and adopted data is never listed.
+    """
+    if keep_versions < 1:
+        raise ValueError("the latest version must be kept")
+    retired = defaultdict(list)
+    for snapshot in map(store.snapshot, range(store.latest_version() + 1)[-keep_versions:]):
+        for table in snapshot:
+            for folder in snapshot.own_folders(table):
+                retired[table, folder].append(set(snapshot.retired_files(table, folder)))
+    unread = ((table, name) for (table, _), by_version in retired.items() for name in set.intersection(*by_version))
+    return sorted((store.root / table / unquote(name)).path for table, name in unread)
+
+
 def _stored_writes(store: Store) -> set[str]:
     tables = [name for name in store.root.subfolders() if not name.startswith("_")]
     folders = ((table, name) for table in tables for name in (store.root / table).subfolders())

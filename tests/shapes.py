@@ -64,6 +64,10 @@ SHAPES = {
         "*plan_a int, *plan_b int, shared_tenants bigint, shared_user_names bigint, shared_group_names bigint"
     ),
     "plan_scope": "dbswitch string",
+    "purge_rewrite_costs": (
+        "*layout string, *table_name string, *planid int, files_dropped bigint, files_rewritten bigint, "
+        "rows_deleted bigint, rows_copied bigint"
+    ),
     "purge_collateral": "*planid int, *table_name string, *name string, n_rows bigint",
     "purge_memberships": f"objid bigint, {_MEMBERSHIP}",
     "purge_split_flows": "*flow_id bigint, flow_kept boolean, records_deleted bigint, records_kept bigint",

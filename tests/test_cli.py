@@ -68,6 +68,15 @@ def test_a_plan_is_moved_through_a_staging_database_into_named_tables(spark, tmp
     assert bag(spark.table("moved_users"), "objname") == Counter(["zed", "bob", "nil", "ann", "bob", "fay"])
 
 
+def test_a_target_is_clustered_and_then_purged_without_a_copy(run, target_names):
+    on_target = "@/target --registry @/plan_tenants.parquet"
+    assert re.search(r"users\| +1\| +0\| +1\| +3\| +3", run(f"purge-costs {on_target}"))
+    run(f"cluster {on_target}")
+    assert re.search(r"users\| +1\| +1\| +0\| +3\| +0", run(f"purge-costs {on_target}"))
+    assert "purge of plan 1" in run(f"purge {on_target} 1")
+    assert target_names() == Counter(["zed", "bob", "nil"])
+
+
 @pytest.mark.parametrize("mode", ["", "--incremental"])
 def test_all_plans_are_moved_under_other_conventions(run, target_names, mode):
     run(f"backup-all {SHARED} --source @/source --match exact --tenant-pattern edb% {mode}")
