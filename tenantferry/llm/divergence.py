@@ -23,12 +23,15 @@ from tenantferry.llm.arrays import firsts, offsets_of, owners_of, ranges, to_lis
 from tenantferry.llm.tables import settled, whole_text
 from tenantferry.llm.terms import LETTERS, TERM_CHUNK_BYTES, numbers_in, split_terms
 from tenantferry.llm.words import row_chunks
+from tenantferry.operators.sizes import shuffle_partitions
 from tenantferry.sources.scratch import freeze
 
 _STRIPES = "lang string, term string, n_documents long, sources array<string>, counts array<long>"
 _SHARES = "lang string, source string, part string, item string, value long"
 # Cells of the table of terms by sources that a task holds at once.
 _DENSE_CELLS = 1 << 19
+# A language is spread over all partitions, unless that would leave a shard with fewer counts than this.
+_LEAST_SHARD = 4096
 
 
 def _folded(keys: list[pa.DictionaryArray], n_documents: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -196,7 +199,7 @@ def source_divergences(
         kept = settled(spark, lambda: term_stripes(docs, table_entries).where(F.col("n_documents") >= min_documents))
         totals = freeze(_group_totals(docs, kept))
         n_counts = totals.groupBy("lang").agg(F.sum("n_counts").alias("n")).agg(F.max("n")).first()[0] or 1
-        n_shards = ceil(2 * n_counts / table_entries)
+        n_shards = max(ceil(2 * n_counts / table_entries), min(shuffle_partitions(spark), n_counts // _LEAST_SHARD))
         sharded = kept.withColumn("shard", F.pmod(F.hash("term"), F.lit(n_shards))).groupBy("lang", "shard")
         for_each_shard = totals.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
         shares = sharded.cogroup(for_each_shard.groupBy("lang", "shard")).applyInArrow(
