@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantferry.llm.arrays import from_blobs, offsets_of, owners_of, ranges, slices_by_weight, to_blobs
-from tenantferry.llm.tables import item_blocks, settled, whole_text
+from tenantferry.llm.tables import broadcast, item_blocks, settled, whole_text
 from tenantferry.llm.terms import LETTERS_AND_DIGITS, TERM_CHUNK_BYTES, numbers_in, split_terms
 from tenantferry.llm.words import row_chunks
 from tenantferry.sources.scratch import freeze
@@ -165,8 +165,7 @@ def _by_falling_maximum(masks: np.ndarray, ceilings: np.ndarray, needed: int) ->
 
 
 def _ranked(docs: DataFrame, items: pa.Table, k: int, formula: Bm25, block_postings: int) -> DataFrame:
-    context = docs.sparkSession.sparkContext
-    queries = context.broadcast(_Queries.of(items))
+    queries = broadcast(docs.sparkSession, _Queries.of(items))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_indexed(rows, queries.value.vocabulary) for rows in row_chunks(batches, TERM_CHUNK_BYTES))
@@ -185,7 +184,7 @@ def _ranked(docs: DataFrame, items: pa.Table, k: int, formula: Bm25, block_posti
         yield pa.record_batch(hits | {"score": -found["deficit"]})
 
     indexed = freeze(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(index, _INDEX))
-    corpus = context.broadcast(_measured(indexed, len(queries.value.vocabulary)))
+    corpus = broadcast(docs.sparkSession, _measured(indexed, len(queries.value.vocabulary)))
     hits = indexed.where(F.length("terms") > 0).mapInArrow(search, _HITS)
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")

@@ -29,7 +29,7 @@ from tenantferry.llm.arrays import (
     to_lists,
 )
 from tenantferry.llm.license_notices import PHRASES, TEMPLATES
-from tenantferry.llm.tables import settled, whole_text
+from tenantferry.llm.tables import broadcast, settled, whole_text
 from tenantferry.llm.terms import LETTERS_AND_DIGITS, numbers_in, split_terms
 from tenantferry.llm.words import row_chunks
 from tenantferry.sources.scratch import freeze
@@ -217,14 +217,14 @@ def scan_licenses(
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
-    context = docs.sparkSession.sparkContext
-    catalogue = context.broadcast(_Catalogue(templates, phrases))
+    spark = docs.sparkSession
+    catalogue = broadcast(spark, _Catalogue(templates, phrases))
 
     def scan() -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         schema = f"{_MENTIONS}, tokens binary, places binary"
         read = freeze(texts.mapInArrow(lambda batches: map(catalogue.value.read, row_chunks(batches)), schema))
-        join = context.broadcast(_Join(catalogue.value, _frequencies(read, len(catalogue.value.pairs)), containment))
+        join = broadcast(spark, _Join(catalogue.value, _frequencies(read, len(catalogue.value.pairs)), containment))
 
         def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -237,4 +237,4 @@ def scan_licenses(
         verdicts = {"mentioned": _labels(mentions), "labels": _labels(mentions, standing), "score": score}
         return read.mapInArrow(match, f"{_MENTIONS}, matches {_MATCHES}").withColumns(verdicts)
 
-    return settled(docs.sparkSession, scan)
+    return settled(spark, scan)

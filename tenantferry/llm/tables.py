@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from math import ceil
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,19 @@ def settled(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
             spark.conf.set(name, value)
 
 
+class _WithItsCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its class, which the executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text of a row, in which null counts as empty."""
     return F.coalesce(F.col(column), F.lit(""))
