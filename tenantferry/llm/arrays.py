@@ -47,6 +47,14 @@ def firsts(ordered: np.ndarray) -> np.ndarray:
     return changes
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The stable order of integers that are not negative. Wide ones sort fastest together with their places."""
+    shift, width = len(keys).bit_length(), int(keys.max(initial=0)).bit_length()
+    if width <= 16 or width + shift > 63:
+        return np.argsort(keys.astype(np.min_scalar_type((1 << width) - 1)), kind="stable")
+    return np.sort(keys << shift | np.arange(len(keys))) & (1 << shift) - 1
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``. A heavier item gets a slice of its own."""
     offsets, start = offsets_of(weights), 0

@@ -1,262 +1,174 @@
 """A language model that mixes bit predictors, as the PAQ compressors do (Mahoney, "Adaptive weighing of context
 models for lossless data compression", 2005).
 
-A text is read as its words, each followed by one space, and one more space for its end. Its bytes are spelled in
-nibbles by a prefix code in which common bytes are short, which saves over a third of the work. Every bit of that is
-predicted in three steps:
+A text is spelled in symbols, and every bit of these is predicted in three steps:
 
-1. Each of several contexts has counts of its own, which give the log odds of the bit.
-2. A logistic mixer adds these up, with a set of weights that is gated by the place in the word.
+1. Each of four contexts has counts of its own, which give the log odds of the bit.
+2. A logistic mixer adds these up, with a set of weights that is gated by how much the longest context knows.
 3. An adaptive probability map refines the result by how often such a prediction has come true.
 
-The contexts are counted over all training texts, into a sharded table. The mixer and the map learn online while a
-text is read, and start afresh for the next. So a score depends only on the model and the text, and not on what shares
-its task.
+The counts, and the state in which mixer and map start, come from all training texts. Mixer and map go on learning
+online while a text is read, and start afresh for the next. So a score depends only on the model and the text, and not
+on what shares its task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import product
 from math import log10
-from string import ascii_lowercase
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import mix, offsets_of, ranges, slices_by_weight
-from tenantferry.llm.context_table import HEAD_BITS, ODDS_SCALE, ContextTable, LookUp
-from tenantferry.llm.counters import count_slots
-from tenantferry.llm.tables import settled, unpacked, whole_text
-from tenantferry.llm.words import in_words, lowered_bytes, text_chunks
+from tenantferry.llm.arrays import from_blobs, offsets_of, to_blobs
+from tenantferry.llm.bit_predictors import N_SLOTS, Code, Predictors
+from tenantferry.llm.context_table import (
+    RUN_SHIFT,
+    SHARD_CELLS,
+    Answered,
+    Cells,
+    CellsOf,
+    ContextTable,
+    count_cells,
+    symbols_in,
+    whole_contexts,
+)
+from tenantferry.llm.counters import add_counts
+from tenantferry.llm.mixer import N_GATES, N_OPINIONS, Mixer, Reader
+from tenantferry.llm.spelling import DICTIONARY_WORDS, REACH, Dictionary, count_words
+from tenantferry.llm.tables import broadcast, settled, unpacked, whole_text
+from tenantferry.llm.words import row_chunks
 from tenantferry.operators.joins import lookup_join
+from tenantferry.sources.scratch import freeze
 
-# The code of the bytes of words, the most common first. The nibble 0 is the space, and is part of no other code.
-_DIGITS = range(1, 16)
-_CODES = [*product(range(1, 13)), *product((13, 14), _DIGITS), *product([15], _DIGITS, _DIGITS)]
-_NO_NIBBLE = 0xFF
-_N_CONTEXTS = 4
-_N_GATES = 12
-# The probability map has bins of half a unit of log odds, this many to either side of even.
-_MAP_REACH = 16
-_MAP_SHARE = 0.25
-# What the map has learnt from other texts weighs at most this many bits in a bin.
-_MAP_MEMORY = 2048
-# The mixer and the map are updated after each stretch of this many nibbles.
-_STRETCH = 256
-_LEARNING_RATE, _MAX_STEP = 2e-3, 0.1
-_STRETCHES_AT_ONCE = 48
-_HASHED_STRETCHES = 256
-_WARM_UP_TEXT_BYTES = 1 << 14
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-class _Spelling(NamedTuple):
-    """Texts as the model reads them, end to end. Each is padded with spaces to a whole number of stretches."""
-
-    nibbles: np.ndarray
-    is_text: np.ndarray
-    n_bytes: np.ndarray
-    n_padding: np.ndarray
-    n_stretches: np.ndarray
-
-
-def _prefix_code(texts: DataFrame) -> np.ndarray:
-    """For each byte, its nibbles as the bytes of an integer. The bytes that are common in ``texts`` get few."""
-    every_byte = np.arange(256, dtype=np.uint8)
-    counts = count_slots(texts, 256, lambda chunk: [lowered_bytes(chunk)[0]])
-    counts[[*ascii_lowercase.encode()]] += 1
-    code = np.full((256, 4), _NO_NIBBLE, np.uint8)
-    code[:, 0] = 0
-    for byte, nibbles in zip(sorted(every_byte[in_words(every_byte)], key=lambda byte: -counts[byte]), _CODES):
-        code[byte, : len(nibbles)] = nibbles
-    return code.view(np.uint32).ravel()
-
-
-def _spelled(texts: pa.Array, code: np.ndarray) -> _Spelling:
-    data, offsets = lowered_bytes(texts)
-    in_word, coded = in_words(data), code.take(data).view(np.uint8).reshape(-1, 4)
-    surplus_spaces = np.flatnonzero(~(in_word | np.roll(in_word, 1)))
-    coded[surplus_spaces] = _NO_NIBBLE
-    used = np.flatnonzero(coded != _NO_NIBBLE)
-    n_bytes = np.diff(offsets - np.searchsorted(surplus_spaces, offsets)) + 1
-    n_nibbles = np.diff(np.searchsorted(used, 4 * offsets)) + 1
-    # At least five spaces of padding follow the end, so no context reaches back into the text before.
-    n_stretches = (n_nibbles + 4) // _STRETCH + 1
-    n_padding = n_stretches * _STRETCH - n_nibbles
-    runs = np.column_stack([n_nibbles - 1, np.ones_like(n_nibbles), n_padding]).ravel()
-    padded = np.zeros(n_stretches.sum() * _STRETCH, np.uint8)
-    padded[np.repeat(np.tile([True, False, False], len(texts)), runs)] = coded.take(used)
-    return _Spelling(padded, np.repeat(np.tile([True, True, False], len(texts)), runs), n_bytes, n_padding, n_stretches)
-
-
-def _word_runs(nibbles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and its length with the space that ends it."""
-    ends = np.flatnonzero(nibbles == 0) + 1
-    lengths = np.diff(ends, prepend=0)
-    return ends - lengths, lengths
-
-
-def _cells(nibbles: np.ndarray) -> np.ndarray:
-    """For each context and nibble, the hash of the context followed by the nibble.
-
-    The contexts are the last three nibbles, the last six, the word so far, and that together with the word before.
-    """
-    before = np.concatenate([np.zeros(8, np.uint8), nibbles])
-    fours = np.ndarray(len(nibbles) + 4, "<u4", before, strides=1).copy()
-    last_four, four_before = fours[4:], fours[:-4]
-    starts, lengths = _word_runs(nibbles)
-    # A word's hash is the sum of the hashes of its nibbles in their places, and so a difference of running sums.
-    running = np.cumsum(mix(ranges(0, lengths) << 4 | before[7:-1]))
-    word = running - np.repeat(running[starts], lengths)
-    word_pair = word + np.repeat(mix(word[starts - 1]), lengths)
-
-    # Six nibbles fit into the top 24 bits. Their cells then differ in few bytes, and compress well.
-    last_six = (last_four | four_before >> 16 << 4 | last_four >> 24 << 20).astype(np.uint64) << 40
-    cells = np.stack([last_four >> 8, last_six, word, word_pair])
-    cells += np.arange(_N_CONTEXTS, dtype=np.uint64)[:, None] << 32
-    cells *= _ODD
-    cells &= ~np.uint64(15)
-    cells |= nibbles.astype(np.uint64)
-    return cells
-
-
-def _parts(text: _Spelling) -> Iterator[slice]:
-    """Runs of whole texts, short enough to be hashed within the processor's cache."""
-    offsets = offsets_of(text.n_stretches * _STRETCH)
-    for texts in slices_by_weight(text.n_stretches, _HASHED_STRETCHES):
-        yield slice(offsets[texts.start], offsets[texts.stop])
-
-
-def _padded_cells(text: _Spelling) -> Iterator[np.ndarray]:
-    return (_cells(text.nibbles[part]) for part in _parts(text))
-
-
-def _seen_cells(text: _Spelling) -> Iterator[np.ndarray]:
-    return (cells[text.is_text[part]] for part in _parts(text) for cells in _cells(text.nibbles[part]))
-
-
-class _Learner(NamedTuple):
-    """What is learnt online, for each of several texts.
-
-    All log odds here are those of the bit that did occur. Mixer and map treat both signs alike, so the other bit
-    would have got the complementary probability.
-    """
-
-    weights: np.ndarray
-    outcomes: np.ndarray
+# A text that is longer than a block is read in several, one after another.
+_BLOCK_BYTES = 1 << 21
+_CELLS_LEARNT_AT_ONCE = 1 << 16
 
-    @classmethod
-    def untaught(cls) -> "_Learner":
-        chances = 1 / (1 + np.exp(-np.arange(-_MAP_REACH, _MAP_REACH + 1, dtype=np.float32) / 2))
-        return cls(np.full((1, _N_GATES, _N_CONTEXTS), 0.3, np.float32), np.tile(32 * chances, (1, 4, 1)))
-
-    def read(self, texts: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """Predict a stretch of each of ``texts``, then learn from it. Gives the bits that they cost each."""
-        owners = np.arange(len(texts))
-        inputs = odds.view(np.int8).reshape(_N_CONTEXTS, -1, 4).swapaxes(1, 2).astype(np.float32, order="C")
-        gates = (gates + _N_GATES * owners[:, None]).ravel()
-        gated = (self.weights[texts].reshape(-1, _N_CONTEXTS) / ODDS_SCALE).take(gates, axis=0).T.copy()
-        mixed = np.einsum("cbn,cn->bn", inputs, gated).clip(-_MAP_REACH / 2, _MAP_REACH / 2)
-        errors = 1 / (1 + np.exp(mixed))
-
-        outcomes = self.outcomes[texts]
-        even_bins = np.arange(_MAP_REACH, outcomes.size, 2 * _MAP_REACH + 1, dtype=np.float32).reshape(-1, 4)
-        bins = (np.rint(2 * mixed).reshape(4, -1, _STRETCH) + even_bins.T[:, :, None]).astype(np.intp)
-        refined = (1 - _MAP_SHARE + _MAP_SHARE * outcomes / (outcomes + outcomes[:, :, ::-1])).take(bins)
-        refined -= (1 - _MAP_SHARE) * errors.reshape(bins.shape)
-
-        self.outcomes[texts] += np.bincount(bins.ravel(), minlength=outcomes.size).reshape(outcomes.shape)
-        slopes = np.einsum("cbn,bn->cn", inputs, errors)
-        by_gate = np.array([np.bincount(gates, slope, len(texts) * _N_GATES) for slope in slopes]).T
-        steps = by_gate.reshape(len(texts), _N_GATES, -1) * (_LEARNING_RATE / ODDS_SCALE)
-        self.weights[texts] += steps.clip(-_MAX_STEP, _MAX_STEP)
-        return -np.log2(refined.prod(axis=0)).sum(axis=1)
-
-
-def _read_texts(text: _Spelling, n_stretches: np.ndarray, odds: np.ndarray, learner: _Learner) -> np.ndarray:
-    """The bits that each text costs with its padding. The texts advance side by side, a stretch at a time."""
-    places = (ranges(0, _word_runs(text.nibbles[part])[1]) for part in _parts(text))
-    gates = np.concatenate([np.minimum(place, _N_GATES - 1).astype(np.uint8) for place in places])
-    # Padding gets even odds, so it teaches nothing and costs exactly a bit for each of its bits.
-    odds *= text.is_text.astype(np.uint32)
-    odds, gates = odds.reshape(len(odds), -1, _STRETCH), gates.reshape(-1, _STRETCH)
-    bits, first_stretches = np.zeros(len(n_stretches)), offsets_of(n_stretches)
-    for n_read in range(n_stretches.max()):
-        unfinished = np.flatnonzero(n_stretches > n_read)
-        for start in range(0, len(unfinished), _STRETCHES_AT_ONCE):
-            texts = unfinished[start : start + _STRETCHES_AT_ONCE]
-            stretches = first_stretches[texts] + n_read
-            bits[texts] += learner.read(texts, odds.take(stretches, axis=1), gates[stretches])
-    return bits
-
-
-def _warmed_up(table: ContextTable, sample: pa.Array, code: np.ndarray) -> _Learner:
-    """The learner after reading ``sample`` as one text, predicted by counts from which the sample is left out."""
-    learner = _Learner.untaught()
-    if len(sample):
-        text = _spelled(sample, code)
-        cells, odds = table.odds_without(np.concatenate([*_seen_cells(text)]))
-        odds = odds.take(np.searchsorted(cells, _cells(text.nibbles)), mode="clip")
-        _read_texts(text, text.n_stretches.sum(keepdims=True), odds, learner)
-    evidence = learner.outcomes + learner.outcomes[:, :, ::-1]
-    return _Learner(learner.weights, learner.outcomes * np.minimum(1, _MAP_MEMORY / evidence))
+
+def _text_key() -> Column:
+    return F.xxhash64(whole_text()).alias("key")
+
+
+def _blocks(docs: DataFrame, dictionary: Broadcast) -> DataFrame:
+    """The texts as stored blocks of symbols, each with the keys of the texts that end in it."""
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, rows in enumerate(row_chunks(batches, _BLOCK_BYTES), start=TaskContext.get().partitionId() << 22):
+            keys = rows["key"].to_numpy()
+            for block, symbols in enumerate(dictionary.value.spell(rows["text"], _BLOCK_BYTES), run << RUN_SHIFT):
+                ended, keys = np.split(keys, [(symbols[REACH:] == dictionary.value.end).sum()])
+                blobs = (to_blobs(values, np.array([len(values)])) for values in (symbols, ended))
+                yield pa.record_batch([[block], [len(symbols)], *blobs], ["block", "n_symbols", "symbols", "keys"])
+
+    texts = docs.select(_text_key(), whole_text().alias("text"))
+    return freeze(texts.mapInArrow(spell, "block long, n_symbols long, symbols binary, keys binary"))
+
+
+def _cells_by(dictionary: Broadcast) -> CellsOf:
+    return lambda block: Cells(dictionary.value.contexts(block), block[REACH:], np.ones(len(block) - REACH, np.int64))
+
+
+def _short_contexts(blocks: DataFrame, dictionary: Broadcast) -> tuple[Code, np.ndarray, np.ndarray]:
+    """The code, and the counts of the predictors of fixed size."""
+
+    def symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, None]]:
+        return ((block[REACH:], None) for block in symbols_in(batches))
+
+    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, None]]:
+        for block in symbols_in(batches):
+            yield from ((found, None) for found in code.value.slots(dictionary.value.endings(block), block[REACH:]))
+
+    symbol_counts = add_counts(blocks, len(dictionary.value.n_bytes), symbols)
+    code = broadcast(blocks.sparkSession, Code(symbol_counts))
+    return code.value, symbol_counts, add_counts(blocks, N_SLOTS, slots)
+
+
+def _starting_state(table: ContextTable, unaided: Predictors) -> Mixer:
+    """Fit mixer and map to every bit of the training texts, each predicted as if its symbol had not been counted."""
+    predictors = broadcast(table.pieces.sparkSession, unaided)
+
+    def situations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        code = predictors.value.code
+        for cells in whole_contexts(batches):
+            verdicts = code.verdicts(*cells, np.arange(len(cells.counts)), left_out=1)
+            for start in range(0, len(cells.counts), _CELLS_LEARNT_AT_ONCE):
+                contexts, symbols, counts = (values[start : start + _CELLS_LEARNT_AT_ONCE] for values in cells)
+                counts = counts.repeat(code.lengths[symbols])
+                own, verdicts = np.split(verdicts, [len(counts)])
+                yield predictors.value.situations(contexts, symbols, own), counts
+
+    return Mixer.fitted(add_counts(table.by_context(), N_GATES * N_OPINIONS, situations))
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A trained model: its code, its counts, and the state in which its mixer and map begin each text."""
+    """A trained model: its symbols, its counts, and the state in which its mixer and map begin each text."""
 
-    code: np.ndarray
+    dictionary: Broadcast
+    predictors: Broadcast
     table: ContextTable
-    start: _Learner
+    start: Mixer
 
     @classmethod
-    def train(cls, docs: DataFrame, head_bits: int = HEAD_BITS, warm_up_texts: int = 96) -> "ContextMixingModel":
-        """Count the contexts of every byte of every ``text`` in ``docs``. Null is empty, and repeats count again.
-
-        The counts are stored in the shared checkpoint folder. Up to ``2 ** head_bits`` of them are also broadcast,
-        which does not change a score. The mixer and the map start as fitted on at most ``warm_up_texts`` texts of up
-        to 16 kB, chosen by their hash. Without any text, the model gives every bit even odds.
+    def train(
+        cls,
+        docs: DataFrame,
+        words: DataFrame | None = None,
+        dictionary_words: int = DICTIONARY_WORDS,
+        shard_cells: int = SHARD_CELLS,
+    ) -> "ContextMixingModel":
+        """Learn from every byte of every ``text`` in ``docs``. Null is empty, and repeated rows count again.
+
+        ``words`` is what :func:`count_words` gives for ``docs``, if the caller has it already. The commonest
+        ``dictionary_words`` get a symbol, and all others are counted byte by byte. The counts are exact and are stored
+        in the shared checkpoint folder. A task works on ``shard_cells`` of them, which does not change a score.
+        Without any text, the model gives every bit even odds.
         """
-        if not 1 <= head_bits <= 26:
-            raise ValueError("head_bits must be between 1 and 26")
-        texts = docs.select(whole_text().alias("text"))
-        n_texts, n_bytes = texts.selectExpr("count(*)", "ifnull(sum(octet_length(text)), 0)").first()
-        one_in = max(8, n_texts // (2 * warm_up_texts + 1))
-        drawn = texts.where((F.xxhash64("text") % one_in == 0) & (F.octet_length("text") <= _WARM_UP_TEXT_BYTES))
-        drawn = drawn.distinct().orderBy(F.xxhash64("text")).limit(warm_up_texts)
-        sample = pa.array([row.text for row in drawn.collect()], pa.string())
-        code = _prefix_code(texts)
-        table = ContextTable.count(texts, n_bytes, lambda block: _seen_cells(_spelled(block, code)), head_bits)
-        return cls(code, table, _warmed_up(table, sample, code))
+        spark, short_contexts = docs.sparkSession, []
+        dictionary = broadcast(spark, Dictionary(count_words(docs) if words is None else words, dictionary_words))
+
+        def count() -> DataFrame:
+            blocks = _blocks(docs, dictionary)
+            short_contexts.extend(_short_contexts(blocks.select("symbols"), dictionary))
+            return count_cells(blocks, _cells_by(dictionary), shard_cells)
+
+        table = ContextTable(settled(spark, count), shard_cells)
+        start = _starting_state(table, Predictors(*short_contexts, left_out=1))
+        return cls(dictionary, broadcast(spark, Predictors(*short_contexts)), table, start)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of the whole ``text``, with ``n_bytes`` and ``bits_per_byte``.
 
-        A null or empty text is its end alone. Repeated rows stay repeated and score alike, other columns pass
-        through, and those with the name of a result are replaced. A task needs about two hundred bytes of memory
-        for each byte of its longest text.
+        The bytes are those of the words, one after each word and one for the end, which is all that a null or empty
+        text has. A long text is read block by block, and mixer and map are carried along. Repeated rows stay repeated
+        and score alike, other columns pass through, and those with the name of a result are replaced. An empty table
+        stays empty.
         """
-        code, start = self.code, self.start
-
-        def cells_of(block: pa.Array) -> Iterator[np.ndarray]:
-            return _padded_cells(_spelled(block, code))
-
-        def read(rows: pa.RecordBatch, odds_of: LookUp) -> pa.RecordBatch:
-            text = _spelled(rows["text"], code)
-            odds = np.concatenate(odds_of(_padded_cells(text)), axis=1)
-            learner = _Learner(*(np.repeat(state, len(rows), axis=0) for state in start))
-            bits = _read_texts(text, text.n_stretches, odds, learner) - 4 * text.n_padding
-            return pa.record_batch({"key": rows["key"], "bits": bits, "n_bytes": text.n_bytes})
+        spark, dictionary, predictors, start = docs.sparkSession, self.dictionary, self.predictors, self.start
+        code = broadcast(spark, predictors.value.code)
+
+        def answer(cells: Cells, wanted: np.ndarray) -> pa.Array:
+            return to_blobs(code.value.verdicts(*cells, wanted), code.value.lengths[cells.symbols[wanted]])
+
+        def read(blocks: Iterable[Answered]) -> Iterator[pa.RecordBatch]:
+            reader, bytes_so_far = Reader(start), 0
+            for block, (contexts, symbols, _), verdicts in blocks:
+                ends = np.flatnonzero(symbols == dictionary.value.end) + 1
+                situations = predictors.value.situations(contexts, symbols, verdicts)
+                bits = reader.read(situations, offsets_of(code.value.lengths.take(symbols))[ends])
+                offsets = offsets_of(dictionary.value.n_bytes.take(symbols))
+                *n_bytes, bytes_so_far = np.diff(offsets[ends], prepend=-bytes_so_far, append=offsets[-1])
+                keys = from_blobs(block["keys"], np.int64)[0].astype(np.int64)
+                yield pa.record_batch({"key": keys, "bits": bits, "n_bytes": np.array(n_bytes, np.int64)})
 
         def costs() -> DataFrame:
-            texts = docs.select(key, whole_text().alias("text"))
-            found = self.table.map_blocks(texts, cells_of, read, "key long, bits double, n_bytes long")
+            blocks, schema = _blocks(docs, dictionary), "key long, bits double, n_bytes long"
+            found = self.table.map_blocks(blocks, _cells_by(dictionary), answer, read, schema)
             return found.groupBy("key").agg(F.min("bits").alias("bits"), F.min("n_bytes").alias("n_bytes"))
 
-        key, bits, n_bytes = F.xxhash64(whole_text()).alias("key"), F.col("bits"), F.col("n_bytes")
-        scored = lookup_join(docs.select(key, F.struct("*").alias("row")), settled(docs.sparkSession, costs), key="key")
+        bits, n_bytes = F.col("bits"), F.col("n_bytes")
+        scored = lookup_join(docs.select(_text_key(), F.struct("*").alias("row")), settled(spark, costs), key="key")
         return unpacked(scored, {"score": -log10(2) * bits, "n_bytes": n_bytes, "bits_per_byte": bits / n_bytes})

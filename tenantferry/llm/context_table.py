@@ -1,256 +1,250 @@
-"""Exact counts of the nibbles that follow each context, in a table that grows with the corpus.
+"""Exact counts of the symbols that follow each hashed context, in a table that grows with the corpus.
 
-A cell is the 60-bit hash of a context followed by a nibble. The table is sharded by ranges of cells and is never
-gathered. A head of frequent cells is looked up where the text is, and the shards are asked for all others. Cells
-travel in sorted and compressed parcels, one for each block of text and shard, so a hot context costs once per block.
+A cell is a context and a symbol. The table is sharded by context and is never gathered: blocks of text send their
+distinct cells to the shards, first to be counted and later to be answered. Cells for one shard share a row of the
+shuffle, a parcel. Parcels are cut from whole columns and none is empty, so there are never more of them than cells.
+
+A context has at most as many cells as there are symbols. One that is asked about often is copied to several shards.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tenantferry.llm.arrays import firsts, offsets_of, owners_of, ranges
+from tenantferry.llm.arrays import firsts, from_blobs, mix, offsets_of, order_of, run_sums, to_blobs
 from tenantferry.llm.tables import settled
-from tenantferry.llm.words import row_chunks
-from tenantferry.sources.scratch import freeze
+from tenantferry.operators.rows import union_all
+from tenantferry.operators.sizes import shuffle_partitions
+
+SHARD_CELLS = 1 << 20
+# Blocks whose numbers differ only in so many low bits are a run, which one task reads in order.
+RUN_SHIFT = 16
+_SHARDS_PER_TASK = 16
+# Questions and answers are several times the size of their text, so blocks are looked up in this many turns.
+_TURNS = 3
+_PARCELS = "shard int, block long, contexts binary, symbols binary, counts binary"
+
 
-# 48 megabytes.
-HEAD_BITS = 22
-# Log odds are stored in a byte, in units of one over this.
-ODDS_SCALE = 12
+class Cells(NamedTuple):
+    contexts: np.ndarray
+    symbols: np.ndarray
+    counts: np.ndarray
 
-# Bytes of text that a task works on at once, and bytes of training text for each shard.
-_BLOCK_BYTES, _SHARD_BYTES = 1 << 21, 1 << 22
-_PIECE_CELLS = 1 << 15
-_NIBBLE = np.uint64(15)
-# The number of leading bits on which two nibbles agree, by their exclusive or.
-_AGREED_BITS = np.array([4 - difference.bit_length() for difference in range(16)])
-# The payload is the counts of the cells, their odds, or the texts of a block.
-_PARCELS = pa.schema({"shard": "int32", "block": "int64", "size": "int64", "cells": "binary", "payload": "binary"})
+    def take(self, places: np.ndarray) -> "Cells":
+        return Cells(*(values.take(places) for values in self))
 
-CellsOf = Callable[[pa.Array], Iterable[np.ndarray]]
-LookUp = Callable[[Iterable[np.ndarray]], list[np.ndarray]]
 
+# From a block's symbols to its cells, and from some cells and the places of the wanted ones to a blob for each.
+CellsOf = Callable[[np.ndarray], Cells]
+Answer = Callable[[Cells, np.ndarray], pa.Array]
+# A block's row, its cells, and the answers to these end to end.
+Answered = tuple[pa.RecordBatch, Cells, np.ndarray]
+_TYPES = Cells(np.uint64, np.int32, np.int64)
 
-def _packed(values: np.ndarray) -> bytes:
-    """64-bit integers, compressed with the bytes of equal rank side by side."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.ravel(), "zstd", asbytes=True)
 
+def symbols_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The symbols of each block."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from_blobs(batch["symbols"].slice(row, 1), np.int32)[0].astype(np.int32)
 
-def _unpacked(parcel: dict, field: str) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(parcel[field], 8 * parcel["size"], "zstd"), np.uint8)
-    return np.stack(planes.reshape(8, -1), axis=1).view(np.uint64).ravel()
 
+def _distinct(cells: Cells) -> tuple[Cells, np.ndarray]:
+    """The distinct cells with their total counts, by context and symbol, and the place of each given cell in them."""
+    keys = pd.factorize(cells.contexts)[0] << int(cells.symbols.max(initial=0)).bit_length() | cells.symbols
+    order = order_of(keys)
+    is_first, places = firsts(keys[order]), np.empty(len(keys), np.int64)
+    places[order], starts = is_first.cumsum() - 1, np.flatnonzero(is_first)
+    totals, examples = offsets_of(cells.counts[order]), order[starts]
+    return Cells(cells.contexts[examples], cells.symbols[examples], np.diff(totals[starts], append=totals[-1])), places
 
-def _parcel(cells: np.ndarray, **fields) -> dict:
-    return {"size": len(cells), "cells": _packed(cells ^ np.append(np.uint64(0), cells[:-1])), **fields}
 
+def _parcels(cells: Cells, shards: np.ndarray, block: int = -1) -> pa.RecordBatch:
+    """The parcels of a block that asks have no counts. Those of the table belong to no block."""
+    order = order_of(shards)
+    starts = np.flatnonzero(firsts(shards[order]))
+    sizes = np.diff(starts, append=len(order))
+    columns = {"shard": shards[order[starts]].astype(np.int32), "block": np.full(len(starts), block)}
+    for name, values in cells._asdict().items():
+        is_sent = name != "counts" or block < 0
+        columns[name] = to_blobs(values[order], sizes) if is_sent else to_blobs(values[:0], 0 * sizes)
+    return pa.record_batch(columns)
 
-def _cells_in(parcel: dict) -> np.ndarray:
-    return np.bitwise_xor.accumulate(_unpacked(parcel, "cells"))
 
+def _cells_in(parcels: Iterable[pa.RecordBatch]) -> tuple[Cells, np.ndarray]:
+    """All cells of some parcels, and how many each has. Those that ask come last and count 0."""
+    table = pa.Table.from_batches(parcels)
+    (contexts, sizes), (symbols, _), (counts, _) = map(from_blobs, table.select(Cells._fields).columns, _TYPES)
+    counts = np.pad(counts.astype(np.int64), (0, len(symbols) - len(counts)))
+    return Cells(contexts.astype(np.uint64), symbols.astype(np.int32), counts), sizes
 
-def _odds_in(parcel: dict) -> np.ndarray:
-    return np.frombuffer(pa.decompress(parcel["payload"], 4 * parcel["size"], "zstd"), np.uint32)
 
+def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """A sorted stream, cut wherever its key changes."""
+    cuts = ((batch, [*np.flatnonzero(firsts(batch[key].to_numpy())), len(batch)]) for batch in batches)
+    runs = (batch[start:stop] for batch, places in cuts for start, stop in pairwise(places))
+    return (group for _, group in groupby(runs, lambda run: run[key][0].as_py()))
 
-def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[dict]]]:
-    parcels = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    return groupby(parcels, itemgetter(key))
 
+def whole_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[Cells]:
+    """The distinct cells of each shard of a partition."""
+    return (_distinct(_cells_in(parcels)[0])[0] for parcels in _groups(batches, "shard"))
 
-def _to_parcels(rows: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterable[list[dict]]]) -> DataFrame:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(parcels, _PARCELS) for parcels in task(batches))
 
-    return rows.mapInArrow(run, from_arrow_schema(_PARCELS))
+def _dealt(rows: DataFrame, n_groups: int, group: Column) -> DataFrame:
+    n_tasks = max(min(n_groups, shuffle_partitions(rows.sparkSession)), n_groups // _SHARDS_PER_TASK, 1)
+    return rows.repartitionById(n_tasks, group)
 
 
-def _by_shard(cells: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    shards = (cells >> 32) * np.uint64(n_shards) >> 32
-    starts = np.flatnonzero(firsts(shards))
-    return zip(shards[starts].tolist(), map(slice, starts, [*starts[1:], len(cells)]))
+class _Shards(NamedTuple):
+    """Which shards a context has: its own, and for the ``hot`` ones as many in a row as ``n_pieces`` says."""
 
+    count: int
+    hot: np.ndarray = np.zeros(0, np.int64)
+    n_pieces: np.ndarray = np.zeros(0, np.int64)
+
+    @classmethod
+    def sized(cls, n_cells: int, loads: pa.Table, shard_cells: int) -> "_Shards":
+        n_pieces = -(-2 * loads["load"].to_numpy() // shard_cells)
+        return cls(n_cells // shard_cells + 1, loads["context"].to_numpy(), n_pieces)
 
-def _tallied(arrays: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    cells = np.concatenate([*arrays])
-    cells.sort()
-    starts = np.flatnonzero(firsts(cells))
-    return cells[starts], np.diff(starts, append=len(cells))
+    def pieces(self, contexts: np.ndarray) -> np.ndarray:
+        places = pd.Index(self.hot).get_indexer(contexts.view(np.int64))
+        return np.append(np.minimum(self.n_pieces, self.count), 1)[places]
 
+    def of(self, contexts: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
+        return ((mix(contexts) >> 1).view(np.int64) + salts % self.pieces(contexts)) % self.count
 
-def _summed(parcels: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells of some parcels of counts, in order, and the total count of each."""
-    nothing = np.zeros(0, np.uint64)
-    cells = np.concatenate([nothing, *map(_cells_in, parcels)])
-    counts = np.concatenate([nothing, *(_unpacked(parcel, "payload") for parcel in parcels)])
-    order = np.argsort(cells, kind="stable")
-    cells = cells[order]
-    starts = np.flatnonzero(firsts(cells))
-    return cells[starts], np.add.reduceat(counts[order], starts).view(np.int64)
+    def asked_by(self, block: int, contexts: np.ndarray) -> np.ndarray:
+        return self.of(contexts, int(mix(np.array([block]))[0] >> 1))
 
 
-def log_odds(cells: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """For each ``wanted`` cell, four bytes: the log odds that the sorted ``cells`` give to each bit of its nibble."""
-    first = np.searchsorted(cells, wanted & ~_NIBBLE)
-    n_seen = np.searchsorted(cells, wanted | _NIBBLE, side="right") - first
-    owners, seen = owners_of(n_seen), ranges(first, n_seen)
-    agreed = _AGREED_BITS.take((cells[seen] ^ wanted[owners]).view(np.int64))
-    parting = np.bincount(agreed * len(wanted) + owners, counts[seen], 5 * len(wanted)).astype(np.float32)
-    *parting, staying = parting.reshape(5, -1)
-    odds = np.empty((len(wanted), 4), np.int8)
-    for bit in reversed(range(4)):
-        odds[:, bit] = np.rint(ODDS_SCALE * np.log((staying + 0.4) / (parting[bit] + 0.4))).clip(-127, 127)
-        staying += parting[bit]
-    return odds.view(np.uint32).ravel()
+def _by_shard(shards: _Shards, parcels: DataFrame) -> DataFrame:
+    return _dealt(parcels, shards.count, F.col("shard")).sortWithinPartitions("shard", "block")
 
 
-def _answer(cells: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> bytes:
-    return pa.compress(log_odds(cells, counts, wanted), "zstd", asbytes=True)
+def _loads(blocks: DataFrame, cells_of: CellsOf, least: int) -> pa.Table:
+    """The contexts that occur ``least`` times, estimated from part of each block. This only decides where cells go."""
 
+    def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols in symbols_in(batches):
+            contexts, counts = np.unique(cells_of(symbols[: 1 << 15]).contexts, return_counts=True)
+            loads = counts * len(symbols) // max(1, counts.sum())
+            yield pa.record_batch({"context": contexts.view(np.int64)[counts > 1], "load": loads[counts > 1]})
 
-def _head_slots(cells: np.ndarray, n_slots: int) -> np.ndarray:
-    return (cells >> 65 - n_slots.bit_length() ^ cells & min(15, n_slots - 1)).view(np.int64)
+    loads = blocks.mapInArrow(estimate, "context long, load long").groupBy("context").agg(F.sum("load").alias("load"))
+    return loads.where(F.col("load") >= least).orderBy(F.desc("load")).limit(1 << 16).toArrow()
 
 
-def _head(pieces: DataFrame, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each slot, one frequent cell in full and its odds. The other cells of that slot are left to the shards."""
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
 
-    def commonest(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-        for _, parcels in _groups(batches, "shard"):
-            cells, counts = _summed([*parcels])
-            slots = _head_slots(cells, n_slots)
-            best = np.zeros(np.ptp(slots) + 1, np.int64)
-            np.maximum.at(best, slots - slots.min(), counts * len(cells) + np.arange(len(cells)))
-            chosen = cells[np.sort(best[best > 0] % len(cells))]
-            yield [_parcel(chosen, payload=_answer(cells, counts, chosen))]
 
-    # An empty slot holds a cell that belongs to another, and so matches nothing.
-    head_cells, head_odds = np.zeros(n_slots, np.uint64), np.zeros(n_slots, np.uint32)
-    head_cells[0] = ~np.uint64(0)
-    for parcel in _to_parcels(pieces, commonest).toArrow().to_pylist():
-        slots = _head_slots(cells := _cells_in(parcel), n_slots)
-        head_cells[slots], head_odds[slots] = cells, _odds_in(parcel)
-    return head_cells, head_odds
+def count_cells(blocks: DataFrame, cells_of: CellsOf, shard_cells: int) -> DataFrame:
+    """The pieces of a table with the cells of all stored ``blocks``, which have ``symbols`` and ``n_symbols``."""
+    shards = _Shards.sized(_total(blocks, "n_symbols"), _loads(blocks, cells_of, shard_cells // 2), shard_cells)
 
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols in symbols_in(batches):
+            cells, _ = _distinct(cells_of(symbols))
+            yield _parcels(cells, shards.of(cells.contexts, salts=cells.symbols))
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    for rows in row_chunks(batches, _BLOCK_BYTES):
-        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_batch(rows)
-        yield [{"payload": sink.getvalue().to_pybytes()}]
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_contexts(batches):
+            n_cells = np.array([len(cells.counts)])
+            yield pa.record_batch([*(to_blobs(values, n_cells) for values in cells), n_cells], [*Cells._fields, "n"])
 
+    partial_counts = _by_shard(shards, blocks.mapInArrow(tally, _PARCELS))
+    return partial_counts.mapInArrow(add_up, "contexts binary, symbols binary, counts binary, n long")
 
-def _look_up(head: tuple[np.ndarray, np.ndarray], answers: np.ndarray) -> LookUp:
-    """``answers`` has the odds of a block's distinct cells outside the head, in their order."""
-    head_cells, head_odds = head
 
-    def odds_of(arrays: Iterable[np.ndarray]) -> list[np.ndarray]:
-        found, gaps, missing = [], [], []
-        for cells in arrays:
-            slots = _head_slots(cells, len(head_cells))
-            found.append(head_odds.take(slots))
-            gaps.append(np.flatnonzero(head_cells.take(slots) != cells))
-            missing.append(cells.take(gaps[-1]))
-        rest = answers[np.unique(np.concatenate(missing), return_inverse=True)[1]]
-        for odds, places, start in zip(found, gaps, offsets_of([*map(len, gaps)])):
-            odds.put(places, rest[start : start + len(places)])
-        return found
+def _replies(parcels: list[pa.RecordBatch], answer: Answer) -> pa.RecordBatch:
+    """For each parcel of a shard that asks, the answers to its cells and their lengths."""
+    cells, sizes = _cells_in(parcels)
+    senders = pa.concat_batches([batch.select(["shard", "block"]) for batch in parcels])
+    asks = senders["block"].to_numpy() >= 0
+    table, places = _distinct(cells)
+    places, is_wanted = places[sizes[~asks].sum() :], np.zeros(len(table.counts), bool)
+    is_wanted[places] = True
+    found = answer(table, np.flatnonzero(is_wanted))
+    answers, lengths = from_blobs(found.take(is_wanted.cumsum()[places] - 1), np.uint8)
+    replies = senders.filter(asks).append_column("answers", to_blobs(answers, run_sums(lengths, sizes[asks], np.int64)))
+    return replies.append_column("lengths", to_blobs(lengths.astype(np.uint8), sizes[asks]))
 
-    return odds_of
+
+def _answered(batches: Iterable[pa.RecordBatch], cells_of: CellsOf, shards: _Shards) -> Iterator[Answered]:
+    """Each block is followed by its replies. It works out again in which order it asked, so that need not travel."""
+    for first, *others in _groups(batches, "block"):
+        cells = cells_of(next(symbols_in([first])))
+        asked, places = _distinct(cells)
+        in_replies = np.empty(len(asked.counts), np.int64)
+        in_replies[order_of(shards.asked_by(first["block"][0].as_py(), asked.contexts))] = np.arange(len(in_replies))
+        replies = pa.Table.from_batches([first[1:], *others])
+        answers, lengths = (from_blobs(replies[column], np.uint8)[0] for column in ("answers", "lengths"))
+        yield first[:1], cells, from_blobs(to_blobs(answers, lengths).take(in_replies[places]), np.uint8)[0]
 
 
 @dataclass(frozen=True)
 class ContextTable:
-    """The stored counts, in pieces that each hold whole contexts, and the broadcast head."""
+    """The stored result of :func:`count_cells`. A task works on about ``shard_cells`` at a time."""
 
     pieces: DataFrame
-    n_shards: int
-    head: Broadcast
+    shard_cells: int
 
-    @classmethod
-    def count(cls, texts: DataFrame, n_bytes: int, cells_of: CellsOf, head_bits: int = HEAD_BITS) -> "ContextTable":
-        """Count what ``cells_of`` gives for all of the column ``text``, which has ``n_bytes`` and is not null."""
-        spark = texts.sparkSession
-        n_shards = max(2 * spark.sparkContext.defaultParallelism, n_bytes // _SHARD_BYTES)
-
-        def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-            for rows in row_chunks(batches, _BLOCK_BYTES):
-                cells, counts = _tallied(cells_of(rows["text"]))
-                parts = _by_shard(cells, n_shards)
-                yield [_parcel(cells[part], shard=shard, payload=_packed(counts[part])) for shard, part in parts]
-
-        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-            for shard, parcels in _groups(batches, "shard"):
-                cells, counts = _summed([*parcels])
-                cuts = np.searchsorted(cells, cells[_PIECE_CELLS::_PIECE_CELLS] & ~_NIBBLE)
-                parts = map(slice, [0, *cuts], [*cuts, len(cells)])
-                yield [_parcel(cells[part], shard=shard, payload=_packed(counts[part])) for part in parts]
-
-        partial = _to_parcels(texts.select("text"), tally).repartitionById(n_shards, "shard")
-        pieces = settled(spark, lambda: _to_parcels(partial.sortWithinPartitions("shard"), add_up))
-        return cls(pieces, n_shards, spark.sparkContext.broadcast(_head(pieces, 1 << head_bits)))
-
-    def odds_without(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct ones of a few ``counted`` cells, in order, and their odds had these not been counted."""
-        wanted, own = _tallied([counted])
-
-        def leave_out(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-            for _, parcels in _groups(batches, "shard"):
-                for cells, counts in (_summed([parcel]) for parcel in parcels):
-                    part = slice(np.searchsorted(wanted, cells[0]), np.searchsorted(wanted, cells[-1], side="right"))
-                    if part.start < part.stop:
-                        counts[np.searchsorted(cells, wanted[part])] -= own[part]
-                        yield [_parcel(wanted[part], payload=_answer(cells, counts.clip(0), wanted[part]))]
-
-        odds = np.zeros(len(wanted), np.uint32)
-        for parcel in _to_parcels(self.pieces, leave_out).toArrow().to_pylist():
-            odds[np.searchsorted(wanted, _cells_in(parcel))] = _odds_in(parcel)
-        return wanted, odds
+    def _sent_to(self, shards: _Shards) -> DataFrame:
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells, _ in (_cells_in([batch.slice(row, 1)]) for batch in batches for row in range(len(batch))):
+                n_copies = shards.pieces(cells.contexts)
+                for salt in range(n_copies.max()):
+                    cells, n_copies = cells.take(np.flatnonzero(n_copies > salt)), n_copies[n_copies > salt]
+                    yield _parcels(cells, shards.of(cells.contexts, salt))
+
+        return self.pieces.mapInArrow(send, _PARCELS)
+
+    def by_context(self) -> DataFrame:
+        """The table, dealt so that :func:`whole_contexts` can read each partition."""
+        shards = _Shards(_total(self.pieces, "n") // self.shard_cells + 1)
+        return _by_shard(shards, self._sent_to(shards))
 
     def map_blocks(
-        self, texts: DataFrame, cells_of: CellsOf, read: Callable[[pa.RecordBatch, LookUp], pa.RecordBatch], schema: str
+        self,
+        blocks: DataFrame,
+        cells_of: CellsOf,
+        answer: Answer,
+        read: Callable[[Iterable[Answered]], Iterator[pa.RecordBatch]],
+        schema: str,
     ) -> DataFrame:
-        """Apply ``read`` to blocks of the rows of ``texts``, whose ``text`` is not null.
-
-        With each block it gets a function that turns all that ``cells_of`` gives for the block into odds.
-        """
-        head, n_shards = self.head, self.n_shards
-
-        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-            for block, (stored,) in _groups(batches, "block"):
-                known, arrays = head.value[0], cells_of(pa.ipc.open_stream(stored["payload"]).read_next_batch()["text"])
-                rest, _ = _tallied(cells[known.take(_head_slots(cells, len(known))) != cells] for cells in arrays)
-                yield [_parcel(rest[part], shard=shard, block=block) for shard, part in _by_shard(rest, n_shards)]
-
-        def reply(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-            for _, parcels in _groups(batches, "shard"):
-                table = _summed([])
-                # The pieces of the table belong to no block, and come first.
-                for is_piece, run in groupby(parcels, lambda parcel: parcel["block"] is None):
-                    if is_piece:
-                        table = _summed([*run])
-                    else:
-                        for asked in run:
-                            yield [asked | {"cells": None, "payload": _answer(*table, _cells_in(asked))}]
-
-        def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, (stored, *replies) in _groups(batches, "block"):
-                answers = np.concatenate([np.zeros(0, np.uint32), *map(_odds_in, replies)])
-                yield read(pa.ipc.open_stream(stored["payload"]).read_next_batch(), _look_up(head.value, answers))
-
-        blocks = freeze(_to_parcels(texts, _blocks).withColumn("block", F.monotonically_increasing_id()))
-        by_shard = _to_parcels(blocks, ask).union(self.pieces).repartitionById(n_shards, "shard")
-        replies = _to_parcels(by_shard.sortWithinPartitions("shard", "block"), reply)
-        n_tasks = max(2 * texts.sparkSession.sparkContext.defaultParallelism, blocks.count() // 4)
-        by_block = replies.union(blocks).repartition(n_tasks, "block")
-        return by_block.sortWithinPartitions("block", "shard").mapInArrow(finish, schema)
+        """Apply ``read`` to the stored ``blocks``, each of which has a unique number as ``block``."""
+        n_blocks, n_symbols = blocks.count(), _total(blocks, "n_symbols")
+        n_turns = min(_TURNS, n_symbols // (_SHARDS_PER_TASK * self.shard_cells) + 1)
+        loads = _loads(blocks, cells_of, n_turns * self.shard_cells // 2)
+        shards = _Shards.sized(n_turns * _total(self.pieces, "n") + n_symbols, loads, n_turns * self.shard_cells)
+        run = F.shiftright("block", RUN_SHIFT)
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, symbols in zip(batch["block"].to_pylist(), symbols_in([batch])):
+                    asked, _ = _distinct(cells_of(symbols))
+                    yield _parcels(asked, shards.asked_by(block, asked.contexts), block)
+
+        def reply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_replies([*parcels], answer) for parcels in _groups(batches, "shard"))
+
+        def look_up(turn: int) -> DataFrame:
+            some = blocks.where(F.pmod(F.xxhash64(run), F.lit(n_turns)) == turn)
+            questions = _by_shard(shards, some.mapInArrow(ask, _PARCELS).union(self._sent_to(shards)))
+            replies = questions.mapInArrow(reply, "shard int, block long, answers binary, lengths binary")
+            by_run = _dealt(union_all(some, replies), n_blocks // n_turns, F.hash(run))
+            in_order = by_run.sortWithinPartitions("block", "shard")
+            return in_order.mapInArrow(lambda batches: read(_answered(batches, cells_of, shards)), schema)
+
+        turns = [settled(blocks.sparkSession, partial(look_up, turn)) for turn in range(n_turns)]
+        return reduce(DataFrame.union, turns)

@@ -41,7 +41,17 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_slots(texts: DataFrame, size: int, slots_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> np.ndarray:
-    """How often ``slots_of``, applied to all of the column ``text``, names each of ``size`` slots.
+    """How often ``slots_of``, applied to all of the column ``text``, names each of ``size`` slots."""
+
+    def named(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, None]]:
+        chunks = text_chunks(batch["text"] for batch in batches)
+        return ((slots, None) for chunk in chunks for slots in slots_of(chunk))
+
+    return add_counts(texts.select("text"), size, named)
+
+
+def add_counts(rows: DataFrame, size: int, counts_of: Callable[[Iterable[pa.RecordBatch]], Iterable]) -> np.ndarray:
+    """The totals of ``size`` slots. For a partition, ``counts_of`` gives slots, with what each gains or None for 1.
 
     Tasks count into tables of their own, and slices of these are summed in parallel. The sums are exact, so the
     result does not depend on the partitioning; it is then rounded to single precision.
@@ -50,17 +60,15 @@ def count_slots(texts: DataFrame, size: int, slots_of: Callable[[pa.Array], Iter
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, n_counted = np.zeros(n_slices * _SLICE, np.uint32), 0
-        for chunk in text_chunks(batch["text"] for batch in batches):
-            for slots in slots_of(chunk):
-                np.add.at(table, slots, np.uint32(1))
-                n_counted += len(slots)
-                if n_counted >= 1 << 31:
-                    yield _packed(enumerate(table.reshape(-1, _SLICE)))
-                    table[:], n_counted = 0, 0
+        for slots, gains in counts_of(batches):
+            n_counted += len(slots) if gains is None else int(gains.sum())
+            if n_counted >= 1 << 32:
+                table = table.astype(np.uint64, copy=False)
+            np.add.at(table, slots, table.dtype.type(1 if gains is None else gains))
         yield _packed(enumerate(table.reshape(-1, _SLICE)))
 
-    slices = texts.select("text").mapInArrow(count, _SLICES)
-    if _BYTES_PER_SUM < (n_bytes := input_bytes(texts)) < UNKNOWN_SIZE:
+    slices = rows.mapInArrow(count, _SLICES)
+    if _BYTES_PER_SUM < (n_bytes := input_bytes(rows)) < UNKNOWN_SIZE:
         slices = slices.withColumn("salt", F.spark_partition_id() % (n_bytes // _BYTES_PER_SUM + 1))
         slices = slices.repartition("slice", "salt").mapInArrow(_add_up, _SLICES)
     table = np.zeros((n_slices, _SLICE), np.float32)

@@ -28,7 +28,7 @@ _GRID = float(2**34)
 _LOTS = 1024
 
 
-def _in_head(table: DataFrame, n_entries: int) -> Column:
+def most_frequent(table: DataFrame, n_entries: int) -> Column:
     """A condition that holds for at most ``n_entries`` rows, the most frequent ones, found without a sort."""
     standing = F.floor(F.log2(F.col("frequency") + 1) + 0.5) * _LOTS + F.pmod("gram", F.lit(_LOTS))
     for value, n_rows in sorted(table.groupBy(standing).count().collect(), reverse=True):
@@ -50,7 +50,7 @@ def sum_gram_weights(
     which does not change the result.
     """
     table = table.withColumn("weight", F.rint(F.col("weight") * _GRID) / _GRID)
-    in_head = _in_head(table, head_entries)
+    in_head = most_frequent(table, head_entries)
     head = table.where(in_head).select("gram", "weight").toArrow()
     summaries = texts.sparkSession.sparkContext.broadcast(
         (hash_screen(table, "gram"), pd.Index(head["gram"].to_numpy()), head["weight"].to_numpy())

@@ -18,6 +18,7 @@ from tenantferry.llm.licenses import scan_licenses
 from tenantferry.llm.line_dedup import dedup_lines
 from tenantferry.llm.near_duplicates import near_duplicate_classes
 from tenantferry.llm.quality import classify_quality, trusted_ids
+from tenantferry.llm.spelling import count_words
 from tenantferry.llm.tables import document_key, read_table
 from tenantferry.llm.top_k import top_k_inner_products
 from tenantferry.llm.unigram import unigram_scores
@@ -33,9 +34,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     training = docs.where(~held_out)
-    mixed = ContextMixingModel.train(training).score(docs.select(document_key(), "text"))
+    words = count_words(training)
+    mixed = ContextMixingModel.train(training, words).score(docs.select(document_key(), "text"))
     mixed = mixed.groupBy("document").agg(F.max("score").alias("score"), F.min("bits_per_byte").alias("bits_per_byte"))
-    scores = lookup_join(unigram_scores(docs, training), mixed, document="document")
+    scores = lookup_join(unigram_scores(docs, words), mixed, document="document")
     results = scores.drop("document").columns
     return scores.select("document.doc_id", *results).select("doc_id", held_out.alias("held_out"), *results)
 

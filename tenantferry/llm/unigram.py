@@ -1,7 +1,5 @@
 """An add-half unigram model of words: the yardstick against which a language model's scores are read."""
 
-from collections.abc import Iterable, Iterator
-from itertools import batched
 from math import log10
 
 import numpy as np
@@ -11,11 +9,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.llm.gram_sums import HEAD_ENTRIES, sum_gram_weights
 from tenantferry.llm.tables import document_key, settled, whole_text
-from tenantferry.llm.words import END_OF_TEXT, text_chunks, word_hashes
-from tenantferry.sources.scratch import freeze
-
-# A task counts the tokens of this many chunks of text together before they are shuffled.
-_CHUNKS_COUNTED_TOGETHER = 48
+from tenantferry.llm.words import END_OF_TEXT, word_hashes
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -23,15 +17,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, np.cumsum(n_words), END_OF_TEXT), n_words + 1
 
 
-def _partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokens = (_tokens(texts)[0] for texts in text_chunks(batch["text"] for batch in batches))
-    for chunks in batched(tokens, _CHUNKS_COUNTED_TOGETHER):
-        grams, counts = np.unique(np.concatenate(chunks).view(np.int64), return_counts=True)
-        yield pa.record_batch({"gram": grams, "frequency": counts})
-
-
-def unigram_scores(docs: DataFrame, training: DataFrame, head_entries: int = HEAD_ENTRIES) -> DataFrame:
-    """Score each row of ``docs`` by the token counts of all of ``training``. Tokens are a text's words and its end.
+def unigram_scores(docs: DataFrame, counts: DataFrame, head_entries: int = HEAD_ENTRIES) -> DataFrame:
+    """Score each row of ``docs`` by the ``counts`` of ``spelling.count_words``. Tokens are a text's words and its end.
 
     Gives the ``document`` key, ``n_tokens``, how many of them were seen in training (``n_known``), the number N of
     ``train_tokens``, and ``base_score``: the sum of log10((count + 0.5) / (N + 0.5 * (V + 1))) over the tokens, for V
@@ -40,8 +27,6 @@ def unigram_scores(docs: DataFrame, training: DataFrame, head_entries: int = HEA
     """
 
     def score() -> DataFrame:
-        partial = training.select("text").mapInArrow(_partial_counts, "gram long, frequency long")
-        counts = freeze(partial.groupBy("gram").agg(F.sum("frequency").alias("frequency")))
         n_all, n_distinct = counts.selectExpr("ifnull(sum(frequency), 0)", "count(*)").first()
         unseen = log10(0.5 / (n_all + 0.5 * (n_distinct + 1)))
         gains = counts.withColumn("weight", F.log10(2 * F.col("frequency") + 1))

@@ -63,10 +63,9 @@ def in_words(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & (data - np.uint8(0x09) > 4)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of the texts in order, and the number of words in each text."""
-    data, offsets = lowered_bytes(texts)
-    edges = np.flatnonzero(np.diff(in_words(data), prepend=False))
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, the length and the hash of every word in some bytes."""
+    edges = np.flatnonzero(np.diff(in_words(data), prepend=False, append=False))
     starts = edges[0::2].copy()
     lengths = edges[1::2] - starts
     # Words are read eight bytes at a time, through a view that has an element at every byte.
@@ -77,7 +76,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
     more = eights[starts[word] + skipped] & _LOW_BYTES.take(lengths[word] - skipped, mode="clip")
     hashes[long] += run_sums(mix(more + skipped.view(np.uint64) * _ODD), n_more, np.uint64)
-    return mix(hashes), np.diff(np.searchsorted(starts, offsets))
+    return starts, lengths, mix(hashes)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the texts in order, and the number of words in each text."""
+    data, offsets = lowered_bytes(texts)
+    starts, _, hashes = word_spans(data)
+    return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
 def extended(grams: np.ndarray, words: np.ndarray) -> np.ndarray:

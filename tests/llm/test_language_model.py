@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -8,11 +9,14 @@ import pyarrow as pa
 import pytest
 
 from tenantferry.llm import context_mixing, context_table, counters
+from tenantferry.llm.bit_predictors import Code
 from tenantferry.llm.context_mixing import ContextMixingModel
 from tenantferry.llm.queries import language_model_scores
+from tenantferry.llm.spelling import N_INNER, REACH, count_words
 from tenantferry.llm.unigram import unigram_scores
 from tenantferry.sources.scratch import freeze
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words
+from tests.llm.plain_language_model import PlainModel
 
 RNG = random.Random(1)
 TEXTS = [*(prose(RNG, RNG.randint(20, 300)) for _ in range(400)), *ODD_TEXTS, prose(RNG, 30_000)]
@@ -48,13 +52,13 @@ def test_scores_of_a_corpus_with_odd_rows(spark, tmp_path):
 
 def test_unigram_scores_do_not_depend_on_how_much_is_broadcast(spark):
     docs, counts = documents(spark, ROWS[:60]), Counter(token for text in TEXTS[:30] for token in [*words(text), None])
-    rows = unigram_scores(docs, docs.where("doc_id < 30"), head_entries=20).orderBy("document").collect()
+    rows = unigram_scores(docs, count_words(docs.where("doc_id < 30")), head_entries=20).orderBy("document").collect()
     assert [row[1:] for row in rows] == [unigram_by_hand(text, counts) for text in TEXTS[:60]]
 
 
 def test_a_score_depends_only_on_the_training_texts_and_the_text(spark):
     def scores(rows, partitions):
-        model = ContextMixingModel.train(documents(spark, ROWS[:200], partitions), head_bits=14)
+        model = ContextMixingModel.train(documents(spark, ROWS[:200], partitions))
         return {row.doc_id: row.bits_per_byte for row in model.score(documents(spark, rows, partitions)).collect()}
 
     scrambled = "".join(random.Random(2).sample(TEXTS[300], len(TEXTS[300])))
@@ -65,84 +69,64 @@ def test_a_score_depends_only_on_the_training_texts_and_the_text(spark):
     assert together[-2] == pytest.approx(together[300], rel=1e-5)
 
 
-def test_contexts_never_share_their_counts(spark):
-    # Random letters, made up for the test: over a million contexts, none of which has a digit.
-    rng = random.Random(3)
-    noise = ["".join(rng.choices("abcdefghijkl ", k=4000)) for _ in range(150)]
-    unseen = documents(spark, [(0, "".join(rng.choices("0123456789", k=4000)))])
+SHORT_TEXTS = [*TEXTS[:25], *TEXTS[:3], *ODD_TEXTS[:-1], "xy" * 1500 + " z" * 40]
 
-    def score(repeats: int) -> float:
-        model = ContextMixingModel.train(documents(spark, enumerate(noise * repeats)), warm_up_texts=0)
-        return model.score(unseen).first().score
 
-    # Only the first nibble and the end of the unseen text have a context that training has met.
-    assert score(1) == pytest.approx(score(0), abs=15)
+@pytest.fixture(scope="module")
+def model(spark) -> ContextMixingModel:
+    """Half of its words are spelled out, and its table lies in many shards."""
+    return ContextMixingModel.train(documents(spark, enumerate(SHORT_TEXTS)), dictionary_words=150, shard_cells=300)
 
 
-def test_sharded_counts_give_the_odds_of_plain_counting(spark, monkeypatch):
-    monkeypatch.setattr(context_table, "_BLOCK_BYTES", 3000)
-    monkeypatch.setattr(context_table, "_PIECE_CELLS", 100)
+@pytest.fixture(scope="module")
+def plain(model) -> PlainModel:
+    code = model.predictors.value.code
+    return PlainModel(SHORT_TEXTS, model.dictionary.value, code.paths.tolist(), code.lengths.tolist())
 
-    def events(text):
-        nibbles, word, previous = [0] * 6 + text.nibbles[text.is_text].tolist(), (), ()
-        for place, nibble in enumerate(nibbles[6:]):
-            last = tuple(nibbles[place : place + 6])
-            for number, context in enumerate([last[3:], last, word, (previous, word)]):
-                yield from (((number, place, bit), (number, context, bit), nibble >> 3 - bit) for bit in range(4))
-            word, previous = ((*word, nibble), previous) if nibble else ((), word)
 
-    def by_hand(model, counts, text) -> float:
-        odds = np.zeros((4, len(text.nibbles), 4), np.int8)
-        for place, context, bits in events(text):
-            ratio = (counts[context, bits] + 0.4) / (counts[context, bits ^ 1] + 0.4)
-            odds[place] = max(-127, min(127, round(12 * math.log(ratio))))
-        learner = type(model.start)(*map(np.copy, model.start))
-        bits = context_mixing._read_texts(text, text.n_stretches, odds.view(np.uint32)[..., 0], learner)
-        return -math.log10(2) * (bits - 4 * text.n_padding)[0]
+@pytest.mark.parametrize("block_bytes", [700, 1 << 21])
+def test_scores_equal_those_of_a_plain_model_that_reads_bit_by_bit(spark, monkeypatch, model, plain, block_bytes):
+    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", block_bytes)
+    texts = [*SHORT_TEXTS[20:], *TEXTS[30:36], TEXTS[-1][:9000], "q" * 733, "never seen \x01 жук"]
+    rows = sorted(model.score(documents(spark, enumerate(texts))).collect())
+    assert [row.n_bytes for row in rows] == [sum(len(word.encode()) + 1 for word in words(text)) + 1 for text in texts]
+    expected = [-math.log10(2) * plain.bits(text, *model.start) for text in texts]
+    assert [row.score for row in rows] == pytest.approx(expected, rel=1e-4)
 
-    for head_bits in (1, 16):
-        model = ContextMixingModel.train(documents(spark, ROWS[:20]), head_bits)
-        spelled = [context_mixing._spelled(pa.array([text]), model.code) for text in TEXTS[:30]]
-        counts = Counter(event[1:] for text in spelled[:20] for event in events(text))
-        scores = [row.score for row in sorted(model.score(documents(spark, ROWS[15:30])).collect())]
-        assert scores == pytest.approx([by_hand(model, counts, text) for text in spelled[15:]], rel=1e-5)
 
+def test_the_mixer_starts_with_the_weights_that_fit_all_training_text_best(model, plain):
+    assert plain.slopes(SHORT_TEXTS, model.start.weights) == pytest.approx(10 * (model.start.weights - 0.3), abs=0.05)
 
-def test_the_probabilities_of_all_next_nibbles_add_up_to_one(spark):
-    model = ContextMixingModel.train(documents(spark, ROWS[:50]), head_bits=12)
-    code, start = model.code, model.start
-    seen = context_mixing._seen_cells(context_mixing._spelled(pa.array(TEXTS[:50]), code))
-    table = np.unique(np.concatenate([*seen]), return_counts=True)
 
-    def bits(n_nibbles: int, last: int) -> float:
-        text = context_mixing._spelled(pa.array([TEXTS[-1][:4000]]), code)
-        text.nibbles[3500], text.is_text[n_nibbles:] = last, False
-        odds = context_table.log_odds(*table, context_mixing._cells(text.nibbles).ravel()).reshape(4, -1)
-        return context_mixing._read_texts(text, text.n_stretches, odds, type(start)(*map(np.copy, start)))[0]
+def test_a_context_that_is_asked_about_often_is_spread_over_shards(spark, monkeypatch, model):
+    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 1000)
+    texts = [f"ka {text[:500].replace(' ', ' ka ')}" for text in TEXTS[:80]]
+    blocks = context_mixing._blocks(documents(spark, enumerate(texts)), model.dictionary)
+    cells_of = context_mixing._cells_by(model.dictionary)
+    shards = context_table._Shards.sized(40_000, context_table._loads(blocks, cells_of, 500), 1000)
+    after_ka = cells_of(next(model.dictionary.value.spell(pa.array(["ka"]), 100))).contexts[1:]
+    assert len({shards.asked_by(row.block, after_ka)[0] for row in blocks.select("block").collect()}) > 8
 
-    # The nibble takes the place of one of padding, which costs four bits.
-    assert sum(2 ** (bits(3500, 0) - 4 - bits(3501, nibble)) for nibble in range(16)) == pytest.approx(1, abs=1e-3)
 
+def test_a_text_of_twenty_megabytes_is_spelled_in_small_blocks(model):
+    text = pa.array([TEXTS[-1] * (20_000_000 // len(TEXTS[-1]))])
+    tracemalloc.start()
+    sizes = [len(block) for block in model.dictionary.value.spell(text, context_mixing._BLOCK_BYTES)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(sizes) >= 9 and max(sizes) <= context_mixing._BLOCK_BYTES + 4 * REACH and peak < 150e6
 
-def test_the_byte_code_comes_from_all_training_text(spark):
-    model = ContextMixingModel.train(documents(spark, [(0, "жук " * 5000)]))
-    assert all(len(model.code[byte].tobytes().rstrip(b"\xff")) == 1 for byte in "жук".encode())
 
+@pytest.mark.parametrize("counts", [np.zeros(600), np.arange(5000), 2.0 ** (np.arange(600) % 50)])
+def test_the_symbols_of_each_tree_use_up_all_sequences_of_bits(counts):
+    code = Code(counts)
+    for paths, lengths in zip(np.split(code.paths, [N_INNER]), np.split(code.lengths, [N_INNER])):
+        assert [*paths, 2**32] == [0, *np.cumsum(1 << 32 - lengths.astype(np.int64))]
 
-def test_a_long_text_is_learnt_from_after_every_stretch(monkeypatch):
-    updates, read = [], context_mixing._Learner.read
-    monkeypatch.setattr(context_mixing._Learner, "read", lambda *args: updates.append(1) or read(*args))
-    size, n_stretches = 100 * context_mixing._STRETCH, np.array([100])
-    text = context_mixing._Spelling(np.zeros(size, np.uint8), np.ones(size, bool), size, 0, n_stretches)
-    context_mixing._read_texts(text, n_stretches, np.zeros((4, size), np.uint32), context_mixing._Learner.untaught())
-    assert len(updates) == 100
 
-
-def test_no_code_of_a_byte_begins_another(spark):
-    code = context_mixing._prefix_code(documents(spark, ROWS[:5]))
-    spellings = sorted({entry.tobytes().rstrip(b"\xff") for entry in code})
-    assert len(spellings) == 256 - len("\t\n\v\f\r")
-    assert not any(longer.startswith(shorter) for shorter, longer in zip(spellings, spellings[1:]))
+def test_held_out_documents_cost_less_than_under_the_unigram_model(spark, data_dirs):
+    rows = language_model_scores(spark, data_dirs["medium"]).where("held_out").collect()
+    assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
 
 
 def test_counters_add_up_over_tasks_and_levels(spark, monkeypatch):
@@ -155,6 +139,6 @@ def test_counters_add_up_over_tasks_and_levels(spark, monkeypatch):
 @pytest.mark.parametrize("rows", [[], [(3, "abc def")]])
 def test_nothing_to_learn_from(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    # Six letters that take a nibble each, and three spaces, all at even odds.
-    expected = [(3, True, 3, 0, 0, 0.0, pytest.approx(-36 * math.log10(2)), pytest.approx(4))] * len(rows)
+    # Six letters, two spaces and the end, each of eight bits at even odds.
+    expected = [(3, True, 3, 0, 0, 0.0, pytest.approx(-72 * math.log10(2)), pytest.approx(8))] * len(rows)
     assert [tuple(row) for row in language_model_scores(spark, str(tmp_path)).collect()] == expected
