@@ -1,7 +1,5 @@
 """Recognizing staged groups that the target already has under another name, so that a restore adds no twins."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +7,13 @@ from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.operators.counts import or_zero
 from tenantferry.operators.joins import adaptive_join, lookup_join
 from tenantferry.operators.rows import union_all, with_any_plan
-from tenantferry.operators.similarity import plainest_holders, shared_traits, sharing_rare_traits
+from tenantferry.operators.similarity import most_alike, shared_traits
 from tenantferry.schemas import GROUP_ATTRIBUTES
 from tenantferry.session import in_parallel
 from tenantferry.sources.scratch import freeze
 from tenantferry.sources.tables import Tables
 
 _MEMBER = "member"
-# As much as a single trait that only two target groups have.
-_TELLING_EVIDENCE = 0.5
 
 
 def _traits(tables: Tables, match: Matching, names: DataFrame) -> DataFrame:
@@ -39,45 +35,13 @@ def _trait_counts(prefix: str) -> list[Column]:
     return [F.count_if(is_member).alias(f"{prefix}_members"), F.count_if(~is_member).alias(f"{prefix}_attributes")]
 
 
-def _profiles(traits: DataFrame, prefix: str) -> DataFrame:
-    """Each group's counts of traits, and a digest of its members and of each attribute."""
-    digests = [
-        F.bit_xor(F.when(F.col("trait").endswith(f":{kind}"), F.xxhash64("trait"))).alias(kind)
-        for kind in (_MEMBER, *GROUP_ATTRIBUTES)
-    ]
-    return traits.groupBy(traits.columns[0]).agg(*_trait_counts(prefix), F.count("*").alias("n_traits"), *digests)
-
-
-def _combined_keys(traits: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Keys that stand for several traits at once.
-
-    They combine all attributes, all but one or none with all members, a single one or none.
-    """
-    group = traits.columns[0]
-    choices = [GROUP_ATTRIBUTES, *combinations(GROUP_ATTRIBUTES, len(GROUP_ATTRIBUTES) - 1), ()]
-    settings = F.array(*(F.xxhash64(F.lit(number), *chosen) for number, chosen in enumerate(choices)))
-    profiles = profiles.select(group, "n_traits", _MEMBER, settings.alias("settings"))
-    members = traits.where(F.col("trait").endswith(f":{_MEMBER}")).select(group, F.xxhash64("trait").alias("people"))
-    singly = lookup_join(members, profiles, **{group: group}).where(F.col("people") != F.col(_MEMBER))
-    wholly = profiles.withColumn("people", F.explode(F.array_compact(F.array(_MEMBER, F.lit(0)))))
-    combined = singly.unionByName(wholly).withColumn("setting", F.explode("settings"))
-    return combined.select(group, "n_traits", F.xxhash64("setting", "people").alias("key"))
-
-
-def _compared(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The pairs of groups that are worth a score, with the counts of their own traits and of those they share."""
-    staged, target = in_parallel(left.sparkSession, freeze, [_profiles(left, "staged"), _profiles(right, "target")])
-
-    def with_own_counts(pairs: DataFrame) -> DataFrame:
-        pairs = adaptive_join(pairs, staged.select("left_id", "staged_members", "staged_attributes"), left_id="left_id")
-        sizes = target.select("right_id", "target_members", "target_attributes")
-        return adaptive_join(pairs, sizes, right_id="right_id")
-
-    alike = freeze(with_own_counts(plainest_holders(_combined_keys(left, staged), _combined_keys(right, target))))
-    shared = shared_traits(alike, left, right, F.expr("staged_members <= target_members"))
-    by_combination = shared.groupBy("left_id", "right_id").agg(*_trait_counts("shared"))
-    by_rarity = sharing_rare_traits(left, right, _TELLING_EVIDENCE, *_trait_counts("shared")).drop("evidence")
-    return with_own_counts(by_combination.unionByName(by_rarity).distinct())
+def _closest(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each staged group's closest target group, with the counts of their own traits and of those they share."""
+    pairs = most_alike(left, right)
+    pairs = adaptive_join(pairs, left.groupBy("left_id").agg(*_trait_counts("staged")), left_id="left_id")
+    pairs = freeze(adaptive_join(pairs, right.groupBy("right_id").agg(*_trait_counts("target")), right_id="right_id"))
+    shared = shared_traits(pairs, left, right, F.expr("staged_members <= target_members"))
+    return freeze(shared.groupBy(pairs.columns).agg(*_trait_counts("shared")))
 
 
 def _overlap(kind: str) -> Column:
@@ -88,15 +52,16 @@ def _overlap(kind: str) -> Column:
 def match_renamed_groups(staged: Tables, target: Tables, match: Matching = FOLDED, min_score: float = 0.5) -> DataFrame:
     """A ``verdict`` for each plan's staged group name that the target lacks, with the ``closest_name`` there.
 
-    A group is compared with the closest target groups that have the same attributes, or all but one, or the same
-    members, however common each of these is. It is also compared with all that share something rare with it. The
-    ``score`` is two thirds ``attribute_overlap`` and one third ``member_overlap``, because the groups of one small
-    tenant tend to have the same members, and members change between copies more than settings do.
+    The closest group is the one of all with the highest ``likeness``, in which each shared member or attribute counts
+    by how rare it is on the target. ``score`` is the plain view of that pair: two thirds ``attribute_overlap`` and one
+    third ``member_overlap``, because members change between copies more than settings do.
 
-    ``renamed``: one target group scores best, and at least ``min_score``. ``ambiguous``: several tie; the first by
-    name is shown. ``lookalike``: the plan also stages a group of the best match's name, so the source has both.
-    ``possible``: the two differ and share no member, so they may just have been made from one template.
-    ``new``: nothing scores high enough. If no group was even worth comparing, the columns of the match are null.
+    The two are taken for one group if their likeness reaches ``min_score`` and no staged group of the plan is more
+    like the target group, or if their score does and they share a member or everything. Then the verdict is
+    ``renamed``, unless several target groups tie (``ambiguous``; the first by name is shown), or the plan stages
+    another group that has the match's name or is more like it (``lookalike``). Otherwise it is ``possible`` if the
+    score is high enough, since they may just have been made from one template, and else ``new``. If a group shares
+    nothing with any, the columns of the match are null.
     """
     staged_names = with_any_plan(staged["groups"]).select("planid", *match.keys(group_name="objname"))
     staged_names = staged_names.dropna().distinct()
@@ -113,35 +78,26 @@ def match_renamed_groups(staged: Tables, target: Tables, match: Matching = FOLDE
 
     members, attributes = _overlap("members"), _overlap("attributes")
     score = (2 * F.coalesce(attributes, members) + F.coalesce(members, attributes)) / 3
-    scored = _compared(left, right).select(
+    best = _closest(left, right).select(
         "left_id.*",
+        F.col("right_id.group_name").alias("closest_name"),
         F.round(score, 4).alias("score"),
-        F.struct(
-            F.col("right_id.group_name").alias("closest_name"),
-            "shared_members",
-            F.round(members, 4).alias("member_overlap"),
-            F.round(attributes, 4).alias("attribute_overlap"),
-        ).alias("match"),
-    )
-    # Many groups are made from one template, so a match that members bear out goes before one that only scores higher.
-    borne_out = (F.col("score") >= min_score) & F.expr("match.shared_members > 0 OR score = 1")
-    best = (
-        scored.groupBy("planid", "group_name", borne_out.alias("borne_out"), "score")
-        .agg(F.min("match").alias("match"), F.count("*").alias("n_tied"))
-        .groupBy("planid", "group_name")
-        .agg(F.max(F.struct("borne_out", "score", "n_tied", "match")).alias("best"))
-        .select("planid", "group_name", "best.borne_out", "best.score", "best.n_tied", "best.match.*")
+        "shared_members",
+        F.round(members, 4).alias("member_overlap"),
+        F.round(attributes, 4).alias("attribute_overlap"),
+        "likeness",
+        "n_tied",
     )
-
+    details = best.drop("planid", "group_name", "likeness", "n_tied").columns
+    claims = best.groupBy("planid", "closest_name").agg(F.max("likeness").alias("strongest_claim"))
+    best = adaptive_join(best, claims, planid="planid", closest_name="closest_name")
     also_staged = staged_names.withColumn("also_staged", F.lit(True))
     best = adaptive_join(best, also_staged, "left", planid="planid", group_name="closest_name")
-    verdict = (
-        F.when(or_zero("score") < min_score, "new")
-        .when(~F.col("borne_out"), "possible")
-        .when(F.col("n_tied") > 1, "ambiguous")
-        .when(F.col("also_staged"), "lookalike")
-        .otherwise("renamed")
-    )
-    details = ["closest_name", "score", "shared_members", "member_overlap", "attribute_overlap"]
-    judged = missing.join(best, ["planid", "group_name"], "left")
-    return judged.select("planid", "group_name", verdict.alias("verdict"), *details)
+
+    is_outdone, scores_high = F.col("likeness") < F.col("strongest_claim"), or_zero("score") >= min_score
+    by_rare_traits = (or_zero("likeness") >= min_score) & ~is_outdone
+    by_members = scores_high & F.expr("shared_members > 0 OR score = 1")
+    if_alike = F.when(F.col("n_tied") > 1, "ambiguous").when(F.col("also_staged") | is_outdone, "lookalike")
+    verdict = F.when(by_rare_traits | by_members, if_alike.otherwise("renamed")).when(scores_high, "possible")
+    judged = missing.join(best, ["planid", "group_name"], "left").withColumn("verdict", verdict.otherwise("new"))
+    return judged.select("planid", "group_name", "verdict", *details, F.round("likeness", 4).alias("likeness"))

@@ -1,77 +1,106 @@
-"""Finding the entities of two sides that resemble each other, without pairing up all that share a common trait."""
+"""Finding for each entity the one that resembles it most, without pairing up all that share a common trait.
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from tenantferry.operators.joins import adaptive_join
-from tenantferry.sources.scratch import freeze
+The search goes from rare traits to common ones in rounds. A round pairs the entities that share a trait with few
+holders, and takes those traits out. Entities that are then left with the same traits can only differ in how much else
+they have, so the one with the least stands for them all. That is how a trait of a million entities comes to have a
+handful of holders. An entity leaves the search once its remaining traits cannot reach its best match so far.
+"""
 
-# Weights are whole multiples of 1 / _UNIT, so that sums do not depend on the order of the rows. The unit is
-# divisible by every number up to 24, which makes the weights of all rare traits exact.
-_UNIT = 5_354_228_880
+from functools import partial
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def sharing_rare_traits(left: DataFrame, right: DataFrame, min_evidence: float, *aggregates: Column) -> DataFrame:
-    """The pairs of entities whose evidence reaches ``min_evidence``.
-
-    ``left`` has distinct ``(left_id, trait)`` rows and ``right`` distinct ``(right_id, trait)`` rows. The result has
-    ``left_id``, ``right_id``, ``evidence`` and any ``aggregates`` over the pair's shared traits. A shared trait that
-    n right entities have is 1/n of evidence.
+from tenantferry.operators.joins import adaptive_join
+from tenantferry.session import in_parallel
+from tenantferry.sources.scratch import Slot, freeze, freeze_outcome
 
-    No qualifying pair is missed. An entity's commonest traits are left out of the search for as long as they could
-    not reach the evidence even all together (prefix filtering; Chaudhuri et al., ICDE 2006), and the candidates are
-    then scored on all traits. So a trait that a million entities have finds partners only for an entity with about
-    a million such traits.
-    """
-    needed = F.lit(min_evidence * _UNIT)
-    weights = right.groupBy("trait").agg(F.expr(f"{_UNIT} div count(*)").cast("decimal(20)").alias("weight"))
-    weighted = freeze(adaptive_join(left, weights, trait="trait"))
-
-    # An entity has one row here per distinct weight, which is at most about the square root of the right side's size.
-    commonest_first = Window.partitionBy("left_id").orderBy("weight")
-    cutoffs = (
-        weighted.groupBy("left_id", "weight")
-        .agg(F.sum("weight").alias("mass"))
-        .withColumn("reach", F.sum("mass").over(commonest_first))
-        .where(F.col("reach") >= needed)
-        .groupBy("left_id")
-        .agg(F.min("weight").alias("cutoff"))
-    )
-    traits = adaptive_join(weighted, cutoffs, left_id="left_id")
-    shared_rare = freeze(adaptive_join(right, traits.where("weight >= cutoff"), trait="trait"))
-
-    # Only the few common traits are tried on every candidate, so a huge entity is not multiplied by its partners.
-    candidates = shared_rare.select("left_id", "right_id").distinct()
-    offered = adaptive_join(candidates, traits.where("weight < cutoff"), left_id="left_id")
-    return (
-        shared_rare.unionByName(offered.join(right, ["right_id", "trait"], "left_semi"))
-        .groupBy("left_id", "right_id")
-        .agg(F.sum("weight").alias("weight"), *aggregates)
-        .where(F.col("weight") >= needed)
-        .withColumn("evidence", F.col("weight").cast("double") / _UNIT)
-        .drop("weight")
-    )
-
-
-def plainest_holders(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pair each ``left_id`` with the two right entities that have the fewest traits among the holders of a ``key``.
-
-    ``left`` has ``(left_id, key)`` rows and ``right`` distinct ``(right_id, key, n_traits)`` rows. Of the holders that
-    share just what the key stands for, the first is the most similar, and the second shows whether it is tied. The
-    right side is reduced before the join, so a key costs the same however many hold it.
-    """
-    place = F.row_number().over(Window.partitionBy("key").orderBy("n_traits", "right_id"))
-    holders = right.withColumn("place", place).where("place <= 2").select("key", "right_id")
-    return adaptive_join(left.select("left_id", "key"), holders, key="key").select("left_id", "right_id").distinct()
+# Weights are whole multiples of one over this, so that their sums do not depend on the order of the rows.
+_UNIT = 1 << 16
+_FIRST_QUOTA, _QUOTA_GROWTH = 16, 8
 
 
 def shared_traits(pairs: DataFrame, left: DataFrame, right: DataFrame, left_is_smaller: Column) -> DataFrame:
     """A row for each trait that a pair shares. The smaller entity's traits are tried, so no huge one is multiplied."""
 
     def tried(some_pairs: DataFrame, own: DataFrame, other: DataFrame) -> DataFrame:
-        own_id = own.columns[0]
-        offered = adaptive_join(own, some_pairs.select("left_id", "right_id"), **{own_id: own_id})
-        return adaptive_join(offered, other, "left_semi", **{name: name for name in other.columns})
+        own_id, other_id = own.columns[0], other.columns[0]
+        offered = adaptive_join(own, some_pairs, **{own_id: own_id})
+        keys = {other_id: other_id, "trait": "trait"}
+        return adaptive_join(offered, other.select(*keys), "left_semi", **keys)
 
     by_left, by_right = pairs.where(left_is_smaller), pairs.where(~left_is_smaller)
     return tried(by_left, left, right).unionByName(tried(by_right, right, left))
+
+
+def _weighed(traits: DataFrame, holders: DataFrame, n_entities: int) -> DataFrame:
+    """The traits that some right entity has, each with its ``weight`` and the total weight of its own entity."""
+    own_id = traits.columns[0]
+    rarity = F.log1p(n_entities / F.coalesce("n_holders", F.lit(1)))
+    weighed = adaptive_join(traits, holders, "left", trait="trait").withColumn("weight", F.ceil(_UNIT * rarity**2))
+    totals = weighed.groupBy(own_id).agg(F.sum("weight").alias(own_id.replace("_id", "_total")))
+    return freeze(adaptive_join(weighed.where("n_holders > 0"), totals, **{own_id: own_id}))
+
+
+def _with_rare_matches(best: DataFrame | None, asking: DataFrame, held: DataFrame, quota: int) -> DataFrame:
+    """The best matches so far, once all pairs that share a trait with at most ``quota`` holders have been scored."""
+    is_rare, pair = F.col("n_holders") <= quota, ["left_id", "right_id", "left_total", "right_total", "n_tied"]
+    met = adaptive_join(asking.where(is_rare), held.where(is_rare).drop("weight", "n_holders"), trait="trait")
+    pairs = freeze(met.groupBy(pair).agg(F.sum("weight").alias("weight")))
+    common = (side.where(~is_rare).select(own_id, "trait", "weight") for side, own_id in zip((asking, held), pair))
+    shared = shared_traits(pairs.drop("weight"), *common, F.expr("left_total <= right_total")).drop("trait")
+    likeness = F.expr("2 * sum(weight) / (left_total + right_total) AS likeness")
+    scored = pairs.unionByName(shared).groupBy(pair).agg(likeness).drop("left_total", "right_total")
+    tied = (scored if best is None else scored.unionByName(best)).groupBy("left_id", "likeness")
+    tied = tied.agg(F.min("right_id").alias("right_id"), F.sum("n_tied").alias("n_tied"))
+    highest = tied.groupBy("left_id").agg(F.max(F.struct("likeness", "right_id", "n_tied")).alias("match"))
+    return highest.select("left_id", "match.*")
+
+
+def _still_asking(asking: DataFrame, best: DataFrame) -> DataFrame:
+    reach = asking.groupBy("left_id", "left_total").agg(F.expr("2 * sum(weight) / (left_total + sum(weight)) AS reach"))
+    unsettled = reach.join(best, "left_id", "left").where("reach >= ifnull(likeness, 0)").select("left_id")
+    return adaptive_join(asking, unsettled, "left_semi", left_id="left_id")
+
+
+def _representatives(held: DataFrame, asking: DataFrame) -> DataFrame:
+    """The traits that are still asked for, of the lightest among all entities that have just the same of them."""
+    held = adaptive_join(held, asking.select("trait").distinct(), "left_semi", trait="trait")
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "trait")) for seed in range(2))).alias("digest")
+    equals = held.groupBy("right_id", "right_total", "n_tied").agg(digest).groupBy("digest", "right_total")
+    equals = equals.agg(F.min("right_id").alias("right_id"), F.sum("n_tied").alias("n_tied"))
+    lightest = equals.groupBy("digest").agg(F.min(F.struct("right_total", "right_id", "n_tied")).alias("one"))
+    return adaptive_join(held.drop("n_tied"), lightest.select("one.right_id", "one.n_tied"), right_id="right_id")
+
+
+def _holders(traits: DataFrame) -> DataFrame:
+    return freeze(traits.groupBy("trait").agg(F.count("*").alias("n_holders")))
+
+
+def most_alike(left: DataFrame, right: DataFrame, first_quota: int = _FIRST_QUOTA) -> DataFrame:
+    """For each left entity that shares any trait: its ``likeness`` to the closest ``right_id``, and ``n_tied``.
+
+    ``left`` has distinct ``(left_id, trait)`` rows and ``right`` distinct ``(right_id, trait)`` rows. A trait that h of
+    the n right entities have weighs ``log(1 + n / h) ** 2``, and one that none has as much as if one did. Likeness is
+    twice the shared weight over the weight of both. Of the ``n_tied`` closest entities, the least is named.
+
+    The result is that of comparing all pairs. The first round pairs up by traits of at most ``first_quota`` holders,
+    which affects only the cost. That grows with the number of different combinations of common traits.
+    """
+    spark = left.sparkSession
+
+    def search() -> DataFrame:
+        weigh = partial(_weighed, holders=_holders(right), n_entities=right.select("right_id").distinct().count())
+        asking, held = in_parallel(spark, weigh, [left, right.withColumn("n_tied", F.lit(1).cast("long"))])
+        best, quota, (bests, askers, holdings) = None, first_quota, (Slot(spark) for _ in range(3))
+        while True:
+            best = bests.fill(partial(_with_rare_matches, best, asking, held, quota))
+            asking, held = (side.where(F.col("n_holders") > quota).drop("n_holders") for side in (asking, held))
+            asking = askers.fill(partial(_still_asking, asking, best))
+            if asking.isEmpty():
+                return best
+            held = holdings.fill(partial(_representatives, held, asking))
+            holders, quota = _holders(held), quota * _QUOTA_GROWTH
+            asking, held = (adaptive_join(side, holders, trait="trait") for side in (asking, held))
+
+    return freeze_outcome(spark, search)
