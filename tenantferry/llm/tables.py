@@ -1,6 +1,7 @@
 """Intermediate tables of the corpus operators, and the key by which results find their way back to documents."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark import Broadcast, cloudpickle
@@ -12,10 +13,7 @@ from tenantferry.sources.scratch import freeze_outcome
 
 # Intermediate data is as large as the corpus. A frozen table cuts the lineage, so the shuffle files behind it can go
 # as soon as it is written, and not at some later garbage collection.
-_SPARING_DISK = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,19 +21,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Remove each query's shuffle files when it ends. Spark offers this only for a session, and no result changes."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def settled(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Run ``job`` and keep only its result, as a table in the shared checkpoint folder.
 
     The tables that the job freezes on its way are removed when it ends.
     """
-    before = {name: spark.conf.get(name) for name in _SPARING_DISK}
-    try:
-        for name, value in _SPARING_DISK.items():
-            spark.conf.set(name, value)
+    with freeing_shuffles(spark):
         return freeze_outcome(spark, job)
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 class _WithItsCode:
