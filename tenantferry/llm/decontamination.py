@@ -8,7 +8,7 @@ diagonals, and only the bands that reach this bound are aligned, within the band
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantferry.llm.arrays import firsts, offsets_of, owners_of, ranges, slices_by_weight, to_lists
-from tenantferry.llm.tables import settled, whole_text
+from tenantferry.llm.tables import document_key, item_blocks, settled, unpacked, with_findings
 from tenantferry.llm.words import text_chunks
 
 _MATCHES = "array<struct<item_id: long, start: long, end: long, n_passages: long, edits: long>>"
@@ -34,27 +34,31 @@ _NEIGHBOURS = 48
 class MatchRule:
     """What counts as a leak: one of an item's passages, with at most ``edit_rate`` edits per character.
 
-    Any ``passage_chars`` consecutive characters of an item are a passage. A shorter item is one passage, and one under
-    ``min_chars`` is no evidence at all. Case is ignored, and any run of white space and punctuation counts as one
-    space. ``q`` affects only the speed.
+    Any ``passage_chars`` consecutive characters of an item are a passage. A shorter item is one passage, with a smaller
+    budget of edits. Case is ignored, and any run of white space and punctuation counts as one space. Every item is
+    searched for; if some are as short as "yes", raise ``min_chars`` to leave them out. ``q`` affects only the speed.
     """
 
     passage_chars: int = 80
-    min_chars: int = 32
+    min_chars: int = 1
     edit_rate: float = 0.1
     q: int = 8
 
     def __post_init__(self):
-        if not 1 <= self.q <= self.min_chars <= self.passage_chars:
-            raise ValueError("need 1 <= q <= min_chars <= passage_chars")
-        if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
+        if self.q < 1 or not 1 <= self.min_chars <= self.passage_chars:
+            raise ValueError("need q >= 1 and 1 <= min_chars <= passage_chars")
+        if self.gram_chars(self.passage_chars) < self.q:
             raise ValueError("so many edits could leave no q-gram intact; lower q or edit_rate")
 
     def edits(self, length: np.ndarray | int) -> np.ndarray:
         return np.floor(length * self.edit_rate + 1e-9).astype(np.int64)
 
+    def gram_chars(self, length: np.ndarray | int) -> np.ndarray:
+        """``q``, or less for a passage so short that its edits could break all its q-grams."""
+        return np.minimum(self.q, length // (self.edits(length) + 1))
+
     def shared_grams(self, length: np.ndarray) -> np.ndarray:
-        return length + 1 - self.q * (self.edits(length) + 1)
+        return length + 1 - self.gram_chars(length) * (self.edits(length) + 1)
 
     @property
     def bin_width(self) -> int:
@@ -100,59 +104,83 @@ def _gram_slots(chars: np.ndarray, q: int) -> np.ndarray:
 
 
 class _Benchmark:
-    """A block of benchmark items, with its passages and an index of its q-grams."""
+    """A block of benchmark items, with an index for each length of gram that they need."""
 
     def __init__(self, items: pa.Table, rule: MatchRule):
-        self.rule, self.item_ids, self.table = rule, items["item_id"].combine_chunks(), _folding_table()
-        self.text = _folded(items["text"].to_pylist(), self.table)
+        self.item_ids, self.table = items["item_id"].combine_chunks(), _folding_table()
+        text = _folded(items["text"].to_pylist(), self.table)
+        lengths = np.minimum(np.diff(text.offsets) - 1, rule.passage_chars)
+        gram_lengths = np.unique(rule.gram_chars(lengths[lengths >= rule.min_chars]))
+        self.indexes = [_Index(text, rule, q) for q in gram_lengths.tolist()]
+
+    def matches(self, texts: list[str]) -> pa.ListArray:
+        """For each text, the items that have a passage in it."""
+        docs = _folded(texts, self.table)
+        leaks = np.hstack([np.zeros((6, 0), np.int64), *(index.leaks(docs) for index in self.indexes)])
+        doc, item, *details = leaks.take(np.argsort(leaks[0], kind="stable"), axis=1)
+        names = ["item_id", "start", "end", "n_passages", "edits"]
+        rows = pa.StructArray.from_arrays([self.item_ids.take(item), *details], names)
+        return to_lists(rows, np.bincount(doc, minlength=len(texts)))
+
+
+class _Index:
+    """The passages of those items that are searched by grams of ``q`` characters, and where their grams stand."""
+
+    def __init__(self, text: _Texts, rule: MatchRule, q: int):
+        self.text, self.rule, self.q, self.width = text, rule, q, rule.bin_width
         lengths = np.diff(self.text.offsets) - 1
-        passage_chars = np.minimum(lengths, rule.passage_chars)
-        n_passages = np.where(lengths < rule.min_chars, 0, lengths - passage_chars + 1)
+        passage_chars = lengths.clip(0, rule.passage_chars)
+        is_searched = (lengths >= rule.min_chars) & (rule.gram_chars(passage_chars) == q)
+        n_passages = np.where(is_searched, lengths - passage_chars + 1, 0)
         self.item = owners_of(n_passages)
         self.start, self.length = ranges(self.text.offsets[:-1], n_passages), passage_chars[self.item]
         self.end = self.start + self.length
         self.item_bound = rule.shared_grams(passage_chars)
 
-        positions = ranges(self.text.offsets[:-1], np.where(n_passages > 0, lengths - rule.q + 1, 0))
-        slots = _gram_slots(self.text.chars, rule.q)[positions]
+        positions = ranges(self.text.offsets[:-1], np.where(n_passages > 0, lengths - q + 1, 0))
+        slots = _gram_slots(self.text.chars, q)[positions]
         self.postings = positions[np.argsort(slots)]
         self.posting_item = self.text.owner(self.postings)
         self.slot_offsets = offsets_of(np.bincount(slots, minlength=1 << _SLOT_BITS)).astype(np.int32)
         self.slot_used = np.diff(self.slot_offsets) > 0
 
-    def matches(self, texts: list[str]) -> pa.ListArray:
-        """For each text, the items that have a passage in it."""
-        docs = _folded(texts, self.table)
+    def leaks(self, docs: _Texts) -> np.ndarray:
+        """A column for each document and item: these two, start, end, the number of passages and the fewest edits."""
         regions = np.unique(np.concatenate([np.zeros((0, 3), np.int64), *self._regions(docs)]), axis=0)
         found = np.column_stack([regions[:, :2], self._alignments(docs, regions)])
         doc, passage, edits, end = found[found[:, 2] <= self.rule.edits(self.length[found[:, 1]])].T
         first_char = np.maximum(end - self.length[passage], docs.offsets[doc])
         leaks = np.flatnonzero(firsts(doc) | firsts(self.item[passage]))
-        fields = {
-            "item_id": self.item_ids.take(self.item[passage[leaks]]),
-            "start": np.minimum.reduceat(docs.raw_positions[first_char] - docs.raw_offsets[doc], leaks),
-            "end": np.maximum.reduceat(docs.raw_positions[end - 1] + 1 - docs.raw_offsets[doc], leaks),
-            "n_passages": np.add.reduceat(firsts(doc) | firsts(passage), leaks, dtype=np.int64),
-            "edits": np.minimum.reduceat(edits, leaks),
-        }
-        rows = pa.StructArray.from_arrays([*fields.values()], [*fields])
-        return to_lists(rows, np.bincount(doc[leaks], minlength=len(texts)))
+        fields = [
+            np.minimum.reduceat(docs.raw_positions[first_char] - docs.raw_offsets[doc], leaks),
+            np.maximum.reduceat(docs.raw_positions[end - 1] + 1 - docs.raw_offsets[doc], leaks),
+            np.add.reduceat(firsts(doc) | firsts(passage), leaks, dtype=np.int64),
+            np.minimum.reduceat(edits, leaks),
+        ]
+        return np.array([doc[leaks], self.item[passage[leaks]], *fields])
+
+    def _grid_shift(self, docs: _Texts, doc: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """What makes the diagonals of a document and an item positive, and their bins the same wherever the two lie."""
+        return len(self.text.chars) + (self.text.offsets[item] - docs.offsets[doc] - len(self.text.chars)) % self.width
 
     def _regions(self, docs: _Texts) -> Iterator[np.ndarray]:
         """Rows of (document, passage, band) in which the shared q-grams reach the lemma's bound."""
-        slots = _gram_slots(docs.chars, self.rule.q)
+        slots = _gram_slots(docs.chars, self.q)
         shared = np.flatnonzero(self.slot_used.take(slots))
+        owners = owners_of(np.diff(np.searchsorted(shared, docs.offsets)))
+        is_inside = shared + self.q < docs.offsets[owners + 1]
+        shared, owners = shared[is_inside], owners[is_inside]
         first = self.slot_offsets[slots[shared]]
         n_hits = self.slot_offsets[slots[shared] + 1] - first
         for part in slices_by_weight(n_hits, _WORK_ITEMS):
-            # Reach on by the length of a match, so that one which begins in this part lies in it whole.
-            part = slice(part.start, part.stop + self.rule.passage_chars + self.rule.bin_width)
-            in_doc, posting = np.repeat(shared[part], n_hits[part]), ranges(first[part], n_hits[part])
-            in_item = self.postings[posting]
-            bins = (in_doc - in_item + len(self.text.chars)) // self.rule.bin_width + 1
-            crowded = self._in_crowded_band(self.posting_item[posting], bins)
-            regions = self._count_by_passage(docs.owner(in_doc[crowded]), in_item[crowded], bins[crowded])
-            yield self._within_reach(docs, regions)
+            # Reach on by the length of a region, so that one which begins in this part lies in it whole.
+            part = slice(part.start, part.stop + self.rule.passage_chars + 2 * self.width)
+            doc, in_doc = owners[part].repeat(n_hits[part]), shared[part].repeat(n_hits[part])
+            posting = ranges(first[part], n_hits[part])
+            item, in_item = self.posting_item[posting], self.postings[posting]
+            bins = (in_doc - in_item + self._grid_shift(docs, doc, item)) // self.width + 1
+            crowded = self._in_crowded_band(item, bins)
+            yield self._within_reach(docs, self._count_by_passage(doc[crowded], in_item[crowded], bins[crowded]))
 
     def _in_crowded_band(self, item: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Which hits lie in a band that reaches the bound over its whole item. This sheds nearly all chance hits."""
@@ -164,7 +192,7 @@ class _Benchmark:
 
     def _count_by_passage(self, doc: np.ndarray, in_item: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """A sliding count along each band: a hit counts from the first passage that covers it to the last."""
-        enters = np.searchsorted(self.end, in_item + self.rule.q)
+        enters = np.searchsorted(self.end, in_item + self.q)
         leaves = np.searchsorted(self.start, in_item, side="right")
         passage, band = np.concatenate([enters, enters, leaves, leaves]), np.tile(np.append(bins - 1, bins), 2)
         order = np.lexsort((passage, band, doc := np.tile(doc, 4)))
@@ -187,16 +215,16 @@ class _Benchmark:
         return regions[least <= self.rule.edits(self.length[passage])]
 
     def _alignments(self, docs: _Texts, regions: np.ndarray) -> np.ndarray:
-        batches = slices_by_weight(np.full(len(regions), 4 * self.rule.bin_width), _WORK_ITEMS)
+        batches = slices_by_weight(np.full(len(regions), 4 * self.width), _WORK_ITEMS)
         return np.concatenate([np.zeros((0, 2), np.int64), *(self._aligned(docs, regions[part]) for part in batches)])
 
     def _aligned(self, docs: _Texts, regions: np.ndarray) -> np.ndarray:
         """Align all regions side by side, within their bands. Gives the edits and the end of each."""
         doc, passage, band = regions.T
-        start, length, margin = self.start[passage], self.length[passage], self.rule.bin_width - 1
+        start, length, margin = self.start[passage], self.length[passage], self.width - 1
         # An alignment may stray from the diagonals of its intact q-grams by as many as it has edits.
-        diagonals = np.arange(2 * self.rule.bin_width + 2 * margin, dtype=np.int32)[:, None]
-        origin = start + (band - 1) * self.rule.bin_width - len(self.text.chars) - margin
+        diagonals = np.arange(2 * self.width + 2 * margin, dtype=np.int32)[:, None]
+        origin = start + (band - 1) * self.width - self._grid_shift(docs, doc, self.item[passage]) - margin
         positions = origin + np.arange(len(diagonals) + length.max())[:, None]
         inside = (positions >= docs.offsets[doc]) & (positions < docs.offsets[doc + 1] - 1)
         window = np.where(inside, docs.chars.take(positions, mode="clip"), 0)
@@ -207,7 +235,9 @@ class _Benchmark:
             for diagonal in range(1, len(diagonals)):
                 np.minimum(step[diagonal], step[diagonal - 1] + 1, out=step[diagonal])
             np.copyto(costs, step, where=row < length)
-        return np.column_stack([costs.min(axis=0), origin + length + costs.argmin(axis=0)])
+        # Running on beyond the document costs what stopping at its end does.
+        end = np.minimum(origin + length + costs.argmin(axis=0), docs.offsets[doc + 1] - 1)
+        return np.column_stack([costs.min(axis=0), end])
 
 
 def _matches_in(block: DataFrame, rule: MatchRule) -> Column:
@@ -222,6 +252,10 @@ def _matches_in(block: DataFrame, rule: MatchRule) -> Column:
     return search(F.make_valid_utf8("text"))
 
 
+def _leaking(docs: DataFrame, block: DataFrame, rule: MatchRule) -> DataFrame:
+    return docs.select(document_key(), F.explode(_matches_in(block, rule)).alias("leak")).distinct()
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = 2_000_000
 ) -> DataFrame:
@@ -231,20 +265,19 @@ def find_leaks(
     (to within the edit budget), how many were (``n_passages``), and the fewest ``edits`` that one of them needed.
     Entries are sorted by item.
 
-    Documents are searched whole and one by one, without a shuffle. So repeated rows stay repeated, other columns pass
-    through, and an earlier ``leaks`` column is replaced. Null and empty texts match nothing on either side, a
-    repeated item counts once, and an empty benchmark leaves every list empty.
+    Documents are searched whole and one by one. So repeated rows stay repeated, other columns pass through, and an
+    earlier ``leaks`` column is replaced. Null and empty texts match nothing on either side, a repeated item counts
+    once, an empty benchmark leaves every list empty, and an empty table stays empty.
 
-    The benchmark is broadcast in blocks of about ``block_chars`` characters, and each block costs one pass.
+    The benchmark is broadcast in blocks of about ``block_chars`` characters, and each block costs one pass. One block
+    needs no shuffle. Of several only the leaks are stored, and joined to the documents once.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")).distinct()
-    n_blocks = max(1, ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / block_chars))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    found = docs.withColumn("leaks", _matches_in(items.where(block == 0), rule))
-    for number in range(1, n_blocks):
-        stored = settled(docs.sparkSession, lambda: found)
-        found = stored.withColumn("leaks", F.concat("leaks", _matches_in(items.where(block == number), rule)))
-    return found.withColumn("leaks", F.sort_array("leaks"))
+    blocks = item_blocks(benchmark, block_chars)
+    if len(blocks) == 1:
+        return docs.withColumn("leaks", F.sort_array(_matches_in(blocks[0], rule)))
+    passes = [settled(docs.sparkSession, partial(_leaking, docs, block, rule)) for block in blocks]
+    leaks = reduce(DataFrame.union, passes).groupBy("document").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+    return unpacked(with_findings(docs, leaks), {"leaks": F.ifnull("leaks", F.array())})
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tenantferry.llm import decontamination
@@ -28,7 +29,7 @@ def least_edits(passages: list[str], text: str) -> np.ndarray:
     return costs.min(axis=1)
 
 
-def by_brute_force(text, item, rule: MatchRule) -> list[int]:
+def by_brute_force(text, item, rule: MatchRule = MatchRule()) -> list[int]:
     text, item = folded(text), folded(item)
     if (length := min(len(item), rule.passage_chars)) < rule.min_chars:
         return []
@@ -87,7 +88,7 @@ def test_odd_rows(spark):
     clean = [*enumerate(ODD_TEXTS), (None, long), *((20, item[start : start + 45]) for start in range(0, 135, 45))]
     dirty = [(30, f"{long} ... {disguised}!"), (None, item), (31, item), (31, item)]
     docs = with_clashes(documents(spark, clean + dirty, partitions=1))
-    items = benchmark(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "one")])
+    items = benchmark(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "?!")])
     leaks = find_leaks(docs, items).where("doc_id = 30").first().leaks
     assert [leak[:3] for leak in leaks] == [(None, len(long) + 5, len(long) + 5 + len(disguised))]
     assert decontaminate(docs, items).collect() == docs.collect()[: len(clean)]
@@ -95,6 +96,44 @@ def test_odd_rows(spark):
     assert decontaminate(docs.limit(0), items).collect() == []
 
 
+def searched(items: list[str], texts: list[str], rule: MatchRule = MatchRule()) -> list[list[dict]]:
+    block = decontamination._Benchmark(pa.table({"item_id": items, "text": items}), rule)
+    return [sorted(leaks, key=str) for leaks in block.matches(texts).to_pylist()]
+
+
+def test_periodic_texts_and_short_items_equal_brute_force_whatever_shares_their_batch():
+    rng = random.Random(4)
+    items = ["Find the rank of the matrix " + "0 " * 40, "ab" * 30, "0 0 1 " * 20]
+    items += sorted({prose(rng, 12)[:length] for length in range(1, 36)})
+    texts = [unit * n for unit in ("0 ", "ab", "0 0 1 ") for n in (3, 13, 28, 37, 60)]
+    texts += [prose(rng, 3) + mistyped(rng, item, rng.randrange(4)) for item in items * 2]
+    together = searched(items, texts)
+    assert together == searched(items[::-1], texts[::-1])[::-1]
+    assert together[4:5] == searched(items, texts[4:5])
+    for text, leaks in zip(texts, together):
+        expected = {item: (len(edits), min(edits)) for item in items if (edits := by_brute_force(text, item))}
+        assert {leak["item_id"]: (leak["n_passages"], leak["edits"]) for leak in leaks} == expected
+        assert all(0 <= leak["start"] < leak["end"] <= len(text) for leak in leaks)
+
+
+def test_short_questions_are_found_unless_the_rule_leaves_them_out():
+    items = ["Who wrote the novel Moby Dick?", "中国的首都是哪里？"]
+    texts = ["Quiz: who wrote teh novel Moby-Dick", "请问中国的首都是哪里呢", "Who wrote the play Hamlet?"]
+    assert [[leak["item_id"] for leak in leaks] for leaks in searched(items, texts)] == [items[:1], items[1:], []]
+    assert searched(items, texts, MatchRule(min_chars=32)) == [[], [], []]
+
+
+def test_many_blocks_store_no_copy_of_the_texts(spark, monkeypatch):
+    stored, settled = [], decontamination.settled
+    monkeypatch.setattr(decontamination, "settled", lambda *args: stored.append(settled(*args)) or stored[-1])
+    items = [(number, prose(random.Random(number), 40)[:99]) for number in range(10)]
+    docs = with_clashes(documents(spark, [(1, items[3][1] + items[7][1])] * 2 + [(None, None)], partitions=1))
+    found = find_leaks(docs, benchmark(spark, items).coalesce(1), block_chars=100)
+    assert found.columns == docs.columns
+    assert sorted([leak.item_id for leak in row.leaks] for row in found.collect()) == [[], [3, 7], [3, 7]]
+    assert [table.columns for table in stored] == [["document", "leak"]] * 10
+
+
 def test_a_rule_without_a_positive_bound_is_refused():
     with pytest.raises(ValueError, match="q-gram"):
         MatchRule(edit_rate=0.2)
