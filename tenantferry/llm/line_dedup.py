@@ -12,6 +12,7 @@ few candidates per line, and only lines that are still unsettled and have more g
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,14 @@ def _frequency_class(counts: np.ndarray | int) -> np.ndarray:
     return np.minimum(np.ceil(2 * np.log2(counts + 1)), 63).astype(np.uint8)
 
 
+def _digests(lines: pa.Array) -> np.ndarray:
+    """128 bits for each line. Only lines with the same bytes are taken for one without a look at their words."""
+    digests = b"".join(sha256(line).digest() for line in lines.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return np.frombuffer(digests, np.int64).reshape(-1, 4)[:, :2].T
+
+
 def _outlines(lines: pa.RecordBatch, classes: np.ndarray, threshold: Threshold, list_rows: int) -> pa.RecordBatch:
-    """For each line's set of words: two digests, its size, its bitmap, its prefix, and how much of that is rare."""
+    """Each line's digest, and of its set of words the size, the bitmap, the prefix and how much of that is rare."""
     hashes, n_words = word_hashes(lines["text"])
     worded = np.flatnonzero(n_words)
     line_keys = np.arange(len(worded), dtype=np.uint64) << _WORD_BITS
@@ -72,8 +79,7 @@ def _outlines(lines: pa.RecordBatch, classes: np.ndarray, threshold: Threshold,
     fields = {
         "document": lines["document"].take(worded),
         "line": lines["line"].take(worded),
-        "digest": np.add.reduceat(words * words, starts).view(np.int64),
-        "check": np.add.reduceat(words, starts).view(np.int64),
+        **dict(zip(("digest", "check"), _digests(lines["text"].take(worded)))),
         "size": sizes.astype(np.int32),
         "low_bits": (all_bits ^ high_bits).view(np.int64),
         "high_bits": high_bits.view(np.int64),
@@ -95,7 +101,7 @@ def _extra(sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
 
 
 def _word_sets(docs: DataFrame, threshold: Threshold, counter_bits: int, list_rows: int) -> DataFrame:
-    """The outline of each distinct set of words, at the first ``document`` and ``line`` that has it. Ids rise."""
+    """The outline of each distinct line, at the first ``document`` and ``line`` that has it. Ids rise."""
     mask = (1 << counter_bits) - 1
     counts = count_slots(docs, mask + 1, lambda texts: [(word_hashes(texts)[0] & mask).view(np.int64)])
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_class(counts))
@@ -244,7 +250,7 @@ def _candidates(
         postings = asking.union(postings)
     parcels = _single_parcels(_split_long_lists(freeze(postings), quota, list_rows), n_shards)
     parcels = parcels.union(_rare_parcels(sets, n_shards, asking))
-    pairs = parcels.groupBy("shard").applyInArrow(
+    pairs = parcels.repartition(n_shards, "shard").groupBy("shard").applyInArrow(
         lambda shard: pa.Table.from_batches(_scan(shard, threshold, quota)), "id long, partner long, needed long"
     )
     return pairs.groupBy("id", "partner", "needed").count().where("count >= needed").select("id", "partner")
@@ -308,6 +314,7 @@ def dedup_lines(
 
     Null ids come last, and different texts under one id are ordered by their hash. Repeated rows are one document
     and get the same result. A null text stays null. Other columns pass through, unless named like a result.
+    Texts and lines of any length are compared whole, and an empty table stays empty.
 
     The last two settings affect only the cost. Rarity is counted over all lines in ``2 ** counter_bits`` hashed
     counters, and a posting list is split between tasks beyond ``list_rows`` entries.

@@ -2,11 +2,14 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from tenantferry.llm import line_dedup
 from tenantferry.llm.jaccard import Threshold
 from tenantferry.llm.line_dedup import dedup_lines
+from tenantferry.llm.queries import deduplicated_lines
+from tenantferry.llm.words import word_hashes
 from tenantferry.sources.scratch import freeze
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes, words
 
@@ -54,6 +57,14 @@ def test_a_match_exactly_at_the_threshold_counts_and_a_removed_line_still_remove
     assert [row.text.strip(" ") for row in texts] == ["a b c d", "a b c x", "", "", "twin"]
 
 
+def test_words_whose_short_hashes_collide_are_still_told_apart(spark, tmp_path):
+    texts = ["id2170163", "id837925", "ID837925", "id2170163"]
+    assert len(set(word_hashes(pa.array(texts))[0] >> 64 - line_dedup._HASH_BITS)) == 1
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = deduplicated_lines(spark, str(tmp_path)).collect()
+    assert sorted(rows) == [(0, texts[0], 1, 0), (1, texts[1], 1, 0), (2, "", 1, 1), (3, "", 1, 1)]
+
+
 def test_a_family_of_near_copies_is_split_and_not_expanded_into_all_pairs(spark):
     common, threshold = " ".join(f"w{number}" for number in range(30)), Threshold.of(0.8)
     docs = documents(spark, ((number, f"{common} own{number}") for number in range(3000)))
