@@ -28,12 +28,14 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A slash at the end of a tag closes it, unless it belongs to a value without quotes.
+_SELF_CLOSING = re.compile(r"""(?:[^=]*+=\s*+(?:"[^"]*+"|'[^']*+'|\S*+))*+[^=]*/""")
 _LONG_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements, by what they mean for the lines of a page.
 _CONTAINERS = {"article", "center", "div", "main", "td"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_WIDGETS = {"audio", "button", "canvas", "label", "object", "select", "svg", "template", "video"}
+_WIDGETS = {"audio", "button", "canvas", "iframe", "label", "object", "script", "select", "svg", "template", "video"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "li", "dt", "dd", "caption", "figcaption", "summary"}
 _GROUPS = {"address", "blockquote", "details", "dl", "fieldset", "figure", "ol", "section", "table", "th", "tr", "ul"}
@@ -49,12 +51,18 @@ _FURNITURE_NAMES = set(
     pager pagination popup promo promotion recommended related replies reply respond share sharing sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Those that are no topic for a section, and those whose element may hold a headline without holding the article.
+_COMMENT_NAMES = {"commentlist", "comments", "disqus", "respond"}
+_PAGE_HEAD_NAMES = set(
+    """ad ads advert advertisement banner consent cookie dialog footer header masthead menu modal nav navbar navigation
+    popup promo topbar""".split()
+)
 # A class such as "has-sidebar" or "tag-ads" describes the layout or the topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
 # Headings under which readers' comments begin, in English, German, French and Spanish, with or without their number.
 _COMMENTS_HEADING = re.compile(
-    r"""(?:\d+\ |readers?'?\ |leave\ a\ )?(?:comments?|reply|replies|kommentare?|commentaires?|comentarios?)
-    (?:\ \(\d+\))?:?""",
+    r"""(?:(?:\d+\ |readers?'?\ |leave\ a\ )(?:comment|reply|replies|kommentar|commentaire|comentario)
+    | (?:\d+\ |readers?'?\ )?(?:comments|kommentare|commentaires|comentarios) | replies(?=\ \())(?:\ \(\d+\))?:?""",
     re.IGNORECASE | re.VERBOSE,
 )
 # Text counts so many times if it is marked as an article or as the main part, and again if it surges first after the
@@ -75,6 +83,7 @@ class _Element(NamedTuple):
     heading: str = ""
     in_code: bool = False
     position: int = 0
+    is_doubtful: bool = False
 
     @property
     def is_headline(self) -> bool:
@@ -84,19 +93,39 @@ class _Element(NamedTuple):
 class _Line(NamedTuple):
     text: str = ""
     element: _Element = _Element()
+    is_linked: bool = False
+
+    @property
+    def weight(self) -> int:
+        """What the line adds to the distribution. One that is mostly links only shows that an article goes on."""
+        return int(self.element.article is not None) if self.is_linked else len(self.text)
+
+
+def _name_words(attributes: dict[str, str], *keys: str) -> set[str]:
+    names = " ".join(attributes.get(key, "") for key in keys).split()
+    spelled = " ".join(name for name in names if not _DESCRIPTIVE_CLASS.search(name))
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", spelled)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
 def _is_furniture(parent: _Element, tag: str, attributes: dict[str, str], is_wrapper: bool) -> bool:
     if tag in ("html", "body"):
         return False
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+    if _is_hidden(attributes):
         return True
-    # In highlighted code a class names a kind of token, and the id of a heading just repeats its words.
-    keys = () if parent.in_code or is_wrapper else ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    names = " ".join(attributes.get(key, "") for key in keys).split()
-    spelled = " ".join(name for name in names if not _DESCRIPTIVE_CLASS.search(name))
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", spelled)}
-    if words & _FURNITURE_NAMES:
+    # In highlighted code a class names a kind of token. The id of a heading, or of a section of the article, is an
+    # anchor that just repeats its topic.
+    words, anchor = _name_words(attributes, "class", "role"), _name_words(attributes, "id")
+    if parent.in_code:
+        words = set()
+    elif parent.in_main and (tag == "section" or "section" in words):
+        words |= anchor & _COMMENT_NAMES
+    elif tag not in _HEADINGS:
+        words |= anchor
+    if words & _FURNITURE_NAMES and (not is_wrapper or words & _PAGE_HEAD_NAMES):
         return True
     if tag == "header" or "header" in words:
         # The header of the article itself holds its headline.
@@ -112,6 +141,8 @@ def _opened(parent: _Element, tag: str, source: str, position: int, is_wrapper:
     if not dropped_by and (attributes or tag in _FURNITURE or tag in _WIDGETS) and not is_main:
         is_page_form = is_wrapper and tag == "form"
         dropped_by = tag if not is_page_form and _is_furniture(parent, tag, attributes, is_wrapper) else ""
+    # An article that stands by itself is not dropped for its name. It only has to win without any credit.
+    is_doubtful = dropped_by == tag == "article" and parent.article is None and not _is_hidden(attributes)
     containers = parent.container, parent.outer_container
     if tag in _CONTAINERS:
         # Containers of one class are parts of the same thing, such as the wrappers of an article's paragraphs.
@@ -121,22 +152,24 @@ def _opened(parent: _Element, tag: str, source: str, position: int, is_wrapper:
         *containers,
         position if tag == "article" else parent.article,
         parent.in_main or is_main or tag == "article",
-        dropped_by,
+        "" if is_doubtful else dropped_by,
         parent.is_link or tag == "a" and "href" in attributes,
         tag if tag in _HEADINGS else parent.heading,
         parent.in_code or tag in ("pre", "code"),
         position,
+        parent.is_doubtful or is_doubtful,
     )
 
 
 class _PageLines:
     """Strips the markup of a page, leaving a line for each block.
 
-    Furniture and blocks that are mostly links become blank lines. So do the borders of containers: two where one
-    ends and one where one begins, which makes the step from a container to the next a gap of three.
+    Furniture becomes blank lines, and so do blocks that are mostly links, unless they are paragraphs or headings. The
+    borders of containers are blank lines too: two where one ends and one where one begins, which makes the step from
+    a container to the next a gap of three.
 
-    Elements are known by their position. ``wrappers`` are those that are no furniture whatever they are named, and
-    ``around_headlines`` collects those that hold a headline.
+    Elements are known by their position. ``around_headlines`` collects the dropped ones that hold a headline. Given as
+    ``wrappers``, these are furniture only if they are named like the head of a page.
     """
 
     def __init__(self, html: str, wrappers: Collection[int] = ()):
@@ -167,9 +200,11 @@ class _PageLines:
     def _end_line(self) -> None:
         if self._pieces:
             element, text = self._open[-1], " ".join("".join(self._pieces).split())
-            is_menu = self._link_chars and self._link_chars > 0.8 * sum(map(str.isalnum, text))
-            if text:
-                self.lines.append(_Line() if is_menu and not element.is_headline else _Line(text, element))
+            is_linked = self._link_chars > 0 and self._link_chars > 0.8 * sum(map(str.isalnum, text))
+            if is_linked and not (element.heading or self._n_open["p"]):
+                self.lines.append(_Line())
+            elif text:
+                self.lines.append(_Line(text, element, is_linked and not element.is_headline))
             self._pieces, self._link_chars = [], 0
 
     def _begin(self, tag: str, attributes: str, position: int) -> None:
@@ -179,7 +214,7 @@ class _PageLines:
             self._close(tag)
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_line()
-        if tag in _WITHOUT_CONTENT or attributes.endswith("/") and tag != "a":
+        if tag in _WITHOUT_CONTENT or tag != "a" and attributes.endswith("/") and _SELF_CLOSING.fullmatch(attributes):
             return
         parent = self._open[-1]
         element = _opened(parent, tag, attributes, position, position in self._wrappers)
@@ -226,20 +261,20 @@ def _holders(lines: list[_Line]) -> list[int | tuple | None]:
 
     A container with a single line is just that line's wrapper, and passes it on to the container around it.
     """
-    n_lines = Counter(element.container for text, element in lines if text)
+    n_lines = Counter(element.container for text, element, _ in lines if text)
 
     def holder(element: _Element) -> int | tuple:
         is_wrapper = n_lines[element.container] == 1 and element.outer_container
         return element.article or (element.outer_container if is_wrapper else element.container)
 
-    return [holder(element) if text else None for text, element in lines]
+    return [holder(element) if text else None for text, element, _ in lines]
 
 
 def _before_comments(lines: list[_Line]) -> list[_Line]:
     """Cut off a closing section of comments. If another section of its rank follows, it is part of the article."""
     stop, highest_after = len(lines), "h7"
     for number in range(len(lines) - 1, 0, -1):
-        text, element = lines[number]
+        text, element, _ = lines[number]
         if element.heading and not _COMMENTS_HEADING.fullmatch(text):
             highest_after = min(highest_after, element.heading)
         elif "h1" < element.heading < highest_after:
@@ -248,12 +283,13 @@ def _before_comments(lines: list[_Line]) -> list[_Line]:
 
 
 def _article(lines: list[_Line], window: int, threshold: int) -> str:
-    lengths, holders, surging = [len(line.text) for line in lines], _holders(lines), Counter()
+    lengths, holders, surging = [line.weight for line in lines], _holders(lines), Counter()
     in_surges = [line for line in chain.from_iterable(surges(lengths, window, threshold)) if lengths[line]]
     if not in_surges:
         return ""
     for line in in_surges:
-        surging[holders[line]] += lengths[line] * (_CREDIT if lines[line].element.in_main else 1)
+        element = lines[line].element
+        surging[holders[line]] += lengths[line] * (_CREDIT if element.in_main and not element.is_doubtful else 1)
     headlines = [number for number, line in enumerate(lines) if line.element.is_headline]
     openings = (line for line in in_surges if headlines and line > headlines[0] and lengths[line] >= threshold)
     if (opening := next(openings, None)) is not None:
@@ -261,27 +297,25 @@ def _article(lines: list[_Line], window: int, threshold: int) -> str:
 
     main = max(surging, key=surging.get)
     stretches = [stretch for stretch in surges(lengths, window, 1) if main in holders[stretch.start : stretch.stop]]
-    kept = range(stretches[0].start, stretches[-1].stop)
-    if isinstance(main, int):
-        kept = [line for line in kept if holders[line] == main]
+    kept = [line for line in range(stretches[0].start, stretches[-1].stop) if lengths[line]]
+    # An article keeps just its own lines. Any other holder also keeps the plain text that lies between them.
+    is_article = isinstance(main, int)
+    kept = [line for line in range(kept[0], kept[-1] + 1) if holders[line] == main or lengths[line] and not is_article]
     if opening is not None and holders[opening] == main and headlines[-1] < kept[0]:
         kept = [headlines[-1], *kept]
-    return " ".join(line.text for line in _before_comments([lines[line] for line in kept if lengths[line]]))
+    return " ".join(line.text for line in _before_comments([lines[line] for line in kept]))
 
 
 def main_text(html: str, window: int = 3, threshold: int = 86) -> str:
     """The text from the first rise to the last dive in the part of the page whose surges hold the most.
 
-    A wrapper with a name such as "content-sidebar-wrap" is taken for furniture at first. So if next to nothing is
-    left, the page is read again with what surrounds its headline, and that reading holds if it fills a whole window.
+    A wrapper with a name such as "content-sidebar-wrap" is taken for furniture at first. So if that leaves neither a
+    headline nor a marked article, the page is read again with what surrounds its headlines.
     """
     page = _PageLines(html)
-    text = _article(page.lines, window, threshold)
-    if len(text) < threshold and page.around_headlines:
-        unwrapped = _article(_PageLines(html, page.around_headlines).lines, window, threshold)
-        if len(unwrapped) >= window * threshold:
-            return unwrapped
-    return text
+    if page.around_headlines and not any(line.element.is_headline or line.element.in_main for line in page.lines):
+        page = _PageLines(html, page.around_headlines)
+    return _article(page.lines, window, threshold)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, threshold: int = 86) -> DataFrame:
@@ -291,7 +325,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, threshold: int = 86) ->
     surge. Character references are decoded, white space becomes single spaces, and blocks are joined by one space.
 
     Each row is read on its own and whole, so repeated rows stay repeated and nothing is shuffled. Null, empty or
-    articleless html gives the empty string. Markup that is broken or cut off is read as far as it goes.
+    articleless html gives the empty string. Markup that is broken or cut off is read as far as it goes. An empty table
+    stays empty.
     """
     if window < 1:
         raise ValueError("a block has at least one line")
