@@ -30,6 +30,8 @@ KINDS = [*PATTERNS, GENERALISED, REMOVED]
 
 _TERM_CHARACTERS = r"\p{L}\p{N}\p{M}"
 _SPAN_FIELDS = ("kind", "start", "end")
+# The terms of a document meet about this many of its entities under one join key.
+_ENTITIES_PER_PIECE = 128
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,20 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return placed.where(_is_valid(kind, value)).select("document", "kind", "start", "end", entity.alias("entity"))
 
 
+def _class_by_documents(name: str, size: Column) -> Column:
+    """An aggregate that is equal for the terms, or the entities, that have the same ``size`` and the same documents."""
+    return F.xxhash64(size, F.bit_xor("digest"), F.bit_xor(F.xxhash64("digest"))).alias(name)
+
+
+def _together(held: DataFrame, named: DataFrame) -> DataFrame:
+    """Each row of ``held`` with each of ``named`` for its document. A document with many is split between tasks."""
+    pieces = freeze(named.groupBy("digest").agg(F.ceil(F.count("*") / _ENTITIES_PER_PIECE).alias("n_pieces")))
+    held, named = (adaptive_join(side, pieces, digest="digest") for side in (held, named))
+    held = held.withColumn("piece", F.expr("explode(sequence(0, n_pieces - 1))")).drop("n_pieces")
+    named = named.withColumn("piece", F.pmod("entities", "n_pieces"))
+    return adaptive_join(held, named, digest="digest", piece="piece")
+
+
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, rule: DisclosureRule) -> DataFrame:
     """Each ``term`` that discloses too much of some entity, and the ``kind`` of span that it makes.
 
@@ -114,6 +130,9 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, rule: DisclosureRule
 
     A term leaves log2(n_holding / n_together) bits of an entity undisclosed, and n_together is at most n_entity. So a
     term that is much more frequent than an entity cannot give it away, and the two are never paired.
+
+    Terms that stand in just the same documents have the same counts, and so have such entities. Only these classes are
+    paired, so a list of thousands of names and addresses in a few versions makes a few pairs.
     """
     n_entity, n_holding, n_together = F.col("n_entity"), F.col("n_holding"), F.col("n_together")
     within_reach = n_holding <= n_entity * F.pow(F.lit(2.0), max(rule.remove_below, rule.generalise_below) + 1e-6)
@@ -123,8 +142,10 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, rule: DisclosureRule
     digests = spelled.select("text_hash", F.xxhash64("terms").alias("digest")).distinct()
     named = adaptive_join(mentions.select("document.text_hash", "entity").distinct(), digests, text_hash="text_hash")
     named = freeze(named.select("digest", "entity").distinct())
-    entities = named.groupBy("entity").agg(F.count("*").alias("n_entity")).where(n_entity >= rule.min_support)
-    named = freeze(adaptive_join(named, entities, entity="entity"))
+    n_rows = F.count("*")
+    entities = named.groupBy("entity").agg(n_rows.alias("n_entity"), _class_by_documents("entities", n_rows))
+    named = adaptive_join(named, entities.where(n_entity >= rule.min_support), entity="entity")
+    named = freeze(named.drop("entity").distinct())
 
     term_sets = freeze(spelled.select("terms").distinct().withColumn("digest", F.xxhash64("terms")))
     terms = term_sets.select(term).groupBy("term").agg(F.count("*").alias("n_holding"))
@@ -133,16 +154,18 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, rule: DisclosureRule
     # A document's terms are held against its commonest entity first, before they are multiplied by all of them.
     commonest = freeze(named.groupBy("digest").agg(F.max(n_entity).alias("n_entity")))
     held = lookup_join(term_sets, commonest, digest="digest").select("digest", "n_entity", term)
-    held = lookup_join(held, terms, term="term").where(within_reach).drop("n_entity")
-    pairs = adaptive_join(held, named, digest="digest").where(within_reach)
-    pairs = pairs.groupBy("entity", "term", "n_entity", "n_holding").agg(F.count("*").alias("n_together"))
+    held = freeze(lookup_join(held, terms, term="term").where(within_reach).drop("n_entity"))
+    classes = freeze(held.groupBy("term").agg(_class_by_documents("terms", F.max(n_holding))))
+    held = adaptive_join(held, classes.groupBy("terms").agg(F.min("term").alias("term")), term="term").drop("term")
+    pairs = _together(held, named).where(within_reach)
+    pairs = pairs.groupBy("entities", "terms", "n_entity", "n_holding").agg(n_rows.alias("n_together"))
 
     n_docs = F.lit(float(term_sets.count()))
     information, disclosure = F.log2(n_docs / n_entity), F.log2(n_docs * n_together / n_entity / n_holding)
     risks = pairs.where((n_together >= rule.min_support) & (disclosure >= rule.min_bits))
-    risks = risks.groupBy("term").agg((F.min(information - disclosure) - 1e-9).alias("left"))
+    risks = risks.groupBy("terms").agg((F.min(information - disclosure) - 1e-9).alias("left"))
     kind = F.when(F.col("left") <= rule.remove_below, REMOVED).when(F.col("left") <= rule.generalise_below, GENERALISED)
-    return risks.select("term", kind.alias("kind")).dropna()
+    return adaptive_join(classes, risks.select("terms", kind.alias("kind")).dropna(), terms="terms").drop("terms")
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -180,7 +203,8 @@ def find_personal_data(docs: DataFrame, rule: DisclosureRule = DisclosureRule())
     a phone number that has not 9 to 15.
 
     A null or empty text has no spans. Repeated rows count as copies and get a row each; different texts under one id,
-    or under none, are different documents. Other columns are ignored.
+    or under none, are different documents. Texts are searched whole, however long they are and however many entities
+    they name. Other columns are ignored, and an empty table gives no row.
     """
     found = lookup_join(docs.select(document_key()), _spans_by_document(docs, rule), "left", document="document")
     return found.select("document.doc_id", F.ifnull("spans", F.array()).alias("spans"))

@@ -1,10 +1,12 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+from tenantferry.llm import pii
 from tenantferry.llm.pii import DisclosureRule, find_personal_data, sanitise
 from tenantferry.llm.queries import personal_data_spans
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
@@ -115,5 +117,46 @@ def test_a_term_counts_however_far_it_stands_from_the_entity(spark):
     assert found == [{"removed"}, {"removed"}, {"removed"}, {"generalised"}, {None}]
 
 
+def term_spans_by_brute_force(texts: list[str], rule: DisclosureRule) -> list[list[tuple]]:
+    holding, naming = defaultdict(set), defaultdict(set)
+    for text in texts:
+        terms = frozenset(re.findall("[a-z0-9]+", text.lower()))
+        for term in terms:
+            holding[term].add(terms)
+        for kind, start, end in (span.split(":") for span in entity_spans(text)):
+            naming[kind, text[int(start) : int(end)].lower()].add(terms)
+    n_docs, kinds = len(set().union(*holding.values())), {}
+    for term, own in holding.items():
+        counts = [(len(own & named), len(named)) for named in naming.values() if len(own & named) >= rule.min_support]
+        telling = [both for both, n_named in counts if n_docs * both >= 2**rule.min_bits * n_named * len(own)]
+        if telling and (left := math.log2(len(own) / max(telling))) <= rule.generalise_below:
+            kinds[term] = "removed" if left <= rule.remove_below else "generalised"
+    occurrences = (re.finditer("[a-z0-9]+", text.lower()) for text in texts)
+    return [[(kinds[term[0]], *term.span()) for term in terms if term[0] in kinds] for terms in occurrences]
+
+
+def test_the_spans_of_terms_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(pii, "_ENTITIES_PER_PIECE", 2)
+    rng = random.Random(2)
+    people = [[f"Name{n}", f"twin{n // 2}", f"town{n % 7}", f"box{n}@a.example 10.0.{n}.1"] for n in range(60)]
+    parties = (rng.sample(people, rng.choice([1, 1, 1, 2, 12])) for _ in range(120))
+    texts = [", ".join(part for person in party for part in person if rng.random() < 0.7) for party in parties]
+    texts += texts[:10]
+    rows = sorted(find_personal_data(documents(spark, enumerate(texts))).collect())
+    expected = term_spans_by_brute_force(texts, DisclosureRule())
+    assert [[span for span in row.spans if span.kind not in PLAIN_PATTERNS] for row in rows] == expected
+    assert min(Counter(kind for spans in expected for kind, *_ in spans)[kind] for kind in pii.KINDS[-2:]) >= 50
+
+
+def test_two_versions_of_a_long_contact_list_make_one_pair_each(spark, monkeypatch):
+    n_pairs, together = [], pii._together
+    monkeypatch.setattr(pii, "_together", lambda *sides: n_pairs.append(together(*sides).count()) or together(*sides))
+    contacts = "\n".join(f"Name{number} box{number}@a.example" for number in range(20_000))
+    texts = [f"old {contacts}", f"new {contacts}", *(f"filler{number}" for number in range(20))]
+    spans = find_personal_data(documents(spark, enumerate(texts))).where("doc_id = 0").first().spans
+    assert Counter(span.kind for span in spans) == {"email": 20_000, "removed": 80_000}
+    assert n_pairs == [2]
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
