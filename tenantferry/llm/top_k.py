@@ -23,6 +23,8 @@ from tenantferry.sources.scratch import freeze
 _LEAF_SIZE = 64
 _WAVE_GROWTH = 8
 _NO_SCORE = -(2**63) + 1
+# These stand for all scores beyond them, which are an error only if they end up in the result.
+_TOO_LOW, _TOO_HIGH = _NO_SCORE + 1, 2**63 - 1
 # Bounds are computed in floating point. They are widened by this share, far more than rounding can take from them.
 _SLACK = 1e-9
 
@@ -57,7 +59,8 @@ def _promising_leaves(root: _Ball, queries: np.ndarray, floors: np.ndarray) -> I
     waiting = [(0.0, 0, root, everyone, np.full(len(queries), np.inf))]
     while waiting:
         _, _, ball, asking, bounds = heapq.heappop(waiting)
-        asking = asking[bounds >= floors[asking]]
+        # A bound that has overflowed into NaN rules nothing out.
+        asking = asking[~(np.maximum(bounds, _TOO_LOW) < floors[asking])]
         if len(asking) and not ball.children:
             yield ball.rows, asking
         elif len(asking):
@@ -68,28 +71,35 @@ def _promising_leaves(root: _Ball, queries: np.ndarray, floors: np.ndarray) -> I
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The vectors of each table, padded with zeros to one width."""
+    """The vectors of each table, rounded down and padded with zeros to one width."""
     ragged = [from_lists(table["vector"]) for table in tables]
     width = max(lengths.max() for _, lengths in ragged)
-    matrices = [np.zeros((len(lengths), width), np.int64) for _, lengths in ragged]
+    matrices = [np.zeros((len(lengths), width)) for _, lengths in ragged]
     for matrix, (values, lengths) in zip(matrices, ragged):
-        matrix[owners_of(lengths), ranges(0, lengths)] = values
+        matrix[owners_of(lengths), ranges(0, lengths)] = np.floor(np.nan_to_num(values))
     return matrices
 
 
+def _exact_products(queries: np.ndarray, points: np.ndarray, bound: float) -> np.ndarray:
+    """The scores, computed in the fastest type that holds every partial sum. None of these exceeds ``bound``."""
+    if bound < 2**52:
+        return (queries @ points.T).astype(np.int64)
+    if bound < 2**62:
+        return queries.astype(np.int64) @ points.astype(np.int64).T
+    unbounded = np.frompyfunc(int, 1, 1)
+    return (unbounded(queries) @ unbounded(points).T).clip(_TOO_LOW, _TOO_HIGH).astype(np.int64)
+
+
 def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
     """For each query of the block, its k best rows of the shard among those that reach its floor."""
     query_ids = block["id"].to_numpy()
     scores, ids = np.full((len(block), k), _NO_SCORE), np.zeros((len(block), k), np.int64)
     if len(block) and len(shard):
         queries, points = _matrices(block, shard)
-        real_queries, real_points = queries.astype(float), points.astype(float)
-        if np.linalg.norm(real_queries, axis=1).max() * np.linalg.norm(real_points, axis=1).max() < 2**52:
-            # Doubles hold every partial sum exactly, and multiply many times faster.
-            queries, points = real_queries, real_points
+        query_norms, point_norms = np.linalg.norm(queries, axis=1), np.linalg.norm(points, axis=1)
         point_ids, floors = shard["id"].to_numpy(), block["floor"].fill_null(_NO_SCORE).to_numpy().copy()
-        for rows, asking in _promising_leaves(_ball_tree(real_points, np.arange(len(shard))), real_queries, floors):
-            found = (queries[asking] @ points[rows].T).astype(np.int64)
+        for rows, asking in _promising_leaves(_ball_tree(points, np.arange(len(shard))), queries, floors):
+            found = _exact_products(queries[asking], points[rows], query_norms[asking].max() * point_norms[rows].max())
             found[(found < floors[asking, None]) | (point_ids[rows] == query_ids[asking, None])] = _NO_SCORE
             improved = (found > _NO_SCORE).any(axis=1)
             asking, found = asking[improved], found[improved]
@@ -103,13 +113,12 @@ def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
     return pa.table(columns, ["row", "query_id", "vec_id", "score"])
 
 
-def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    """The usable vectors in whole numbers, stored under a ``row`` number that also tells repeated rows apart."""
+def _scaled(vectors: DataFrame, scale: int) -> DataFrame:
+    """The usable vectors, stored under a ``row`` number that also tells repeated rows apart."""
+    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < float("inf"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    # The sum is null, infinite or NaN if any component is, and none of these is below the limit.
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, part: total + F.pow(F.abs(part) + 1, 2)) < 9e18
-    usable = vectors.where(F.col("vec_id").isNotNull() & fits)
-    columns = F.monotonically_increasing_id(), F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x))
+    columns = F.monotonically_increasing_id(), F.col("vec_id").cast("long"), scaled
     return freeze(usable.select(*columns).toDF("row", "id", "vector"))
 
 
@@ -152,8 +161,8 @@ def top_k_inner_products(
     ``floor(scale * x)``, so scores are exact integers. Ties go to the smaller id. A query never finds a row with its
     own id, and gets all other rows if they are fewer than ``k``. Repeated rows ask and are found once each.
 
-    A short vector is padded with zeros. A row takes no part if its id or vector is null, if a component is null or
-    not finite, or if the vector's product with itself would overflow a long. Empty inputs give no rows.
+    A short vector is padded with zeros. A row takes no part if its id or vector is null, or if a component is null or
+    not finite. A result with a score beyond the range of a long raises ``OverflowError``. Empty inputs give no rows.
 
     A task holds one shard of about ``shard_rows`` candidates and one block of about ``block_rows`` queries. Both are
     dealt at random, so a mass of equal vectors is spread like any others.
@@ -163,7 +172,7 @@ def top_k_inner_products(
     spark = candidates.sparkSession
 
     def search() -> DataFrame:
-        asking, points = _quantised(queries, scale), _quantised(candidates, scale)
+        asking, points = _scaled(queries, scale), _scaled(candidates, scale)
         n_blocks, n_shards = max(1, ceil(asking.count() / block_rows)), max(1, ceil(points.count() / shard_rows))
         asking = asking.withColumn("block", _dealt(n_blocks))
         points = points.withColumn("shard", _dealt(n_shards)).withColumn("block", _each(range(n_blocks)))
@@ -173,4 +182,7 @@ def top_k_inner_products(
             wave = range(wave.stop, min(n_shards, wave.stop * _WAVE_GROWTH))
         return _after_wave(best, asking, points, wave, k).select("query_id", "rank", "vec_id", "score")
 
-    return settled(spark, search)
+    ranked = settled(spark, search)
+    if beyond := ranked.where(F.col("score").isin(_TOO_LOW, _TOO_HIGH)).first():
+        raise OverflowError(f"the score of {beyond.vec_id} for query {beyond.query_id} does not fit a long")
+    return ranked

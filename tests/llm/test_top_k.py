@@ -35,7 +35,7 @@ def test_equals_brute_force(spark, size, sharding):
     rows = [*zip(rng.sample(range(-100, 900), len(values)), values)]
     rows += [rows[0], rows[-1]]
     unusable = [(1000, None), (1010, [None, 1.0]), (1020, [math.nan]), (1030, [-math.inf])]
-    unusable += [(1040, [1e30]), (None, [1.0])]
+    unusable.append((None, [1.0]))
     queries = rows[::12] + rows[-6:]
     found = top_k_inner_products(vectors(spark, queries + unusable), vectors(spark, rows + unusable), 10, **sharding)
     assert Counter(found.collect()) == by_brute_force(queries, rows, 10)
@@ -48,6 +48,16 @@ def test_fewer_candidates_than_wanted_or_none(spark):
     assert top_k_inner_products(some, none).collect() == top_k_inner_products(none, some).collect() == []
 
 
+def test_huge_vectors_are_ranked_as_long_as_the_result_fits(spark):
+    queries = [(0, [1.0]), (9, [1.0, 1.0, 1.0])]
+    rows = [(1, [4e6]), (2, [8e12]), (3, [0.5, 1e30, -1e30]), (4, [-1e30]), (5, [-1e300]), (6, [2.0])]
+    found = top_k_inner_products(vectors(spark, queries), vectors(spark, rows), k=4)
+    assert Counter(found.collect()) == by_brute_force(queries, rows, 4)
+    for k, more in ((5, []), (1, [(7, [1e30])])):
+        with pytest.raises(OverflowError):
+            top_k_inner_products(vectors(spark, queries), vectors(spark, rows + more), k)
+
+
 def test_a_shared_score_prunes_most_of_a_clustered_shard():
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(32, 16))
