@@ -104,8 +104,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to a web archive, repeated payloads as revisits, and what the salvage reader finds there."""
     folder = scratch_path(spark, "archives")
-    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
-    return warc.intact(warc.read_warc(spark, folder)).selectExpr(
+    files = warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    largest = files.agg(F.max("max_record_bytes")).first()[0] or 0
+    return warc.without_loss(warc.read_warc(spark, folder, max_record_bytes=largest)).selectExpr(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page_id AS refers_to"
     )
 

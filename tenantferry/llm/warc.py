@@ -8,6 +8,7 @@ import io
 import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -20,7 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenantferry.llm.tables import settled, whole_text
-from tenantferry.llm.warc_format import Gap, Piece, Record, cut, readable_span, record_bytes, salvage, sha1_label
+from tenantferry.llm.warc_format import (
+    Gap,
+    Piece,
+    Record,
+    cut,
+    gzip_member,
+    readable_span,
+    record_bytes,
+    salvage,
+    sha1_label,
+)
 from tenantferry.operators.joins import lookup_join
 from tenantferry.sources.files import Folder
 
@@ -60,7 +71,7 @@ def _response_id(page_id: int | None, digest: str, date: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{page_id} {digest} {date}').urn}>"
 
 
-def _page_record(page: dict, date: str, compress: bool) -> bytes:
+def _page_record(page: dict, date: str) -> bytes:
     payload, original = page["payload"], page["original"]
     digest, is_revisit = sha1_label(payload), original is not None
     fields = {
@@ -77,13 +88,15 @@ def _page_record(page: dict, date: str, compress: bool) -> bytes:
         fields["WARC-Refers-To"] = _response_id(original, digest, date)
         fields["WARC-Refers-To-Page-ID"] = original
     http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    return record_bytes(fields, http_head.encode() + (b"" if is_revisit else payload), compress)
+    return record_bytes(fields, http_head.encode() + (b"" if is_revisit else payload), compress=False)
 
 
 def write_warc(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, compress: bool = True, date: datetime | None = None
 ) -> DataFrame:
-    """Write a record for each page (page_id, url, html) into the new ``folder``, and list ``file`` and ``n_records``.
+    """Write a record for each page (page_id, url, html) into the new ``folder``.
+
+    Gives a row for each ``file``, with ``n_records`` and the ``max_record_bytes`` that reading all of them takes.
 
     The payload is the html in UTF-8, and empty for null. Of pages with equal payloads of ``min_revisit_bytes`` or
     more, the one with the largest id is a response and the others revisit it. Rows that tie for that id are all
@@ -100,23 +113,23 @@ def write_warc(
     stamp = (date or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (_page_record(page, stamp, compress) for batch in batches for page in batch.to_pylist())
-        if (first := next(records, None)) is None:
+        rows = (page for batch in batches for page in batch.to_pylist())
+        if (first := next(rows, None)) is None:
             return
         file_system, path = FileSystem.from_uri(uri)
         name = f"part-{TaskContext.get().partitionId():06d}.warc{'.gz' * compress}"
-        draft, n_records = f"{path}/_{name}-{uuid4().hex}", 1
+        draft, largest = f"{path}/_{name}-{uuid4().hex}", 0
         with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-            stream.write(first)
-            for n_records, record in enumerate(records, start=2):
-                stream.write(record)
+            for n_records, page in enumerate(chain([first], rows), start=1):
+                record = _page_record(page, stamp)
+                largest = max(largest, len(record))
+                stream.write(gzip_member(record) if compress else record)
         file_system.move(draft, f"{path}/{name}")
-        yield pa.record_batch({"file": [f"{uri}/{name}"], "n_records": [n_records]})
+        yield pa.record_batch({"file": [f"{uri}/{name}"], "n_records": [n_records], "max_record_bytes": [largest]})
 
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").cast("binary").alias("payload"))
-    return settled(
-        spark, lambda: _with_originals(rows, min_revisit_bytes).mapInArrow(write, "file string, n_records long")
-    )
+    files = "file string, n_records long, max_record_bytes long"
+    return settled(spark, lambda: _with_originals(rows, min_revisit_bytes).mapInArrow(write, files))
 
 
 def _page_id(spelled: str | None) -> int | None:
@@ -196,7 +209,7 @@ def read_warc(
 
     Files may be plain or have gzip members of any number of records. Gzip checksums, headers, lengths and digests are
     checked. A record of more than ``max_record_bytes`` is a gap too, so a decompression bomb cannot fill the memory.
-    An empty file or folder gives no rows.
+    Of a damaged member, the records whose own digests hold are kept. An empty file or folder gives no rows.
 
     A task reads about ``split_bytes``, which does not change the result. A larger file costs a second parallel pass,
     made first, to find where it can be cut.
@@ -224,6 +237,12 @@ def intact(entries: DataFrame) -> DataFrame:
     return entries.where("damage IS NULL").drop("damage")
 
 
+def without_loss(entries: DataFrame) -> DataFrame:
+    """Like :func:`intact`, but a gap fails the job that meets it."""
+    complaint = F.format_string("bytes %d to %d of %s are unreadable: %s", "start", "end", "file", "damage")
+    return entries.where(F.assert_true(F.col("damage").isNull(), complaint).isNull()).drop("damage")
+
+
 def quarantined(entries: DataFrame) -> DataFrame:
     """The log of what :func:`read_warc` had to skip: ``file``, ``start``, ``end`` (exclusive) and ``damage``."""
     return entries.where("damage IS NOT NULL").select("file", "start", "end", "damage")

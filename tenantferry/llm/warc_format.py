@@ -4,8 +4,10 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
@@ -15,6 +17,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _POSSIBLE_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
 _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n")
 _MANDATORY_FIELDS = {"warc-record-id", "warc-type", "warc-date", "content-length"}
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 14
 # A gzip member is inflated a page at a time. Inflating can resume at any of so many recent pages.
 _PAGE_BYTES, _RECENT_PAGES = 1 << 20, 512
@@ -60,7 +63,11 @@ def record_bytes(fields: Mapping[str, object], block: bytes, compress: bool) ->
     fields = {**fields, "WARC-Block-Digest": sha1_label(block), "Content-Length": len(block)}
     head = "\r\n".join(f"{name}: {value}" for name, value in fields.items() if value is not None)
     record = _VERSION_LINES[-1] + head.encode() + _BLANK_LINE + block + _BLANK_LINE
-    return zlib.compress(record, wbits=_GZIP_WINDOW) if compress else record
+    return gzip_member(record) if compress else record
+
+
+def gzip_member(data: bytes) -> bytes:
+    return zlib.compress(data, wbits=_GZIP_WINDOW)
 
 
 def salvage(
@@ -144,25 +151,28 @@ def _next_possible_start(stream: BinaryIO, position: int, stop: int) -> int:
     return stop
 
 
-def _inflate_page(stream: BinaryIO, inflater) -> bytes:
-    """The next page of a member. The stream is left at the first byte that was not needed."""
+def _inflate_page(stream: BinaryIO, inflater, stop: int = sys.maxsize) -> bytes:
+    """The next page of a member, from its bytes before ``stop``. The stream is left at the first one not needed."""
     page = bytearray()
     while len(page) < _PAGE_BYTES and not inflater.eof:
-        if not (deflated := stream.read(_READ_BYTES)):
+        deflated = stream.read(min(_READ_BYTES, stop - stream.tell()))
+        if not deflated and stream.tell() < stop:
             raise _Damage("gzip member cut off")
         try:
             page += inflater.decompress(deflated, _PAGE_BYTES - len(page))
         except zlib.error:
             raise _Damage("gzip member corrupt") from None
+        if not deflated:
+            break
     stream.seek(stream.tell() - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail))
     return bytes(page)
 
 
 class _Inflated(io.RawIOBase):
-    """The ``size`` bytes in a sound gzip member, as a seekable file of which one page is in memory."""
+    """The ``size`` bytes in the sound part of a gzip member, as a seekable file of which one page is in memory."""
 
-    def __init__(self, stream: BinaryIO, start: int, size: int):
-        self._stream, self._size, self._position = stream, size, 0
+    def __init__(self, stream: BinaryIO, start: int, stop: int, size: int):
+        self._stream, self._stop, self._size, self._position = stream, stop, size, 0
         self._number, self._page, self._states = None, b"", {0: (start, zlib.decompressobj(_GZIP_WINDOW))}
 
     def readable(self) -> bool:
@@ -183,7 +193,7 @@ class _Inflated(io.RawIOBase):
             self._number = max(number for number in self._states if number <= wanted)
             offset, inflater = self._states[self._number]
             self._stream.seek(offset)
-            self._page = _inflate_page(self._stream, inflater := inflater.copy())
+            self._page = _inflate_page(self._stream, inflater := inflater.copy(), self._stop)
             self._states[self._number + 1] = self._stream.tell(), inflater
             if self._number > _RECENT_PAGES:
                 self._states.pop(self._number - _RECENT_PAGES, None)
@@ -193,16 +203,56 @@ class _Inflated(io.RawIOBase):
         return len(data)
 
 
+def _sound_part(stream: BinaryIO, start: int, wanted: int = sys.maxsize) -> tuple[int, int]:
+    """Where a damaged member stops inflating, or has given the bytes ``wanted``, and how many it has given by then."""
+    inflater, position, size, step = zlib.decompressobj(_GZIP_WINDOW), start, 0, _READ_BYTES
+    while step and size < wanted:
+        stream.seek(position)
+        deflated, attempt = stream.read(step), inflater.copy()
+        try:
+            n_new = len(attempt.decompress(deflated, min(_PAGE_BYTES, wanted - size)))
+        except zlib.error:
+            step //= 2
+            continue
+        if not deflated and not n_new:
+            break
+        inflater, position, size = attempt, position + len(deflated) - len(attempt.unconsumed_tail), size + n_new
+    return position, size
+
+
+def _rescue_member(stream: BinaryIO, start: int, max_bytes: int, damage: _Damage) -> Iterable[Record | Gap]:
+    """The records of a damaged member whose own digests hold, and a gap from the last of them to the next start.
+
+    A digest does not cover the header. So the only record of a corrupt member is not kept: it has the damage itself.
+    """
+    sound_part = _sound_part(stream, start)
+
+    def contents() -> Iterator[Record | Gap]:
+        for item in salvage(io.BufferedReader(_Inflated(stream, start, *sound_part)), max_bytes, members=False):
+            is_unproven = isinstance(item, Record) and not _has_digest(item.fields)
+            yield Gap(item.start, item.end, "no digest in a damaged member") if is_unproven else item
+
+    last = max((item.end for item in contents() if isinstance(item, Record)), default=0)
+    if not last or str(damage) == "gzip member corrupt" and next(contents()).end == sound_part[1]:
+        raise damage
+    end, _ = _sound_part(stream, start, last - len(_BLANK_LINE))
+    rest = Gap(end, stream.seek(_next_possible_start(stream, end, stream.seek(0, io.SEEK_END))), str(damage))
+    return chain((item._replace(start=start, end=end) for item in contents() if item.end <= last), [rest])
+
+
 def _read_member(stream: BinaryIO, max_bytes: int) -> Iterable[Record | Gap]:
     """Check a member and leave the stream at its end. A long one is inflated again as its records are read."""
     start, inflater = stream.tell(), zlib.decompressobj(_GZIP_WINDOW)
-    size = len(page := _inflate_page(stream, inflater))
-    while not inflater.eof:
-        size += len(_inflate_page(stream, inflater))
+    try:
+        size = len(page := _inflate_page(stream, inflater))
+        while not inflater.eof:
+            size += len(_inflate_page(stream, inflater))
+    except _Damage as damage:
+        return _rescue_member(stream, start, max_bytes, damage)
     end = stream.tell()
     if not size:
         return [Gap(start, end, "gzip member empty")]
-    content = io.BytesIO(page) if size == len(page) else io.BufferedReader(_Inflated(stream, start, size))
+    content = io.BytesIO(page) if size == len(page) else io.BufferedReader(_Inflated(stream, start, end, size))
     oversized = Gap(0, size, "record too large")
     return (
         Gap(start, end, "gzip member too large") if item == oversized else item._replace(start=start, end=end)
@@ -247,10 +297,16 @@ def _read_record(stream: BinaryIO, max_bytes: int) -> Record:
     return Record(start, stream.tell(), fields, http_head, payload)
 
 
+def _has_digest(fields: Mapping[str, str]) -> bool:
+    """Whether reading the record has held it against a digest."""
+    of_payload = fields.get("warc-payload-digest", "") if fields["warc-type"] != "revisit" else ""
+    return fields.get("warc-block-digest", of_payload).lower().partition(":")[0] in _DIGEST_ALGORITHMS
+
+
 def _check_digest(label: str, data: bytes, failure: str) -> None:
     """Digests may be spelled in base 32 or 16. One that is absent or of an unknown kind proves nothing."""
     algorithm, _, spelled = label.lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm in _DIGEST_ALGORITHMS:
         digest = hashlib.new(algorithm, data).digest()
         if spelled.rstrip("=") not in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()):
             raise _Damage(failure)

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tenantferry.llm.queries import archive_round_trip
-from tenantferry.llm.warc import intact, quarantined, read_warc, resolve_revisits, write_warc
+from tenantferry.llm.warc import intact, quarantined, read_warc, resolve_revisits, without_loss, write_warc
 from tenantferry.llm.warc_format import Gap, Piece, Record, cut, readable_span, record_bytes, salvage
 from tests.llm.corpora import prose, with_clashes
 
@@ -84,10 +85,34 @@ def test_the_size_limit_holds_for_each_record_of_a_member():
     assert readable_span(io.BytesIO(member), 10**6, 0, 10) == range(len(member))
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("following", [b"", record(0, True)], ids=["last", "followed"])
+@pytest.mark.parametrize("n_lost", [4, 20_000])
+def test_a_member_that_is_cut_off_yields_its_intact_records_once_and_a_gap(level, following, n_lost):
+    payloads = [prose(random.Random(number), 400).encode() for number in range(1000)]
+    records = [record(number, False, payload) for number, payload in enumerate(payloads)]
+    member = gzip.compress(b"".join(records), level)[:-n_lost]
+    n_left = len(zlib.decompressobj(31).decompress(member))
+    whole = [payload for payload, end in zip(payloads, accumulate(map(len, records))) if end <= n_left]
+    found = salvaged(member + following)
+    assert [item.payload for item in found if isinstance(item, Record)] == [*whole, *PAYLOADS[: bool(following)]]
+    gaps = [item for item in found if isinstance(item, Gap)]
+    assert [found[0].end, *(gap.end for gap in gaps)] == [*(gap.start for gap in gaps), len(member)]
+    assert len(whole) > 900 and gaps[0].reason.startswith("gzip member")
+
+
+def test_a_damaged_member_keeps_no_record_that_has_no_digest():
+    unproven = record(1, False).replace(b"WARC-Block-Digest", b"Other-Field")
+    found = salvaged(gzip.compress(record(0, False) + unproven + record(2, False))[:-8] + bytes(8))
+    reasons = ["no digest in a damaged member", "gzip member corrupt"]
+    assert [item[-1] for item in found] == [PAYLOADS[0], reasons[0], PAYLOADS[2], reasons[1]]
+
+
 # Sound records, records that hold others as their payload, and several kinds of damage.
 PARTS = [record(0, False), record(1, True), record(2, False, record(3, False) + record(4, True) + record(5, False))]
 PARTS += [gzip.compress(record(3, False, record(4, True) * 3), compresslevel=0), gzip.compress(b"no record" * 30)]
 PARTS += [record(4, False)[:-70], record(5, True)[:-30], bytes(900), FALSE_STARTS, PARTS[2][:-10]]
+PARTS += [gzip.compress(record(0, False) + record(1, False) + record(2, False), level)[:-40] for level in (0, 6)]
 
 
 @settings(deadline=None, max_examples=500)
@@ -149,6 +174,20 @@ def test_a_damaged_file_is_salvaged_and_its_gap_logged(spark, tmp_path, compress
     assert payloads == {number: None if number == 2 else PAYLOADS[number % 5] for number in range(10) if number != 7}
     with pytest.raises(FileExistsError):
         write_warc(pages, str(folder))
+    with pytest.raises(Exception, match=f"bytes {lost.start} to .* are unreadable"):
+        without_loss(entries).select("page_id").collect()
+
+
+def test_the_choice_of_revisits_equals_brute_force(spark, tmp_path):
+    rng = random.Random(3)
+    bodies = [None, "", *(prose(rng, 3) for _ in range(80))]
+    rows = [(page_id, "u" * 900, rng.choice(["hot", rng.choice(bodies)])) for page_id in rng.sample(range(999), 300)]
+    spark.createDataFrame(rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    originals = {html or "": page_id for page_id, _, html in sorted(rows)}
+    expected = {(page_id, originals[html or ""]) for page_id, _, html in rows}
+    found = archive_round_trip(spark, str(tmp_path)).collect()
+    assert {(row.page_id, row.page_id if row.record_type == "response" else row.refers_to) for row in found} == expected
+    assert len(found) == len(rows)
 
 
 def test_small_payloads_need_not_be_revisited(spark, tmp_path):
