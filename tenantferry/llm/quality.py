@@ -31,12 +31,14 @@ def _training_texts(docs: DataFrame, trusted: DataFrame, training_docs: int) ->
     return freeze(screened(docs, drawn, "doc_id").distinct().join(drawn, "doc_id").select("text").distinct())
 
 
-def _thresholds(held_out: DataFrame, quantile: float, min_docs: int) -> tuple[DataFrame, int | None]:
-    """The quantile of ``step`` as ``limit`` of each ``lang`` that has enough rows, and over all languages."""
+def _thresholds(held_out: DataFrame, quantile: float, pooled_docs: float) -> tuple[DataFrame, int | None]:
+    """The quantile of ``step`` over all languages, and as ``limit`` that of each ``lang`` drawn towards it."""
     limit = F.expr(f"bigint(percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY step)) AS limit")
     limits = freeze(held_out.rollup("lang").agg(limit, F.count("*").alias("n"), F.grouping("lang").alias("pooled")))
-    pooled = limits.where("pooled = 1").first()
-    return limits.where(F.col("n") >= min_docs).select("lang", "limit").dropna(), pooled and pooled["limit"]
+    pooled = limits.where("pooled = 1").agg(F.max("limit")).first()[0]
+    own_share = F.col("n") / (F.col("n") + pooled_docs)
+    blended = own_share * F.col("limit") + (1 - own_share) * F.lit(pooled)
+    return limits.select("lang", blended.alias("limit")).dropna(), pooled
 
 
 def classify_quality(
@@ -46,18 +48,20 @@ def classify_quality(
     quantile: float = 0.995,
     margin: float = 1.25,
     training_docs: int = 4000,
-    min_language_docs: int = 50,
+    pooled_docs: float = 50,
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, lang, text): ``n_tokens``, ``perplexity``, ``threshold`` and ``keep``.
 
     ``trusted`` lists the ``doc_id``s of good documents. A Kneser-Ney model of the given ``order`` is fitted on at
     most ``training_docs`` of them, and at most half. All the others set the thresholds: ``margin`` times the
-    ``quantile`` of their perplexities, for each language. A language that is null, or has fewer than
-    ``min_language_docs`` of them, takes the quantile over all languages.
+    ``quantile`` of their perplexities, for each language. A language's own quantile weighs as much as it has such
+    documents, in a geometric mean with the quantile over all languages, which weighs ``pooled_docs``. A language that
+    is null or has none takes just the latter.
 
     A document is kept if it has a word and its perplexity does not exceed its threshold. If there is too little
     trusted text to set one, the threshold is null and only documents without words go. Null texts are empty.
     Repeated rows get a row each, which also has the ``document`` key, ``doc_id`` and ``lang``, and no other column.
+    Texts of any length are scored whole, and an empty table gives no row.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), whole_text().alias("text"))
@@ -75,7 +79,7 @@ def classify_quality(
         held_out = scored.where("n_tokens > 1").select("document", "lang", step).distinct()
         held_out = held_out.join(good, F.col("document.doc_id") == F.col("doc_id"), "left_semi")
         held_out = adaptive_join(held_out, seen, "left_anti", seen="document.text_hash")
-        limits, pooled = _thresholds(held_out, quantile, min_language_docs)
+        limits, pooled = _thresholds(held_out, quantile, pooled_docs)
 
         threshold = margin * F.pow(10.0, F.coalesce("limit", F.lit(pooled)) / _STEPS)
         judged = lookup_join(scored, limits, "left", lang="lang").withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantferry.llm.kneser_ney import KneserNeyModel, discounts
 from tenantferry.llm.quality import classify_quality, drop_low_quality, trusted_ids
+from tenantferry.llm.queries import quality_verdicts
 from tenantferry.llm.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words
 
@@ -68,6 +69,38 @@ def test_held_out_accuracy(spark, data_dirs):
     assert len(thresholds) == len(set(dict(thresholds).values())) == docs.select("lang").distinct().count()
 
 
+def test_verdicts_equal_brute_force_for_languages_of_every_size(spark, tmp_path):
+    rng = random.Random(6)
+    langs = ["aa"] * 130 + ["bb"] * 100 + ["cc"] * 6 + [None] * 6
+    rows = [(doc_id, lang, prose(rng, rng.randint(20, 80))) for doc_id, lang in enumerate(langs)]
+    # Junk made up for the test, and a language without labels.
+    rows += [(900, "aa", "ka " * 40), (901, "bb", "ka ka lo lo lo"), (902, "cc", None), (903, "dd", prose(rng, 50))]
+    spark.createDataFrame(rows, "doc_id long, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(len(langs)).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    training = [row.doc_id for row in labels.orderBy(F.xxhash64("doc_id")).take(len(langs) // 2)]
+    model = kneser_ney_by_hand([rows[doc_id][2] for doc_id in training], order=3)
+
+    def log_perplexity(text) -> float:
+        said = words(text)
+        heard = ["?" if said[max(0, place - 2) : place] == [word] * 2 else word for place, word in enumerate(said)]
+        return -model(" ".join(heard)) / (len(said) + 1)
+
+    def quantile(some: list) -> float:
+        steps = sorted(math.ceil(1000 * log_perplexity(text)) for *_, text in some)
+        return steps[math.ceil(0.995 * len(steps)) - 1] / 1000 if steps else 0
+
+    held_out, thresholds = [row for row in rows[: len(langs)] if row[0] not in training], {}
+    for lang in {row[1] for row in rows}:
+        own = [row for row in held_out if lang and row[1] == lang]
+        thresholds[lang] = 1.25 * 10 ** ((len(own) * quantile(own) + 50 * quantile(held_out)) / (len(own) + 50))
+    found = quality_verdicts(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.perplexity for row in found] == pytest.approx([10 ** log_perplexity(text) for *_, text in rows])
+    assert [row.threshold for row in found] == pytest.approx([thresholds[lang] for _, lang, _ in rows])
+    kept = [bool(text) and 10 ** log_perplexity(text) <= thresholds[lang] for _, lang, text in rows]
+    assert [row.keep for row in found] == kept and not kept[len(langs)]
+
+
 def test_only_unanimously_good_labels_are_trusted(spark):
     rows = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (5, 1, None)]
     assert trusted_ids(spark.createDataFrame(rows, "doc_id long, quality int, toxic int")).collect() == [(1,)]
