@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before it kept, and the data folder, which also holds ``labels`` and
 ``benchmark``. All but the last return the columns that they were given. An empty table gives an empty table.
+Every stage reads texts whole, however long they are.
 """
 
 from functools import partial
@@ -18,17 +19,23 @@ from tenantferry.llm.tables import read_table, settled
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that perplex a model of the well-labelled ones, and those with a null or blank text."""
+    """Drop the documents that perplex a model of the well-labelled ones, and those with a null or blank text.
+
+    Repeated rows stay or go together.
+    """
     return drop_low_quality(docs, trusted_ids(read_table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that nearly repeat an earlier one, and bring ``n_chars`` up to date.
 
-    A document that loses all its lines goes. One that had none stays as it is, and so do repeated rows.
+    A document that loses all its lines goes, and so does one that loses 80% of its characters: it was a near copy,
+    which the next stage could no longer tell from the scrap that is left. One that had no lines stays as it is.
+    Repeated rows do not count as repeats of each other, and stay or go together.
     """
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
-    cleaned = cleaned.where("n_removed < n_lines OR n_lines = 0")
+    others = F.struct("*").dropFields("text").alias("others")
+    cleaned = dedup_lines(docs.select("doc_id", "text", F.length("text").alias("n_before"), others))
+    cleaned = cleaned.where("n_removed = 0 OR n_removed < n_lines AND length(text) > 0.2 * n_before")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
@@ -36,18 +43,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep one row of that with the least id.
 
-    Documents without words are linked with nothing, so each stays once.
+    Documents without words are linked with nothing, so each stays once. Of rows with the same id and text, the one
+    whose other columns come first as JSON stays.
     """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a passage of the benchmark. Null and empty texts hold none."""
+    """Drop the rows that hold a passage of the benchmark. Null and empty texts hold none; repeats go together."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
+    """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back.
+
+    Repeated rows stay repeated.
+    """
     encoded = ByteBpe(spark).encode(docs.select("doc_id", "lang", "source", "text"), round_trip=True)
     is_lossless = F.expr("decoded = binary(ifnull(text, ''))").alias("is_lossless")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", is_lossless)

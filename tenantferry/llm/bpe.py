@@ -91,7 +91,8 @@ class ByteBpe:
         """Add ``token_ids`` and ``n_tokens`` for the whole ``text``. A null or empty text has no tokens.
 
         Long texts reach tiktoken in pieces of about ``piece_chars``, which changes no id. Bytes that are not UTF-8
-        count as U+FFFD. With ``round_trip``, the same task also adds ``decoded``, as :meth:`decode` would.
+        count as U+FFFD. With ``round_trip``, the same task also adds ``decoded``, as :meth:`decode` would. Repeated
+        rows stay repeated, and an empty table stays empty.
         """
         if piece_chars < 1:
             raise ValueError("piece_chars must be positive")

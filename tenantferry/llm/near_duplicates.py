@@ -140,7 +140,8 @@ def near_duplicate_classes(
 
     A null text or one without words is linked with nothing. Null ids come last, so ``component_id`` is null only for
     a class without any id. Different texts under one id are different documents, and repeated rows get the same
-    result. Each row also has its ``document`` key, and no other column of the input.
+    result. Each row also has its ``document`` key, and no other column of the input. Texts of any length are compared
+    whole, and an empty table gives no row.
 
     ``count_links`` adds ``n_links``, the number of other rows that a row is linked with, its own repeats included.
     Equal sets are counted as a group, but near copies must then be compared pair by pair, which classes never need.
@@ -169,7 +170,11 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row, unchanged, of the first document of each class of :func:`near_duplicate_classes`."""
+    """One row, unchanged, of the first document of each class of :func:`near_duplicate_classes`.
+
+    Of rows with the same id and text, it is the one whose other columns come first when written as JSON.
+    """
     first = near_duplicate_classes(docs, width, similarity).where("is_first").select("document").distinct()
-    distinct = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["document"])
+    least = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    distinct = docs.select(document_key(), F.struct("*").alias("row")).groupBy("document").agg(least)
     return unpacked(distinct.join(first, "document", "left_semi"), {})

@@ -47,6 +47,20 @@ def test_line_dedup_updates_the_length_and_drops_only_emptied_documents(spark, f
     assert {row[5:] for row in cleaned} == {docs.first()[5:]}
 
 
+def test_a_near_copy_with_one_rewritten_line_is_dropped_whole(spark, folder):
+    texts = [f"{CLEAN[1]}\n{FOOTER}", f"{CLEAN[1]}\n{ITEM[:100]}", f"{OWN}\n{FOOTER}"]
+    docs = spark.createDataFrame([(doc_id, text, "aa", "s", len(text)) for doc_id, text in enumerate(texts)], DOCUMENTS)
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
+    assert sorted(row[:2] for row in cleaned.collect()) == [(0, texts[0]), (2, OWN)]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_same_row_stays_of_those_that_tie_in_id_and_text(spark, folder, order):
+    rows = [(1, OWN, lang, source, len(OWN)) for lang, source in (("aa", "s"), ("aa", "t"), ("bb", "s"), (None, "s"))]
+    docs = spark.createDataFrame(rows[::order], DOCUMENTS).coalesce(1)
+    assert corpus_pipeline.keep_one_of_each_class(spark, docs, folder).collect() == rows[:1]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_keeps_its_columns(spark, folder, name, stage):
     docs = with_clashes(spark.createDataFrame([], DOCUMENTS))
