@@ -6,16 +6,22 @@ file is changed or removed, so earlier versions stay readable.
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.sources.store import FILE, Rewrite, Snapshot
+from tenantferry.sources.store import FILE, ConcurrentChangeError, Rewrite, Snapshot
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+def _require_named_rows(stored: Snapshot, table: str, files: Mapping[str, Mapping[str, int]]) -> None:
+    """A name that stood for other rows than were searched would lose or double some. This reads only footers."""
+    if files and stored.read_files(table, files).count() != sum(sum(sizes.values()) for sizes in files.values()):
+        raise ConcurrentChangeError(f"the files of {table} are not those that were just searched")
+
+
 def deletion(stored: Snapshot, table: str, doomed: RowFilter, kept: RowFilter) -> Rewrite:
     """What takes some rows out of ``table``. Of any rows, ``doomed`` gives those that go, and ``kept`` the others.
 
@@ -33,6 +39,8 @@ def deletion(stored: Snapshot, table: str, doomed: RowFilter, kept: RowFilter) -
         if n_lost < n_rows:
             copied[folder].append(name)
     partly_intact = {folder for folder, loss in losses if loss is None}
+    if len(losses) > 1:
+        _require_named_rows(stored, table, retired)
     return Rewrite(
         rows=kept(stored.read_files(table, copied)) if copied else None,
         dropped_folders=sorted(retired.keys() - partly_intact),
