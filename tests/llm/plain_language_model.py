@@ -63,7 +63,7 @@ class PlainModel:
                     for context in contexts
                 ]
                 inputs = [_opinion(*pair) * (depth < reach) for pair, reach in zip(counts, (32, 32, 11, 7))]
-                yield 10 * is_inner + _evidence(*counts[0]), np.array(inputs), int(bit)
+                yield 7 * is_inner + _evidence(*counts[0]), np.array(inputs), int(bit)
 
     def slopes(self, training: list, weights: np.ndarray) -> np.ndarray:
         """The gradient of the likelihood of the training texts, with each symbol left out of its own counts."""
