@@ -30,6 +30,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(map(_bytes, _items(rows._jdf.queryExecution().analyzed().collectLeaves())))
 
 
+def n_input_files(rows: DataFrame) -> int:
+    """How many files lie in the folders that ``rows`` is read from. Their names are not fetched."""
+    return len(rows._jdf.inputFiles())
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest size in bytes that the session broadcasts; negative if it never does."""
     return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")

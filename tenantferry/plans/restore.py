@@ -101,10 +101,6 @@ class RestoreInTurn(Restore):
     own plan.
     """
 
-    def deletes_nothing(self) -> bool:
-        """A plan can also purge a user whom an earlier plan has loaded, and with it the rows of a namesake."""
-        return super().deletes_nothing() and self.names().keys.isEmpty()
-
     def _find_names(self) -> PlanKeys:
         """Each purged name, with the last plan that purges it."""
         match = self.scope.match
@@ -139,9 +135,8 @@ class RestoreInTurn(Restore):
 
 def _declare_next_states(change: Change, before: Snapshot, restore: Restore, tables: Sequence[str]) -> Change:
     """Groups, and tenants that are new to the target, are only appended. Only files that lose rows are rewritten."""
-    purged_tables = () if restore.deletes_nothing() else PURGED_TABLES
     for table in tables:
-        if table in purged_tables:
+        if table in PURGED_TABLES:
             change.rewrite(table, partial(restore.rewrite, before, table))
         elif table in ACCOUNT_TABLES:
             change.append(table, partial(restore.numbered, table))

@@ -6,43 +6,43 @@ file is changed or removed, so earlier versions stay readable.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tenantferry.operators.sizes import n_input_files
 from tenantferry.sources.store import FILE, ConcurrentChangeError, Rewrite, Snapshot
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
-def _require_named_rows(stored: Snapshot, table: str, files: Mapping[str, Mapping[str, int]]) -> None:
-    """A name that stood for other rows than were searched would lose or double some. This reads only footers."""
-    if files and stored.read_files(table, files).count() != sum(sum(sizes.values()) for sizes in files.values()):
-        raise ConcurrentChangeError(f"the files of {table} are not those that were just searched")
+def _rows_by_file(stored: Snapshot, table: str, rows: DataFrame) -> dict[str, dict[str, int]]:
+    counts = defaultdict(dict)
+    for folder, name, n_rows in rows.groupBy(FILE).count().select(*stored.folder_and_name(table), "count").collect():
+        counts[folder][name] = n_rows
+    return counts
 
 
 def deletion(stored: Snapshot, table: str, doomed: RowFilter, kept: RowFilter) -> Rewrite:
     """What takes some rows out of ``table``. Of any rows, ``doomed`` gives those that go, and ``kept`` the others.
 
-    Only names are collected: those of the files that lose rows, and of the folders that have other files too.
+    All that is collected is a name and two counts for each file that loses rows.
     """
-    rows = stored.with_files(table)
-    marks = rows.select(FILE, F.lit(False).alias("lost")).union(doomed(rows).select(FILE, F.lit(True)))
-    files = marks.groupBy(FILE).agg(F.count_if(~F.col("lost")).alias("n_rows"), F.count_if("lost").alias("n_lost"))
-    folder, name = stored.folder_and_name(table)
-    losses = files.select(folder, F.when(F.col("n_lost") > 0, F.struct(name, "n_rows", "n_lost"))).distinct().collect()
-
-    retired, copied = defaultdict(dict), defaultdict(list)
-    for folder, (name, n_rows, n_lost) in filter(all, losses):
-        retired[folder][name] = n_rows
-        if n_lost < n_rows:
-            copied[folder].append(name)
-    partly_intact = {folder for folder, loss in losses if loss is None}
-    if len(losses) > 1:
-        _require_named_rows(stored, table, retired)
+    if n_input_files(stored[table]) <= 1:
+        # There is no file to choose, so the search can end at the first row that goes.
+        return Rewrite(None) if doomed(stored[table]).isEmpty() else Rewrite(kept(stored[table]), stored.folders(table))
+    lost = _rows_by_file(stored, table, doomed(stored.with_files(table)))
+    if not lost:
+        return Rewrite(None)
+    sizes = _rows_by_file(stored, table, stored.with_files(table, only=lost))
+    if any(sizes[folder].keys() != lost[folder].keys() for folder in [*lost, *sizes]):
+        raise ConcurrentChangeError(f"the files of {table} are not those that were just searched")
+
+    copied = {folder: [name for name in lost[folder] if lost[folder][name] < sizes[folder][name]] for folder in lost}
+    copied = {folder: names for folder, names in copied.items() if names}
+    emptied = [folder for folder in lost if not stored.has_rows_besides(table, folder, lost[folder])]
     return Rewrite(
-        rows=kept(stored.read_files(table, copied)) if copied else None,
-        dropped_folders=sorted(retired.keys() - partly_intact),
-        retired_files={folder: retired[folder] for folder in retired.keys() & partly_intact},
+        rows=kept(stored.with_files(table, only=copied).drop(FILE)) if copied else None,
+        dropped_folders=emptied,
+        retired_files={folder: sizes[folder] for folder in sizes.keys() - emptied},
     )
