@@ -38,7 +38,7 @@ from tenantferry.llm.context_table import (
 from tenantferry.llm.counters import add_counts
 from tenantferry.llm.mixer import N_GATES, N_OPINIONS, Mixer, Reader
 from tenantferry.llm.spelling import DICTIONARY_WORDS, REACH, Dictionary, count_words
-from tenantferry.llm.tables import broadcast, settled, unpacked, whole_text
+from tenantferry.llm.tables import broadcast, freeing_shuffles, settled, unpacked, whole_text
 from tenantferry.llm.words import row_chunks
 from tenantferry.operators.joins import lookup_join
 from tenantferry.sources.scratch import freeze
@@ -100,7 +100,10 @@ def _starting_state(table: ContextTable, unaided: Predictors) -> Mixer:
                 own, verdicts = np.split(verdicts, [len(counts)])
                 yield predictors.value.situations(contexts, symbols, own), counts
 
-    return Mixer.fitted(add_counts(table.by_context(), N_GATES * N_OPINIONS, situations))
+    with freeing_shuffles(table.pieces.sparkSession):
+        counted = add_counts(table.by_context(), N_GATES * N_OPINIONS, situations)
+    predictors.destroy()
+    return Mixer.fitted(counted)
 
 
 @dataclass(frozen=True)

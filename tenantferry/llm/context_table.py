@@ -29,7 +29,7 @@ SHARD_CELLS = 1 << 20
 RUN_SHIFT = 16
 _SHARDS_PER_TASK = 16
 # Questions and answers are several times the size of their text, so blocks are looked up in this many turns.
-_TURNS = 3
+_TURNS = 4
 _PARCELS = "shard int, block long, contexts binary, symbols binary, counts binary"
 
 

@@ -1,5 +1,6 @@
 """Intermediate tables of the corpus operators, and the key by which results find their way back to documents."""
 
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from math import ceil
@@ -41,17 +42,23 @@ def settled(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
         return freeze_outcome(spark, job)
 
 
-class _WithItsCode:
-    def __init__(self, value: object):
-        self._value = value
+class _Call:
+    """Unpickles as the result of a call."""
+
+    def __init__(self, function: Callable, *arguments: object):
+        self._call = function, arguments
 
     def __reduce__(self) -> tuple:
-        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+        return self._call
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of this package together with its class, which the executors need not have installed."""
-    return spark.sparkContext.broadcast(_WithItsCode(value))
+    """Broadcast an object of this package together with its class, which the executors need not have installed.
+
+    It is compressed, since every executor keeps a broadcast on its disk just as it was pickled.
+    """
+    packed = zlib.compress(cloudpickle.dumps(value), level=1)
+    return spark.sparkContext.broadcast(_Call(cloudpickle.loads, _Call(zlib.decompress, packed)))
 
 
 def whole_text(column: str = "text") -> Column:
