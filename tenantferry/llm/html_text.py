@@ -51,8 +51,13 @@ _FURNITURE_NAMES = set(
     pager pagination popup promo promotion recommended related replies reply respond share sharing sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Those that are no topic for a section, and those whose element may hold a headline without holding the article.
-_COMMENT_NAMES = {"commentlist", "comments", "disqus", "respond"}
+# Those that can also be the topic of a section.
+_TOPIC_NAMES = set(
+    """advertising alert comment consent cookies copyright disclaimer discussion gdpr notice promotion recommended
+    related replies reply share sharing social""".split()
+)
+# An element that holds a headline may wrap the article if it has one of these names, and none of those after them.
+_WRAPPER_NAMES = {"article", "container", "content", "entry", "layout", "main", "page", "post", "wrap", "wrapper"}
 _PAGE_HEAD_NAMES = set(
     """ad ads advert advertisement banner consent cookie dialog footer header masthead menu modal nav navbar navigation
     popup promo topbar""".split()
@@ -122,10 +127,10 @@ def _is_furniture(parent: _Element, tag: str, attributes: dict[str, str], is_wra
     if parent.in_code:
         words = set()
     elif parent.in_main and (tag == "section" or "section" in words):
-        words |= anchor & _COMMENT_NAMES
+        words |= anchor - _TOPIC_NAMES
     elif tag not in _HEADINGS:
         words |= anchor
-    if words & _FURNITURE_NAMES and (not is_wrapper or words & _PAGE_HEAD_NAMES):
+    if words & _FURNITURE_NAMES and not (is_wrapper and words & _WRAPPER_NAMES and not words & _PAGE_HEAD_NAMES):
         return True
     if tag == "header" or "header" in words:
         # The header of the article itself holds its headline.
@@ -169,7 +174,7 @@ class _PageLines:
     a container to the next a gap of three.
 
     Elements are known by their position. ``around_headlines`` collects the dropped ones that hold a headline. Given as
-    ``wrappers``, these are furniture only if they are named like the head of a page.
+    ``wrappers``, these are no furniture if they are forms or are also named like wrappers.
     """
 
     def __init__(self, html: str, wrappers: Collection[int] = ()):
