@@ -12,15 +12,24 @@ few candidates per line, and only lines that are still unsettled and have more g
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tenantferry.llm.arrays import firsts, from_blobs, offsets_of, owners_of, ranges, slices_by_weight, to_blobs
+from xxhash import xxh3_128_digest
+
+from tenantferry.llm.arrays import (
+    firsts,
+    from_blobs,
+    offsets_of,
+    order_of,
+    owners_of,
+    ranges,
+    slices_by_weight,
+    to_blobs,
+)
 from tenantferry.llm.counters import count_slots
 from tenantferry.llm.jaccard import Threshold
 from tenantferry.llm.screens import hash_screen, passes, screened
@@ -54,8 +63,8 @@ def _frequency_class(counts: np.ndarray | int) -> np.ndarray:
 
 def _digests(lines: pa.Array) -> np.ndarray:
     """128 bits for each line. Only lines with the same bytes are taken for one without a look at their words."""
-    digests = b"".join(sha256(line).digest() for line in lines.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    return np.frombuffer(digests, np.int64).reshape(-1, 4)[:, :2].T
+    digests = b"".join(map(xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
 def _outlines(lines: pa.RecordBatch, classes: np.ndarray, threshold: Threshold, list_rows: int) -> pa.RecordBatch:
@@ -79,7 +88,7 @@ def _outlines(lines: pa.RecordBatch, classes: np.ndarray, threshold: Threshold,
     fields = {
         "document": lines["document"].take(worded),
         "line": lines["line"].take(worded),
-        **dict(zip(("digest", "check"), _digests(lines["text"].take(worded)))),
+        **dict(zip(("digest", "check"), _digests(lines["text"]).take(worded, axis=1))),
         "size": sizes.astype(np.int32),
         "low_bits": (all_bits ^ high_bits).view(np.int64),
         "high_bits": high_bits.view(np.int64),
@@ -112,10 +121,11 @@ def _word_sets(docs: DataFrame, threshold: Threshold, counter_bits: int, list_ro
 
     texts = docs.select(document_key(), whole_text().alias("text"))
     outlined = texts.mapInArrow(outline, f"document {texts.schema['document'].dataType.simpleString()}, {_OUTLINE}")
-    earliest = F.min(F.struct(*outlined.drop("digest", "check").columns)).alias("earliest")
+    key, others = texts.schema["document"].dataType.names, outlined.drop("document", "digest", "check").columns
+    earliest = F.min(F.struct("document.*", *others)).alias("earliest")
     sets = outlined.groupBy("digest", "check").agg(earliest).select("earliest.*")
-    in_order = sets.orderBy(F.asc_nulls_last("document.doc_id"), "document.text_hash", "line")
-    return in_order.withColumn("id", F.monotonically_increasing_id())
+    in_order = sets.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "line")
+    return in_order.select(F.struct(*key).alias("document"), *others, F.monotonically_increasing_id().alias("id"))
 
 
 def _postings(sets: DataFrame, asks: bool, answers: bool) -> DataFrame:
@@ -190,9 +200,10 @@ def _rare_parcels(sets: DataFrame, n_shards: int, asking: DataFrame | None) -> D
 def _in_list_order(parcels: pa.Table) -> np.ndarray:
     """The columns of the postings by list and size, the earliest first, so that a line's lists offer it the same."""
     postings = from_blobs(parcels["postings"], np.int64)[0].astype(np.int64).reshape(-1, _POSTING_LONGS)
-    by_key, by_id, key_ranks = np.argsort(postings[:, 0]), np.argsort(postings[:, 1]), np.empty(len(postings), np.int64)
-    key_ranks[by_key] = np.cumsum(firsts(postings[by_key, 0]))
-    order = by_id[np.sort(key_ranks[by_id] << 32 | np.arange(len(postings))) & 0xFFFFFFFF]
+    # Ids rise within a parcel, and a stable sort only has to merge such runs.
+    by_id = np.argsort(postings[:, 1], kind="stable")
+    lists, sizes = postings[:, 0] >> 32, postings[:, 0] & 0xFFFFFFFF
+    order = by_id[order_of(((lists - lists.min()) * (sizes.max() + 1) + sizes)[by_id])]
     return postings.take(order, axis=0).T.copy()
 
 
@@ -250,7 +261,10 @@ def _candidates(
         postings = asking.union(postings)
     parcels = _single_parcels(_split_long_lists(freeze(postings), quota, list_rows), n_shards)
     parcels = parcels.union(_rare_parcels(sets, n_shards, asking))
-    pairs = parcels.repartition(n_shards, "shard").groupBy("shard").applyInArrow(
+    if unsettled is None:
+        # These shards are full, so they must not be merged. Those of later rounds are nearly empty, and may be.
+        parcels = parcels.repartition(n_shards, "shard")
+    pairs = parcels.groupBy("shard").applyInArrow(
         lambda shard: pa.Table.from_batches(_scan(shard, threshold, quota)), "id long, partner long, needed long"
     )
     return pairs.groupBy("id", "partner", "needed").count().where("count >= needed").select("id", "partner")
