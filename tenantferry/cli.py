@@ -14,14 +14,16 @@ from tenantferry.functions.matching import matching_named
 from tenantferry.functions.routing import KEY_PREFIX, TENANT_PATTERN
 from tenantferry.plans.backup import backup_all_plans
 from tenantferry.plans.incremental import backup_incremental
-from tenantferry.plans.layout import cluster_by_plan, purge_costs
+from tenantferry.plans.layout import cluster_by_plan, purge_costs, recluster
 from tenantferry.plans.migrate import migrate
 from tenantferry.plans.purge import purge_plan
 from tenantferry.plans.remote import StagingDatabase
 from tenantferry.plans.restore import MissingBackupError, restore_all_plans
+from tenantferry.plans.revert import revert
 from tenantferry.plans.scope import Registry
 from tenantferry.session import build_session
 from tenantferry.sources import upkeep
+from tenantferry.sources.changes import change_feed
 from tenantferry.sources.jdbc import Database
 from tenantferry.sources.store import ConcurrentChangeError, Snapshot, Store
 from tenantferry.sources.tables import scan_parquet
@@ -35,6 +37,13 @@ def _show(rows: DataFrame, n_rows: int = 40) -> None:
     rows.drop(*_SECRET_COLUMNS).show(n_rows, truncate=40)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _describe(version: Snapshot) -> None:
     print(version.version, version.record["published"], version.record["label"], sep="\t")
 
@@ -117,7 +126,8 @@ def _purge_costs(spark: SparkSession, args: Namespace) -> None:
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Give each plan's rows files of their own, so that later purges and restores copy next to nothing."""
-    _describe(cluster_by_plan(_registry(spark, args), Store(spark, args.store)))
+    cluster = recluster if args.incremental else cluster_by_plan
+    _describe(cluster(_registry(spark, args), Store(spark, args.store)))
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
@@ -131,6 +141,20 @@ def _undo(spark: SparkSession, args: Namespace) -> None:
     _describe(Store(spark, args.store).undo(args.version))
 
 
+def _revert(spark: SparkSession, args: Namespace) -> None:
+    """Take back an earlier purge or restore, and keep the work that was done since."""
+    _describe(revert(_registry(spark, args), Store(spark, args.store), args.version, args.require_free_ids))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows that a version deleted or added, or all versions after --since up to it."""
+    store = Store(spark, args.store)
+    versions = args.version - 1 if args.since is None else args.since, args.version
+    if unknown := [version for version in versions if not 0 <= version <= store.latest_version()]:
+        raise ValueError(f"{args.store} has no version {unknown[0]}")
+    _deliver(change_feed(*map(store.snapshot, versions)), args.output)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy the tables of a store to plain Parquet folders, for readers that know nothing of versions."""
     for table, rows in Store(spark, args.store).snapshot(args.version).items():
@@ -162,11 +186,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - signature(query).parameters.keys():
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
-    result = query(spark, args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(query(spark, args.data_dir, **options), args.output)
 
 
 def _parser() -> ArgumentParser:
@@ -217,9 +237,18 @@ def _parser() -> ArgumentParser:
     job_command("restore-all", _restore_all, target=True)
     restartable(with_registry(store_command("purge", _purge))).add_argument("plan", type=int)
     with_registry(store_command("purge-costs", _purge_costs))
-    with_registry(store_command("cluster", _cluster))
+    cluster = with_registry(store_command("cluster", _cluster))
+    cluster.add_argument("--incremental", action="store_true", help="copy only the files that are mixed")
     store_command("history", _history)
     store_command("undo", _undo).add_argument("version", type=int)
+    take_back = with_registry(store_command("revert", _revert))
+    take_back.add_argument("version", type=int)
+    note = "bring rows back even if others have their ids by now"
+    take_back.add_argument("--allow-taken-ids", dest="require_free_ids", action="store_false", help=note)
+    changes = store_command("changes", _changes)
+    changes.add_argument("version", type=int)
+    changes.add_argument("--since", type=int, help="default: the version before")
+    changes.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder instead of showing some")
     export = store_command("export", _export)
     export.add_argument("output", help="a new folder")
     export.add_argument("--version", type=int, help="default: the latest")

@@ -3,9 +3,11 @@
 A purge copies the surviving rows of every file that it touches. Task history lies in order of arrival, so each plan
 has rows in nearly every file, and a campaign of many plans copies the history many times over. Clustering copies it
 once, ahead of the cutovers. After that a purge drops its plan's files as they are, and copies only shared rows.
+Rows that arrive later, and changes to the registry, mix some files again. Reclustering copies only those.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
 from math import ceil
@@ -18,21 +20,26 @@ from tenantferry.operators.rows import stack
 from tenantferry.operators.skew import spreader
 from tenantferry.plans.purge import PURGED_TABLES, Purge
 from tenantferry.plans.scope import Registry
+from tenantferry.sources.deletion import retirement
 from tenantferry.sources.scratch import freeze, job_scratch
-from tenantferry.sources.store import FILE, Snapshot, Store
+from tenantferry.sources.store import FILE, ConcurrentChangeError, Rewrite, Snapshot, Store
 
 # Owners beyond the range of plan ids: of the rows that several plans would purge, and of those that none would.
 _SHARED, _NOBODY = 2**32, 2**32 + 1
 
 
-def _clustered(purge: Purge, stored: Snapshot, table: str, rows_per_file: int) -> DataFrame:
-    """The table in partitions that each hold rows of one owner. An owner has as many as its rows fill."""
+def _owner_lookup(purge: Purge, table: str) -> Callable[[DataFrame], DataFrame]:
+    """What gives any rows of the table their ``_owner``: the one plan that would purge them, if there is just one."""
     keys, column = purge.selection(table)
     sole_plan = F.when(F.count("*") == 1, F.min("planid")).otherwise(_SHARED)
     owners = freeze(keys.keys.groupBy("key").agg(sole_plan.alias("_owner")))
-    rows = stored.with_origin(table)
-    owned = lookup_join(rows.withColumn("_turn", spreader(rows)), owners, "left", key=keys.match.key(column))
     owner = F.coalesce("_owner", F.lit(_NOBODY))
+    return lambda rows: lookup_join(rows, owners, "left", key=keys.match.key(column)).withColumn("_owner", owner)
+
+
+def _by_owner(rows: DataFrame, with_owner: Callable[[DataFrame], DataFrame], rows_per_file: int) -> DataFrame:
+    """The rows in partitions that each hold rows of one owner. An owner has as many as its rows fill."""
+    owned, owner = with_owner(rows.withColumn("_turn", spreader(rows))), F.col("_owner")
     # One row per plan.
     n_files = {plan: ceil(n_rows / rows_per_file) for plan, n_rows in owned.groupBy(owner).count().collect()}
     if not n_files:
@@ -43,6 +50,26 @@ def _clustered(purge: Purge, stored: Snapshot, table: str, rows_per_file: int) -
     return owned.repartitionById(sum(n_files.values()), place).select(*rows.columns)
 
 
+def _clustered(purge: Purge, stored: Snapshot, table: str, rows_per_file: int) -> DataFrame:
+    return _by_owner(stored.with_origin(table), _owner_lookup(purge, table), rows_per_file)
+
+
+def _reclustered(purge: Purge, stored: Snapshot, table: str, rows_per_file: int) -> Rewrite:
+    """What exchanges the files that hold rows of several owners. Only a name and a count of each are collected."""
+    with_owner, mixed = _owner_lookup(purge, table), defaultdict(dict)
+    owned = with_owner(stored.with_files(table).select(FILE, purge.selection(table)[1]))
+    files = owned.groupBy(FILE).agg(F.count("*").alias("n_rows"), (F.min("_owner") < F.max("_owner")).alias("is_mixed"))
+    for folder, name, n_rows in files.where("is_mixed").select(*stored.folder_and_name(table), "n_rows").collect():
+        mixed[folder][name] = n_rows
+    if not mixed:
+        return Rewrite(None)
+    rewrite = retirement(stored, table, mixed)
+    rows = stored.read(table, rewrite.dropped_folders) if not rewrite.retired_files else stored.with_files(table, mixed)
+    if rows.count() != sum(sum(sizes.values()) for sizes in mixed.values()):
+        raise ConcurrentChangeError(f"the files of {table} are not those that were just searched")
+    return rewrite.adding(_by_owner(rows.drop(FILE), with_owner, rows_per_file))
+
+
 def cluster_by_plan(
     registry: Registry, target: Store, tables: Sequence[str] = PURGED_TABLES, rows_per_file: int = 5_000_000
 ) -> Snapshot:
@@ -62,6 +89,25 @@ def cluster_by_plan(
         return change.publish()
 
 
+def recluster(
+    registry: Registry, target: Store, tables: Sequence[str] = PURGED_TABLES, rows_per_file: int = 5_000_000
+) -> Snapshot:
+    """Like :func:`cluster_by_plan`, but leave every file alone whose rows all have the same owner already.
+
+    One pass over one column finds the others, so a run before each cutover copies little more than what has arrived
+    since the last. If no file is mixed, nothing is written.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
+    before = target.snapshot()
+    change = target.begin("reclustering by plan", based_on=before)
+    with job_scratch(target.spark):
+        purge = Purge(registry.scope().frozen(), before)
+        for table in tables:
+            change.rewrite(table, partial(_reclustered, purge, before, table, rows_per_file))
+        return change.publish()
+
+
 def purge_costs(registry: Registry, stored: Snapshot, tables: Sequence[str] = PURGED_TABLES) -> DataFrame:
     """What each plan's purge would do to the files of each table, if it came next. All plans take one pass.
 

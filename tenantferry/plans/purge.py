@@ -1,6 +1,6 @@
 """Deleting a plan's users, and every row that goes by their names, from a live store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,17 @@ from tenantferry.schemas import DEPENDENT_TABLES, NAME_COLUMN
 from tenantferry.session import once
 from tenantferry.sources.deletion import deletion
 from tenantferry.sources.scratch import job_scratch
-from tenantferry.sources.store import Rewrite, Snapshot, Store
+from tenantferry.sources.store import PurgeRecord, Rewrite, Snapshot, Store
 from tenantferry.sources.tables import Tables
 
 PURGED_TABLES = ("users", *DEPENDENT_TABLES)
 
 
+def purge_record(plan_ids: Iterable[int | None], tables: Iterable[str]) -> PurgeRecord:
+    """What a version keeps on record about its purge, so that it can be reverted and outlasts the revert of others."""
+    return PurgeRecord(sorted(set(plan_ids) - {None}), [table for table in tables if table in PURGED_TABLES])
+
+
 def without_keys(stored: Snapshot, table: str, keys: PlanKeys, column: ColumnOrName) -> Rewrite:
     """What deletes the rows whose ``column`` matches a key. Only files that lose some rows, but not all, are copied."""
     return deletion(stored, table, partial(keys.reached_rows, column=column), partial(keys.other_rows, column=column))
@@ -71,11 +76,12 @@ def purge_plan(
     before = target.snapshot()
     label = f"purge of plan {plan_id} from {', '.join(tables)}"
     change = target.begin(label, run_id, based_on=before, inputs=(registry.conventions(),))
+    change.purges = purge_record([plan_id], tables)
     scope = registry.only(plan_id).scope()
     if run_id is not None and not change.progress:
         scope = scope.frozen(partial(change.pin, "scope"))
     purge = Purge(scope, before)
     with job_scratch(target.spark):
-        for table in filter(PURGED_TABLES.__contains__, tables):
+        for table in change.purges.tables:
             change.rewrite(table, partial(purge.rewrite, before, table))
         return change.publish()

@@ -10,10 +10,12 @@ from tenantferry.functions.text import fold
 from tenantferry.operators.bags import count_copies
 from tenantferry.operators.counts import total
 from tenantferry.operators.rows import stack, union_all, with_any_plan
-from tenantferry.plans import archive, backup, cleanup, incremental, layout, purge, relink, restore
+from tenantferry.plans import archive, backup, cleanup, incremental, layout, purge, relink, restore, revert
 from tenantferry.plans import migrate as entry_point
+from tenantferry.plans.scope import Registry
 from tenantferry.schemas import ACCOUNT_TABLES, HISTORY_TABLES, LIVE, NAME_COLUMN, SOURCE, STAGING, TARGET
 from tenantferry.session import in_parallel
+from tenantferry.sources.changes import change_feed
 from tenantferry.sources.scratch import freeze, scratch_path
 from tenantferry.sources.store import Snapshot, Store
 from tenantferry.sources.tables import Tables
@@ -131,6 +133,10 @@ def purge_task_flows(spark: SparkSession, data_dir: str, plan_id: int = 1) -> Da
     return _purged(spark, data_dir, plan_id, "task_flows")
 
 
+def _purged_tables(target: Tables) -> DataFrame:
+    return stack({table: target[table] for table in purge.PURGED_TABLES}, TARGET)
+
+
 def purge_clustered(spark: SparkSession, data_dir: str, plan_ids: tuple[int, ...] = (1, 2)) -> DataFrame:
     """The target's users, memberships and task history once it is clustered by plan and plans are purged in turn."""
     data = Dataset(spark, data_dir)
@@ -138,7 +144,39 @@ def purge_clustered(spark: SparkSession, data_dir: str, plan_ids: tuple[int, ...
     target = layout.cluster_by_plan(data.registry, store)
     for plan_id in plan_ids:
         target = purge.purge_plan(data.registry, store, plan_id)
-    return stack({table: target[table] for table in purge.PURGED_TABLES}, TARGET)
+    return _purged_tables(target)
+
+
+def purge_reclustered(spark: SparkSession, data_dir: str, plan_id: int = 2) -> DataFrame:
+    """The purged tables after the purge of a plan that was registered only once the target had been clustered."""
+    data = Dataset(spark, data_dir)
+    store = data.target_store()
+    layout.cluster_by_plan(Registry(data.registry.entries.where(F.col("planid") != plan_id)), store)
+    layout.recluster(data.registry, store)
+    return _purged_tables(purge.purge_plan(data.registry, store, plan_id))
+
+
+def purge_reverted(spark: SparkSession, data_dir: str, plan_id: int = 1, later_plan_id: int = 2) -> DataFrame:
+    """The purged tables once two plans have been purged, and then the earlier purge alone has been taken back."""
+    data = Dataset(spark, data_dir)
+    store = data.target_store()
+    faulty = purge.purge_plan(data.registry, store, plan_id)
+    purge.purge_plan(data.registry, store, later_plan_id)
+    return _purged_tables(revert.revert(data.registry, store, faulty.version))
+
+
+def restore_change_feed(spark: SparkSession, data_dir: str, plan_id: int = 1) -> DataFrame:
+    """Every row that a plan's restore deleted or loaded, as told by the files that it exchanged.
+
+    ``delta`` is minus the copies of a deleted row, and 1 for each loaded row, whose id stands under ``new_id``.
+    """
+    data = Dataset(spark, data_dir)
+    store = data.target_store()
+    before = store.snapshot()
+    after = restore.restore_plan(data.registry, data.staging, store, plan_id, require_backup=False)
+    is_loaded, objid = F.col("delta") > 0, F.col("objid")
+    ids = {"objid": F.when(~is_loaded, objid), "new_id": F.when(is_loaded, objid)}
+    return change_feed(before, after, TARGET).withColumns(ids)
 
 
 def purge_rewrite_costs(spark: SparkSession, data_dir: str) -> DataFrame:

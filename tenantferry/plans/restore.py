@@ -13,7 +13,7 @@ from tenantferry.operators.joins import lookup_join, not_in_join
 from tenantferry.operators.numbering import assign_ids, highest_id, number_as_they_lie
 from tenantferry.operators.rows import append_rows, filter_plan, stack, union_all
 from tenantferry.plans.parents import translate_parents, with_new_parents
-from tenantferry.plans.purge import PURGED_TABLES, Purge
+from tenantferry.plans.purge import PURGED_TABLES, Purge, purge_record
 from tenantferry.plans.scope import PlanKeys, Registry
 from tenantferry.schemas import ACCOUNT_TABLES, LIVE_TABLES
 from tenantferry.session import in_parallel
@@ -157,6 +157,7 @@ def prepare_restore(
     label = f"restore of plan {plan_id} into {', '.join(tables)}"
     settings = (*registry.conventions(), relink_from is not None)
     change = target.begin(label, run_id, based_on=before, inputs=(staged, relink_from, settings))
+    change.purges = purge_record([plan_id], tables)
     scope = registry.only(plan_id).scope().frozen(lambda keys: change.pin("scope", keys))
     return _declare_next_states(change, before, Restore(scope, of_plan(staged, plan_id), before, relink_from), tables)
 
@@ -196,6 +197,7 @@ def restore_all_plans(
     with job_scratch(target.spark):
         registry = replace(registry, entries=change.pin("registry", registry.entries))
         plans = freeze(registry.plans())
+        change.purges = purge_record((row.planid for row in plans.collect()), LIVE_TABLES)
         registered = LazyTables(staged, lambda table: lookup_join(staged[table], plans, "left_semi", planid="planid"))
         in_turn = RestoreInTurn(registry.scope(), registered, before)
         return _declare_next_states(change, before, in_turn, LIVE_TABLES).publish()

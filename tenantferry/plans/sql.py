@@ -97,6 +97,25 @@ PURGE_CLUSTERED = with_terms(
     )
 )
 
+# Neither the layout of the files nor a purge that was taken back leaves a trace.
+PURGE_RECLUSTERED = PURGE_REVERTED = with_terms(
+    union(
+        f"SELECT 'tgt_{table}' AS table_name, * FROM tgt_{table} r WHERE NOT {_is_purged('2', table)}"
+        for table in ("users", "memberships", *HISTORY_TABLES)
+    )
+)
+
+_DELETED = [
+    f"""SELECT 'tgt_{table}' AS table_name, -count(*) AS delta, * FROM tgt_{table} r
+        WHERE {_is_purged("1", table) if table != "groups" else "false"} GROUP BY ALL"""
+    for table in LIVE_TABLES
+]
+_LOADED = [
+    f"SELECT 'tgt_{table}' AS table_name, 1 AS delta, * RENAME (objid AS new_id) FROM next_new_{table}"
+    for table in ACCOUNT_TABLES
+]
+RESTORE_CHANGE_FEED = with_terms(union(_DELETED + _LOADED), _RESTORED)
+
 ARCHIVE_TASK_HISTORY = with_terms(
     union(
         f"""SELECT 1 AS planid, 'tgt_{table}' AS table_name, * FROM tgt_{table} r

@@ -14,15 +14,23 @@ from tenantferry.operators.sizes import n_input_files
 from tenantferry.sources.store import FILE, ConcurrentChangeError, Rewrite, Snapshot
 
 RowFilter = Callable[[DataFrame], DataFrame]
+FileSizes = dict[str, dict[str, int]]
 
 
-def _rows_by_file(stored: Snapshot, table: str, rows: DataFrame) -> dict[str, dict[str, int]]:
+def rows_by_file(stored: Snapshot, table: str, rows: DataFrame) -> FileSizes:
+    """How many of ``rows`` lie in each file, by folder and name."""
     counts = defaultdict(dict)
     for folder, name, n_rows in rows.groupBy(FILE).count().select(*stored.folder_and_name(table), "count").collect():
         counts[folder][name] = n_rows
     return counts
 
 
+def retirement(stored: Snapshot, table: str, files: FileSizes) -> Rewrite:
+    """What takes whole files out of ``table``. A folder that has no other rows goes with them."""
+    emptied = [folder for folder in files if not stored.has_rows_besides(table, folder, files[folder])]
+    return Rewrite(None, emptied, {folder: files[folder] for folder in files.keys() - emptied})
+
+
 def deletion(stored: Snapshot, table: str, doomed: RowFilter, kept: RowFilter) -> Rewrite:
     """What takes some rows out of ``table``. Of any rows, ``doomed`` gives those that go, and ``kept`` the others.
 
@@ -31,18 +39,14 @@ def deletion(stored: Snapshot, table: str, doomed: RowFilter, kept: RowFilter) -
     if n_input_files(stored[table]) <= 1:
         # There is no file to choose, so the search can end at the first row that goes.
         return Rewrite(None) if doomed(stored[table]).isEmpty() else Rewrite(kept(stored[table]), stored.folders(table))
-    lost = _rows_by_file(stored, table, doomed(stored.with_files(table)))
+    lost = rows_by_file(stored, table, doomed(stored.with_files(table)))
     if not lost:
         return Rewrite(None)
-    sizes = _rows_by_file(stored, table, stored.with_files(table, only=lost))
+    sizes = rows_by_file(stored, table, stored.with_files(table, only=lost))
     if any(sizes[folder].keys() != lost[folder].keys() for folder in [*lost, *sizes]):
         raise ConcurrentChangeError(f"the files of {table} are not those that were just searched")
 
     copied = {folder: [name for name in lost[folder] if lost[folder][name] < sizes[folder][name]] for folder in lost}
     copied = {folder: names for folder, names in copied.items() if names}
-    emptied = [folder for folder in lost if not stored.has_rows_besides(table, folder, lost[folder])]
-    return Rewrite(
-        rows=kept(stored.with_files(table, only=copied).drop(FILE)) if copied else None,
-        dropped_folders=emptied,
-        retired_files={folder: sizes[folder] for folder in sizes.keys() - emptied},
-    )
+    survivors = kept(stored.with_files(table, only=copied).drop(FILE)) if copied else None
+    return retirement(stored, table, sizes)._replace(rows=survivors)

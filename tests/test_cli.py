@@ -77,6 +77,18 @@ def test_a_target_is_clustered_and_then_purged_without_a_copy(run, target_names)
     assert target_names() == Counter(["zed", "bob", "nil"])
 
 
+def test_a_purge_is_inspected_and_reverted_after_later_work(run, target_names):
+    on_target, before = "@/target --registry @/plan_tenants.parquet", target_names()
+    run(f"purge {on_target} 1")
+    assert "reclustering" in run(f"cluster {on_target} --incremental")
+    changes = run("changes @/target 2 --since 0")
+    assert len(re.findall(r" users\| +-1\|", changes)) == 3 and "pwdn" not in changes
+    assert "revert of version 1" in run(f"revert {on_target} 1")
+    assert target_names() == before
+    with pytest.raises(SystemExit, match="no version 9"):
+        run("changes @/target 9 --since 0")
+
+
 @pytest.mark.parametrize("mode", ["", "--incremental"])
 def test_all_plans_are_moved_under_other_conventions(run, target_names, mode):
     run(f"backup-all {SHARED} --source @/source --match exact --tenant-pattern edb% {mode}")
