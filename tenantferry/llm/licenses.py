@@ -11,6 +11,7 @@ is lost. Tokens that no template has cannot be shared, so they are left out of t
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import (
-    firsts,
-    from_blobs,
-    offsets_of,
-    owners_of,
-    ranges,
-    slices_by_weight,
-    to_blobs,
-    to_lists,
-)
+from tenantferry.llm.arrays import firsts, from_blobs, offsets_of, owners_of, ranges, to_blobs, to_lists
 from tenantferry.llm.license_notices import PHRASES, TEMPLATES
 from tenantferry.llm.tables import broadcast, settled, whole_text
 from tenantferry.llm.terms import LETTERS_AND_DIGITS, numbers_in, split_terms
@@ -157,21 +149,37 @@ class _Join:
         found = blocks.doc[block], blocks.start[block], blocks.start[block] + 2 * stride + 1, template, overlap
         return *(values[matches] for values in found), blocks.hit[entry[is_shared & matches[pair]]]
 
-    def matches(self, docs: pa.RecordBatch) -> pa.ListArray:
-        (tokens, n_tokens), (places, _) = from_blobs(docs["tokens"], np.int32), from_blobs(docs["places"], np.int32)
-        hits = owners_of(n_tokens), places.astype(np.int64), self.rank_of[tokens]
-        by_size = (self._verified(_Blocks.of(*hits, stride), stride) for stride in self.prefixes)
-        doc, start, end, template, overlap, hit = map(np.concatenate, zip(*by_size))
-        containment, match, best = overlap / self.sizes[template], owners_of(overlap), np.zeros(len(tokens))
+    def _joined(self, doc: np.ndarray, places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Document, start, end, template and containment of the matches among some tokens, and which are outdone."""
+        by_size = (self._verified(_Blocks.of(doc, places, ranks, stride), stride) for stride in self.prefixes)
+        *where, template, overlap, hit = map(np.concatenate, zip(*by_size))
+        containment, match, best = overlap / self.sizes[template], owners_of(overlap), np.zeros(len(ranks))
         np.maximum.at(best, hit, containment[match])
-        n_lost = np.bincount(match[best[hit] > containment[match]], minlength=len(doc))
+        n_lost = np.bincount(match[best[hit] > containment[match]], minlength=len(template))
+        return *where, template, containment, 2 * n_lost > overlap
+
+    def _by_stretch(self, docs: pa.RecordBatch, stretch: int) -> Iterator[list[np.ndarray]]:
+        """The matches that start in each ``stretch`` of so many tokens, which may end in the middle of a text.
+
+        A stretch is joined together with margins that hold all of its blocks, and all blocks that overlap those.
+        """
+        (tokens, n_tokens), (places, _) = from_blobs(docs["tokens"], np.int32), from_blobs(docs["places"], np.int32)
+        positions, width = owners_of(n_tokens) << 32 | places, 2 * max(self.prefixes)
+        for low, high in pairwise([0, *positions[stretch::stretch], len(docs) << 32]):
+            near = slice(*np.searchsorted(positions, [low - width, high + 2 * width]))
+            found = self._joined(positions[near] >> 32, positions[near] & 0xFFFFFFFF, self.rank_of[tokens[near]])
+            starts = found[0] << 32 | found[1]
+            yield [values[(low <= starts) & (starts < high)] for values in found]
+
+    def matches(self, docs: pa.RecordBatch, stretch: int) -> pa.ListArray:
+        doc, start, end, template, containment, outdone = map(np.concatenate, zip(*self._by_stretch(docs, stretch)))
         fields = {
             "label": self.labels.take(template),
             "template": template,
             "start": start,
             "end": np.minimum(end, docs["n_words"].to_numpy()[doc]),
             "containment": containment,
-            "outdone": 2 * n_lost > overlap,
+            "outdone": outdone,
         }
         rows = pa.StructArray.from_arrays([*fields.values()], [*fields]).take(np.lexsort((template, start, doc)))
         return to_lists(rows, np.bincount(doc, minlength=len(docs)))
@@ -212,8 +220,9 @@ def scan_licenses(
     - ``mentioned``: the labels of the mentions. ``labels``: these, and those of the matches that are not outdone.
     - ``score``: the highest containment of a match, or 0.
 
-    Texts are read whole and once, and none is shuffled. A null or empty one has no words and no labels. Repeated rows
-    stay repeated, equally complete matches all stand, other columns are ignored, and an empty table gives no row.
+    Texts are read whole and once, and none is shuffled. A very long one is joined stretch by stretch, with the same
+    result. A null or empty one has no words and no labels. Repeated rows stay repeated, equally complete matches all
+    stand, other columns are ignored, and an empty table gives no row.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
@@ -228,9 +237,8 @@ def scan_licenses(
 
         def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices_by_weight(from_blobs(batch["tokens"], np.int32)[1], _JOINED_TOKENS):
-                    rows = batch[part]
-                    yield rows.drop_columns(["tokens", "places"]).append_column("matches", join.value.matches(rows))
+                matches = join.value.matches(batch, _JOINED_TOKENS)
+                yield batch.drop_columns(["tokens", "places"]).append_column("matches", matches)
 
         mentions, standing = F.col("mentions"), F.filter("matches", lambda match: ~match.outdone)
         score = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))

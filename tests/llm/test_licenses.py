@@ -69,6 +69,17 @@ def test_the_filters_spare_most_verifications():
     assert len(join.candidates(blocks, join.prefixes[64])[0]) < 0.02 * 300 * len(blocks.sizes)
 
 
+def test_a_long_text_is_joined_in_small_stretches_with_the_same_result(monkeypatch):
+    rng, catalogue, sizes = random.Random(3), licenses._Catalogue(TEMPLATES, PHRASES), []
+    notices = [f"{text} {prose(rng, rng.randrange(5))}" for _, text in rng.choices(TEMPLATES, k=400)]
+    read = catalogue.read(pa.record_batch({"doc_id": range(4), "text": ["", " ".join(notices), "none", notices[0]]}))
+    join = licenses._Join(catalogue, np.ones(len(catalogue.pairs)), 0.8)
+    at_once, joined = join.matches(read, stretch=1 << 30), join._joined
+    monkeypatch.setattr(join, "_joined", lambda *tokens: sizes.append(len(tokens[0])) or joined(*tokens))
+    assert all(join.matches(read, stretch) == at_once for stretch in (37, 100))
+    assert max(sizes) < 600 and set(at_once.values.field("outdone").to_pylist()) == {False, True}
+
+
 def test_notices_are_told_from_those_of_similar_licences(spark):
     expected = {
         "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
