@@ -16,7 +16,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantferry.llm.arrays import firsts, offsets_of, owners_of, ranges, to_lists
@@ -124,13 +124,14 @@ def _chi_square(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // q
 
 
-def _pair_sums(widths: np.ndarray, source: np.ndarray, p: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-    """The divergence of each source from each, over some stripes.
+def _pair_sums(widths: np.ndarray, source: np.ndarray, p: np.ndarray, unseen: np.ndarray, panel: range) -> np.ndarray:
+    """The divergence of each source of the ``panel`` from every source, over some stripes.
 
     It starts as if no source had any term, and is corrected for each count. So the work follows the counts that
     there are, and not the terms times the pairs.
     """
-    sums = len(widths) * _chi_square(unseen[:, None], unseen)
+    own = unseen[panel]
+    sums = len(widths) * _chi_square(own[:, None], unseen)
     offsets, step = offsets_of(widths), max(1, _DENSE_CELLS // len(unseen))
     for start in range(0, len(widths), step):
         some = widths[start : start + step]
@@ -138,16 +139,20 @@ def _pair_sums(widths: np.ndarray, source: np.ndarray, p: np.ndarray, unseen: np
         term, holder = owners_of(some), source[entries]
         table = np.tile(unseen, (len(some), 1))
         table[term, holder] = p[entries]
-        for one in np.unique(holder):
-            rows = table[term[holder == one]]
-            sums[one] += (_chi_square(rows[:, [one]], rows) - _chi_square(unseen[one], rows)).sum(axis=0)
-            sums[:, one] += (_chi_square(unseen, rows[:, [one]]) - _chi_square(unseen, unseen[one])).sum(axis=0)
+        for one in np.unique(holder).tolist():
+            held = term[holder == one]
+            seen = table[held, one, None]
+            sums[:, one] += (_chi_square(own, seen) - _chi_square(own, unseen[one])).sum(axis=0)
+            if one in panel:
+                rows = table[held]
+                sums[panel.index(one)] += (_chi_square(seen, rows) - _chi_square(unseen[one], rows)).sum(axis=0)
     return sums
 
 
 def _shares(stripes: pa.Table, groups: pa.Table, top_terms: int) -> pa.Table:
-    """What some stripes of one language add to the sum of each pair, and each source's best terms among them."""
-    stripes = stripes.sort_by("term")
+    """For a panel of a language's sources: what some stripes add to the sums of its pairs, and their best terms."""
+    stripes, groups = stripes.sort_by("term"), groups.sort_by("source")
+    panel = range(groups["panel"][0].as_py(), len(groups), groups["n_panels"][0].as_py())
     terms, sources, counts = (stripes[column].combine_chunks() for column in ("term", "sources", "counts"))
     names, n_tokens, n_kept = groups["source"].combine_chunks(), groups["n_tokens"].to_numpy(), groups["n_kept"][0]
     widths, source, counts = sources.value_lengths().to_numpy(), numbers_in(names, sources.flatten()), counts.flatten()
@@ -160,12 +165,13 @@ def _shares(stripes: pa.Table, groups: pa.Table, top_terms: int) -> pa.Table:
         lang, part = (pa.repeat(constant, len(value)) for constant in (groups["lang"][0], part))
         return pa.table({"lang": lang, "source": names.take(source), "part": part, "item": item, "value": value})
 
-    value, overused = _chi_square(p, q), np.flatnonzero(p > q)
+    value, overused = _chi_square(p, q), np.flatnonzero((p > q) & (source % panel.step == panel.start))
     ranked = overused[np.lexsort((-value[overused], source[overused]))]
     best = ranked[ranges(0, np.bincount(source[ranked])) < top_terms]
-    one, other = np.nonzero(~np.eye(len(names), dtype=bool))
-    sums = _pair_sums(widths, source, p, _billionths(0, totals))[one, other]
-    pairs = rows("pair", one, names.take(other), sums)
+    members = np.array(panel, np.int64)
+    one, other = np.nonzero(members[:, None] != np.arange(len(names)))
+    sums = _pair_sums(widths, source, p, _billionths(0, totals), panel)[one, other]
+    pairs = rows("pair", members[one], names.take(other), sums)
     return pa.concat_tables([pairs, rows("term", source[best], terms.take(term[best]), value[best])])
 
 
@@ -177,6 +183,10 @@ def _group_totals(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return totals.join(kept.groupBy("lang").agg(F.count("*").alias("n_kept")), "lang", "left").fillna(0)
 
 
+def _each_of(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+
+
 def source_divergences(
     docs: DataFrame, min_documents: int = 3, top_terms: int = 200, table_entries: int = 1 << 20
 ) -> DataFrame:
@@ -191,18 +201,22 @@ def source_divergences(
 
     A null text, language or source is the empty one. A source without terms takes part in the pairs, and without any
     kept term these are all 0. Repeated rows count again, texts are read whole, other columns are ignored, and an empty
-    table gives no row. ``table_entries`` bounds the counts in a task, which also holds one language's pairs.
+    table gives no row. ``table_entries`` bounds both the counts and the pairs in a task: a language is split by term
+    into shards, and by source into panels. It does not change the result.
     """
     spark = docs.sparkSession
 
     def audit() -> DataFrame:
         kept = settled(spark, lambda: term_stripes(docs, table_entries).where(F.col("n_documents") >= min_documents))
         totals = freeze(_group_totals(docs, kept))
-        n_counts = totals.groupBy("lang").agg(F.sum("n_counts").alias("n")).agg(F.max("n")).first()[0] or 1
+        languages = totals.groupBy("lang").agg(F.sum("n_counts").alias("n_counts"), F.count("*").alias("n_sources"))
+        n_counts, n_sources = (most or 1 for most in languages.agg(F.max("n_counts"), F.max("n_sources")).first())
         n_shards = max(ceil(2 * n_counts / table_entries), min(shuffle_partitions(spark), n_counts // _LEAST_SHARD))
-        sharded = kept.withColumn("shard", F.pmod(F.hash("term"), F.lit(n_shards))).groupBy("lang", "shard")
-        for_each_shard = totals.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        shares = sharded.cogroup(for_each_shard.groupBy("lang", "shard")).applyInArrow(
+        n_panels, task = min(n_sources, ceil(n_sources**2 / table_entries)), ("lang", "shard", "panel")
+        sharded = kept.withColumns({"shard": F.pmod(F.hash("term"), F.lit(n_shards)), "panel": _each_of(n_panels)})
+        for_each_shard = totals.withColumns({"shard": _each_of(n_shards), "n_panels": F.lit(n_panels)})
+        for_each_task = for_each_shard.withColumn("panel", _each_of(n_panels))
+        shares = sharded.groupBy(*task).cogroup(for_each_task.groupBy(*task)).applyInArrow(
             lambda stripes, groups: _shares(stripes, groups, top_terms), _SHARES
         )
         values = shares.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))

@@ -55,6 +55,19 @@ def test_equals_brute_force(spark, settings, monkeypatch, min_documents, top_ter
     assert Counter(found.collect()) == by_brute_force(ROWS, min_documents, top_terms)
 
 
+def test_many_sources_are_split_into_panels(spark, monkeypatch):
+    def bounded(*arguments):
+        sums = pair_sums(*arguments)
+        assert sums.size <= 600
+        return sums
+
+    rng, pair_sums = random.Random(2), divergence._pair_sums
+    monkeypatch.setattr(divergence, "_pair_sums", bounded)
+    rows = [(prose(rng, 8), "en", f"site{n % 40}") for n in range(100)] + ROWS[-5:]
+    found = source_divergences(corpus(spark, rows), min_documents=2, top_terms=3, table_entries=600)
+    assert Counter(found.collect()) == by_brute_force(rows, 2, 3)
+
+
 def test_a_stripe_counts_documents_and_occurrences(spark):
     rows = [("ka KA lo", "en", "a"), ("ka", "en", "b"), ("ka", "en", "b"), ("ka", "de", "a")]
     stripes = {row[:3]: dict(zip(row.sources, row.counts)) for row in term_stripes(corpus(spark, rows), 1).collect()}
