@@ -4,6 +4,9 @@ The search goes from rare traits to common ones in rounds. A round pairs the ent
 holders, and takes those traits out. Entities that are then left with the same traits can only differ in how much else
 they have, so the one with the least stands for them all. That is how a trait of a million entities comes to have a
 handful of holders. An entity leaves the search once its remaining traits cannot reach its best match so far.
+
+Entities that are left with few traits are not paired at all. Of all that hold some combination of traits, the lightest
+is the closest by that combination, so an entity looks up each of its own combinations and gets one candidate for each.
 """
 
 from functools import partial
@@ -18,6 +21,8 @@ from tenantferry.sources.scratch import Slot, freeze, freeze_outcome
 # Weights are whole multiples of one over this, so that their sums do not depend on the order of the rows.
 _UNIT = 1 << 16
 _FIRST_QUOTA, _QUOTA_GROWTH = 16, 8
+# Combinations are listed for up to this many traits. An entity with more is paired until it has no more than that.
+_FEW_TRAITS = 8
 
 
 def shared_traits(pairs: DataFrame, left: DataFrame, right: DataFrame, left_is_smaller: Column) -> DataFrame:
@@ -51,15 +56,64 @@ def _with_rare_matches(best: DataFrame | None, asking: DataFrame, held: DataFram
     shared = shared_traits(pairs.drop("weight"), *common, F.expr("left_total <= right_total")).drop("trait")
     likeness = F.expr("2 * sum(weight) / (left_total + right_total) AS likeness")
     scored = pairs.unionByName(shared).groupBy(pair).agg(likeness).drop("left_total", "right_total")
-    tied = (scored if best is None else scored.unionByName(best)).groupBy("left_id", "likeness")
+    return _highest(scored if best is None else scored.unionByName(best))
+
+
+def _highest(scored: DataFrame) -> DataFrame:
+    tied = scored.groupBy("left_id", "likeness")
     tied = tied.agg(F.min("right_id").alias("right_id"), F.sum("n_tied").alias("n_tied"))
     highest = tied.groupBy("left_id").agg(F.max(F.struct("likeness", "right_id", "n_tied")).alias("match"))
     return highest.select("left_id", "match.*")
 
 
+def _with_few_traits(traits: DataFrame, condition: str = "true") -> DataFrame:
+    """The ids of the entities that have few traits and meet an aggregate ``condition``."""
+    is_wanted = F.expr(f"count(*) <= {_FEW_TRAITS} AND {condition} AS is_wanted")
+    return freeze(traits.groupBy(traits.columns[0]).agg(is_wanted).where("is_wanted").drop("is_wanted"))
+
+
+def _combinations(traits: DataFrame, ids: DataFrame, *kept: str) -> DataFrame:
+    """A row for each ``combination`` of one or more traits of the given entities, with its ``weight``."""
+    own_id = traits.columns[0]
+    entities = adaptive_join(traits, ids, "left_semi", **{own_id: own_id}).groupBy(own_id, *kept)
+    entities = entities.agg(F.sort_array(F.collect_list(F.struct("trait", "weight"))).alias("traits"))
+    masks = entities.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(traits)) - 1))"))
+    chosen = masks.withColumn("chosen", F.expr("filter(traits, (one, place) -> getbit(mask, place) = 1)"))
+    weight = "aggregate(chosen, 0L, (total, one) -> total + one.weight) AS weight"
+    return chosen.selectExpr(own_id, *kept, "chosen.trait AS combination", weight)
+
+
+def _lightest(entities: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` the least of its lightest right entities, and for how many that one stands."""
+    equals = entities.groupBy(key, "right_total")
+    equals = equals.agg(F.min("right_id").alias("right_id"), F.sum("n_tied").alias("n_tied"))
+    lightest = equals.groupBy(key).agg(F.min(F.struct("right_total", "right_id", "n_tied")).alias("one"))
+    return lightest.select(key, "one.*")
+
+
+def _with_combination_matches(best: DataFrame, asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """The best matches so far, once every combination that is asked for has been given its lightest holder.
+
+    A holder that shares more than the combination is underrated here, but then it, or a better one, scores higher by
+    all that it shares. So the highest score is a true one, and no entity is counted twice among those that tie for it.
+    """
+    met = adaptive_join(asked, _lightest(offered, "combination"), combination="combination")
+    scored = met.selectExpr("left_id", "2 * weight / (left_total + right_total) AS likeness", "right_id", "n_tied")
+    return _highest(scored.unionByName(best))
+
+
+def _in_lanes(traits: DataFrame, ids: DataFrame, their_lanes: list[int], other_lanes: list[int]) -> DataFrame:
+    """Each trait once for every lane that its entity is in. Entities share a trait only within a lane."""
+    own_id = traits.columns[0]
+    marked = adaptive_join(traits, ids.withColumn("is_listed", F.lit(True)), "left", **{own_id: own_id})
+    lane = F.explode(F.when(F.col("is_listed"), F.lit(their_lanes)).otherwise(F.lit(other_lanes)))
+    return marked.withColumn("lane", lane).withColumn("trait", F.struct("trait", "lane")).select(traits.columns)
+
+
 def _still_asking(asking: DataFrame, best: DataFrame) -> DataFrame:
-    reach = asking.groupBy("left_id", "left_total").agg(F.expr("2 * sum(weight) / (left_total + sum(weight)) AS reach"))
-    unsettled = reach.join(best, "left_id", "left").where("reach >= ifnull(likeness, 0)").select("left_id")
+    reach = F.expr("2 * sum(weight) / (left_total + greatest(sum(weight), min(least_total))) AS reach")
+    entities = adaptive_join(asking.groupBy("left_id", "left_total").agg(reach), best, "left", left_id="left_id")
+    unsettled = entities.where("reach >= ifnull(likeness, 0)").select("left_id")
     return adaptive_join(asking, unsettled, "left_semi", left_id="left_id")
 
 
@@ -67,14 +121,21 @@ def _representatives(held: DataFrame, asking: DataFrame) -> DataFrame:
     """The traits that are still asked for, of the lightest among all entities that have just the same of them."""
     held = adaptive_join(held, asking.select("trait").distinct(), "left_semi", trait="trait")
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "trait")) for seed in range(2))).alias("digest")
-    equals = held.groupBy("right_id", "right_total", "n_tied").agg(digest).groupBy("digest", "right_total")
-    equals = equals.agg(F.min("right_id").alias("right_id"), F.sum("n_tied").alias("n_tied"))
-    lightest = equals.groupBy("digest").agg(F.min(F.struct("right_total", "right_id", "n_tied")).alias("one"))
-    return adaptive_join(held.drop("n_tied"), lightest.select("one.right_id", "one.n_tied"), right_id="right_id")
+    lightest = _lightest(held.groupBy("right_id", "right_total", "n_tied").agg(digest), "digest")
+    return adaptive_join(held.drop("n_tied"), lightest.select("right_id", "n_tied"), right_id="right_id")
+
 
+def _holders(traits: DataFrame, *figures: Column) -> DataFrame:
+    return freeze(traits.groupBy("trait").agg(F.count("*").alias("n_holders"), *figures))
 
-def _holders(traits: DataFrame) -> DataFrame:
-    return freeze(traits.groupBy("trait").agg(F.count("*").alias("n_holders")))
+
+def _recounted(asking: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the holders that each trait has now. Those who ask also learn what the lightest one weighs."""
+    holders = _holders(held, F.min("right_total").alias("least_total"))
+    return (
+        adaptive_join(asking.drop("n_holders", "least_total"), holders, trait="trait"),
+        adaptive_join(held, holders.drop("least_total"), trait="trait"),
+    )
 
 
 def most_alike(left: DataFrame, right: DataFrame, first_quota: int = _FIRST_QUOTA) -> DataFrame:
@@ -85,13 +146,15 @@ def most_alike(left: DataFrame, right: DataFrame, first_quota: int = _FIRST_QUOT
     twice the shared weight over the weight of both. Of the ``n_tied`` closest entities, the least is named.
 
     The result is that of comparing all pairs. The first round pairs up by traits of at most ``first_quota`` holders,
-    which affects only the cost. That grows with the number of different combinations of common traits.
+    which affects only the cost. That is in proportion to the input as long as entities have few common traits. One
+    with more than eight is paired with all that could still win, or with one of those that have the same traits.
     """
     spark = left.sparkSession
 
     def search() -> DataFrame:
         weigh = partial(_weighed, holders=_holders(right), n_entities=right.select("right_id").distinct().count())
-        asking, held = in_parallel(spark, weigh, [left, right.withColumn("n_tied", F.lit(1).cast("long"))])
+        sides = [left.withColumn("least_total", F.lit(0)), right.withColumn("n_tied", F.lit(1).cast("long"))]
+        asking, held = in_parallel(spark, weigh, sides)
         best, quota, (bests, askers, holdings) = None, first_quota, (Slot(spark) for _ in range(3))
         while True:
             best = bests.fill(partial(_with_rare_matches, best, asking, held, quota))
@@ -99,8 +162,19 @@ def most_alike(left: DataFrame, right: DataFrame, first_quota: int = _FIRST_QUOT
             asking = askers.fill(partial(_still_asking, asking, best))
             if asking.isEmpty():
                 return best
-            held = holdings.fill(partial(_representatives, held, asking))
-            holders, quota = _holders(held), quota * _QUOTA_GROWTH
-            asking, held = (adaptive_join(side, holders, trait="trait") for side in (asking, held))
+            standing = holdings.fill(partial(_representatives, held, asking))
+            (asking, held), quota = _recounted(asking, standing), quota * _QUOTA_GROWTH
+            # An entity that has fewer partners than combinations is cheaper to pair.
+            left_ids = _with_few_traits(asking, "sum(n_holders) >= pow(2, count(*))")
+            if left_ids.isEmpty():
+                continue
+            right_ids = _with_few_traits(standing)
+            asked = _combinations(asking, left_ids, "left_total")
+            offered = _combinations(standing, right_ids, "right_total", "n_tied")
+            best = bests.fill(partial(_with_combination_matches, best, asked, offered))
+            # The entities that have just been compared go into different lanes, so that only the other pairs meet.
+            standing = holdings.fill(partial(_in_lanes, standing, right_ids, [0], [0, 1]))
+            asking, held = _recounted(_in_lanes(asking, left_ids, [1], [0]), standing)
+            asking = askers.fill(partial(_still_asking, asking, best))
 
     return freeze_outcome(spark, search)
