@@ -38,13 +38,20 @@ def shared_traits(pairs: DataFrame, left: DataFrame, right: DataFrame, left_is_s
     return tried(by_left, left, right).unionByName(tried(by_right, right, left))
 
 
+def _holders(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each trait that both sides have or that several right entities do, how many of these have it."""
+    traits = left.selectExpr("trait", "false AS is_held").union(right.selectExpr("trait", "true"))
+    figures = "count_if(is_held) AS n_holders", "min(is_held) < max(is_held) AS is_shared"
+    return freeze(traits.groupBy("trait").agg(*map(F.expr, figures)).where("is_shared OR n_holders > 1"))
+
+
 def _weighed(traits: DataFrame, holders: DataFrame, n_entities: int) -> DataFrame:
-    """The traits that some right entity has, each with its ``weight`` and the total weight of its own entity."""
+    """The traits that both sides have, each with its ``weight`` and the total weight of all its entity's traits."""
     own_id = traits.columns[0]
     rarity = F.log1p(n_entities / F.coalesce("n_holders", F.lit(1)))
     weighed = adaptive_join(traits, holders, "left", trait="trait").withColumn("weight", F.ceil(_UNIT * rarity**2))
     totals = weighed.groupBy(own_id).agg(F.sum("weight").alias(own_id.replace("_id", "_total")))
-    return freeze(adaptive_join(weighed.where("n_holders > 0"), totals, **{own_id: own_id}))
+    return freeze(adaptive_join(weighed.where("is_shared").drop("is_shared"), totals, **{own_id: own_id}))
 
 
 def _with_rare_matches(best: DataFrame | None, asking: DataFrame, held: DataFrame, quota: int) -> DataFrame:
@@ -125,13 +132,10 @@ def _representatives(held: DataFrame, asking: DataFrame) -> DataFrame:
     return adaptive_join(held.drop("n_tied"), lightest.select("right_id", "n_tied"), right_id="right_id")
 
 
-def _holders(traits: DataFrame, *figures: Column) -> DataFrame:
-    return freeze(traits.groupBy("trait").agg(F.count("*").alias("n_holders"), *figures))
-
-
 def _recounted(asking: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with the holders that each trait has now. Those who ask also learn what the lightest one weighs."""
-    holders = _holders(held, F.min("right_total").alias("least_total"))
+    figures = F.count("*").alias("n_holders"), F.min("right_total").alias("least_total")
+    holders = freeze(held.groupBy("trait").agg(*figures))
     return (
         adaptive_join(asking.drop("n_holders", "least_total"), holders, trait="trait"),
         adaptive_join(held, holders.drop("least_total"), trait="trait"),
@@ -152,7 +156,7 @@ def most_alike(left: DataFrame, right: DataFrame, first_quota: int = _FIRST_QUOT
     spark = left.sparkSession
 
     def search() -> DataFrame:
-        weigh = partial(_weighed, holders=_holders(right), n_entities=right.select("right_id").distinct().count())
+        weigh = partial(_weighed, holders=_holders(left, right), n_entities=right.select("right_id").distinct().count())
         sides = [left.withColumn("least_total", F.lit(0)), right.withColumn("n_tied", F.lit(1).cast("long"))]
         asking, held = in_parallel(spark, weigh, sides)
         best, quota, (bests, askers, holdings) = None, first_quota, (Slot(spark) for _ in range(3))
