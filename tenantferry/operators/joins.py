@@ -1,7 +1,8 @@
 """Joins against key sets that hold up when one key has a large share of the rows.
 
 Nothing here forces a broadcast. Spark broadcasts a key set that it finds to be under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles any other.
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles any other. A lookup join also keeps it from broadcasting a table
+that is under that size only as long as it is compressed.
 """
 
 import warnings
@@ -12,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from tenantferry.functions.matching import FOLDED, Matching
 from tenantferry.functions.text import ColumnOrName, as_column
+from tenantferry.operators.broadcasts import only_seems_small
 from tenantferry.operators.sizes import broadcast_limit, is_file_scan, is_small, is_worth_hashing, will_be_broadcast
 from tenantferry.operators.skew import SALT, salt_hot_keys
 from tenantferry.sources.scratch import freeze
@@ -26,18 +28,26 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, how: str = "inner", /, **key
     is inner, left, left_semi or left_anti. The result has the columns of ``rows`` and, for the first two, the other
     columns of ``lookup``.
 
-    If ``rows`` is large, the call starts jobs. The lookup is computed and measured, so that a small one is
-    broadcast and ``rows`` is not shuffled at all. Failing that, the hot keys of ``rows`` are found and salted.
+    Unless the lookup is tiny, the call may start jobs. The lookup is computed and measured, so that one which is small
+    in memory is broadcast and ``rows`` is not shuffled at all. Failing that, the hot keys of large ``rows`` are found
+    and salted.
     """
-    if rows.isStreaming or is_small(rows) or will_be_broadcast(lookup):
+    if rows.isStreaming:
         return adaptive_join(rows, lookup, how, **keys)
-    if broadcast_limit(rows.sparkSession) > 0 and not is_file_scan(lookup):
-        return lookup_join(rows, freeze(lookup), how, **keys)
-    if salted := salt_hot_keys(rows, [*map(as_column, keys.values())], lookup, [*keys]):
-        keys[SALT], lookup = salted
-    if is_worth_hashing(lookup, rows):
-        # Hashing the small side spares the large one its sort. Otherwise Spark sorts both, which can spill to disk.
-        lookup = lookup.hint("shuffle_hash")
+    is_underrated = only_seems_small(lookup)
+    if will_be_broadcast(lookup) and not is_underrated:
+        return adaptive_join(rows, lookup, how, **keys)
+    if not is_small(rows):
+        if broadcast_limit(rows.sparkSession) > 0 and not is_file_scan(lookup):
+            return lookup_join(rows, freeze(lookup), how, **keys)
+        if salted := salt_hot_keys(rows, [*map(as_column, keys.values())], lookup, [*keys]):
+            keys[SALT], lookup = salted
+        if is_worth_hashing(lookup, rows):
+            # Hashing the small side spares the large one its sort. Otherwise Spark sorts both, which can spill to disk.
+            return adaptive_join(rows, lookup.hint("shuffle_hash"), how, **keys)
+    # In an inner join, Spark may broadcast either side.
+    if is_underrated or (how == "inner" and only_seems_small(rows)):
+        lookup = lookup.hint("merge")
     return adaptive_join(rows, lookup, how, **keys)
 
 

@@ -45,9 +45,14 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans a join with ``rows``. It is derived from that of the stored files."""
+    return _bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark knows before running anything that ``rows`` is small enough to broadcast."""
-    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def is_file_scan(rows: DataFrame) -> bool:

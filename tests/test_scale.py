@@ -13,6 +13,7 @@ from tenantferry.dataset import Dataset
 from tenantferry.functions.routing import routing_key
 from tenantferry.operators import graphs, skew
 from tenantferry.operators.bags import repeat_rows
+from tenantferry.operators.broadcasts import unpacked_bytes
 from tenantferry.operators.joins import adaptive_join, lookup_join, not_in_join
 from tenantferry.operators.numbering import number_rows
 from tenantferry.operators.sizes import input_bytes
@@ -194,6 +195,29 @@ def test_the_kind_of_join_follows_the_measured_size_of_the_lookup(spark, setting
     assert joined.count() == rows.where("n >= 1000").count()
 
 
+@pytest.fixture
+def a_megabyte_is_small(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+
+
+@pytest.mark.parametrize("n_rows", [10**5, 10**6])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, a_megabyte_is_small, n_rows):
+    name = "concat(repeat('x', 60), xxhash64(id)) AS name"
+    rows, lookup = spark.range(n_rows).selectExpr(name), freeze(spark.range(50_000).selectExpr(name))
+    assert input_bytes(lookup) < 2**20 < unpacked_bytes(lookup)
+    for how, n_joined in {"inner": 50_000, "left": n_rows, "left_anti": n_rows - 50_000}.items():
+        joined = lookup_join(rows, lookup, how, name="name").groupBy().agg(F.count("name"))
+        assert "Broadcast" not in executed_plan(joined)
+        assert joined.collect() == [(n_joined,)]
+
+
+def test_nested_and_null_values_count_towards_the_size_in_memory(spark):
+    text = "if(id = 0, null, repeat('x', 1000))"
+    rows = spark.range(11).selectExpr(text, f"struct({text})", f"array({text})", f"map(1, binary({text}))")
+    assert 40_000 < unpacked_bytes(rows) < 42_000
+    assert unpacked_bytes(rows.limit(0)) == 0
+
+
 def test_rows_are_spread_by_position_only_where_a_retry_keeps_their_order(spark):
     stored = freeze(spark.range(4))
     assert "monotonically" in str(skew.spreader(stored.where("id > 0").union(stored)))
