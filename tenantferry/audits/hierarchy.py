@@ -40,13 +40,13 @@ def parent_tree_check(rows: DataFrame) -> DataFrame:
     ``broken``: it reaches no top, but a parent id that no row has. Otherwise ``loop``.
     """
     rows = filter_sentinel(rows)
-    ids = rows.select("objid").distinct()
+    ids = freeze(rows.select("objid").distinct())
     tops = rows.where(or_zero("parentid") == 0)
     dangling = lookup_join(filter_sentinel(rows, "parentid"), ids, "left_anti", objid="parentid")
     seeds = union_all(_seeds(tops, "objid", 0, origin="objid"), _seeds(dangling, "objid", _BROKEN))
-    reached = distances_to_descendants(seeds, _links(rows)).withColumnRenamed("node", "objid")
+    reached = distances_to_descendants(seeds, _links(rows))
     rooted = F.col("distance") < _BROKEN
-    return ids.join(reached, "objid", "left").select(
+    return lookup_join(ids, reached, "left", node="objid").select(
         "objid",
         F.when(rooted, "rooted").when(~rooted, "broken").otherwise("loop").alias("state"),
         F.when(rooted, F.col("distance")).cast("int").alias("depth"),

@@ -211,6 +211,13 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, a_megabyte_
         assert joined.collect() == [(n_joined,)]
 
 
+def test_a_tree_that_is_small_only_on_disk_is_never_broadcast(spark, a_megabyte_is_small, written):
+    parent = "if(id % 2 = 0, 0, xxhash64(id - 1)) AS parentid"
+    checked = parent_tree_check(freeze(spark.range(100_000).selectExpr("xxhash64(id) AS objid", parent)))
+    assert not any("Broadcast" in planned(rows) for rows in (checked, *written))
+    assert bag(checked, "depth") == {0: 50_000, 1: 50_000}
+
+
 def test_nested_and_null_values_count_towards_the_size_in_memory(spark):
     text = "if(id = 0, null, repeat('x', 1000))"
     rows = spark.range(11).selectExpr(text, f"struct({text})", f"array({text})", f"map(1, binary({text}))")
