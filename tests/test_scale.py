@@ -19,9 +19,11 @@ from tenantferry.operators.numbering import number_rows
 from tenantferry.operators.sizes import input_bytes
 from tenantferry.plans import queries
 from tenantferry.plans.backup import extract
-from tenantferry.plans.purge import Purge
+from tenantferry.plans.layout import cluster_by_plan
+from tenantferry.plans.purge import Purge, purge_plan
 from tenantferry.plans.scope import Registry
 from tenantferry.sources.scratch import freeze
+from tenantferry.sources.store import Store
 from tests.compare import assert_matches_sql, bag, executed_plan, sql_of
 from tests.samples import tangled_tables, write_tables
 from tests.shapes import SHAPES, assert_has_shape
@@ -218,6 +220,19 @@ def test_a_tree_that_is_small_only_on_disk_is_never_broadcast(spark, a_megabyte_
     assert bag(checked, "depth") == {0: 50_000, 1: 50_000}
 
 
+def test_clustering_and_purging_do_not_broadcast_a_mass_of_names(spark, a_megabyte_is_small, written, tmp_path):
+    name, registry = "concat(repeat('x', 60), xxhash64(id))", spark.sql("SELECT 1 AS planid, 'edb_a00001' AS sourceedb")
+    users = spark.range(50_000).selectExpr(f"{name} AS objname")
+    tables = {
+        "users": users.withColumn("dbswitch", routing_key(F.lit("edb_a00001"))),
+        "task_records": spark.range(60_000).selectExpr(f"{name} AS operator"),
+    }
+    store = Store.load(spark, str(tmp_path / "store"), tables)
+    cluster_by_plan(Registry(registry), store, [*tables])
+    assert purge_plan(Registry(registry), store, 1, [*tables])["task_records"].count() == 10_000
+    assert not any("Broadcast" in planned(rows) for rows in written if "operator" in rows.columns)
+
+
 def test_nested_and_null_values_count_towards_the_size_in_memory(spark):
     text = "if(id = 0, null, repeat('x', 1000))"
     rows = spark.range(11).selectExpr(text, f"struct({text})", f"array({text})", f"map(1, binary({text}))")
