@@ -64,6 +64,15 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def row_prefixes(matrix: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The ``wanted`` rows of a matrix end to end, of which each has only as many values as ``lengths`` gives it."""
+    offsets = (np.arange(2 * len(matrix) + 1) >> 1) * (matrix.shape[1] * matrix.itemsize)
+    offsets[1::2] += lengths * np.int64(matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
+    prefixes = pa.Array.from_buffers(pa.large_binary(), 2 * len(matrix), buffers).take(2 * wanted)
+    return from_blobs(prefixes, np.uint8)[0].view(matrix.dtype)
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 

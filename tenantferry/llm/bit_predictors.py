@@ -10,10 +10,11 @@ whose counts grow with the corpus and lie in a sharded table.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from tenantferry.llm.arrays import firsts, offsets_of, slices_by_weight
+from tenantferry.llm.arrays import firsts, offsets_of, row_prefixes, slices_by_weight
 from tenantferry.llm.mixer import N_GATES, N_LEVELS, N_OPINIONS, TOP_LEVEL, level_of
 from tenantferry.llm.spelling import ENDING_BITS, N_INNER
 
@@ -23,9 +24,12 @@ _FIRST_SLOTS = offsets_of([1 << width + depth for width, depth in _ORDERS])
 N_SLOTS = int(_FIRST_SLOTS[-1])
 
 _PATH_BITS = 32
-_NO_BIT = np.iinfo(np.int8).max
+# The opinions on this many branches in a row share an entry of a table, so that one look-up finds them all.
+_BRANCHES_PER_ENTRY, _LEVEL_BITS = 3, 5
 # Symbols whose bits are worked out at once, within the processor's cache.
 _PIECE = 1 << 13
+# For each depth and byte, a row that has that byte from that depth on.
+_TAILS = np.triu(np.ones(_PATH_BITS, np.uint8))[:, None] * np.arange(256, dtype=np.uint8)[:, None]
 
 
 def _magnitudes(counts: np.ndarray) -> np.ndarray:
@@ -60,6 +64,24 @@ def _tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return paths, lengths
 
 
+def _forks(is_first: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+    """The nodes at which the sorted paths of a context part, and for each depth the slice of them that lies there.
+
+    The cells below a node are a range. A fork is given as the start of it, that of its second branch, and its end.
+    """
+    depths = np.full(len(paths), _PATH_BITS, np.uint8)
+    depths[1:] = _PATH_BITS - np.frexp((paths[1:] ^ paths[:-1]) * ~is_first[1:])[1]
+    order = np.argsort(depths, kind="stable")
+    cuts = np.searchsorted(depths, np.arange(_PATH_BITS + 1, dtype=np.uint8), sorter=order).tolist()
+    by_depth = [(depth, slice(start, stop)) for depth, (start, stop) in enumerate(pairwise(cuts)) if start < stop]
+    middle, other_end = order[: cuts[-1]], np.arange(len(paths))
+    low, last = middle - 1, middle.copy()
+    for _, forks in reversed(by_depth):
+        low[forks], last[forks] = starts, ends = other_end.take(low[forks]), other_end.take(last[forks])
+        other_end[starts], other_end[ends] = ends, starts
+    return low, middle, last + 1, by_depth
+
+
 class Code:
     """The bits of every symbol, given how often each occurs in training."""
 
@@ -77,27 +99,39 @@ class Code:
     ) -> np.ndarray:
         """The verdicts on all bits of the ``wanted`` cells, had each been counted ``left_out`` times less.
 
-        The cells are distinct, and those of a context stand together in the order of their symbols. So the cells
-        below any node of the tree are a range, and their count is a difference of running sums.
+        The cells are distinct, and those of a context stand together in the order of their symbols. The wanted ones
+        may come in any order, and more than once.
         """
-        bounds, found = np.append(np.flatnonzero(firsts(contexts)), len(contexts)), [np.zeros(0, np.uint8)]
-        for part in slices_by_weight(np.diff(bounds), 2 * _PIECE):
-            edges, cells = bounds[part.start : part.stop + 1], slice(bounds[part.start], bounds[part.stop])
-            own = wanted[slice(*np.searchsorted(wanted, edges[[0, -1]]))] - cells.start
-            low, high = ((ends - cells.start).repeat(np.diff(edges))[own] for ends in (edges[:-1], edges[1:]))
-            paths, lengths = self.paths.take(symbols[cells]).astype(np.int64), self.lengths.take(symbols[cells][own])
-            totals, ones = offsets_of(counts[cells]), np.zeros(len(paths) + 1, np.int64)
-            in_node, by_depth = totals[high] - totals[low], np.empty((lengths.max(initial=0), len(own)), np.uint8)
-            for depth in range(len(by_depth)):
-                bits = paths >> _PATH_BITS - 1 - depth & 1
-                bits.cumsum(out=ones[1:])
-                n_ones, if_one = ones[high] - ones[low], -bits[own]
-                low += high - n_ones - low & if_one
-                high -= n_ones & ~if_one
-                in_child = totals[high] - totals[low]
-                by_depth[depth], in_node = self.verdict(in_child - left_out, in_node - in_child), in_child
-            found.append(by_depth.T[np.arange(len(by_depth), dtype=np.uint8) < lengths[:, None]])
-        return np.concatenate(found)
+        is_first, found = firsts(contexts), np.empty((len(contexts), _PATH_BITS), np.uint8)
+        bounds = np.append(np.flatnonzero(is_first), len(contexts))
+        for part in slices_by_weight(np.diff(bounds), 4 * _PIECE):
+            cells = slice(bounds[part.start], bounds[part.stop])
+            self._judge(found[cells], is_first[cells], self.paths.take(symbols[cells]), counts[cells], left_out)
+        return row_prefixes(found, self.lengths.take(symbols), wanted)
+
+    def _judge(
+        self, found: np.ndarray, is_first: np.ndarray, paths: np.ndarray, counts: np.ndarray, left_out: int
+    ) -> None:
+        """Fill a row of ``found`` with the verdicts on each cell of some whole contexts.
+
+        A verdict changes only at a fork, and there are fewer forks than cells. From the root down, each fork hands its
+        row to the first cell of either branch, with the verdict that holds there until the next fork.
+        """
+        low, middle, high, by_depth = _forks(is_first, paths)
+        totals, roots = offsets_of(counts), np.flatnonzero(is_first)
+        unopposed, whole_rows = self._verdicts[:, 0].copy(), found.view(f"V{_PATH_BITS}").ravel()
+        in_roots = _magnitudes(np.diff(totals.take(roots), append=totals[-1]) - left_out)
+        whole_rows[roots] = _TAILS[0].take(unopposed.take(in_roots), axis=0).view(whole_rows.dtype).ravel()
+
+        in_branches = np.diff(totals.take([low, middle, high]), axis=0)
+        at_fork = self.verdict(in_branches - left_out, in_branches[::-1])
+        after_fork = unopposed.take(_magnitudes(in_branches - left_out))
+        for depth, forks in by_depth:
+            rows = found.take(low[forks], axis=0)
+            for branch, first_cells in enumerate((low, middle)):
+                rows ^= _TAILS[depth].take(rows[:, -1] ^ after_fork[branch, forks], axis=0)
+                rows[:, depth] = at_fork[branch, forks]
+                whole_rows[first_cells[forks]] = rows.view(whole_rows.dtype).ravel()
 
     def slots(self, endings: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
         """For each order of letters, where the leading bits of each symbol are counted after its ending."""
@@ -110,41 +144,59 @@ class Predictors:
     """The opinions of the three predictors of fixed size, had each symbol been counted ``left_out`` times less."""
 
     def __init__(self, code: Code, symbol_counts: np.ndarray, slot_counts: np.ndarray, left_out: int = 0):
-        def levels(verdicts: np.ndarray) -> np.ndarray:
-            return (verdicts % N_LEVELS).view(np.int8) - TOP_LEVEL
-
         self.code, everyone = code, np.arange(len(symbol_counts))
         width = max(code.lengths.max(), *(depth for _, depth in _ORDERS))
-        self._plain = np.full((len(everyone), width), _NO_BIT, np.int8)
+        self._plain = np.zeros((len(everyone), width), np.uint8)
         verdicts = code.verdicts(everyone < N_INNER, everyone, symbol_counts.astype(np.int64), everyone, left_out)
-        self._plain[np.arange(width) < code.lengths[:, None]] = levels(verdicts)
+        self._plain[np.arange(width) < code.lengths[:, None]] = verdicts % N_LEVELS
+        # The levels of inner symbols lie above all others, which tells their bits apart later.
+        self._plain[:N_INNER] += N_LEVELS
 
-        # One table for each height above the slots, with the opinion on the branch that leads to each node.
-        self._by_height, counts = [], slot_counts
+        # For each height above the slots, the opinion on the branch that leads to each node.
+        by_height, counts = [], slot_counts
         for _ in range(max(depth for _, depth in _ORDERS)):
             in_parent = counts[0::2] + counts[1::2]
-            nodes, opinions = np.flatnonzero(in_parent.repeat(2)), np.zeros(len(counts), np.int8)
-            opinions[nodes] = levels(code.verdict(counts[nodes] - left_out, counts[nodes ^ 1]))
-            self._by_height.append(opinions)
+            nodes, opinions = np.flatnonzero((in_parent > 0).repeat(2)), np.full(len(counts), TOP_LEVEL, np.uint8)
+            opinions[nodes] = code.verdict(counts[nodes] - left_out, counts[nodes ^ 1]) % N_LEVELS
+            by_height.append(opinions)
             counts = in_parent
+        self._entries = [opinions.astype(np.int16) for opinions in by_height[::_BRANCHES_PER_ENTRY]]
+        for height, opinions in enumerate(by_height):
+            table, above = divmod(height, _BRANCHES_PER_ENTRY)
+            if above:
+                below_node = self._entries[table].reshape(len(opinions), -1)
+                below_node |= np.left_shift(opinions, _LEVEL_BITS * above, dtype=np.int16)[:, None]
+
+    def _letters(self, endings: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """By depth and symbol, the opinions of both orders of letters in one number."""
+        letters = np.zeros((max(depth for _, depth in _ORDERS), len(symbols)), np.int16)
+        for slots, (_, depth) in zip(self.code.slots(endings, symbols), _ORDERS):
+            letters *= N_LEVELS
+            letters[depth:] += TOP_LEVEL
+            for height in range(depth):
+                if height % _BRANCHES_PER_ENTRY == 0:
+                    entries = self._entries[height // _BRANCHES_PER_ENTRY].take(slots >> height)
+                letters[depth - 1 - height] += entries & (1 << _LEVEL_BITS) - 1
+                entries >>= _LEVEL_BITS
+        return letters
 
     def situations(self, endings: np.ndarray, symbols: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
         """The situation of every bit of the symbols, given the ``verdicts`` of the hashed word on them.
 
         The gate is the kind of that evidence, and whether the symbol is an inner one.
         """
-        situations, n_done = verdicts * np.int32(N_OPINIONS // N_LEVELS), 0
+        situations, n_done = np.empty(len(verdicts), np.int32), 0
+        letters = np.full((min(_PIECE, len(symbols)), self._plain.shape[1]), N_LEVELS**2 // 2, np.int16)
         for start in range(0, len(symbols), _PIECE):
-            some = symbols[start : start + _PIECE]
-            letters = np.zeros((len(self._by_height), len(some)), np.int16)
-            for slots, (_, depth) in zip(self.code.slots(endings[start : start + _PIECE], some), _ORDERS):
-                letters *= N_LEVELS
-                for height in range(depth):
-                    letters[depth - 1 - height] += self._by_height[height].take(slots >> height)
-            plain = self._plain.take(some, axis=0)
-            opinions = plain * np.int32(N_LEVELS**2)
-            opinions[:, : len(letters)] += letters.T
-            opinions += ((some < N_INNER) * np.int32(N_GATES // 2 * N_OPINIONS) + N_LEVELS**3 // 2)[:, None]
-            opinions = opinions[plain != _NO_BIT]
-            situations[n_done : (n_done := n_done + len(opinions))] += opinions
+            some = symbols[start : start + _PIECE].astype(np.intp)
+            for depth, opinions in enumerate(self._letters(endings[start : start + _PIECE], some)):
+                letters[: len(some), depth] = opinions
+            rows = self._plain.take(some, axis=0).astype(np.int16)
+            rows *= N_LEVELS**2
+            rows += letters[: len(some)]
+            lower = row_prefixes(rows, self.code.lengths.take(some), np.arange(len(some)))
+            bits = slice(n_done, n_done := n_done + len(lower))
+            upper = (lower >= N_LEVELS**3) * np.int16(N_GATES // 2 * N_LEVELS - 1) + verdicts[bits]
+            np.multiply(upper, N_LEVELS**3, out=situations[bits], dtype=np.int32)
+            situations[bits] += lower
         return situations

@@ -12,6 +12,7 @@ online while a text is read, and start afresh for the next. So a score depends o
 on what shares its task.
 """
 
+import gc
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import log10
@@ -32,6 +33,7 @@ from tenantferry.llm.context_table import (
     CellsOf,
     ContextTable,
     count_cells,
+    packed_symbols,
     symbols_in,
     whole_contexts,
 )
@@ -52,15 +54,26 @@ def _text_key() -> Column:
     return F.xxhash64(whole_text()).alias("key")
 
 
+def _spare_loaded_modules() -> None:
+    """Keep what a worker has loaded so far out of its garbage collections, once in its life.
+
+    Spark collects after every task. The model runs many short ones, and each would pay for a walk through all modules.
+    """
+    if gc.get_freeze_count() < len(gc.get_objects()):
+        gc.collect()
+        gc.freeze()
+
+
 def _blocks(docs: DataFrame, dictionary: Broadcast) -> DataFrame:
     """The texts as stored blocks of symbols, each with the keys of the texts that end in it."""
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _spare_loaded_modules()
         for run, rows in enumerate(row_chunks(batches, _BLOCK_BYTES), start=TaskContext.get().partitionId() << 22):
             keys = rows["key"].to_numpy()
             for block, symbols in enumerate(dictionary.value.spell(rows["text"], _BLOCK_BYTES), run << RUN_SHIFT):
                 ended, keys = np.split(keys, [(symbols[REACH:] == dictionary.value.end).sum()])
-                blobs = (to_blobs(values, np.array([len(values)])) for values in (symbols, ended))
+                blobs = packed_symbols(symbols), to_blobs(ended, np.array([len(ended)]))
                 yield pa.record_batch([[block], [len(symbols)], *blobs], ["block", "n_symbols", "symbols", "keys"])
 
     texts = docs.select(_text_key(), whole_text().alias("text"))
@@ -135,7 +148,7 @@ class ContextMixingModel:
 
         def count() -> DataFrame:
             blocks = _blocks(docs, dictionary)
-            short_contexts.extend(_short_contexts(blocks.select("symbols"), dictionary))
+            short_contexts.extend(_short_contexts(blocks.select("n_symbols", "symbols"), dictionary))
             return count_cells(blocks, _cells_by(dictionary), shard_cells)
 
         table = ContextTable(settled(spark, count), shard_cells)
@@ -153,8 +166,8 @@ class ContextMixingModel:
         spark, dictionary, predictors, start = docs.sparkSession, self.dictionary, self.predictors, self.start
         code = broadcast(spark, predictors.value.code)
 
-        def answer(cells: Cells, wanted: np.ndarray) -> pa.Array:
-            return to_blobs(code.value.verdicts(*cells, wanted), code.value.lengths[cells.symbols[wanted]])
+        def answer(cells: Cells, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return code.value.verdicts(*cells, wanted), code.value.lengths.take(cells.symbols.take(wanted))
 
         def read(blocks: Iterable[Answered]) -> Iterator[pa.RecordBatch]:
             reader, bytes_so_far = Reader(start), 0

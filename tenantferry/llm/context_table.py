@@ -3,6 +3,7 @@
 A cell is a context and a symbol. The table is sharded by context and is never gathered: blocks of text send their
 distinct cells to the shards, first to be counted and later to be answered. Cells for one shard share a row of the
 shuffle, a parcel. Parcels are cut from whole columns and none is empty, so there are never more of them than cells.
+Neighbouring cells name their context once, and most counts take one byte.
 
 A context has at most as many cells as there are symbols. One that is asked about often is copied to several shards.
 """
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantferry.llm.arrays import firsts, from_blobs, mix, offsets_of, order_of, run_sums, to_blobs
+from tenantferry.llm.arrays import firsts, from_blobs, mix, offsets_of, order_of, ranges, run_sums, to_blobs
 from tenantferry.llm.tables import settled
 from tenantferry.operators.rows import union_all
 from tenantferry.operators.sizes import shuffle_partitions
@@ -30,7 +31,10 @@ RUN_SHIFT = 16
 _SHARDS_PER_TASK = 16
 # Questions and answers are several times the size of their text, so blocks are looked up in this many turns.
 _TURNS = 4
-_PARCELS = "shard int, block long, contexts binary, symbols binary, counts binary"
+_PACKED = {"contexts": np.uint64, "symbols": np.int32, "counts": np.uint8, "large_counts": np.int64}
+_CELLS = ", ".join(f"{name} binary" for name in _PACKED)
+_PARCELS = f"shard int, block long, {_CELLS}"
+_LARGE_COUNT = 255
 
 
 class Cells(NamedTuple):
@@ -42,49 +46,113 @@ class Cells(NamedTuple):
         return Cells(*(values.take(places) for values in self))
 
 
-# From a block's symbols to its cells, and from some cells and the places of the wanted ones to a blob for each.
+# From a block's symbols to its cells, each of which counts once. The high bits of their contexts are a hash.
 CellsOf = Callable[[np.ndarray], Cells]
-Answer = Callable[[Cells, np.ndarray], pa.Array]
+# From some cells and the places of the wanted ones to their answers end to end, and the number of bytes in each.
+Answer = Callable[[Cells, np.ndarray], tuple[np.ndarray, np.ndarray]]
 # A block's row, its cells, and the answers to these end to end.
 Answered = tuple[pa.RecordBatch, Cells, np.ndarray]
-_TYPES = Cells(np.uint64, np.int32, np.int64)
+
+
+def packed_symbols(symbols: np.ndarray) -> pa.Array:
+    """A block as it is stored and shuffled. The symbols' like bytes are put together, since those compress fast."""
+    planes = symbols.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.ravel()
+    return pa.array([pa.compress(planes, "zstd", asbytes=True)])
 
 
 def symbols_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The symbols of each block."""
+    """The ``n_symbols`` packed ``symbols`` of each block."""
     for batch in batches:
-        for row in range(len(batch)):
-            yield from_blobs(batch["symbols"].slice(row, 1), np.int32)[0].astype(np.int32)
+        for n_symbols, packed in zip(batch["n_symbols"].to_pylist(), batch["symbols"]):
+            planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * n_symbols, "zstd"), np.uint8)
+            yield np.stack(planes.reshape(4, -1), axis=1).view("<i4").ravel()
+
+
+def _runs(is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run."""
+    starts = np.flatnonzero(is_first)
+    return starts, np.diff(starts, append=len(is_first))
+
+
+class _Sorting(NamedTuple):
+    """An order of some cells, and which of them then differ from the one before."""
 
+    order: np.ndarray
+    is_first: np.ndarray
 
-def _distinct(cells: Cells) -> tuple[Cells, np.ndarray]:
-    """The distinct cells with their total counts, by context and symbol, and the place of each given cell in them."""
-    keys = pd.factorize(cells.contexts)[0] << int(cells.symbols.max(initial=0)).bit_length() | cells.symbols
+    def places(self) -> np.ndarray:
+        """The place of each cell among the different ones."""
+        places = np.empty(len(self.order), np.int32)
+        places[self.order] = self.is_first.cumsum(dtype=np.int32) - 1
+        return places
+
+
+def _distinct(cells: Cells) -> tuple[Cells, _Sorting]:
+    """The distinct cells with their total counts, by context and symbol, and how the given ones were sorted."""
+    starts, sizes = _runs(firsts(cells.contexts))
+    numbers = pd.factorize(cells.contexts.take(starts))[0] << int(cells.symbols.max(initial=0)).bit_length()
+    keys = numbers.repeat(sizes) | cells.symbols
+    order = order_of(keys)
+    starts = np.flatnonzero(is_first := firsts(keys.take(order)))
+    totals, examples = offsets_of(cells.counts.take(order)), order.take(starts)
+    counts = np.diff(totals.take(starts), append=totals[-1])
+    return Cells(cells.contexts.take(examples), cells.symbols.take(examples), counts), _Sorting(order, is_first)
+
+
+def _mailing_order(cells: Cells, shards: np.ndarray) -> _Sorting:
+    """A block's cells by shard, context and symbol, in one sort.
+
+    The key has room for only part of a context. In the rare case that two contexts share that part, a cell may be sent
+    more than once, and its shard adds the copies up.
+    """
+    shard_bits, symbol_bits = (int(values.max(initial=0)).bit_length() for values in (shards, cells.symbols))
+    context_bits = max(1, 63 - len(shards).bit_length() - shard_bits - symbol_bits)
+    keys = (cells.contexts << shard_bits >> 64 - context_bits).view(np.int64)
+    keys |= shards << context_bits
+    keys <<= symbol_bits
+    keys |= cells.symbols
     order = order_of(keys)
-    is_first, places = firsts(keys[order]), np.empty(len(keys), np.int64)
-    places[order], starts = is_first.cumsum() - 1, np.flatnonzero(is_first)
-    totals, examples = offsets_of(cells.counts[order]), order[starts]
-    return Cells(cells.contexts[examples], cells.symbols[examples], np.diff(totals[starts], append=totals[-1])), places
+    return _Sorting(order, firsts(cells.contexts.take(order)) | firsts(cells.symbols.take(order)))
 
 
 def _parcels(cells: Cells, shards: np.ndarray, block: int = -1) -> pa.RecordBatch:
-    """The parcels of a block that asks have no counts. Those of the table belong to no block."""
-    order = order_of(shards)
-    starts = np.flatnonzero(firsts(shards[order]))
-    sizes = np.diff(starts, append=len(order))
-    columns = {"shard": shards[order[starts]].astype(np.int32), "block": np.full(len(starts), block)}
-    for name, values in cells._asdict().items():
-        is_sent = name != "counts" or block < 0
-        columns[name] = to_blobs(values[order], sizes) if is_sent else to_blobs(values[:0], 0 * sizes)
-    return pa.record_batch(columns)
+    """Pack cells that are sorted by shard. A block that asks sends no counts, and the table belongs to no block."""
+    starts, sizes = _runs(opens_parcel := firsts(shards))
+    names_context = firsts(cells.contexts) | opens_parcel
+    counts, n_counts = (cells.counts, sizes) if block < 0 else (cells.counts[:0], 0 * sizes)
+
+    def only(values: np.ndarray, is_sent: np.ndarray) -> pa.Array:
+        sent = np.flatnonzero(is_sent)
+        return to_blobs(values.take(sent), np.diff(np.searchsorted(sent, starts), append=len(sent)))
+
+    return pa.record_batch(
+        {
+            "shard": shards.take(starts).astype(np.int32),
+            "block": np.full(len(starts), block),
+            "contexts": only(cells.contexts, names_context),
+            "symbols": to_blobs(cells.symbols << 1 | names_context, sizes),
+            "counts": to_blobs(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), n_counts),
+            "large_counts": only(counts, counts >= _LARGE_COUNT),
+        }
+    )
+
+
+def _block_parcels(cells: Cells, shards: np.ndarray, block: int = -1) -> pa.RecordBatch:
+    """The parcels for the cells of one block, with repeats merged."""
+    order, is_first = _mailing_order(cells, shards)
+    starts, counts = _runs(is_first)
+    sent = order.take(starts)
+    return _parcels(Cells(cells.contexts.take(sent), cells.symbols.take(sent), counts), shards.take(sent), block)
 
 
 def _cells_in(parcels: Iterable[pa.RecordBatch]) -> tuple[Cells, np.ndarray]:
     """All cells of some parcels, and how many each has. Those that ask come last and count 0."""
-    table = pa.Table.from_batches(parcels)
-    (contexts, sizes), (symbols, _), (counts, _) = map(from_blobs, table.select(Cells._fields).columns, _TYPES)
-    counts = np.pad(counts.astype(np.int64), (0, len(symbols) - len(counts)))
-    return Cells(contexts.astype(np.uint64), symbols.astype(np.int32), counts), sizes
+    columns = map(from_blobs, pa.Table.from_batches(parcels).select([*_PACKED]).columns, _PACKED.values())
+    (contexts, _), (marked, sizes), (small_counts, _), (large_counts, _) = columns
+    marked, counts = marked.astype(np.int32), np.zeros(len(marked), np.int64)
+    counts[: len(small_counts)] = small_counts
+    counts[np.flatnonzero(small_counts == _LARGE_COUNT)] = large_counts
+    return Cells(contexts.astype(np.uint64).repeat(_runs(marked & 1 == 1)[1]), marked >> 1, counts), sizes
 
 
 def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
@@ -118,13 +186,16 @@ class _Shards(NamedTuple):
 
     def pieces(self, contexts: np.ndarray) -> np.ndarray:
         places = pd.Index(self.hot).get_indexer(contexts.view(np.int64))
-        return np.append(np.minimum(self.n_pieces, self.count), 1)[places]
+        return np.append(np.minimum(self.n_pieces, self.count), 1).astype(np.int32)[places]
 
     def of(self, contexts: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
-        return ((mix(contexts) >> 1).view(np.int64) + salts % self.pieces(contexts)) % self.count
+        shards = ((contexts >> 32) * self.count >> 32).view(np.int64)
+        shards += np.fmod(salts, self.pieces(contexts))
+        shards[shards >= self.count] -= self.count
+        return shards
 
     def asked_by(self, block: int, contexts: np.ndarray) -> np.ndarray:
-        return self.of(contexts, int(mix(np.array([block]))[0] >> 1))
+        return self.of(contexts, int(mix(np.array([block]))[0] >> 33))
 
 
 def _by_shard(shards: _Shards, parcels: DataFrame) -> DataFrame:
@@ -154,16 +225,15 @@ def count_cells(blocks: DataFrame, cells_of: CellsOf, shard_cells: int) -> DataF
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbols in symbols_in(batches):
-            cells, _ = _distinct(cells_of(symbols))
-            yield _parcels(cells, shards.of(cells.contexts, salts=cells.symbols))
+            cells = cells_of(symbols)
+            yield _block_parcels(cells, shards.of(cells.contexts, salts=cells.symbols))
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in whole_contexts(batches):
-            n_cells = np.array([len(cells.counts)])
-            yield pa.record_batch([*(to_blobs(values, n_cells) for values in cells), n_cells], [*Cells._fields, "n"])
+            n_cells = len(cells.counts)
+            yield _parcels(cells, np.zeros(n_cells, np.int8)).select([*_PACKED]).append_column("n", [n_cells])
 
-    partial_counts = _by_shard(shards, blocks.mapInArrow(tally, _PARCELS))
-    return partial_counts.mapInArrow(add_up, "contexts binary, symbols binary, counts binary, n long")
+    return _by_shard(shards, blocks.mapInArrow(tally, _PARCELS)).mapInArrow(add_up, f"{_CELLS}, n long")
 
 
 def _replies(parcels: list[pa.RecordBatch], answer: Answer) -> pa.RecordBatch:
@@ -171,11 +241,8 @@ def _replies(parcels: list[pa.RecordBatch], answer: Answer) -> pa.RecordBatch:
     cells, sizes = _cells_in(parcels)
     senders = pa.concat_batches([batch.select(["shard", "block"]) for batch in parcels])
     asks = senders["block"].to_numpy() >= 0
-    table, places = _distinct(cells)
-    places, is_wanted = places[sizes[~asks].sum() :], np.zeros(len(table.counts), bool)
-    is_wanted[places] = True
-    found = answer(table, np.flatnonzero(is_wanted))
-    answers, lengths = from_blobs(found.take(is_wanted.cumsum()[places] - 1), np.uint8)
+    cells, sorting = _distinct(cells)
+    answers, lengths = answer(cells, sorting.places()[sizes[~asks].sum() :])
     replies = senders.filter(asks).append_column("answers", to_blobs(answers, run_sums(lengths, sizes[asks], np.int64)))
     return replies.append_column("lengths", to_blobs(lengths.astype(np.uint8), sizes[asks]))
 
@@ -184,12 +251,20 @@ def _answered(batches: Iterable[pa.RecordBatch], cells_of: CellsOf, shards: _Sha
     """Each block is followed by its replies. It works out again in which order it asked, so that need not travel."""
     for first, *others in _groups(batches, "block"):
         cells = cells_of(next(symbols_in([first])))
-        asked, places = _distinct(cells)
-        in_replies = np.empty(len(asked.counts), np.int64)
-        in_replies[order_of(shards.asked_by(first["block"][0].as_py(), asked.contexts))] = np.arange(len(in_replies))
+        in_replies = _mailing_order(cells, shards.asked_by(first["block"][0].as_py(), cells.contexts)).places()
         replies = pa.Table.from_batches([first[1:], *others])
         answers, lengths = (from_blobs(replies[column], np.uint8)[0] for column in ("answers", "lengths"))
-        yield first[:1], cells, from_blobs(to_blobs(answers, lengths).take(in_replies[places]), np.uint8)[0]
+        yield first[:1], cells, from_blobs(to_blobs(answers, lengths).take(in_replies), np.uint8)[0]
+
+
+def _in_turns(blocks: DataFrame, n_turns: int) -> list[DataFrame]:
+    """Equal shares of the stored blocks, in whole runs. Each is a range of numbers, so it reads only its own files."""
+    if n_turns == 1:
+        return [blocks]
+    by_size = blocks.select("block", F.explode(F.sequence(F.lit(0), F.shiftright("n_symbols", 14))))
+    cuts = by_size.approxQuantile("block", [turn / n_turns for turn in range(1, n_turns)], 0.001)
+    bounds = [0, *(int(cut) >> RUN_SHIFT << RUN_SHIFT for cut in cuts), 1 << 63]
+    return [blocks.where(F.col("block").between(start, stop - 1)) for start, stop in pairwise(bounds) if start < stop]
 
 
 @dataclass(frozen=True)
@@ -202,10 +277,14 @@ class ContextTable:
     def _sent_to(self, shards: _Shards) -> DataFrame:
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cells, _ in (_cells_in([batch.slice(row, 1)]) for batch in batches for row in range(len(batch))):
-                n_copies = shards.pieces(cells.contexts)
+                starts, sizes = _runs(firsts(cells.contexts))
+                contexts, runs = cells.contexts.take(starts), np.arange(len(starts))
+                n_copies = shards.pieces(contexts)
                 for salt in range(n_copies.max()):
-                    cells, n_copies = cells.take(np.flatnonzero(n_copies > salt)), n_copies[n_copies > salt]
-                    yield _parcels(cells, shards.of(cells.contexts, salt))
+                    runs = runs[n_copies[runs] > salt]
+                    order = order_of(targets := shards.of(contexts[runs], salt))
+                    runs, targets = runs[order], targets[order].astype(np.int32)
+                    yield _parcels(cells.take(ranges(starts[runs], sizes[runs])), targets.repeat(sizes[runs]))
 
         return self.pieces.mapInArrow(send, _PARCELS)
 
@@ -232,19 +311,18 @@ class ContextTable:
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, symbols in zip(batch["block"].to_pylist(), symbols_in([batch])):
-                    asked, _ = _distinct(cells_of(symbols))
-                    yield _parcels(asked, shards.asked_by(block, asked.contexts), block)
+                    cells = cells_of(symbols)
+                    yield _block_parcels(cells, shards.asked_by(block, cells.contexts), block)
 
         def reply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_replies([*parcels], answer) for parcels in _groups(batches, "shard"))
 
-        def look_up(turn: int) -> DataFrame:
-            some = blocks.where(F.pmod(F.xxhash64(run), F.lit(n_turns)) == turn)
+        def look_up(some: DataFrame) -> DataFrame:
             questions = _by_shard(shards, some.mapInArrow(ask, _PARCELS).union(self._sent_to(shards)))
             replies = questions.mapInArrow(reply, "shard int, block long, answers binary, lengths binary")
             by_run = _dealt(union_all(some, replies), n_blocks // n_turns, F.hash(run))
             in_order = by_run.sortWithinPartitions("block", "shard")
             return in_order.mapInArrow(lambda batches: read(_answered(batches, cells_of, shards)), schema)
 
-        turns = [settled(blocks.sparkSession, partial(look_up, turn)) for turn in range(n_turns)]
+        turns = [settled(blocks.sparkSession, partial(look_up, some)) for some in _in_turns(blocks, n_turns)]
         return reduce(DataFrame.union, turns)

@@ -29,7 +29,7 @@ _UNTAUGHT_WEIGHT = 0.3
 _LEARNING_RATE, _MAX_STEP = 2e-3, 0.1
 # The mixer and the map are updated after each stretch of this many bits.
 _STRETCH = 1024
-_TEXTS_AT_ONCE = 24
+_TEXTS_AT_ONCE = 40
 
 
 def level_of(log_odds: np.ndarray) -> np.ndarray:
@@ -43,7 +43,14 @@ def _log_odds(n_predictors: int) -> np.ndarray:
 
 
 def _bins(mixed: np.ndarray) -> np.ndarray:
-    return (np.rint(_BINS_PER_UNIT * mixed).clip(-_MAP_REACH, _MAP_REACH) + _MAP_REACH).astype(np.intp)
+    bins = np.rint(_BINS_PER_UNIT * mixed)
+    bins += _MAP_REACH
+    return bins.clip(0, 2 * _MAP_REACH, out=bins).astype(np.intp)
+
+
+def _rows(table: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The rows at places that are known to be in the table. Wrapping is the mode in which NumPy checks least."""
+    return table.take(places, axis=0, out=out, mode="wrap")
 
 
 def _likeliest_weights(inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -80,9 +87,11 @@ class Reader:
     """Reads a stream of texts, each from the same ``start``. How the stream is cut into blocks changes nothing."""
 
     def __init__(self, start: Mixer):
-        # Two floats side by side are moved and summed as one complex number, which halves the slowest steps.
-        self._input_pairs = np.tile(_log_odds(2).view(np.complex64).ravel(), N_GATES)
-        self._errors = ((1 - _CHANCES) * (1 + 1j)).astype(np.complex64)
+        self._inputs = _log_odds(N_PREDICTORS)
+        self._errors = (1 - _CHANCES).astype(np.float32)[:, None].repeat(N_PREDICTORS, axis=1)
+        # Texts that advance side by side have their gates and their bins one after another in the same arrays.
+        texts = np.arange(_TEXTS_AT_ONCE).repeat(_STRETCH)
+        self._first_gates, self._first_bins = N_GATES * texts.astype(np.int32), len(_CHANCES) * texts
         self._fresh = self._unfinished = *start, np.zeros(())
         self._unread = np.zeros(0, np.int32)
 
@@ -112,22 +121,25 @@ class Reader:
 
     def _learn(self, weights: np.ndarray, outcomes: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, ...]:
         """Predict a stretch of each text. Gives their weights and outcomes afterwards, and the bits that it cost."""
-        texts, upper = np.arange(len(stretches))[:, None], stretches // N_LEVELS**2
-        gates = (upper // N_LEVELS**2 + N_GATES * texts).ravel()
-        inputs = [self._input_pairs.take(half.ravel()) for half in (upper, stretches - upper * N_LEVELS**2)]
-        first, second = (
-            half.take(gates).view(np.float32) * pairs.view(np.float32)
-            for half, pairs in zip(weights.view(np.complex64).reshape(-1, 2).T, inputs)
-        )
-        first += second
-        bins = _bins(first[0::2] + first[1::2])
-
-        errors, slopes = self._errors.take(bins).view(np.float32), np.zeros_like(weights)
-        for half, pairs in zip(slopes.view(np.complex64).reshape(-1, 2).T, inputs):
-            np.add.at(half, gates, (errors * pairs.view(np.float32)).view(np.complex64))
+        situations = stretches.ravel()
+        gates = situations // N_OPINIONS
+        inputs = _rows(self._inputs, situations - gates * N_OPINIONS)
+        gates = (gates + self._first_gates[: len(gates)]).astype(np.intp)
+        terms = _rows(weights.reshape(-1, N_PREDICTORS), gates)
+        terms *= inputs
+        # Two floats side by side are summed as one complex number, which halves the slowest steps.
+        pairs = terms.view(np.complex64).T
+        halves = pairs[0] + pairs[1]
+        bins = _bins(halves.real + halves.imag)
+
+        _rows(self._errors, bins, out=terms)
+        terms *= inputs
+        slopes = np.zeros_like(weights)
+        for sums, pair in zip(slopes.view(np.complex64).reshape(-1, 2).T, pairs):
+            np.add.at(sums, gates, pair)
         steps = (_LEARNING_RATE * slopes).clip(-_MAX_STEP, _MAX_STEP)
 
-        bins = bins.reshape(stretches.shape) + len(_CHANCES) * texts
-        in_bins = np.bincount(bins.ravel(), minlength=outcomes.size).reshape(outcomes.shape)
+        bins += self._first_bins[: len(bins)]
+        in_bins = np.bincount(bins, minlength=outcomes.size).reshape(outcomes.shape)
         refined = (1 - _MAP_SHARE) * _CHANCES + _MAP_SHARE * outcomes / (outcomes + outcomes[:, ::-1])
         return weights + steps, outcomes + in_bins, -(in_bins * np.log2(refined)).sum(axis=1)

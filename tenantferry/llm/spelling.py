@@ -134,14 +134,19 @@ class Dictionary:
 
     def contexts(self, block: np.ndarray) -> np.ndarray:
         """For each symbol of a block, a hash of its word so far, or of the word before if it opens one."""
-        places, is_inner = np.arange(len(block), dtype=np.int32), block < N_INNER
-        since = np.maximum(np.maximum.accumulate(places * ~is_inner), places - (REACH - 1))
+        hashes, is_inner = mix(block + 1), block < N_INNER
+        spelled = np.flatnonzero(is_inner | np.append(is_inner[1:], False))
+        places = np.arange(len(spelled))
+        since = np.maximum(np.maximum.accumulate(places * ~is_inner.take(spelled)), places - (REACH - 1))
         # A polynomial hash of any run of symbols is a difference of running sums.
-        powers, inverses = (np.full(len(block), base, np.uint64).cumprod() for base in (_ODD, pow(_ODD, -1, 1 << 64)))
-        terms = mix(block + 1) * inverses
+        powers, inverses = (np.full(len(places), base, np.uint64).cumprod() for base in (_ODD, pow(_ODD, -1, 1 << 64)))
+        terms = hashes.take(spelled) * inverses
         sums = terms.cumsum()
-        hashes = ((sums - (sums - terms).take(since)) * powers)[REACH - 1 : -1]
-        return hashes >> ENDING_BITS << ENDING_BITS | self.endings(block)
+        hashes[spelled] = (sums - (sums - terms).take(since)) * powers
+        hashes = hashes[REACH - 1 : -1]
+        hashes &= (1 << 64) - (1 << ENDING_BITS)
+        hashes |= self.endings(block)
+        return hashes
 
     def endings(self, block: np.ndarray) -> np.ndarray:
         """Just the low bits of the contexts."""

@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tenantferry.llm import context_mixing, context_table, counters
+from tenantferry.llm import bit_predictors, context_mixing, context_table, counters
 from tenantferry.llm.bit_predictors import Code
 from tenantferry.llm.context_mixing import ContextMixingModel
 from tenantferry.llm.queries import language_model_scores
 from tenantferry.llm.spelling import N_INNER, REACH, count_words
 from tenantferry.llm.unigram import unigram_scores
 from tenantferry.sources.scratch import freeze
+from tests.compare import executed_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words
 from tests.llm.plain_language_model import PlainModel
 
@@ -124,6 +125,70 @@ def test_the_symbols_of_each_tree_use_up_all_sequences_of_bits(counts):
         assert [*paths, 2**32] == [0, *np.cumsum(1 << 32 - lengths.astype(np.int64))]
 
 
+def random_cells(n_contexts: int, n_symbols: int) -> context_table.Cells:
+    """Distinct cells by context and symbol. Most counts are small, and some are at the edges of what a byte holds."""
+    rng = np.random.default_rng(3)
+    sizes = rng.choice([1, 2, 3, 40], n_contexts)
+    symbols = np.concatenate([np.sort(rng.choice(n_symbols - N_INNER, size, replace=False)) for size in sizes])
+    counts = rng.choice([*[1, 2] * 20, 0, 254, 255, 256, 2**40], len(symbols))
+    contexts = rng.integers(0, 2**64, n_contexts, np.uint64).repeat(sizes)
+    return context_table.Cells(contexts, N_INNER + symbols.astype(np.int32), counts)
+
+
+@pytest.mark.parametrize("left_out", [0, 1])
+def test_verdicts_are_worked_out_for_each_fork_and_not_for_each_bit(monkeypatch, left_out):
+    monkeypatch.setattr(bit_predictors, "_PIECE", 8)
+    code, cells = Code(2.0 ** (np.arange(900) % 30)), random_cells(60, 900)
+    paths = [f"{code.paths[symbol]:032b}"[: code.lengths[symbol]] for symbol in cells.symbols]
+    below = Counter()
+    for context, path, count in zip(cells.contexts, paths, cells.counts):
+        below.update({(context, path[: depth + 1]): count for depth in range(len(path))})
+    wanted = np.flatnonzero(np.arange(len(paths)) % 7)
+    branches = [(cells.contexts[at], paths[at][:depth], bit) for at in wanted for depth, bit in enumerate(paths[at])]
+    same = np.array([below[context, node + bit] for context, node, bit in branches])
+    both = np.array([below[context, node + "0"] + below[context, node + "1"] for context, node, _ in branches])
+    expected, verdict, sizes = code.verdict(same - left_out, both - same), code.verdict, []
+    monkeypatch.setattr(code, "verdict", lambda *counts: sizes.append(counts[0].size) or verdict(*counts))
+    assert code.verdicts(*cells, wanted, left_out).tolist() == expected.tolist()
+    assert sum(sizes) < 2 * len(paths)
+
+
+def test_cells_travel_unchanged_in_less_than_eight_bytes_each():
+    cells = random_cells(500, 1 << 20)
+    parcels = context_table._parcels(cells, np.arange(len(cells.counts)) // 300)
+    unpacked, _ = context_table._cells_in([parcels[:3], parcels[3:]])
+    assert [values.tolist() for values in unpacked] == [values.tolist() for values in cells]
+    assert parcels.nbytes < 8 * len(cells.counts)
+
+
+def test_blocks_travel_unchanged_in_less_than_three_bytes_a_symbol():
+    symbols = np.append(np.random.default_rng(5).integers(0, 1 << 20, 200_000), 2**30 - 1).astype(np.int32)
+    block = pa.record_batch({"n_symbols": [len(symbols)], "symbols": context_table.packed_symbols(symbols)})
+    (unpacked,) = context_table.symbols_in([block])
+    assert unpacked.tolist() == symbols.tolist() and block.nbytes < 3 * len(symbols)
+
+
+def test_contexts_that_differ_only_in_their_low_bits_are_counted_apart():
+    rng = np.random.default_rng(4)
+    contexts, symbols = 2**63 + rng.integers(0, 5, 3000, np.uint64), rng.integers(0, 20, 3000, np.int32)
+    cells = context_table.Cells(contexts, symbols, np.ones(3000, np.int64))
+    parcels = context_table._block_parcels(cells, context_table._Shards(7).of(contexts, 0))
+    (counted,) = context_table.whole_contexts([parcels])
+    assert sorted(zip(*counted)) == sorted((*cell, count) for cell, count in Counter(zip(contexts, symbols)).items())
+
+
+def test_turns_are_of_equal_size_keep_runs_whole_and_skip_the_files_of_other_turns(spark, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    numbers = f"shiftleft(id div 3, {context_table.RUN_SHIFT}) + id % 3 AS block"
+    blocks = freeze(spark.range(600).selectExpr(numbers, "if(id < 300, 30000L, 400000L) AS n_symbols"))
+    turns = context_table._in_turns(blocks, 4)
+    assert all("GreaterThanOrEqual(block," in executed_plan(turn) for turn in turns)
+    rows = [turn.collect() for turn in turns]
+    assert sorted(row for turn in rows for row in turn) == sorted(blocks.collect())
+    assert sum(len({row.block >> context_table.RUN_SHIFT for row in turn}) for turn in rows) == 200
+    assert [sum(row.n_symbols for row in turn) for turn in rows] == pytest.approx([300 * 430_000 / 4] * 4, rel=0.1)
+
+
 def test_held_out_documents_cost_less_than_under_the_unigram_model(spark, data_dirs):
     rows = language_model_scores(spark, data_dirs["medium"]).where("held_out").collect()
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
